@@ -1,0 +1,67 @@
+"""Indicators on prices adjusted for splits.
+
+The feed has no corporate actions, so splits are inferred from the closes: a step between two
+nearby days by close to a customary ratio, which neither neighbouring step undoes. A true one-day
+fall of almost exactly a half cannot be told from a split, so each inferred ratio is shown.
+"""
+
+import math
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from lowtide.functions.columns import any_of, holds
+from lowtide.functions.signals import dip_pct, pullback_category
+from lowtide.operators.indicators import with_indicators
+from lowtide.operators.prices import round_for_storage
+from lowtide.operators.series import STOCK_DAYS, before
+from lowtide.plans.market import Market
+from lowtide.settings import DEFAULTS, Settings
+from lowtide.tables import PRICE_COLUMNS
+
+# New shares per old share, or the reverse. Three-for-two is left out: ordinary bad days look the same.
+SPLIT_RATIOS = (2, 3, 4, 5, 6, 7, 8, 10, 12, 15, 20, 25, 30, 40, 50)
+
+
+def with_split_ratio(
+    bars: DataFrame, ratios: Sequence[float] = SPLIT_RATIOS, tolerance: float = 0.08, max_gap_days: int = 10
+) -> DataFrame:
+    """Add ``split_ratio``: the new shares per old share on the first bar after a split, else null.
+
+    ``tolerance`` is the market move allowed on top of the split, as a difference of logarithms.
+    """
+    sound = F.when(F.col("price_close") > 0, F.struct("price_date", "price_close"))
+    previous = F.last(sound, ignorenulls=True).over(before(STOCK_DAYS.forward))
+    is_nearby = F.datediff("price_date", previous["price_date"]) <= max_gap_days
+    stepped = bars.withColumns(
+        {"_step": F.log(previous["price_close"] / sound["price_close"]), "_is_nearby": is_nearby}
+    )
+
+    step = F.col("_step")
+    is_spike = any_of(
+        holds(F.abs(step + F.last(step, ignorenulls=True).over(before(window))) < F.abs(step) / 2)
+        for window in (STOCK_DAYS.forward, STOCK_DAYS.backward)
+    )
+    misses = (
+        F.struct(F.abs(F.abs(step) - math.log(ratio)).alias("miss"), F.lit(float(ratio)).alias("ratio"))
+        for ratio in ratios
+    )
+    is_large = F.abs(step) >= math.log(min(ratios)) - tolerance
+    nearest = F.when(is_large & F.col("_is_nearby") & ~is_spike, F.array_min(F.array(*misses)))
+    ratio = F.when(F.col("_nearest.miss") <= tolerance, F.pow("_nearest.ratio", F.signum(step)))
+    return stepped.withColumn("_nearest", nearest).select(*bars.columns, ratio.alias("split_ratio"))
+
+
+def adjust_for_splits(bars: DataFrame) -> DataFrame:
+    """Restate prices in the latest shares, dividing by ``split_factor``, the product of all later ratios."""
+    factor = F.coalesce(F.product("split_ratio").over(before(STOCK_DAYS.backward)), F.lit(1.0))
+    adjusted = {name: F.try_divide(name, "split_factor") for name in PRICE_COLUMNS}
+    return bars.withColumn("split_factor", factor).withColumns(adjusted)
+
+
+def split_adjusted_indicators(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Recompute the price table on split-adjusted prices, so that a split does not look like a pullback."""
+    bars = adjust_for_splits(with_split_ratio(Market(spark, data_dir, settings).stock_bars()))
+    prices = round_for_storage(with_indicators(bars), "split_ratio", "split_factor")
+    return prices.withColumns({"dip_pct": dip_pct(), "pullback_category": pullback_category()})
