@@ -21,12 +21,13 @@ FILE_FORMATS = tuple(_OPTIONS)
 
 # A CSV file whose cells may span lines is read by one task, so files are kept to a task's worth.
 _BARS_PER_FILE = 1_000_000
+_WITH_MICROSECONDS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXXXX"
 
 
 def write_bar_files(bars: DataFrame, folder: str, file_format: str) -> None:
     """Write the bars to a new folder."""
     writer = bars.select(*PRICE_BARS.schema.names).write.options(**_OPTIONS[file_format])
-    writer.save(folder, format=file_format, maxRecordsPerFile=_BARS_PER_FILE)
+    writer.save(folder, format=file_format, timestampFormat=_WITH_MICROSECONDS, maxRecordsPerFile=_BARS_PER_FILE)
 
 
 def read_bar_files(spark: SparkSession, folder: str, file_format: str) -> DataFrame:
