@@ -13,6 +13,13 @@ from lowtide.tables import STOCK_DATA, STOCK_INCOME_DATA, STOCKS_MASTER, Table
 PURGED_STOCKS = Table("purged_stocks")
 
 
+def bad_stocks(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Preview the purge: list the stocks that it would delete, and why, without changing anything."""
+    market = Market(spark, data_dir, settings)
+    incomplete = incomplete_stocks(market.day_prices(), market.fresh_income(), settings)
+    return incomplete.join(market.master(), "stock_id").select("stock_id", "ticker", "bad_prices", "bad_income")
+
+
 def write_purged_tables(
     change: Change, master: DataFrame, prices: DataFrame, income: DataFrame, settings: Settings
 ) -> None:

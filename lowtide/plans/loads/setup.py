@@ -32,7 +32,7 @@ def describe_table(tables: Snapshot, table: Table) -> DataFrame:
             F.count("*").alias("table_rows"),
             F.count(column.name).alias("filled_rows"),
         )
-        for position, column in enumerate(tables.schema(table), start=1)
+        for position, column in enumerate(tables.table(table.name).schema, start=1)
     ]
     return tables.read(table).agg(F.array(*descriptions).alias("columns")).select(F.inline("columns"))
 

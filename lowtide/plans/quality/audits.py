@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from lowtide.functions.columns import holds
 from lowtide.functions.numbers import finite, percent
 from lowtide.operators.completeness import failed_loads
-from lowtide.operators.ranking import with_position, with_running_totals
+from lowtide.operators.master import download_order
+from lowtide.operators.ranking import with_running_totals
 from lowtide.plans.market import Market
 from lowtide.settings import DEFAULTS, Settings
 from lowtide.sources.panels import delivered_tickers, is_delivered
@@ -14,8 +15,6 @@ from lowtide.tables import PRICE_BARS, PRICE_PANELS, Table
 
 FAILED_TICKERS = Table("failed_tickers")
 
-INCOME_BATCH_SIZE = 25
-
 # Sketches with 2**15 registers err by about 0.6 percent.
 _SKETCH_BITS = 15
 
@@ -57,16 +56,14 @@ def price_load_audit(spark: SparkSession, data_dir: str, settings: Settings = DE
     )
 
 
-def income_load_audit(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, batch_size: int = INCOME_BATCH_SIZE
-) -> DataFrame:
+def income_load_audit(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Report the income load's rows, failures and progress per batch of tickers, in ticker order."""
     market = Market(spark, data_dir, settings)
-    stocks = with_position(market.master().select("stock_id", "ticker"), ["ticker", "stock_id"])
+    stocks = download_order(market.master())
     downloads = market.statements().select("stock_id", "fetched_at", F.array_size("periods").alias("periods"))
     batches = (
         stocks.join(downloads, "stock_id", "left")
-        .groupBy(F.ceil(F.col("position") / batch_size).alias("batch_no"))
+        .groupBy(F.col("income_batch").alias("batch_no"))
         .agg(
             F.min("ticker").alias("first_ticker"),
             F.max("position").alias("completed"),

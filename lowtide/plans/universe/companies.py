@@ -1,4 +1,4 @@
-"""Companies behind the tickers: their sectors over time and their share classes."""
+"""The tickers, and the companies behind them: their sectors over time and their share classes."""
 
 from datetime import timedelta
 
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from lowtide.functions.text import is_blank
 from lowtide.operators.components import connected_components, links_by_shared_key
 from lowtide.operators.income import fiscal_years
+from lowtide.operators.master import BATCH_SIZES, download_order
 from lowtide.operators.timelines import merge_touching_spans, until_next_fetch
 from lowtide.plans.market import Market
 from lowtide.settings import DEFAULTS, Settings
@@ -17,6 +18,12 @@ _SHARE_CLASS_SEPARATOR = " - "
 _PROFILE_SLOT = timedelta(hours=6)
 
 
+def ticker_universe(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """List the master's tickers in order, with their ids and download batches: the fetchers' work list."""
+    stocks = download_order(Market(spark, data_dir, settings).master())
+    return stocks.select("ticker", "stock_id", *BATCH_SIZES).orderBy("ticker")
+
+
 def sector_history(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Turn the landed profiles into dated spells of each ticker's sector. Blank sectors are passed over."""
     profiles = Market(spark, data_dir, settings).landed(COMPANY_PROFILES)

@@ -46,6 +46,14 @@ def index_tables_any_layout(spark: SparkSession, data_dir: str, settings: Settin
     return listed.groupBy(*page_member).agg(F.count("*").alias("listings"), F.bool_and("table.complete").alias("complete"))
 
 
+def index_members(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """List the master's stocks that the newest pages name as members, whatever their stored flag says."""
+    market = Market(spark, data_dir, settings)
+    members = current_members(market.landed(INDEX_PAGES)).select(F.col("ticker").alias("member"))
+    in_index = market.master().join(members, member_spelling() == F.col("member"), "left_semi")
+    return in_index.select("stock_id", "ticker", "ticker_name", "ticker_sector")
+
+
 def unmatched_index_members(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """List the current index members that cannot be flagged because the master lacks them."""
     market = Market(spark, data_dir, settings)

@@ -34,15 +34,15 @@ class Manifest:
     """One published state of a store.
 
     Attributes:
+        tables: Each table's schema and key.
         layers: Each table's folders. The folders of one layer add up; a later layer overrides by key.
-        schemas: Each table's declared schema.
         batches: The last micro-batch that each stream has applied.
         counts: What the job that published this state reported.
     """
 
     version: int = 0
+    tables: dict[str, dict] = field(default_factory=dict)
     layers: dict[str, list[list[str]]] = field(default_factory=dict)
-    schemas: dict[str, dict] = field(default_factory=dict)
     batches: dict[str, int] = field(default_factory=dict)
     counts: dict[str, int] = field(default_factory=dict)
 
@@ -57,8 +57,7 @@ class Written:
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty DataFrame that the optimizer knows to be empty."""
-    nulls = (F.lit(None).cast(column.dataType).alias(column.name) for column in schema)
-    return spark.range(0).select(*nulls).limit(0)
+    return spark.range(0).select(F.lit(None).cast(schema.toNullable()).alias("row")).select("row.*").limit(0)
 
 
 class Snapshot:
@@ -71,11 +70,18 @@ class Snapshot:
 
     def has(self, table: Table) -> bool:
         """Whether the table exists."""
-        return table.name in self.manifest.layers
+        return table.name in self.manifest.tables
 
-    def schema(self, table: Table) -> StructType:
-        """The schema that the table was created with."""
-        return StructType.fromJson(self.manifest.schemas[table.name])
+    def table(self, name: str) -> Table:
+        """The existing table of that name, with the schema and key that it was written with."""
+        if name not in self.manifest.tables:
+            raise LookupError(f"{self.root} has no table {name}")
+        stored = self.manifest.tables[name]
+        return Table(name, StructType.fromJson(stored["schema"]), tuple(stored["key"]), newest_by=stored["newest_by"])
+
+    def folders(self, table: Table) -> list[str]:
+        """The Parquet folders of the table, oldest first. A table that was last replaced has just one."""
+        return [self._path(folder) for layer in self.manifest.layers.get(table.name, []) for folder in layer]
 
     def read(self, table: Table) -> DataFrame:
         """The table's rows. A table with a declared schema is empty until it is first written."""
@@ -86,18 +92,19 @@ class Snapshot:
         return latest_per_key(stacked, table.key, by=[table.newest_by or "_layer"]).select(*layers[0].columns)
 
     def read_unmerged(self, table: Table) -> DataFrame:
-        """The table's rows and any that upserts have superseded, for readers that filter before they merge."""
+        """The table's rows and any that upserts have superseded, for readers that filter before merging."""
         return reduce(DataFrame.union, self._layers(table))
 
     def _layers(self, table: Table) -> list[DataFrame]:
-        schema = self.schema(table) if self.has(table) else table.schema
-        if schema is None:
-            raise LookupError(f"{self.root} has no table {table.name}")
+        schema = table.schema or self.table(table.name).schema
         layers = [self._scan(schema, folders) for folders in self.manifest.layers.get(table.name, [])]
         return layers or [no_rows(self.spark, schema)]
 
     def _scan(self, schema: StructType, folders: list[str]) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(*(f"{self.root}/data/{folder}" for folder in folders))
+        return self.spark.read.schema(schema).parquet(*map(self._path, folders))
+
+    def _path(self, folder: str) -> str:
+        return f"{self.root}/data/{folder}"
 
 
 class Change(Snapshot):
@@ -105,7 +112,7 @@ class Change(Snapshot):
 
     def create(self, table: Table) -> None:
         """Start the table afresh, with its declared schema and no rows."""
-        self.manifest.schemas[table.name] = table.schema.jsonValue()
+        self._declare(table, table.schema)
         self.manifest.layers[table.name] = []
 
     def replace(self, table: Table, rows: DataFrame) -> Written:
@@ -118,8 +125,10 @@ class Change(Snapshot):
         """Add ``rows``, whose keys must be new to the table."""
         folder, written = self._write(table, rows)
         layers = self.manifest.layers.setdefault(table.name, [])
-        if written.count:
-            layers.append([*(layers.pop() if layers else []), folder])
+        if written.count and layers:
+            layers[-1].append(folder)
+        elif written.count:
+            layers.append([folder])
         return written
 
     def upsert(self, table: Table, rows: DataFrame) -> Written:
@@ -139,6 +148,9 @@ class Change(Snapshot):
         """Note counts, to be logged and kept with the change once it is published."""
         self.manifest.counts.update(counts)
 
+    def _declare(self, table: Table, schema: StructType) -> None:
+        self.manifest.tables[table.name] = {"schema": schema.jsonValue(), "key": table.key, "newest_by": table.newest_by}
+
     def _write(self, table: Table, rows: DataFrame) -> tuple[str, Written]:
         if table.schema is not None:
             rows = conform(rows, table)
@@ -147,8 +159,8 @@ class Change(Snapshot):
         schema = table.schema or rows.schema
         folder = f"{table.name}-{uuid.uuid4().hex}"
         observation = Observation()
-        rows.observe(observation, F.count("*").alias("rows")).write.parquet(f"{self.root}/data/{folder}")
-        self.manifest.schemas[table.name] = schema.jsonValue()
+        rows.observe(observation, F.count("*").alias("rows")).write.parquet(self._path(folder))
+        self._declare(table, schema)
         return folder, Written(self._scan(schema, [folder]), observation.get["rows"])
 
 
@@ -157,7 +169,7 @@ class Store:
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.root = root.rstrip("/")
+        self.root = str(root).rstrip("/")
         self._files = Files(spark, self.root)
 
     def snapshot(self) -> Snapshot:
@@ -183,11 +195,10 @@ class Store:
 
     def unused_folders(self) -> list[str]:
         """Folders that no current table needs, for a retention job to clear while no other job runs."""
-        data = f"{self.root}/data"
-        tables = self._current_manifest().layers.values()
-        used = {folder for layers in tables for layer in layers for folder in layer}
+        current, data = self.snapshot(), f"{self.root}/data"
+        used = {folder for name in current.manifest.tables for folder in current.folders(Table(name))}
         present = self._files.names(data) if self._files.exists(data) else []
-        return [f"{data}/{folder}" for folder in present if folder not in used]
+        return sorted({f"{data}/{name}" for name in present} - used)
 
     def _manifest_path(self, version: int) -> str:
         return f"{self.root}/manifests/{version:010d}.json"
