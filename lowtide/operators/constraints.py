@@ -5,6 +5,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType
 
 from lowtide.tables import Table
 
@@ -48,16 +49,27 @@ def orphans(rows: DataFrame, parents: DataFrame, column: str) -> DataFrame:
 
 def require_valid_keys(rows: DataFrame, table: Table, master: DataFrame | None = None) -> None:
     """Raise if a key of the table repeats or, given the ``master``, if a row belongs to no stock."""
-
-    def described(offenders: DataFrame, rule: str, key: Sequence[str]) -> DataFrame:
-        return offenders.select(F.lit(rule).alias("rule"), F.to_json(F.struct(*key)).alias("offender"))
-
     keys = [table.key, *((name,) for name in table.also_unique)]
-    checks = [described(repeated_keys(rows, key), f"repeated {', '.join(key)}", key) for key in keys]
+    offenders = {f"repeated {', '.join(key)}": _places_with_repeats(rows, key) for key in keys}
     if master is not None:
-        checks.append(described(orphans(rows, master, "stock_id"), "not in the master", ["stock_id"]))
+        offenders["stock_id not in the master"] = orphans(rows, master, "stock_id")
 
-    broken_rules = reduce(DataFrame.union, checks).groupBy("rule").agg(F.count("*"), F.min("offender"))
-    problems = [f"{count} {rule}, such as {example}" for rule, count, example in broken_rules.collect()]
+    findings = (found.select(F.lit(rule).alias("rule"), F.to_json(F.struct("*")).alias("case")) for rule, found in offenders.items())
+    broken_rules = reduce(DataFrame.union, findings).groupBy("rule").agg(F.count("*"), F.min("case"))
+    problems = [f"{rule} in {count} case(s), such as {case}" for rule, count, case in broken_rules.collect()]
     if problems:
         raise ConstraintError(f"{table.name}: {'; '.join(sorted(problems))}")
+
+
+def _places_with_repeats(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The repeated keys or, for a key that ends in a date, the months that hold some.
+
+    A month's days fit the bits of one number, so checking a daily table shuffles a twentieth of it.
+    """
+    *leading, last = key
+    if rows.schema[last].dataType != DateType():
+        return repeated_keys(rows, key)
+    day_bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.dayofmonth(last))
+    surplus = F.count("*") - F.bit_count(F.bit_or(day_bit))
+    months = rows.groupBy(*leading, F.trunc(last, "month").alias("month")).agg(surplus.alias("surplus_rows"))
+    return months.where(F.col("surplus_rows") > 0)

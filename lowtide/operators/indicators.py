@@ -50,10 +50,9 @@ def with_rsi(
     ``momentum`` from ``newest_indicators`` on the last old bar and is null elsewhere.
     """
     periods = periods or {"rsi": RSI_PERIOD}
-    terms = _rsi_terms(F.col("_change"), carried)
+    terms = _rsi_terms(price_change(series), carried)
     ratios = {name: DecayedRatio(*terms, period) for name, period in periods.items()}
-    shares = with_decayed_ratios(bars.withColumn("_change", price_change(series)), ratios, series)
-    return shares.withColumns({name: 100 * F.col(name) for name in periods}).drop("_change")
+    return with_decayed_ratios(bars, ratios, series).withColumns({name: 100 * F.col(name) for name in periods})
 
 
 def with_week_52_high(bars: DataFrame, series: Series = STOCK_DAYS) -> DataFrame:

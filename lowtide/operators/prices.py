@@ -1,8 +1,9 @@
 """From landed bars to the stored price table."""
 
 from datetime import date
+from functools import cache
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lowtide.functions.columns import differs
@@ -58,8 +59,12 @@ def stock_bars(bars: DataFrame, master: DataFrame, start_date: date) -> DataFram
 
 def round_for_storage(indicators: DataFrame, *extra: str) -> DataFrame:
     """The price table's columns, rounded to their stored types, and any ``extra`` ones as they are."""
-    rounded = (to_decimal(name, STOCK_DATA.schema[name].dataType).alias(name) for name in STORED_VALUES)
-    return indicators.select(*STOCK_DATA.key, *rounded, *extra)
+    return indicators.select(*STOCK_DATA.key, *map(_stored_value, STORED_VALUES), *extra)
+
+
+@cache
+def _stored_value(name: str) -> Column:
+    return to_decimal(name, STOCK_DATA.schema[name].dataType).alias(name)
 
 
 def price_table(bars: DataFrame) -> DataFrame:

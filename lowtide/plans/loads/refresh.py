@@ -16,7 +16,7 @@ from lowtide.plans.quality.audits import FAILED_TICKERS
 from lowtide.settings import DEFAULTS, Settings
 from lowtide.sources.index_pages import current_members
 from lowtide.tables import INDEX_PAGES, STOCK_DATA, STOCK_INCOME_DATA, STOCKS_MASTER, Table
-from lowtide.workspace import materialize_and_measure
+from lowtide.workspace import literal_row, materialize_and_measure
 
 SCREEN = Table("screen")
 LOAD_COUNTS = Table("load_counts")
@@ -49,6 +49,5 @@ def daily_refresh(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
 
         passed = change.replace(SCREEN, screen(market.master(), market.prices(), market.stored_income(), settings))
         change.report(stocks_passed=passed.count)
-        counts = (F.lit(count).cast("bigint").alias(name) for name, count in change.manifest.counts.items())
-        change.replace(LOAD_COUNTS, spark.range(1, numPartitions=1).select(*counts))
+        change.replace(LOAD_COUNTS, literal_row(spark, **change.manifest.counts))
     return passed.rows.orderBy("screen_rank")

@@ -30,6 +30,9 @@ class _Cell:
     def text(self) -> str:
         return " ".join("".join(self.own_text).split() or "".join(self.nested_text).split())
 
+    def is_symbol_heading(self) -> bool:
+        return " ".join("".join(self.own_text).split()).casefold() in SYMBOL_HEADINGS
+
 
 @dataclass
 class _Table:
@@ -102,16 +105,13 @@ def _placed_cells(table: _Table) -> Iterator[tuple[int, _Cell]]:
 def _symbols(table: _Table) -> list[str] | None:
     """The texts under the table's symbol heading, or None if it has no such heading."""
     cells = _placed_cells(table)
-    for symbol_column, heading in cells:
-        if heading.text().casefold() in SYMBOL_HEADINGS:
-            # A cell wider than the heading is a banner, and one still open was cut off in mid-symbol.
-            texts = (
-                cell.text()
-                for column, cell in cells
-                if column == symbol_column and cell.width <= heading.width and cell is not table.open_cell
-            )
-            return [text for text in texts if text and text.casefold() not in SYMBOL_HEADINGS]
-    return None
+    symbol_column, heading = next(((n, cell) for n, cell in cells if cell.is_symbol_heading()), (0, None))
+    if heading is None:
+        return None
+    below = (cell for column, cell in cells if column == symbol_column and not cell.is_symbol_heading())
+    # A cell wider than the heading is a banner, and one still open was cut off in mid-symbol.
+    whole = (cell for cell in below if cell.width <= heading.width and cell is not table.open_cell)
+    return [cell.text() for cell in whole if cell.text()]
 
 
 def read_member_table(html: str | None) -> tuple[list[str], bool]:

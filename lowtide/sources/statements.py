@@ -8,10 +8,12 @@ A payload looks like this, and any field may be null or missing::
 Each payload is taken apart inside its own row, so reading statements needs no shuffle.
 """
 
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from lowtide.functions.columns import ColumnOrName, any_of, as_column, bind, holds
+from lowtide.functions.columns import ColumnOrName, any_of, bind, holds
 from lowtide.functions.dates import iso_date
 from lowtide.tables import AMOUNT, AMOUNT_COLUMNS, PERIOD_TYPES
 
@@ -31,7 +33,8 @@ _STRICT_JSON = {
 }
 
 
-def statement_entries(payload: ColumnOrName = "payload") -> Column:
+@cache
+def statement_entries(payload: str = "payload") -> Column:
     """All entries of a payload, as an array of (period_type, period_end, source_seq, items).
 
     ``source_seq`` is the entry's place in its array and ``period_end`` is null unless it starts with
@@ -79,7 +82,8 @@ def line_item_amount(items: ColumnOrName, column: str) -> Column:
     return F.get(F.filter(items, lambda item: item["name"] == LINE_ITEMS[column]), 0)["value"]
 
 
-def income_periods(payload: ColumnOrName = "payload") -> Column:
+@cache
+def income_periods(payload: str = "payload") -> Column:
     """A payload's rows for the income table, as an array; null if the payload is unreadable."""
     return F.transform(
         first_entry_per_period(statement_entries(payload)),
@@ -91,7 +95,7 @@ def income_periods(payload: ColumnOrName = "payload") -> Column:
     )
 
 
-def _parse(payload: ColumnOrName, text_type: str) -> Column:
+def _parse(payload: str, text_type: str) -> Column:
     # The parser stops after one value. A field placed behind the payload proves that nothing else followed.
     wrapped = F.concat(F.lit('{"statement":'), payload, F.lit(',"complete":true}'))
     entry = f"struct<period_end: {text_type}, items: array<struct<name: {text_type}, value: double>>>"
@@ -99,7 +103,7 @@ def _parse(payload: ColumnOrName, text_type: str) -> Column:
     return F.from_json(wrapped, f"statement struct<{arrays}>, complete boolean, corrupt string", _STRICT_JSON)
 
 
-def _has_mistyped_text(payload: ColumnOrName) -> Column:
+def _has_mistyped_text(payload: str) -> Column:
     """Whether a date or an item's name is not a JSON string, which Spark would silently turn into one."""
 
     def is_mistyped(value: Column) -> Column:
@@ -111,5 +115,5 @@ def _has_mistyped_text(payload: ColumnOrName) -> Column:
     def in_statement(statement: Column) -> Column:
         return any_of(F.exists(statement[period_type], in_entry) for period_type in PERIOD_TYPES)
 
-    is_suspect = as_column(payload).rlike(r'"(?:period_end|name)"\s*:\s*[^\s"n]')
+    is_suspect = F.col(payload).rlike(r'"(?:period_end|name)"\s*:\s*[^\s"n]')
     return holds(F.when(is_suspect, bind(_parse(payload, text_type="variant")["statement"], in_statement)))

@@ -4,6 +4,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -30,6 +31,12 @@ def _shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def literal_row(spark: SparkSession, **values: str | int) -> DataFrame:
+    """One row of constants. Unlike ``createDataFrame``, it needs no Python process on the executors."""
+    typed = (F.lit(value).cast("bigint" if isinstance(value, int) else "string") for value in values.values())
+    return spark.range(1, numPartitions=1).select(*typed).toDF(*values)
+
+
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute ``rows`` once, now, and return them as a table in the shared folder.
 
