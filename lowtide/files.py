@@ -18,6 +18,10 @@ class Files:
         """Whether ``path``, which must exist, is a folder."""
         return self._system.getFileStatus(self._path(path)).isDirectory()
 
+    def size(self, path: str) -> int:
+        """The bytes in all files at or under ``path``."""
+        return self._system.getContentSummary(self._path(path)).getLength()
+
     def stamp(self, path: str) -> str:
         """A short text that changes when the file at ``path`` is replaced."""
         status = self._system.getFileStatus(self._path(path))

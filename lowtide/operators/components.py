@@ -9,13 +9,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lowtide.operators.joins import join_back
 from lowtide.workspace import materialize
 
 
 def links_by_shared_key(rows: DataFrame, node: str, key: Sequence[str]) -> DataFrame:
     """Links (node, parent) that join all nodes with the same key: each to the least of them, not in pairs."""
     shared = rows.groupBy(*key).agg(F.min(node).alias("parent"), F.max(node).alias("last"))
-    linked = rows.join(shared.where(F.col("parent") < F.col("last")), list(key))
+    linked = join_back(rows, shared.where(F.col("parent") < F.col("last")), key)
     return linked.where(F.col(node) > F.col("parent")).select(F.col(node).alias("node"), "parent")
 
 
@@ -36,14 +37,14 @@ def _least_parents(links: DataFrame, name: str) -> DataFrame:
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Point each link at the least neighbour of its parent."""
-    lifted = links.join(_least_parents(links, "parent"), "parent", "left")
+    lifted = join_back(links, _least_parents(links, "parent"), ["parent"], "left")
     return lifted.select("node", F.coalesce("least", "parent").alias("parent")).distinct()
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Point each node, and all its other parents, at its least parent."""
     moved = F.when(F.col("parent") == F.col("least"), F.col("node")).otherwise(F.col("parent"))
-    joined = links.join(_least_parents(links, "node"), "node")
+    joined = join_back(links, _least_parents(links, "node"), ["node"])
     return joined.select(moved.alias("node"), F.col("least").alias("parent")).distinct()
 
 

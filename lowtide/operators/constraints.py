@@ -54,7 +54,8 @@ def require_valid_keys(rows: DataFrame, table: Table, master: DataFrame | None =
     if master is not None:
         offenders["stock_id not in the master"] = orphans(rows, master, "stock_id")
 
-    findings = (found.select(F.lit(rule).alias("rule"), F.to_json(F.struct("*")).alias("case")) for rule, found in offenders.items())
+    as_text = F.to_json(F.struct("*")).alias("case")
+    findings = (found.select(F.lit(rule).alias("rule"), as_text) for rule, found in offenders.items())
     broken_rules = reduce(DataFrame.union, findings).groupBy("rule").agg(F.count("*"), F.min("case"))
     problems = [f"{rule} in {count} case(s), such as {case}" for rule, count, case in broken_rules.collect()]
     if problems:

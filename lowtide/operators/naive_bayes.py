@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lowtide.functions.columns import holds
+from lowtide.operators.joins import join_back
 from lowtide.workspace import materialize
 
 # Every document holds this word. Its counts are the class sizes, which gives the model its prior.
@@ -42,4 +43,4 @@ def predict_leaving_one_out(
     unseen_word = F.log(smoothing / (F.col("class_length") - own * F.col("length") + smoothing * vocabulary))
     score = F.col("evidence") * _SCORE_UNIT + F.col("length") * unseen_word
     best = F.max_by("class", F.struct(score, "class"))
-    return evidence.join(class_lengths, "class").groupBy(key).agg(best.alias("prediction"))
+    return join_back(evidence, class_lengths, ["class"]).groupBy(key).agg(best.alias("prediction"))

@@ -10,12 +10,14 @@ from lowtide.functions.columns import differs
 from lowtide.functions.numbers import finite, to_decimal
 from lowtide.operators.indicators import newest_indicators, with_indicators
 from lowtide.operators.latest import latest_per_key
-from lowtide.operators.series import STOCK_DAYS, so_far
+from lowtide.operators.series import STOCK_DAYS, so_far, whole
 from lowtide.tables import PRICE_COLUMNS, PRICE_LIMIT, STOCK_DATA
 
 BAR_KEY = ("ticker", "price_date")
 STORED_VALUES = (*PRICE_COLUMNS, "rsi", "week_52_high")
 
+_TOP_PRECEDENCE = 2**63 - 1
+
 
 def latest_bars(landed: DataFrame) -> DataFrame:
     """One bar per ticker and day: the one fetched last, even if it is blank."""
@@ -34,13 +36,12 @@ def trading_calendar(bars: DataFrame) -> DataFrame:
     task and broadcast.
     """
     in_order = Window.orderBy("price_date")
-    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     facts = {
         "day_no": F.row_number().over(in_order),
         "day_before": F.lag("price_date").over(in_order),
         "day_after": F.lead("price_date").over(in_order),
-        "last_day": F.max("price_date").over(whole),
-        "days": F.count("*").over(whole),
+        "last_day": F.max("price_date").over(whole(in_order)),
+        "days": F.count("*").over(whole(in_order)),
     }
     return F.broadcast(bars.select("price_date").distinct().withColumns(facts))
 
@@ -85,14 +86,17 @@ def last_priced_rows(bars: DataFrame, day: date) -> DataFrame:
     return round_for_storage(newest_indicators(marked.where(F.col("closes_ahead") > 0)))
 
 
-def amend_bars(landed: DataFrame, top_ups: DataFrame) -> DataFrame:
-    """All bars of the tickers in ``top_ups``, where a top-up replaces the landed bar of its day.
+def topped_up_prices(landed: DataFrame, top_ups: DataFrame, master: DataFrame, start_date: date) -> DataFrame:
+    """The price rows that ``top_ups``, one bar per ticker and day, can affect: a stock's from its first on.
 
-    Among top-ups the last fetched wins, then the greatest ``panel_id``.
+    A top-up replaces the landed bar of its day, whichever of the two was fetched later.
     """
-    corrections = latest_per_key(top_ups, BAR_KEY, by=("fetched_at", "panel_id")).drop("panel_id")
-    touched = latest_bars(landed).join(corrections.select("ticker").distinct(), "ticker")
-    return touched.join(corrections, list(BAR_KEY), "left_anti").unionByName(corrections)
+    by_fetch = landed.withColumn("precedence", F.unix_micros("fetched_at"))
+    above_all = top_ups.select(*landed.columns, F.lit(_TOP_PRECEDENCE).alias("precedence"))
+    amended = latest_per_key(by_fetch.union(above_all), BAR_KEY, by=["precedence"])
+    prices = price_table(stock_bars(amended, master.join(top_ups, "ticker", "left_semi"), start_date))
+    reach = attach_stock_ids(top_ups, master).groupBy("stock_id").agg(F.min("price_date").alias("first_day"))
+    return prices.join(reach, "stock_id").where(F.col("price_date") >= F.col("first_day")).drop("first_day")
 
 
 def changed_prices(fresh: DataFrame, stored: DataFrame) -> DataFrame:

@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lowtide.functions.columns import ColumnOrName
-from lowtide.operators.series import before, so_far
+from lowtide.operators.joins import join_back
+from lowtide.operators.series import before, so_far, whole
 from lowtide.workspace import materialize
 
 _ROWS_PER_SLICE = 100_000
@@ -29,18 +30,17 @@ def with_position(rows: DataFrame, order: Sequence[ColumnOrName], within: Sequen
 
     slice_key = [*within, "_slice"]
     in_order = Window.partitionBy(*within).orderBy("_slice")
-    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     shifts = (
         sliced.groupBy(*slice_key)
         .agg(F.count("*").alias("_rows"), F.max("_serial").alias("_last_serial"))
         .select(
             *slice_key,
             (F.sum("_rows").over(so_far(in_order)) - F.col("_last_serial")).alias("_shift"),
-            F.sum("_rows").over(whole).alias("group_size"),
+            F.sum("_rows").over(whole(in_order)).alias("group_size"),
         )
     )
-    position = F.col("_serial") + F.col("_shift")
-    return sliced.join(shifts, slice_key).select(*rows.columns, position.alias("position"), "group_size")
+    shifted = sliced.join(materialize(shifts, "slices"), slice_key)
+    return shifted.select(*rows.columns, (F.col("_serial") + F.col("_shift")).alias("position"), "group_size")
 
 
 def with_serial(rows: DataFrame, name: str, order: Sequence[ColumnOrName], after: int = 0) -> DataFrame:
@@ -57,7 +57,7 @@ def with_descending_rank(rows: DataFrame, value: str, within: Sequence[str], key
     """Add ``rank``, 1 plus the group's rows with a greater non-null ``value``, and the ``group_size``."""
     positioned = with_position(rows, [F.desc(value), *key], within)
     ranks = positioned.groupBy(*within, value).agg(F.min("position").alias("rank"))
-    return positioned.join(ranks, [*within, value]).drop("position")
+    return join_back(positioned, ranks, [*within, value]).drop("position")
 
 
 def positioned_median(value: str) -> Column:

@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 # Weights inside a block span at most this many powers of e, well within the range of a double.
 _WEIGHT_RANGE = 400
 
+# A lag takes about as long as this many rows of a sliding frame.
+_LAG_COST = 3
+
 
 @dataclass(frozen=True)
 class Series:
@@ -48,6 +51,11 @@ def before(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)
 
 
+def whole(window: WindowSpec) -> WindowSpec:
+    """The frame of all the window's rows."""
+    return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+
 def is_last(series: Series) -> Column:
     """Whether the row is the newest of its series."""
     return F.lead(series.order).over(series.forward).isNull()
@@ -59,36 +67,18 @@ def with_run(rows: DataFrame, starts: Column, window: WindowSpec) -> DataFrame:
     return marked.withColumn("run", F.count_if("_starts").over(so_far(window))).drop("_starts")
 
 
-def with_trailing_max(
-    rows: DataFrame, values: Mapping[str, Column], length: int, series: Series
-) -> DataFrame:
+def with_trailing_max(rows: DataFrame, values: Mapping[str, Column], length: int, series: Series) -> DataFrame:
     """Add each value's greatest non-null over the last ``length`` rows, under its name.
 
-    Spark would aggregate a sliding frame anew for every row. Cut into blocks of ``length`` rows,
-    a frame is instead the end of one block and the start of the next, and two running maxima
-    cover those (van Herk, 1992). A running maximum of (block, value) restarts with each block.
+    Spark aggregates a sliding frame anew for every row. So only a short frame slides, and the long
+    one is tiled with earlier results of that: 36 steps per row instead of 252 for a year of bars.
     """
-    forward, backward = so_far(series.forward), so_far(series.backward)
-    block = F.col("_block")
-    block_ends = {
-        f"_to_block_end_{name}": F.max(F.struct(block, value.alias("value"))).over(backward)["value"]
-        for name, value in values.items()
-    }
-    frame_is_short = F.lag(block, length - 1).over(series.forward).isNull()
-
-    def trailing_max(value: Column, block_end: str) -> Column:
-        in_this_block = F.max(F.struct(-block, value.alias("value"))).over(forward)["value"]
-        in_block_before = F.lag(block_end, length - 1).over(series.forward)
-        return F.when(frame_is_short, F.max(value).over(forward)).otherwise(
-            F.greatest(in_this_block, in_block_before)
-        )
-
-    return (
-        rows.withColumn("_block", F.floor((F.row_number().over(series.backward) - 1) / length))
-        .withColumns(block_ends)
-        .withColumns({name: trailing_max(values[name], end) for name, end in zip(values, block_ends)})
-        .drop("_block", *block_ends)
-    )
+    tile = min(math.isqrt(_LAG_COST * length) + 1, length)
+    offsets = sorted({*range(tile, length - tile, tile), length - tile})
+    forward = series.forward
+    tiles = {name: F.max(value).over(forward.rowsBetween(1 - tile, 0)) for name, value in values.items()}
+    tiled = {name: F.greatest(name, *(F.lag(name, offset).over(forward) for offset in offsets)) for name in values}
+    return rows.withColumns(tiles).withColumns(tiled)
 
 
 @dataclass(frozen=True)
@@ -127,7 +117,7 @@ def with_decayed_ratios(rows: DataFrame, ratios: Mapping[str, DecayedRatio], ser
     position = F.col("_position")
     blocks = {f"_block_{n}": F.floor(position / n) for n in sorted(set(lengths.values()), reverse=True)}
     sort_order = [series.key, *blocks, series.order]
-    whole = Window.partitionBy(series.key).orderBy(*sort_order[1:])
+    in_series = Window.partitionBy(series.key).orderBy(*sort_order[1:])
 
     terms, block_sums, fresh_ratios, results = {}, {}, {}, {}
     for name, ratio in ratios.items():
@@ -143,12 +133,12 @@ def with_decayed_ratios(rows: DataFrame, ratios: Mapping[str, DecayedRatio], ser
             weighted = F.coalesce(term, F.lit(0.0)) * F.exp(rows_to_block_end * rate)
             block_sums[f"{term}_sum"] = F.sum(weighted).over(in_block)
             own = F.col(f"{term}_sum")
-            inherited = F.last(F.when(rows_to_block_end == 0, own), ignorenulls=True).over(before(whole))
+            inherited = F.last(F.when(rows_to_block_end == 0, own), ignorenulls=True).over(before(in_series))
             totals.append(own + F.coalesce(inherited, F.lit(0.0)) * math.exp(length * rate))
 
         fresh_ratios[name] = F.when(F.col(bottom) > 0, F.try_divide(*totals))
-        is_warmed_up = F.sum(seen).over(so_far(whole)) >= ratio.period
-        results[name] = F.when(is_warmed_up, F.last(name, ignorenulls=True).over(so_far(whole)))
+        is_warmed_up = F.sum(seen).over(so_far(in_series)) >= ratio.period
+        results[name] = F.when(is_warmed_up, F.last(name, ignorenulls=True).over(so_far(in_series)))
 
     return (
         rows.withColumns({"_position": F.row_number().over(series.forward) - 1, **terms})

@@ -15,6 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lowtide.operators.joins import join_back
 from lowtide.workspace import materialize
 
 _FINGERPRINT_WORDS = 8
@@ -113,7 +114,7 @@ def _candidates(hashed: DataFrame, banding: Banding) -> DataFrame:
         .where(F.col("count") > 1)
         .select(*bucket, F.ceil(F.col("count") / _SERIES_PER_TILE).alias("tiles"))
     )
-    tiled = entries.join(shared, bucket)
+    tiled = join_back(entries, shared, bucket)
 
     def side(own: str, other: str) -> DataFrame:
         return tiled.select(

@@ -44,7 +44,7 @@ def _with_neighbour(
 ) -> DataFrame:
     in_slot = Window.partitionBy(*key, "_slot").orderBy("fetched_at")
     across_slots = Window.partitionBy(*key).orderBy("fetched_at")
-    marked = fetches.withColumn("_slot", time_slot("fetched_at", slot)).withColumns(
+    marked = _spread_over_slots(fetches, key, "fetched_at", slot).withColumns(
         {name: step(value).over(in_slot), "_at_edge": _is_at_edge(in_slot)}
     )
     stitched = marked.where("_at_edge").withColumn(name, F.coalesce(name, step(value).over(across_slots)))
@@ -54,7 +54,7 @@ def _with_neighbour(
 def merge_touching_spans(spans: DataFrame, key: Sequence[str], slot: timedelta = DEFAULT_SLOT) -> DataFrame:
     """Join each key's spans wherever one ends as the next begins. ``parts`` counts the spans joined."""
     slot_key = [*key, "_slot"]
-    single = spans.withColumns({"_slot": time_slot("valid_from", slot), "parts": F.lit(1)})
+    single = _spread_over_slots(spans, key, "valid_from", slot).withColumn("parts", F.lit(1))
     in_slot = Window.partitionBy(*slot_key).orderBy("valid_from")
     pieces = _merge(single, slot_key).withColumn("_at_edge", _is_at_edge(in_slot))
     finished = pieces.where(~F.col("_at_edge")).drop("_slot", "_at_edge")
@@ -72,6 +72,11 @@ def _merge(spans: DataFrame, key: Sequence[str]) -> DataFrame:
     return merged.drop("run")
 
 
+def _spread_over_slots(rows: DataFrame, key: Sequence[str], instant: str, slot: timedelta) -> DataFrame:
+    # Rows that arrive partitioned by the key alone would satisfy a window over slots and stay together.
+    return rows.withColumn("_slot", time_slot(instant, slot)).repartition(*key, "_slot")
+
+
 def _is_at_edge(window: WindowSpec) -> Column:
     return F.lag("_slot").over(window).isNull() | F.lead("_slot").over(window).isNull()
 

@@ -66,10 +66,11 @@ def trailing_twelve_months(spark: SparkSession, data_dir: str, settings: Setting
         complete_sum = F.when(F.count(amount).over(last_four) == 4, F.sum(amount).over(last_four))
         return complete_sum.cast("decimal(22,2)").alias(f"ttm_{amount}")
 
+    is_unbroken = days_since_period(3).between(*THREE_QUARTERS).alias("is_unbroken")
     return (
-        quarters.select("stock_id", "period_end", total("revenue"), total("net_income"), days_since_period(3).alias("days"))
-        .where(F.col("days").between(*THREE_QUARTERS))
-        .drop("days")
+        quarters.select("stock_id", "period_end", total("revenue"), total("net_income"), is_unbroken)
+        .where("is_unbroken")
+        .drop("is_unbroken")
         .withColumn("ttm_margin_pct", net_margin_pct("ttm_net_income", "ttm_revenue"))
     )
 

@@ -6,6 +6,7 @@ from pyspark.sql.types import DecimalType
 
 from lowtide.functions.margins import net_margin_pct, rounded_margin
 from lowtide.functions.numbers import approx_quantiles
+from lowtide.operators.joins import join_back
 from lowtide.operators.outliers import with_clipping_round
 from lowtide.operators.ranking import with_descending_rank
 from lowtide.operators.series import STOCK_PERIODS, is_last
@@ -75,5 +76,5 @@ def margin_forecast(spark: SparkSession, data_dir: str, settings: Settings = DEF
         F.regr_intercept("margin_pct", "year_before").alias("intercept"),
     )
     forecast = F.col("intercept") + F.col("slope") * F.col("margin_pct")
-    latest = paired.where("is_latest").join(lines, "sector")
+    latest = join_back(paired.where("is_latest"), lines, ["sector"])
     return latest.select(*margins.columns, "training_pairs", forecast.alias("forecast_pct"))

@@ -54,8 +54,7 @@ def statement_scan(spark: SparkSession, data_dir: str, settings: Settings = DEFA
     """
     market = Market(spark, data_dir, settings)
     download = UNREADABLE_PAYLOADS.key
-    payloads = market.landed(STATEMENT_PAYLOADS).dropDuplicates(list(download))
-    parsed = materialize(payloads.select(*download, statement_entries().alias("entries")), "statements")
+    parsed = materialize(market.downloads().select(*download, statement_entries().alias("entries")), "statements")
     with market.change() as change:
         unreadable = parsed.where(F.isnull("entries")).select(*download)
         change.report(failures=change.replace(UNREADABLE_PAYLOADS, unreadable).count)

@@ -100,6 +100,10 @@ class Market:
             return latest_per_key(by_then.dropna(subset="price_close"), ["stock_id"], by=["price_date"])
         return last_priced_rows(self.stock_bars(), self.settings.price_date)
 
+    def downloads(self) -> DataFrame:
+        """Every landed download of statements, once."""
+        return self.landed(STATEMENT_PAYLOADS).dropDuplicates(["ticker", "fetched_at"])
+
     def statements(self) -> DataFrame:
         """Each stock's last landed download of statements, parsed."""
         return current_statements(self.landed(STATEMENT_PAYLOADS), self.master())

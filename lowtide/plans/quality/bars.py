@@ -11,6 +11,7 @@ from lowtide.operators.timelines import with_previous
 from lowtide.plans.market import Market
 from lowtide.settings import DEFAULTS, Settings
 from lowtide.tables import PRICE_BARS, PRICE_COLUMNS, PRICE_LIMIT
+from lowtide.workspace import materialize
 
 
 def price_gaps(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -75,7 +76,7 @@ def bar_revisions(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
         .agg((F.min("fetched_at") < F.max("fetched_at")).alias("is_refetched"))
         .where("is_refetched")
     )
-    fetches = landed.join(refetched, list(BAR_KEY), "left_semi").distinct()
+    fetches = landed.distinct().join(materialize(refetched, "refetched-bars"), list(BAR_KEY), "left_semi")
     is_revised = F.isnotnull("previous") & any_of(differs(name, f"previous.{name}") for name in PRICE_COLUMNS)
     return (
         with_previous(fetches, BAR_KEY, PRICE_COLUMNS)

@@ -80,7 +80,7 @@ def check_foreign_keys(spark: SparkSession, data_dir: str, settings: Settings =
 def check_column_rules(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Count, per rule, the landed values that are missing, too long or too large for their column."""
     market = Market(spark, data_dir, settings)
-    payloads = market.landed(STATEMENT_PAYLOADS).dropDuplicates(["ticker", "fetched_at"])
+    payloads = market.downloads()
     stored_items = [LINE_ITEMS[name] for name in AMOUNT_COLUMNS]
     amounts = F.filter("items", lambda item: item["name"].isin(stored_items))["value"]
     too_large = F.filter(amounts, lambda amount: F.abs(amount) >= AMOUNT_LIMIT)

@@ -10,7 +10,7 @@ from lowtide.operators.timelines import with_previous
 from lowtide.plans.market import Market
 from lowtide.settings import DEFAULTS, Settings
 from lowtide.sources.statements import income_periods
-from lowtide.tables import AMOUNT_COLUMNS, ANNUAL, QUARTERLY, STATEMENT_PAYLOADS
+from lowtide.tables import AMOUNT_COLUMNS, ANNUAL, QUARTERLY
 
 # A year's first quarter ends at most this long before the year does, and the quarter before it earlier.
 _QUARTER_REACH_DAYS = 349
@@ -18,8 +18,8 @@ _QUARTER_REACH_DAYS = 349
 
 def statement_restatements(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Find periods whose revenue or net income changed from one download to the next that lists them."""
-    payloads = Market(spark, data_dir, settings).landed(STATEMENT_PAYLOADS)
-    periods = payloads.dropDuplicates(["ticker", "fetched_at"]).select("ticker", "fetched_at", F.inline(income_periods()))
+    payloads = Market(spark, data_dir, settings).downloads()
+    periods = payloads.select("ticker", "fetched_at", F.inline(income_periods()))
     key = ("ticker", "period_type", "period_end")
     is_restated = F.isnotnull("previous") & any_of(differs(name, f"previous.{name}") for name in AMOUNT_COLUMNS)
     restated = with_previous(periods, key, AMOUNT_COLUMNS, slot=timedelta(hours=6)).where(is_restated)

@@ -7,6 +7,7 @@ from lowtide.functions.signals import dip_pct, is_oversold, mean_rsi
 from lowtide.operators.ranking import positioned_median, with_position
 from lowtide.plans.market import Market
 from lowtide.settings import DEFAULTS, Settings
+from lowtide.workspace import materialize
 
 
 def sector_summary(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -77,4 +78,4 @@ def sector_relative_pullback(spark: SparkSession, data_dir: str, settings: Setti
     sectors = positioned.groupBy(*group).agg(
         F.count("*").alias("peers"), positioned_median("dip_pct").alias("sector_dip_pct")
     )
-    return positioned.join(sectors, group).select(*dips.columns, "peers", "sector_dip_pct")
+    return positioned.join(materialize(sectors, "medians"), group).select(*dips.columns, "peers", "sector_dip_pct")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from lowtide.functions.text import is_blank
 from lowtide.operators.components import connected_components, links_by_shared_key
 from lowtide.operators.income import fiscal_years
+from lowtide.operators.joins import join_back
 from lowtide.operators.master import BATCH_SIZES, download_order
 from lowtide.operators.timelines import merge_touching_spans, until_next_fetch
 from lowtide.plans.market import Market
@@ -49,10 +50,7 @@ def issuer_groups(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
 
     joined = connected_components(by_name.union(by_figures)).toDF("stock_id", "group_id")
     sizes = joined.groupBy("group_id").agg((F.count("*") + 1).alias("group_size"))
-    return (
-        market.master()
-        .join(joined, "stock_id", "left")
-        .withColumn("group_id", F.coalesce("group_id", "stock_id"))
-        .join(sizes, "group_id", "left")
-        .select("stock_id", "ticker", "group_id", F.coalesce("group_size", F.lit(1)).alias("group_size"))
-    )
+    stocks = market.master().join(joined, "stock_id", "left")
+    grouped = stocks.withColumn("group_id", F.coalesce("group_id", "stock_id"))
+    sized = join_back(grouped, sizes, ["group_id"], "left").fillna({"group_size": 1})
+    return sized.select("stock_id", "ticker", "group_id", "group_size")

@@ -42,8 +42,8 @@ def index_tables_any_layout(spark: SparkSession, data_dir: str, settings: Settin
     """
     pages = Market(spark, data_dir, settings).landed(INDEX_PAGES).withColumn("table", member_table("html"))
     listed = pages.withColumn("symbol", F.explode_outer("table.symbols")).dropna(subset="symbol")
-    page_member = ("page_id", index_ticker("symbol").alias("ticker"), "url", "fetched_at")
-    return listed.groupBy(*page_member).agg(F.count("*").alias("listings"), F.bool_and("table.complete").alias("complete"))
+    members = listed.groupBy("page_id", index_ticker("symbol").alias("ticker"), "url", "fetched_at")
+    return members.agg(F.count("*").alias("listings"), F.bool_and("table.complete").alias("complete"))
 
 
 def index_members(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

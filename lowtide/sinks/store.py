@@ -85,11 +85,17 @@ class Snapshot:
 
     def read(self, table: Table) -> DataFrame:
         """The table's rows. A table with a declared schema is empty until it is first written."""
-        layers = self._layers(table)
-        if len(layers) == 1:
-            return layers[0]
-        stacked = reduce(DataFrame.union, (rows.withColumn("_layer", F.lit(n)) for n, rows in enumerate(layers)))
-        return latest_per_key(stacked, table.key, by=[table.newest_by or "_layer"]).select(*layers[0].columns)
+        base, *upserts = self._layers(table)
+        if not upserts:
+            return base
+        if table.newest_by:
+            merged = latest_per_key(reduce(DataFrame.union, upserts, base), table.key, by=[table.newest_by])
+        else:
+            newer = reduce(DataFrame.union, (rows.withColumn("_layer", F.lit(n)) for n, rows in enumerate(upserts)))
+            # While the upserts are small, Spark broadcasts their keys and the base is not shuffled.
+            untouched = base.join(newer, list(table.key), "left_anti")
+            merged = untouched.unionByName(latest_per_key(newer, table.key, by=["_layer"]).drop("_layer"))
+        return merged.select(*base.columns)
 
     def read_unmerged(self, table: Table) -> DataFrame:
         """The table's rows and any that upserts have superseded, for readers that filter before merging."""
@@ -149,7 +155,8 @@ class Change(Snapshot):
         self.manifest.counts.update(counts)
 
     def _declare(self, table: Table, schema: StructType) -> None:
-        self.manifest.tables[table.name] = {"schema": schema.jsonValue(), "key": table.key, "newest_by": table.newest_by}
+        declaration = {"schema": schema.jsonValue(), "key": table.key, "newest_by": table.newest_by}
+        self.manifest.tables[table.name] = declaration
 
     def _write(self, table: Table, rows: DataFrame) -> tuple[str, Written]:
         if table.schema is not None:

@@ -16,19 +16,19 @@ from lowtide.sinks.store import Change, Store
 from lowtide.sources.landing import landed_path
 from lowtide.tables import Table
 
-# The files that are waiting when a stream starts are worked off in about this many batches.
-BACKLOG_BATCHES = 3
-_FILES_PER_BATCH = 4
+# No batch takes more than this share of a feed's bytes, so a backfill saves its progress several times.
+MAX_BATCH_SHARE = 0.4
+_ARCHIVE_PARTS = 18
 
 
 def read_feed(market: Market, table: Table) -> DataFrame:
     """The landed table as a stream: the files it has now, and those added to its folder later."""
-    spark, path = market.spark, landed_path(market.data_dir, table)
-    if not Files(spark, path).is_folder(path):
-        path = _split_archive(market, table)
-    files = len(spark.read.schema(table.schema).parquet(path).inputFiles())
-    per_batch = max(math.ceil(files / BACKLOG_BATCHES), 1)
-    return spark.readStream.schema(table.schema).option("maxFilesPerTrigger", per_batch).parquet(path)
+    spark, folder = market.spark, landed_path(market.data_dir, table)
+    reader = spark.readStream.schema(table.schema)
+    if not Files(spark, folder).is_folder(folder):
+        folder, reader = _split_archive(market, table), reader.option("recursiveFileLookup", True)
+    batch_bytes = int(Files(spark, folder).size(folder) * MAX_BATCH_SHARE) + 1
+    return reader.option("maxBytesPerTrigger", batch_bytes).parquet(folder)
 
 
 def _split_archive(market: Market, table: Table) -> str:
@@ -36,16 +36,14 @@ def _split_archive(market: Market, table: Table) -> str:
 
     The parts appear all at once and are named after the file's version, so a restart finds them again.
     """
-    spark, source = market.spark, landed_path(market.data_dir, table)
-    root = market.store.root
-    files = Files(spark, root)
-    parts = f"{root}/feeds/{table.name}/{Files(spark, source).stamp(source)}"
+    spark, root, archive = market.spark, market.store.root, landed_path(market.data_dir, table)
+    files, feed = Files(spark, root), f"{root}/feeds/{table.name}"
+    parts = f"{feed}/{Files(spark, archive).stamp(archive)}"
     if not files.exists(parts):
         rows, draft = market.landed(table), f"{root}/data/draft-{uuid.uuid4().hex}"
-        rows_per_file = math.ceil(rows.count() / (BACKLOG_BATCHES * _FILES_PER_BATCH))
-        rows.write.option("maxRecordsPerFile", rows_per_file).parquet(draft)
+        rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / _ARCHIVE_PARTS)).parquet(draft)
         files.move(draft, parts)
-    return f"{root}/feeds/{table.name}/*"
+    return feed
 
 
 def follow(market: Market, name: str, feed: DataFrame, apply: Callable[[Change, DataFrame], None]) -> None:

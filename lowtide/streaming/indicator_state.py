@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DateType, DoubleType, LongType, TimestampType
 
-from lowtide.functions.columns import differs
+from lowtide.functions.columns import differs, holds
 from lowtide.operators.indicators import newest_indicators, with_indicators
 from lowtide.operators.prices import STORED_VALUES, latest_bars, round_for_storage, stock_bars
-from lowtide.operators.series import STOCK_DAYS, so_far
+from lowtide.operators.series import STOCK_DAYS, whole
 from lowtide.plans.market import Market
 from lowtide.sinks.store import Change, Snapshot
 from lowtide.tables import PRICE_COLUMNS, STOCK_DATA, Table, columns, optional, required
+from lowtide.workspace import materialize_and_measure
 
 _STOCK_DAY = (required("stock_id", LongType()), required("price_date", DateType()))
 _BARS = columns(
@@ -43,34 +44,45 @@ class IndicatorState:
         self._heads = Table(f"{stream}_heads", _HEADS, key=("stock_id",))
 
     def advance(self, change: Change, landed: DataFrame) -> DataFrame:
-        """Take in landed bars and return price rows for their stocks.
-
-        Rows with ``is_affected`` true are those from each stock's earliest new bar on. The others
-        only lead up to them; the last of those has the right ``rsi``.
-        """
+        """Take in landed bars, and return their stocks' series for ``affected_prices``."""
         new_bars = stock_bars(latest_bars(landed), self._market.master(), self._market.settings.start_date)
-        old_bars = change.read_unmerged(self._bars)
+        old_bars, old_heads = change.read_unmerged(self._bars), change.read(self._heads)
         new_bars = change.upsert(self._bars, new_bars).rows
 
+        series = new_bars.withColumn("is_new", F.lit(True))
         earliest = new_bars.groupBy("stock_id").agg(F.min("price_date").alias("earliest_new"))
-        heads = change.read(self._heads).join(earliest, "stock_id")
-        carries_on = F.col("price_date") < F.col("earliest_new")
-        series = _one_bar_per_day(
-            new_bars.withColumn("is_new", F.lit(True))
-            .unionByName(old_bars.join(heads.where(~carries_on), "stock_id", "left_semi"), True)
-            .unionByName(_lead_in(heads.where(carries_on)), True)
+        is_rewound = holds(F.col("earliest_new") <= F.col("price_date"))
+        touched, counts = materialize_and_measure(
+            earliest.join(old_heads, "stock_id", "left").select("stock_id", is_rewound.alias("is_rewound")),
+            "touched-stocks",
+            rewound=F.count_if("is_rewound"),
         )
+        if counts["rewound"]:
+            history = old_bars.join(touched.where("is_rewound"), "stock_id", "left_semi")
+            series = series.unionByName(history, allowMissingColumns=True)
+        lead_in = _lead_in(old_heads.join(touched.where("NOT is_rewound"), "stock_id", "left_semi"))
+        series = _one_bar_per_day(series.unionByName(lead_in, allowMissingColumns=True))
 
-        carried = F.col("momentum")
-        change.upsert(self._heads, newest_indicators(series, carried))
-        is_affected = F.count("is_new").over(so_far(STOCK_DAYS.forward)) > 0
-        return round_for_storage(with_indicators(series, carried).withColumn("is_affected", is_affected), "is_affected")
+        untouched = old_heads.join(touched, "stock_id", "left_anti")
+        change.replace(self._heads, untouched.unionByName(newest_indicators(series, F.col("momentum"))))
+        return series
 
     def newest_prices(self, tables: Snapshot) -> DataFrame:
         """Each stock's newest price row."""
         return round_for_storage(tables.read(self._heads))
 
 
+def affected_prices(series: DataFrame) -> DataFrame:
+    """Price rows for the series that ``advance`` returned.
+
+    ``is_affected`` is true from each stock's earliest new bar on. The rows before that only lead up
+    to it, and just the last of them is sure to have the right indicators.
+    """
+    first_new_day = F.min(F.when(F.col("is_new"), F.col("price_date"))).over(whole(STOCK_DAYS.backward))
+    marked = series.withColumn("is_affected", F.col("price_date") >= first_new_day)
+    return round_for_storage(with_indicators(marked, F.col("momentum")), "is_affected")
+
+
 def _lead_in(heads: DataFrame) -> DataFrame:
     """Bars that stand in for a stock's history: its recent highs, and on the last its close and momentum."""
     is_head = F.col("recent.price_date") == F.col("price_date")

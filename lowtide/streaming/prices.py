@@ -13,7 +13,7 @@ from lowtide.plans.market import Market
 from lowtide.settings import DEFAULTS, Settings
 from lowtide.sinks.store import Change
 from lowtide.streaming.feeds import follow, read_feed
-from lowtide.streaming.indicator_state import IndicatorState
+from lowtide.streaming.indicator_state import IndicatorState, affected_prices
 from lowtide.tables import PRICE, PRICE_BARS, RSI, STOCK_DATA, Table, columns, optional, required
 
 LATEST_QUOTES = Table("latest_quotes", PRICE_BARS.schema, key=("ticker",))
@@ -42,7 +42,8 @@ def stream_price_indicators(spark: SparkSession, data_dir: str, settings: Settin
     state = IndicatorState(market, "price_indicators")
 
     def update_prices(change: Change, bars: DataFrame) -> None:
-        change.report(rows_upserted=change.upsert(STOCK_DATA, state.advance(change, bars).where("is_affected")).count)
+        affected = affected_prices(state.advance(change, bars)).where("is_affected")
+        change.report(rows_upserted=change.upsert(STOCK_DATA, affected).count)
 
     follow(market, "price_indicators", read_feed(market, PRICE_BARS), update_prices)
     return market.store.read(STOCK_DATA)
@@ -62,7 +63,7 @@ def stream_oversold_alerts(spark: SparkSession, data_dir: str, settings: Setting
     def update_alerts(change: Change, bars: DataFrame) -> None:
         standing = change.read(OVERSOLD_ALERTS).where("stands").select(*key, figures.alias("raised_with"))
         news = (
-            state.advance(change, bars)
+            affected_prices(state.advance(change, bars))
             .withColumn("previous_rsi", F.lag("rsi").over(STOCK_DAYS.forward))
             .where("is_affected")
             .withColumn("stands", holds(falls_through))

@@ -52,9 +52,9 @@ def stock(stock_id: int, ticker: str, name=None, description=None, sector=None,
 
 def daily_bars(ticker: str, closes: Sequence, highs: Sequence | None = None, end: date = DAY, hours=22) -> list:
     """Bars on consecutive days up to ``end``, all fetched at the same time. Lows equal the closes."""
-    first = end - timedelta(days=len(closes) - 1)
-    prices = zip(closes, highs or closes, strict=True)
-    return [(ticker, first + timedelta(days=n), close, high, close, at(hours)) for n, (close, high) in enumerate(prices)]
+    days = [end - timedelta(days=back) for back in reversed(range(len(closes)))]
+    bars = zip(days, closes, highs or closes, closes, strict=True)
+    return [(ticker, *bar, at(hours)) for bar in bars]
 
 
 def entry(period_end: str | None, revenue=None, net_income=None) -> dict:

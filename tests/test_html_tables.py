@@ -17,7 +17,7 @@ COMPLETE_PAGES = {
     "table in another cell": (f"<table>{HEADER}<tr><td>{member_page('X')}</td><td>A</td></tr></table>", ["A"]),
     "table in a symbol cell": (member_page("<table><tr><td>A</td></tr></table>", "B<table><td>x</table>"), ["A", "B"]),
     "rowspan": (f"<table>{HEADER}<tr><td rowspan=2>Fuel<td>A<tr><td>B<tr><td>Ore<td>C</table>", ["A", "B", "C"]),
-    "colspan": ("<table><tr><th colspan=2>Name<th>Symbol<tr><td>x<td>y<td>A<tr><td colspan=2><td>B</table>", ["A", "B"]),
+    "colspan": ("<table><tr><th colspan=2>Name<th>Symbol<tr><td><td><td>A<tr><td colspan=2><td>B</table>", ["A", "B"]),
     "banner": ('<table><tr><th>Symbol<th>Name<tr><td>A<td>x<tr><td colspan="2">End</table>', ["A"]),
     "two header rows": (f"<table><tr><th colspan=2>Members</th></tr>{HEADER}<tr><td><td>A{HEADER}</table>", ["A"]),
     "entities": (member_page("&nbsp;A&amp;B&#46;C ", "D<sup>[1]</sup>"), ["A&B.C", "D"]),

@@ -85,7 +85,8 @@ def test_unreadable_payloads_are_set_aside(spark, data, store, stored, name):
 
 
 def test_no_members_at_all_leaves_the_flags_alone(spark, tmp_path, store, stored):
-    data = land(tmp_path, stocks_master=[stock(1, "AAA", flagged=True)], index_pages=[(1, "list", at(0), member_page())])
+    pages = [(1, "list", at(0), member_page())]
+    data = land(tmp_path, stocks_master=[stock(1, "AAA", flagged=True)], index_pages=pages)
     JOBS["create_tables"](spark, data, stored)
     with pytest.raises(ConstraintError, match="No page lists"):
         JOBS["index_flag_refresh"](spark, data, stored)

@@ -17,7 +17,8 @@ from lowtide.operators.ranking import (
 pytestmark = pytest.mark.usefixtures("many_partitions")
 
 _DRAW = random.Random(5)
-ROWS = [(n, _DRAW.choice("aaaaaabc"), _DRAW.choice([0, 0, _DRAW.randint(-50, 50)])) for n in range(999)] + [(-1, "z", 3)]
+ROWS = [(n, _DRAW.choice("aaaaaabc"), _DRAW.choice([0, 0, _DRAW.randint(-50, 50)])) for n in range(999)]
+ROWS.append((-1, "z", 3))
 
 
 @pytest.fixture

@@ -59,7 +59,8 @@ def test_overlapping_touching_and_empty_spans_collapse(spark):
 
 
 def test_questions_get_the_latest_row_up_to_their_day(spark):
-    history = spark.createDataFrame([("a", 2, "old"), ("a", 5, None), ("b", 1, "b")], "key string, day int, note string")
+    notes = [("a", 2, "old"), ("a", 5, None), ("b", 1, "b")]
+    history = spark.createDataFrame(notes, "key string, day int, note string")
     asked = [("a", 1), ("a", 2), ("a", 4), ("a", 4), ("a", 9), ("c", 9), (None, 9)]
     questions = spark.createDataFrame([(n, *row) for n, row in enumerate(asked)], "n int, key string, asked int")
     answers = join_as_of(questions, history, "key", "asked", "day").orderBy("n").select("day", "note").collect()
