@@ -3,13 +3,14 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def join_back(rows: DataFrame, per_key: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows`` to an aggregate that has one row per ``key``.
 
     Spark would run the join inside the aggregate's own stage, where adaptive execution can neither
-    measure the aggregate nor split a skewed partition. Rebalancing it first restores both: a small
+    measure the aggregate nor split a skewed partition. A shuffle in between restores both: a small
     aggregate is broadcast, and otherwise a hot key's rows are spread over several tasks.
     """
-    return rows.join(per_key.hint("rebalance"), list(key), how)
+    return rows.join(per_key.repartition(F.xxhash64(*key)), list(key), how)

@@ -4,7 +4,7 @@ Naive Bayes is nothing but counts, so taking a document's share out of them give
 trained on all the others. One pass thus yields a held-out prediction for every labelled document.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lowtide.functions.columns import holds
@@ -27,20 +27,27 @@ def predict_leaving_one_out(
         key, label, F.size("_words").alias("length"), F.explode_outer("_words").alias("word")
     )
     counts = terms.dropna(subset=label).groupBy("word", F.col(label).alias("class")).count()
-    counts = materialize(counts, "word-counts")
+    is_unique = F.sum("count").over(Window.partitionBy("word")) == 1
+    counts = materialize(counts.withColumn("is_unique", is_unique), "word-counts")
     vocabulary = counts.select("word").distinct().count()
     class_lengths = counts.groupBy("class").agg(F.sum("count").alias("class_length"))
 
-    own = holds(F.col(label) == F.col("class")).cast("int")
-    elsewhere = F.col("count") - own
+    is_own = holds(F.col(label) == F.col("class"))
+    elsewhere = F.col("count") - is_own.cast("int")
     # A word that a class has never seen adds 0, so only the pairs that occur need to be visited.
     evidence = (
         terms.join(counts, "word")
-        .where(elsewhere > 0)
         .groupBy(key, label, "length", "class")
-        .agg(F.sum((F.log1p(elsewhere / smoothing) / _SCORE_UNIT).cast("bigint")).alias("evidence"))
+        .agg(
+            F.sum((F.log1p(elsewhere / smoothing) / _SCORE_UNIT).cast("bigint")).alias("evidence"),
+            F.count_if(is_own & F.col("is_unique")).alias("words_only_here"),
+        )
     )
-    unseen_word = F.log(smoothing / (F.col("class_length") - own * F.col("length") + smoothing * vocabulary))
+    known_words = vocabulary - F.sum("words_only_here").over(Window.partitionBy(key))
+    options = join_back(evidence, class_lengths, ["class"]).withColumn("known_words", known_words)
+
+    class_length = F.col("class_length") - is_own.cast("int") * F.col("length")
+    unseen_word = F.log(smoothing / (class_length + smoothing * F.col("known_words")))
     score = F.col("evidence") * _SCORE_UNIT + F.col("length") * unseen_word
     best = F.max_by("class", F.struct(score, "class"))
-    return join_back(evidence, class_lengths, ["class"]).groupBy(key).agg(best.alias("prediction"))
+    return options.where(F.col("evidence") > 0).groupBy(key).agg(best.alias("prediction"))

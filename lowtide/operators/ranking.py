@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from lowtide.functions.columns import ColumnOrName
 from lowtide.operators.joins import join_back
 from lowtide.operators.series import before, so_far, whole
-from lowtide.workspace import materialize
+from lowtide.workspace import materialize, materialize_and_measure
 
 _ROWS_PER_SLICE = 100_000
 
@@ -26,7 +26,12 @@ def with_position(rows: DataFrame, order: Sequence[ColumnOrName], within: Sequen
     # Sampling reads the sort's input an extra time; behind a shuffle, that repeats no earlier work.
     shuffled = rows.repartition(F.xxhash64(*rows.columns))
     marks = {"_slice": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
-    sliced = materialize(shuffled.orderBy(*within, *order).withColumns(marks), "sorted")
+    sliced, extent = materialize_and_measure(
+        shuffled.orderBy(*within, *order).withColumns(marks), "sorted", rows=F.count("*"), last_slice=F.max("_slice")
+    )
+    if not within and not extent["last_slice"]:
+        size = F.lit(extent["rows"]).cast("bigint")
+        return sliced.select(*rows.columns, (F.col("_serial") + 1).alias("position"), size.alias("group_size"))
 
     slice_key = [*within, "_slice"]
     in_order = Window.partitionBy(*within).orderBy("_slice")

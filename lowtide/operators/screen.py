@@ -49,7 +49,9 @@ def passing_stocks(master: DataFrame, prices: DataFrame, income: DataFrame, sett
 
 def screen(master: DataFrame, prices: DataFrame, income: DataFrame, settings: Settings) -> DataFrame:
     """The ``passing_stocks`` as shown to users, in ``screen_rank`` order, with their ``sp500_flag``."""
-    shown = passing_stocks(master, prices, income, settings).select(
+    passing = passing_stocks(master.drop("ticker_description"), prices, income, settings)
+    ranked = with_serial(passing.drop("price_high", "price_low"), "screen_rank", SCREEN_ORDER)
+    return ranked.orderBy("screen_rank").select(
         "ticker",
         "ticker_name",
         "ticker_sector",
@@ -68,8 +70,6 @@ def screen(master: DataFrame, prices: DataFrame, income: DataFrame, settings: Se
         profitability().alias("profitability"),
         dip().alias("dip"),
         dip_pct().alias("dip_pct"),
-        "net_margin_pct",
-        F.col("sp500_flag").alias("in_index"),
+        "screen_rank",
+        "sp500_flag",
     )
-    ranked = with_serial(shown, "screen_rank", SCREEN_ORDER).withColumn("sp500_flag", F.col("in_index"))
-    return ranked.drop("net_margin_pct", "in_index").orderBy("screen_rank")

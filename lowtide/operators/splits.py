@@ -1,4 +1,4 @@
-"""Indicators on prices adjusted for splits.
+"""Finding stock splits and undoing them.
 
 The feed has no corporate actions, so splits are inferred from the closes: a step between two
 nearby days by close to a customary ratio, which neither neighbouring step undoes. A true one-day
@@ -8,16 +8,11 @@ fall of almost exactly a half cannot be told from a split, so each inferred rati
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lowtide.functions.columns import any_of, holds
-from lowtide.functions.signals import dip_pct, pullback_category
-from lowtide.operators.indicators import with_indicators
-from lowtide.operators.prices import round_for_storage
 from lowtide.operators.series import STOCK_DAYS, before
-from lowtide.plans.market import Market
-from lowtide.settings import DEFAULTS, Settings
 from lowtide.tables import PRICE_COLUMNS
 
 # New shares per old share, or the reverse. Three-for-two is left out: ordinary bad days look the same.
@@ -58,10 +53,3 @@ def adjust_for_splits(bars: DataFrame) -> DataFrame:
     factor = F.coalesce(F.product("split_ratio").over(before(STOCK_DAYS.backward)), F.lit(1.0))
     adjusted = {name: F.try_divide(name, "split_factor") for name in PRICE_COLUMNS}
     return bars.withColumn("split_factor", factor).withColumns(adjusted)
-
-
-def split_adjusted_indicators(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Recompute the price table on split-adjusted prices, so that a split does not look like a pullback."""
-    bars = adjust_for_splits(with_split_ratio(Market(spark, data_dir, settings).stock_bars()))
-    prices = round_for_storage(with_indicators(bars), "split_ratio", "split_factor")
-    return prices.withColumns({"dip_pct": dip_pct(), "pullback_category": pullback_category()})

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lowtide.functions.text import is_blank
-from lowtide.operators.constraints import require_valid_keys
+from lowtide.operators.constraints import ConstraintError, require_valid_keys
 from lowtide.operators.master import (
     listed_stocks,
     merge_master,
@@ -18,7 +18,15 @@ from lowtide.plans.market import Market
 from lowtide.settings import DEFAULTS, Settings
 from lowtide.sources.index_pages import current_members
 from lowtide.sources.symbols import listings
-from lowtide.tables import COMPANY_PROFILES, INDEX_PAGES, STOCKS_MASTER, SYMBOL_LINES, Table
+from lowtide.tables import (
+    COMPANY_PROFILES,
+    INDEX_PAGES,
+    STOCK_DATA,
+    STOCK_INCOME_DATA,
+    STOCKS_MASTER,
+    SYMBOL_LINES,
+    Table,
+)
 
 SYMBOL_REJECTS = Table("symbol_rejects")
 
@@ -32,10 +40,12 @@ def master_build(spark: SparkSession, data_dir: str, settings: Settings = DEFAUL
     """Build a first master from the symbol files and profiles, numbering stocks in ticker order.
 
     Lines that give no stock are published as ``symbol_rejects``. Once other tables refer to the
-    ids, use ``master_merge`` instead, which keeps them.
+    ids, this job refuses to run: use ``master_merge``, which keeps them.
     """
     market = Market(spark, data_dir, settings)
     with market.change() as change:
+        if change.has_rows(STOCK_DATA) or change.has_rows(STOCK_INCOME_DATA):
+            raise ConstraintError("New ids would attach the stored prices and income to the wrong stocks")
         master = change.replace(STOCKS_MASTER, with_stock_ids(landed_stocks(market)))
         rejects = change.replace(SYMBOL_REJECTS, rejected_listings(listings(market.landed(SYMBOL_LINES))))
         require_valid_keys(master.rows, STOCKS_MASTER)

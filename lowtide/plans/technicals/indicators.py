@@ -1,4 +1,4 @@
-"""Indicators and roll-ups for every landed ticker, on unrounded prices."""
+"""Variants of the stored indicators, and roll-ups, computed from the landed bars."""
 
 from collections.abc import Sequence
 
@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from lowtide.functions.dates import week_start
 from lowtide.functions.numbers import percent_change
-from lowtide.operators.indicators import RSI_PERIOD, YEAR_OF_BARS, gain, price_change, with_rsi
-from lowtide.operators.prices import BAR_KEY
+from lowtide.functions.signals import dip_pct, pullback_category
+from lowtide.operators.indicators import RSI_PERIOD, YEAR_OF_BARS, gain, price_change, with_indicators, with_rsi
+from lowtide.operators.prices import BAR_KEY, round_for_storage
 from lowtide.operators.series import TICKER_DAYS, Series, with_trailing_max, with_weighted_means
+from lowtide.operators.splits import adjust_for_splits, with_split_ratio
 from lowtide.plans.market import Market
 from lowtide.settings import DEFAULTS, Settings
 
@@ -76,3 +78,13 @@ def monthly_bars(spark: SparkSession, data_dir: str, settings: Settings = DEFAUL
     follows_on = F.lag("month_start").over(in_order) == F.add_months("month_start", -1)
     is_comparable = follows_on & (close > 0) & (earlier > 0)
     return months.withColumn("return_pct", F.when(is_comparable, percent_change(close, earlier)))
+
+
+def split_adjusted_indicators(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Recompute the price table on split-adjusted prices, so that a split does not look like a pullback.
+
+    Splits are inferred from the closes; ``split_ratio`` marks the days on which one was found.
+    """
+    bars = adjust_for_splits(with_split_ratio(Market(spark, data_dir, settings).stock_bars()))
+    prices = round_for_storage(with_indicators(bars), "split_ratio", "split_factor")
+    return prices.withColumns({"dip_pct": dip_pct(), "pullback_category": pullback_category()})

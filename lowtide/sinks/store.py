@@ -13,6 +13,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 from functools import reduce
+from typing import TypedDict
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -22,11 +23,20 @@ from lowtide.files import Files
 from lowtide.operators.constraints import conform
 from lowtide.operators.latest import latest_per_key
 from lowtide.tables import Table
+from lowtide.workspace import no_rows
 
 log = logging.getLogger(__name__)
 
-# Upserts are merged when a table is read. Beyond this many layers, they are merged for good.
-MAX_LAYERS = 12
+# When a table has more parts than this, the newest ones are rewritten as one.
+MAX_PARTS = 12
+
+
+class Part(TypedDict):
+    """One write to a table. An upsert overrides the rows of earlier parts by key."""
+
+    folder: str
+    rows: int
+    is_upsert: bool
 
 
 @dataclass
@@ -35,14 +45,14 @@ class Manifest:
 
     Attributes:
         tables: Each table's schema and key.
-        layers: Each table's folders. The folders of one layer add up; a later layer overrides by key.
+        parts: Each table's parts, oldest first.
         batches: The last micro-batch that each stream has applied.
         counts: What the job that published this state reported.
     """
 
     version: int = 0
     tables: dict[str, dict] = field(default_factory=dict)
-    layers: dict[str, list[list[str]]] = field(default_factory=dict)
+    parts: dict[str, list[Part]] = field(default_factory=dict)
     batches: dict[str, int] = field(default_factory=dict)
     counts: dict[str, int] = field(default_factory=dict)
 
@@ -55,11 +65,6 @@ class Written:
     count: int
 
 
-def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
-    """An empty DataFrame that the optimizer knows to be empty."""
-    return spark.range(0).select(F.lit(None).cast(schema.toNullable()).alias("row")).select("row.*").limit(0)
-
-
 class Snapshot:
     """The tables of a store as one manifest describes them. Later changes do not affect it."""
 
@@ -72,6 +77,10 @@ class Snapshot:
         """Whether the table exists."""
         return table.name in self.manifest.tables
 
+    def has_rows(self, table: Table) -> bool:
+        """Whether the table exists and is not empty."""
+        return _rows(self._parts(table)) > 0
+
     def table(self, name: str) -> Table:
         """The existing table of that name, with the schema and key that it was written with."""
         if name not in self.manifest.tables:
@@ -81,36 +90,43 @@ class Snapshot:
 
     def folders(self, table: Table) -> list[str]:
         """The Parquet folders of the table, oldest first. A table that was last replaced has just one."""
-        return [self._path(folder) for layer in self.manifest.layers.get(table.name, []) for folder in layer]
+        return [self._path(part) for part in self._parts(table)]
 
     def read(self, table: Table) -> DataFrame:
         """The table's rows. A table with a declared schema is empty until it is first written."""
-        base, *upserts = self._layers(table)
-        if not upserts:
-            return base
-        if table.newest_by:
-            merged = latest_per_key(reduce(DataFrame.union, upserts, base), table.key, by=[table.newest_by])
-        else:
-            newer = reduce(DataFrame.union, (rows.withColumn("_layer", F.lit(n)) for n, rows in enumerate(upserts)))
-            # While the upserts are small, Spark broadcasts their keys and the base is not shuffled.
-            untouched = base.join(newer, list(table.key), "left_anti")
-            merged = untouched.unionByName(latest_per_key(newer, table.key, by=["_layer"]).drop("_layer"))
-        return merged.select(*base.columns)
+        return self._merge(table, self._parts(table))
 
     def read_unmerged(self, table: Table) -> DataFrame:
         """The table's rows and any that upserts have superseded, for readers that filter before merging."""
-        return reduce(DataFrame.union, self._layers(table))
+        return self._scan(table, self._parts(table))
+
+    def _merge(self, table: Table, parts: list[Part]) -> DataFrame:
+        base, later = parts[:1], parts[1:]
+        stacked = self._scan(table, parts)
+        if not any(part["is_upsert"] for part in later):
+            return stacked
+        if table.newest_by:
+            merged = latest_per_key(stacked, table.key, by=[table.newest_by])
+        elif _rows(later) < _rows(base):
+            # While the upserts are small, Spark broadcasts their keys and the base is not shuffled.
+            untouched = self._scan(table, base).join(self._scan(table, later), list(table.key), "left_anti")
+            merged = untouched.unionByName(self._merge(table, later))
+        else:
+            numbered = (self._scan(table, [part]).withColumn("_part", F.lit(n)) for n, part in enumerate(parts))
+            merged = latest_per_key(reduce(DataFrame.union, numbered), table.key, by=["_part"])
+        return merged.select(*stacked.columns)
 
-    def _layers(self, table: Table) -> list[DataFrame]:
+    def _scan(self, table: Table, parts: list[Part]) -> DataFrame:
         schema = table.schema or self.table(table.name).schema
-        layers = [self._scan(schema, folders) for folders in self.manifest.layers.get(table.name, [])]
-        return layers or [no_rows(self.spark, schema)]
+        if not parts:
+            return no_rows(self.spark, schema)
+        return self.spark.read.schema(schema).parquet(*map(self._path, parts))
 
-    def _scan(self, schema: StructType, folders: list[str]) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(*map(self._path, folders))
+    def _parts(self, table: Table) -> list[Part]:
+        return self.manifest.parts.get(table.name, [])
 
-    def _path(self, folder: str) -> str:
-        return f"{self.root}/data/{folder}"
+    def _path(self, part: Part) -> str:
+        return f"{self.root}/data/{part['folder']}"
 
 
 class Change(Snapshot):
@@ -119,36 +135,21 @@ class Change(Snapshot):
     def create(self, table: Table) -> None:
         """Start the table afresh, with its declared schema and no rows."""
         self._declare(table, table.schema)
-        self.manifest.layers[table.name] = []
+        self.manifest.parts[table.name] = []
 
     def replace(self, table: Table, rows: DataFrame) -> Written:
         """Make ``rows`` the whole table."""
-        folder, written = self._write(table, rows)
-        self.manifest.layers[table.name] = [[folder]]
-        return written
+        part = self._write(table, rows, is_upsert=False)
+        self.manifest.parts[table.name] = [part]
+        return Written(self._scan(table, [part]), part["rows"])
 
     def append(self, table: Table, rows: DataFrame) -> Written:
         """Add ``rows``, whose keys must be new to the table."""
-        folder, written = self._write(table, rows)
-        layers = self.manifest.layers.setdefault(table.name, [])
-        if written.count and layers:
-            layers[-1].append(folder)
-        elif written.count:
-            layers.append([folder])
-        return written
+        return self._add(table, self._write(table, rows, is_upsert=False))
 
     def upsert(self, table: Table, rows: DataFrame) -> Written:
-        """Add ``rows``, at most one per key, in place of the stored rows with their keys.
-
-        Only the given rows are written, so the cost does not depend on the size of the table.
-        """
-        folder, written = self._write(table, rows)
-        layers = self.manifest.layers.setdefault(table.name, [])
-        if written.count:
-            layers.append([folder])
-        if len(layers) > MAX_LAYERS:
-            self.replace(table, self.read(table))
-        return written
+        """Add ``rows``, at most one per key, in place of the stored rows with their keys."""
+        return self._add(table, self._write(table, rows, is_upsert=True))
 
     def report(self, **counts: int) -> None:
         """Note counts, to be logged and kept with the change once it is published."""
@@ -158,17 +159,33 @@ class Change(Snapshot):
         declaration = {"schema": schema.jsonValue(), "key": table.key, "newest_by": table.newest_by}
         self.manifest.tables[table.name] = declaration
 
-    def _write(self, table: Table, rows: DataFrame) -> tuple[str, Written]:
+    def _write(self, table: Table, rows: DataFrame, is_upsert: bool) -> Part:
         if table.schema is not None:
             rows = conform(rows, table)
         if table.sorted_by:
             rows = rows.sortWithinPartitions(*table.sorted_by)
-        schema = table.schema or rows.schema
-        folder = f"{table.name}-{uuid.uuid4().hex}"
+        part = Part(folder=f"{table.name}-{uuid.uuid4().hex}", rows=0, is_upsert=is_upsert)
         observation = Observation()
-        rows.observe(observation, F.count("*").alias("rows")).write.parquet(self._path(folder))
-        self._declare(table, schema)
-        return folder, Written(self._scan(schema, [folder]), observation.get["rows"])
+        rows.observe(observation, F.count("*").alias("rows")).write.parquet(self._path(part))
+        part["rows"] = observation.get["rows"]
+        self._declare(table, table.schema or rows.schema)
+        return part
+
+    def _add(self, table: Table, part: Part) -> Written:
+        parts = self.manifest.parts.setdefault(table.name, [])
+        if part["rows"]:
+            parts.append(part)
+        if len(parts) > MAX_PARTS:
+            # A part is rewritten only once the later ones outweigh it, so small batches leave a large base alone.
+            outweighed = (n for n, older in enumerate(parts) if older["rows"] <= _rows(parts[n + 1 :]))
+            start = next(outweighed, len(parts) - 2)
+            is_upsert = any(newer["is_upsert"] for newer in parts[start:])
+            parts[start:] = [self._write(table, self._merge(table, parts[start:]), is_upsert)]
+        return Written(self._scan(table, [part]), part["rows"])
+
+
+def _rows(parts: list[Part]) -> int:
+    return sum(part["rows"] for part in parts)
 
 
 class Store:

@@ -1,15 +1,31 @@
-"""The landed tables: one Parquet file or folder each, named ``<table>.parquet``."""
+"""The landed tables: one Parquet file or folder each, named ``<table>.parquet``, or else text files."""
+
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lowtide.tables import Table
+from lowtide.files import Files
+from lowtide.sources.price_files import FILE_FORMATS, read_bar_files
+from lowtide.sources.symbols import read_symbol_files
+from lowtide.tables import PRICE_BARS, SYMBOL_LINES, Table
+
+# The tables that may be landed as text instead, with a reader for each ending.
+_TEXT_READERS = {
+    PRICE_BARS.name: {ending: partial(read_bar_files, file_format=ending) for ending in FILE_FORMATS},
+    SYMBOL_LINES.name: {"txt": read_symbol_files},
+}
 
 
-def landed_path(data_dir: str, table: Table) -> str:
+def landed_path(data_dir: str, table: Table, ending: str = "parquet") -> str:
     """Where the table lies in ``data_dir``."""
-    return f"{str(data_dir).rstrip('/')}/{table.name}.parquet"
+    return f"{str(data_dir).rstrip('/')}/{table.name}.{ending}"
 
 
 def read_landed(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     """The table's rows, read with its declared schema."""
-    return spark.read.schema(table.schema).parquet(landed_path(data_dir, table))
+    parquet = landed_path(data_dir, table)
+    if table.name in _TEXT_READERS and not (files := Files(spark, parquet)).exists(parquet):
+        for ending, read in _TEXT_READERS[table.name].items():
+            if files.exists(text := landed_path(data_dir, table, ending)):
+                return read(spark, text)
+    return spark.read.schema(table.schema).parquet(parquet)

@@ -2,7 +2,7 @@
 
 import re
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lowtide.functions.columns import ColumnOrName, as_column
@@ -21,6 +21,13 @@ def has_banned_character(ticker: ColumnOrName, banned: str = BANNED_CHARACTERS)
     return as_column(ticker).rlike(f"[{re.escape(banned)}]") if banned else F.lit(False)
 
 
+def read_symbol_files(spark: SparkSession, path: str) -> DataFrame:
+    """The numbered lines of the text files at ``path``. Each file is read whole, which keeps their order."""
+    files = spark.read.text(path, wholetext=True)
+    lines = files.select("_metadata.file_name", F.posexplode(F.split("value", r"\r?\n")).alias("place", "line_text"))
+    return lines.select("file_name", (F.col("place") + 1).cast("bigint").alias("line_no"), "line_text")
+
+
 def listings(lines: DataFrame, banned: str = BANNED_CHARACTERS) -> DataFrame:
     """Every line but headers, trailers and blank ones, with ``ticker``, ``ticker_name`` and ``fault``.
 

@@ -20,6 +20,9 @@ from lowtide.tables import Table
 MAX_BATCH_SHARE = 0.4
 _ARCHIVE_PARTS = 18
 
+# A stream that keeps running may start on a nearly empty feed, and must still keep up later.
+_LIVE_BATCH_BYTES = 2**33
+
 
 def read_feed(market: Market, table: Table) -> DataFrame:
     """The landed table as a stream: the files it has now, and those added to its folder later."""
@@ -28,6 +31,8 @@ def read_feed(market: Market, table: Table) -> DataFrame:
     if not Files(spark, folder).is_folder(folder):
         folder, reader = _split_archive(market, table), reader.option("recursiveFileLookup", True)
     batch_bytes = int(Files(spark, folder).size(folder) * MAX_BATCH_SHARE) + 1
+    if market.settings.stream_interval:
+        batch_bytes = max(batch_bytes, _LIVE_BATCH_BYTES)
     return reader.option("maxBytesPerTrigger", batch_bytes).parquet(folder)
 
 

@@ -97,7 +97,7 @@ def _lead_in(heads: DataFrame) -> DataFrame:
 def _one_bar_per_day(bars: DataFrame) -> DataFrame:
     """Keep the last fetch of each day, and of two copies the old one, so that a repeat affects nothing.
 
-    A day has at most one bar per layer of the table, and this sort is the one the indicators need next.
+    A day has at most one bar per part of the table, and this sort is the one the indicators need next.
     """
     best_first = Window.partitionBy("stock_id").orderBy(F.desc("price_date"), F.desc("fetched_at"), "is_new")
     is_best = differs("price_date", F.lag("price_date").over(best_first))

@@ -1,10 +1,11 @@
-"""Intermediate tables in the cluster's shared checkpoint folder."""
+"""Intermediate tables: those kept in the cluster's shared checkpoint folder, and tiny constant ones."""
 
 import tempfile
 import uuid
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -31,12 +32,6 @@ def _shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def literal_row(spark: SparkSession, **values: str | int) -> DataFrame:
-    """One row of constants. Unlike ``createDataFrame``, it needs no Python process on the executors."""
-    typed = (F.lit(value).cast("bigint" if isinstance(value, int) else "string") for value in values.values())
-    return spark.range(1, numPartitions=1).select(*typed).toDF(*values)
-
-
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute ``rows`` once, now, and return them as a table in the shared folder.
 
@@ -49,8 +44,19 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
-def materialize_and_measure(rows: DataFrame, purpose: str, **aggregates: Column) -> tuple[DataFrame, dict]:
+def materialize_and_measure(rows: DataFrame, purpose: str, /, **aggregates: Column) -> tuple[DataFrame, dict]:
     """Like ``materialize``, also returning the named aggregates, taken during the same pass."""
     observation = Observation()
     observed = rows.observe(observation, *(value.alias(name) for name, value in aggregates.items()))
     return materialize(observed, purpose), observation.get
+
+
+def literal_row(spark: SparkSession, **values: str | int) -> DataFrame:
+    """One row of constants. Unlike ``createDataFrame``, it needs no Python process on the executors."""
+    typed = (F.lit(value).cast("bigint" if isinstance(value, int) else "string") for value in values.values())
+    return spark.range(1, numPartitions=1).select(*typed).toDF(*values)
+
+
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty DataFrame that the optimizer knows to be empty."""
+    return spark.range(0).select(F.lit(None).cast(schema.toNullable()).alias("row")).select("row.*").limit(0)

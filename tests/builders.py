@@ -13,7 +13,6 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from lowtide import tables
 
 DAY = date(2026, 4, 20)
-YEAR_END = date(2025, 12, 31)
 
 LANDED_TABLES = (
     tables.STOCKS_MASTER,

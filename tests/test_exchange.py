@@ -9,9 +9,9 @@ from lowtide import Settings
 from lowtide.operators.constraints import ConstraintError
 from lowtide.plans.loads.exports import database_publish
 from lowtide.sinks.database import Database
-from lowtide.sources.landing import read_landed
+from lowtide.sources.landing import landed_path, read_landed
 from lowtide.sources.price_files import FILE_FORMATS, read_bar_files, write_bar_files
-from lowtide.tables import PRICE_BARS, STOCK_DATA, STOCK_INCOME_DATA
+from lowtide.tables import PRICE_BARS, STOCK_DATA, STOCK_INCOME_DATA, SYMBOL_LINES
 from tests.awkward import WAVE, price_bars
 from tests.builders import daily_bars, download, entry, land, stock
 from tests.comparison import assert_matches_definition, assert_same_rows
@@ -21,8 +21,8 @@ from tests.comparison import assert_matches_definition, assert_same_rows
 def test_bars_survive_a_trip_through_files(spark, tmp_path, file_format):
     words = [bar for ticker in ("NA", "NULL", "\\N", '"', "\r") for bar in daily_bars(ticker, [1e-300])]
     bars = read_landed(spark, land(tmp_path / "data", price_bars=price_bars() + words), PRICE_BARS)
-    write_bar_files(bars, str(tmp_path / "files"), file_format)
-    returned = read_bar_files(spark, str(tmp_path / "files"), file_format)
+    write_bar_files(bars, landed_path(str(tmp_path), PRICE_BARS, file_format), file_format)
+    returned = read_landed(spark, str(tmp_path), PRICE_BARS)
     assert_same_rows(returned, bars)
     assert returned.exceptAll(bars).isEmpty()
 
@@ -33,6 +33,17 @@ def test_an_empty_folder_gives_no_bars_but_their_columns(spark, tmp_path, file_f
     assert (bars.collect(), bars.schema.simpleString()) == ([], PRICE_BARS.schema.simpleString())
 
 
+def test_symbol_files_are_read_as_the_exchanges_publish_them(spark, tmp_path):
+    folder = tmp_path / "symbol_lines.txt"
+    folder.mkdir()
+    (folder / "listed.txt").write_bytes("Symbol|Name\r\nNA|Añil\r\nFile Creation Time".encode())
+    (folder / "other.txt").write_bytes(b"ACT Symbol|Name\nB.A|Bee")
+    assert sorted(read_landed(spark, str(tmp_path), SYMBOL_LINES).where("line_no = 2").collect()) == [
+        ("listed.txt", 2, "NA|Añil"),
+        ("other.txt", 2, "B.A|Bee"),
+    ]
+
+
 @pytest.fixture
 def data(tmp_path) -> str:
     return land(

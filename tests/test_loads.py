@@ -100,6 +100,12 @@ def test_a_repeated_ticker_stops_the_master_from_being_published(spark, tmp_path
     assert store.snapshot().manifest.version == 0
 
 
+def test_the_master_is_not_renumbered_under_stored_rows(spark, data, stored):
+    JOBS["create_tables"](spark, data, stored)
+    with pytest.raises(ConstraintError, match="wrong stocks"):
+        JOBS["master_build"](spark, data, stored)
+
+
 def test_single_jobs_in_sequence_give_the_daily_refresh_screen(spark, data, stored):
     for name in ("master_merge", "default_sector", "index_flag_refresh", "price_load", "income_load"):
         JOBS[name](spark, data, stored)

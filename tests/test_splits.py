@@ -3,7 +3,7 @@
 import math
 
 from lowtide.plans.market import Market
-from lowtide.plans.technicals.splits import split_adjusted_indicators
+from lowtide.plans.technicals.indicators import split_adjusted_indicators
 from tests.builders import daily_bars, land, stock
 from tests.comparison import assert_same_rows
 

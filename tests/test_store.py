@@ -82,7 +82,7 @@ def test_the_last_version_is_found_however_many_there_are(store):
 
 @pytest.mark.parametrize(("newest_by", "winner"), [(None, "third"), ("age", "second")])
 def test_upserts_keep_one_row_per_key_also_after_compaction(spark, store, monkeypatch, newest_by, winner):
-    monkeypatch.setattr(store_module, "MAX_LAYERS", 2)
+    monkeypatch.setattr(store_module, "MAX_PARTS", 2)
     table = Table("notes", key=("id",), newest_by=newest_by)
     for key, age, note in [(1, 5, "first"), (2, 0, "other"), (1, 9, "second"), (1, 7, "third")]:
         with store.change() as change:
@@ -92,6 +92,19 @@ def test_upserts_keep_one_row_per_key_also_after_compaction(spark, store, monkey
     assert len(published.folders(table)) == 2
 
 
+def test_small_upserts_never_rewrite_a_large_base(spark, store, monkeypatch):
+    monkeypatch.setattr(store_module, "MAX_PARTS", 3)
+    with store.change() as change:
+        change.replace(NOTES, spark.range(100).selectExpr("id", "0L AS edition"))
+        (base,) = change.folders(NOTES)
+        for edition in range(1, 7):
+            change.upsert(NOTES, literal_row(spark, id=edition % 2, edition=edition))
+        change.append(NOTES, literal_row(spark, id=100, edition=7))
+    assert store.snapshot().folders(NOTES)[0] == base
+    assert len(store.snapshot().folders(NOTES)) <= 3
+    assert sorted(store.read(NOTES).collect()) == [(0, 6), (1, 5), *((n, 0) for n in range(2, 100)), (100, 7)]
+
+
 def test_key_checks_name_what_is_wrong(spark):
     days = [(1, date(2026, month, day)) for month in (1, 3) for day in range(1, 32)]
     master = literal_row(spark, stock_id=1)
