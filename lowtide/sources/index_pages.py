@@ -13,18 +13,12 @@ from lowtide.operators.latest import latest_per_key
 
 SYMBOL_HEADING = "Symbol"
 
-
-def _opening(tag: str) -> str:
-    return rf"(?i)<{tag}(?:[\s/][^>]*)?>"
-
-
-def _closing(tag: str) -> str:
-    return rf"(?i)</{tag}\s*>"
-
-
+# A tag that never ends takes the rest of the text. Were it to fail, each "<" in it would be tried anew.
+_REST_OF_TAG = r"[^>]*(?:>|\z)"
+_UP_TO_LAST_TAG = r"(?s)\A.*>"
 _QUOTED_VALUE = r"""=\s*(?:"[^"<>]*"|'[^'<>]*')"""
 _SPAN_ATTRIBUTE = r"(?i)<[a-z][^<>]*[\s/](?:col|row)span[\s=/>]"
-_OUTER_SPACE = r"(?U)\A\s+|\s+\z"
+_OUTER_SPACE = r"(?U)\A\s+|(?<!\s)\s+\z"
 
 
 def read_pages(pages: DataFrame) -> DataFrame:
@@ -41,7 +35,7 @@ def read_pages(pages: DataFrame) -> DataFrame:
     )
     tickers = F.when(F.isnull("fault"), F.transform("symbols", lambda symbol: index_ticker(symbol)))
     outcome = F.struct(tickers.alias("tickers"), F.col("fault").alias("reason"))
-    after_opening = F.get(F.split("html", _opening("table"), 2), 1)
+    after_opening = F.get(F.split(F.regexp_extract("html", _UP_TO_LAST_TAG, 0), _opening("table"), 2), 1)
     headings = F.transform(_cells(F.get(rows, 0)), _text)
     return (
         pages.withColumn("halves", F.split(after_opening, _closing("table"), 2))
@@ -66,6 +60,14 @@ def current_members(pages: DataFrame) -> DataFrame:
     return listed.groupBy("ticker").agg(F.count("*").alias("urls"))
 
 
+def _opening(tag: str) -> str:
+    return rf"(?i)<{tag}(?=[\s/>]){_REST_OF_TAG}"
+
+
+def _closing(tag: str) -> str:
+    return rf"(?i)</{tag}\s*>"
+
+
 def _elements(html: Column, tag: str) -> Column:
     """The content of each element, which ends at its closing tag or, if that is left out, at the next one."""
     pattern = rf"(?s){_opening(tag)}(.*?)(?={_closing(tag)}|{_opening(tag)}|\z)"
@@ -77,4 +79,4 @@ def _cells(row: Column) -> Column:
 
 
 def _text(cell: Column) -> Column:
-    return F.regexp_replace(F.regexp_replace(cell, "<[^>]*>", ""), _OUTER_SPACE, "")
+    return F.regexp_replace(F.regexp_replace(cell, f"<{_REST_OF_TAG}", ""), _OUTER_SPACE, "")
