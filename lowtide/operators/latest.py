@@ -20,9 +20,7 @@ def first_per_key(rows: DataFrame, key: Sequence[str], by: Sequence[str]) -> Dat
     return _pick(F.min_by, rows, key, by)
 
 
-def _pick(
-    choose: Callable[[str, Column], Column], rows: DataFrame, key: Sequence[str], by: Sequence[str]
-) -> DataFrame:
+def _pick(choose: Callable[[str, Column], Column], rows: DataFrame, key: Sequence[str], by: Sequence[str]) -> DataFrame:
     order = F.col(by[0]) if len(by) == 1 else F.struct(*by)
     # One aggregate per column keeps numeric rows in a hash aggregate and lets unused columns be pruned.
     picked = [choose(name, order).alias(name) for name in rows.columns if name not in key]

@@ -18,9 +18,7 @@ _ALWAYS_PRESENT = ""
 _SCORE_UNIT = 1e-6
 
 
-def predict_leaving_one_out(
-    documents: DataFrame, key: str, text: str, label: str, smoothing: float = 0.5
-) -> DataFrame:
+def predict_leaving_one_out(documents: DataFrame, key: str, text: str, label: str, smoothing: float = 0.5) -> DataFrame:
     """Each document's ``prediction``, by its key. A document has none only if no other is labelled."""
     words = F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0))
     terms = documents.withColumn("_words", F.array_append(words, _ALWAYS_PRESENT)).select(

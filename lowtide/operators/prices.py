@@ -12,6 +12,7 @@ from lowtide.operators.indicators import newest_indicators, with_indicators
 from lowtide.operators.latest import latest_per_key
 from lowtide.operators.series import STOCK_DAYS, so_far, whole
 from lowtide.tables import PRICE_COLUMNS, PRICE_LIMIT, STOCK_DATA
+from lowtide.workspace import materialize
 
 BAR_KEY = ("ticker", "price_date")
 STORED_VALUES = (*PRICE_COLUMNS, "rsi", "week_52_high")
@@ -32,8 +33,8 @@ def with_finite_prices(bars: DataFrame) -> DataFrame:
 def trading_calendar(bars: DataFrame) -> DataFrame:
     """The days on which any ticker has a bar, each with its ``day_no`` and its neighbours.
 
-    With one row per date it stays small whatever the size of the market, so it is ordered in one
-    task and broadcast.
+    With one row per date it stays small whatever the size of the market, so one task can order it.
+    It is written out, which lets Spark see that and broadcast it.
     """
     in_order = Window.orderBy("price_date")
     facts = {
@@ -43,7 +44,7 @@ def trading_calendar(bars: DataFrame) -> DataFrame:
         "last_day": F.max("price_date").over(whole(in_order)),
         "days": F.count("*").over(whole(in_order)),
     }
-    return F.broadcast(bars.select("price_date").distinct().withColumns(facts))
+    return materialize(bars.select("price_date").distinct().withColumns(facts), "calendar")
 
 
 def attach_stock_ids(rows: DataFrame, master: DataFrame) -> DataFrame:

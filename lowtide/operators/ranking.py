@@ -29,7 +29,8 @@ def with_position(rows: DataFrame, order: Sequence[ColumnOrName], within: Sequen
     sliced, extent = materialize_and_measure(
         shuffled.orderBy(*within, *order).withColumns(marks), "sorted", rows=F.count("*"), last_slice=F.max("_slice")
     )
-    if not within and not extent["last_slice"]:
+    is_one_slice = not extent["last_slice"]
+    if is_one_slice and not within:
         size = F.lit(extent["rows"]).cast("bigint")
         return sliced.select(*rows.columns, (F.col("_serial") + 1).alias("position"), size.alias("group_size"))
 

@@ -4,13 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lowtide.functions.columns import holds
-from lowtide.functions.margins import (
-    billions,
-    has_negative_margin,
-    margin_text,
-    profitability,
-    rounded_margin,
-)
+from lowtide.functions.margins import billions, has_negative_margin, margin_text, profitability, rounded_margin
 from lowtide.functions.signals import dip, dip_pct, rsi_level, share_left_after
 from lowtide.operators.ranking import with_serial
 from lowtide.settings import Settings

@@ -5,7 +5,7 @@ large the table grows. Histories with no such bound belong to ``timelines``.
 """
 
 import math
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -94,6 +94,11 @@ class DecayedRatio:
     observations: Column
     period: int
 
+    @property
+    def block_length(self) -> int:
+        """The rows after which weights are rescaled: a power of two, so that blocks of all periods nest."""
+        return 2 ** int(math.log2(_WEIGHT_RANGE / -decay_rate(self.period)))
+
 
 def decay_rate(period: int) -> float:
     """The natural logarithm of the factor by which a weight shrinks from one row to the next."""
@@ -110,49 +115,49 @@ def with_decayed_ratios(rows: DataFrame, ratios: Mapping[str, DecayedRatio], ser
     each taking over the block before it; anything older weighs less than e**-200. A row that adds
     nothing to the denominator repeats the last ratio, however long ago that was.
     """
-    # Block lengths are powers of two, so the blocks of all periods nest and share one sort order.
-    lengths = {
-        name: 2 ** int(math.log2(_WEIGHT_RANGE / -decay_rate(ratio.period))) for name, ratio in ratios.items()
-    }
-    position = F.col("_position")
-    blocks = {f"_block_{n}": F.floor(position / n) for n in sorted(set(lengths.values()), reverse=True)}
-    sort_order = [series.key, *blocks, series.order]
+    lengths = sorted({ratio.block_length for ratio in ratios.values()}, reverse=True)
+    sort_order = [series.key, *(f"_block_{length}" for length in lengths), series.order]
+    result = rows
+    # The ratios take each step together, so that they share its sort and its pass over the rows.
+    for step in zip(*(_ratio_steps(name, ratio, series, sort_order) for name, ratio in ratios.items()), strict=True):
+        result = result.withColumns({name: value for columns in step for name, value in columns.items()})
+    return result.select(*(name for name in rows.columns if name not in ratios), *ratios)
+
+
+def _ratio_steps(name: str, ratio: DecayedRatio, series: Series, sort_order: list[str]) -> Iterator[dict[str, Column]]:
+    """The columns that lead to one ratio, in four steps that each build on the one before."""
+    length, rate = ratio.block_length, decay_rate(ratio.period)
+    block, rows_left = f"_block_{length}", f"_rows_left_{length}"
+    top, bottom, counts, seen = (f"_{role}_{name}" for role in ("top", "bottom", "counts", "seen"))
+    depth = sort_order.index(block) + 1
+    in_block = Window.partitionBy(*sort_order[:depth]).orderBy(*sort_order[depth:])
     in_series = Window.partitionBy(series.key).orderBy(*sort_order[1:])
 
-    terms, block_sums, fresh_ratios, results = {}, {}, {}, {}
-    for name, ratio in ratios.items():
-        length, rate = lengths[name], decay_rate(ratio.period)
-        depth = sort_order.index(f"_block_{length}") + 1
-        in_block = so_far(Window.partitionBy(*sort_order[:depth]).orderBy(*sort_order[depth:]))
-        rows_to_block_end = length - 1 - position % length
-        top, bottom, seen = f"_top_{name}", f"_bottom_{name}", f"_seen_{name}"
-        terms |= {top: ratio.numerator, bottom: ratio.denominator, seen: ratio.observations}
-
-        totals = []
-        for term in (top, bottom):
-            weighted = F.coalesce(term, F.lit(0.0)) * F.exp(rows_to_block_end * rate)
-            block_sums[f"{term}_sum"] = F.sum(weighted).over(in_block)
-            own = F.col(f"{term}_sum")
-            inherited = F.last(F.when(rows_to_block_end == 0, own), ignorenulls=True).over(before(in_series))
-            totals.append(own + F.coalesce(inherited, F.lit(0.0)) * math.exp(length * rate))
-
-        fresh_ratios[name] = F.when(F.col(bottom) > 0, F.try_divide(*totals))
-        is_warmed_up = F.sum(seen).over(so_far(in_series)) >= ratio.period
-        results[name] = F.when(is_warmed_up, F.last(name, ignorenulls=True).over(so_far(in_series)))
-
-    return (
-        rows.withColumns({"_position": F.row_number().over(series.forward) - 1, **terms})
-        .withColumns(blocks)
-        .withColumns(block_sums)
-        .withColumns(fresh_ratios)
-        .withColumns(results)
-        .drop("_position", *blocks, *terms, *block_sums)
-    )
-
-
-def with_weighted_means(
-    rows: DataFrame, values: Mapping[str, Column], period: int, series: Series
-) -> DataFrame:
+    position = F.row_number().over(series.forward) - 1
+    yield {
+        block: F.floor(position / length),
+        rows_left: length - 1 - position % length,
+        top: ratio.numerator,
+        bottom: ratio.denominator,
+        seen: ratio.observations,
+    }
+
+    def block_sum(term: str) -> Column:
+        return F.sum(F.zeroifnull(term) * F.exp(F.col(rows_left) * rate)).over(so_far(in_block))
+
+    yield {top: block_sum(top), bottom: block_sum(bottom), counts: F.col(bottom) > 0}
+
+    def total(own: str) -> Column:
+        inherited = F.last(F.when(F.col(rows_left) == 0, F.col(own)), ignorenulls=True).over(before(in_series))
+        return F.col(own) + F.coalesce(inherited, F.lit(0.0)) * math.exp(length * rate)
+
+    yield {name: F.when(F.col(counts), F.try_divide(total(top), total(bottom)))}
+
+    is_warmed_up = F.sum(seen).over(so_far(in_series)) >= ratio.period
+    yield {name: F.when(is_warmed_up, F.last(name, ignorenulls=True).over(so_far(in_series)))}
+
+
+def with_weighted_means(rows: DataFrame, values: Mapping[str, Column], period: int, series: Series) -> DataFrame:
     """Add each value's exponentially weighted mean, null until it has been seen ``period`` times.
 
     The divisor is the sum of the weights in use, so no starting average is needed. Rows where

@@ -9,6 +9,7 @@ from lowtide.plans.market import Market
 from lowtide.settings import DEFAULTS, Settings
 from lowtide.sinks.store import Change
 from lowtide.tables import STOCK_DATA, STOCK_INCOME_DATA, STOCKS_MASTER, Table
+from lowtide.workspace import materialize
 
 PURGED_STOCKS = Table("purged_stocks")
 
@@ -50,11 +51,11 @@ def purge_incomplete_stocks(spark: SparkSession, data_dir: str, settings: Settin
     """
     market = Market(spark, data_dir, settings)
     with market.change() as change:
+        master, prices, income = market.master(), market.prices(), market.fresh_income()
         if not change.has(STOCK_DATA):
-            change.replace(STOCK_DATA, market.prices())
+            prices = materialize(prices, "prices")
         if not change.has(STOCK_INCOME_DATA):
-            change.replace(STOCK_INCOME_DATA, with_income_ids(market.fresh_income()))
-        master, prices, income = market.master(), market.prices(), market.stored_income()
+            income = materialize(income, "income")
         write_purged_tables(change, master, prices, income, settings)
 
     return (

@@ -1,5 +1,7 @@
 """The whole day's work as one job."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +20,8 @@ from lowtide.sources.index_pages import current_members
 from lowtide.tables import INDEX_PAGES, STOCK_DATA, STOCK_INCOME_DATA, STOCKS_MASTER, Table
 from lowtide.workspace import literal_row, materialize_and_measure
 
+log = logging.getLogger(__name__)
+
 SCREEN = Table("screen")
 LOAD_COUNTS = Table("load_counts")
 
@@ -25,7 +29,8 @@ LOAD_COUNTS = Table("load_counts")
 def daily_refresh(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Update the master, reload prices and income, purge incomplete stocks and run the screen.
 
-    The three tables, the ``screen``, ``failed_tickers``, ``purged_stocks`` and ``load_counts`` are
+    It starts from the published master or, on the first day, from the one in the data folder. The
+    three tables, the ``screen``, ``failed_tickers``, ``purged_stocks`` and ``load_counts`` are
     published in one step at the very end. A run that fails or is stopped leaves yesterday's tables
     as they were and can simply be started again. Returns the screen, with each stock's index flag.
     """
@@ -35,14 +40,16 @@ def daily_refresh(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
         members = current_members(market.landed(INDEX_PAGES))
         master = change.replace(STOCKS_MASTER, with_index_flags(merged, members))
 
-        prices = change.replace(STOCK_DATA, price_table(market.stock_bars()))
+        prices, price_counts = materialize_and_measure(
+            price_table(market.stock_bars()), "prices", price_rows_loaded=F.count("*")
+        )
         statements, income_counts = materialize_and_measure(
             market.statements(), "statements", income_rows_loaded=F.zeroifnull(F.sum(F.array_size("periods")))
         )
-        failed = change.replace(FAILED_TICKERS, failed_loads(master.rows, prices.rows, statements))
-        change.report(stocks=master.count, price_rows_loaded=prices.count, **income_counts, failures=failed.count)
+        failed = change.replace(FAILED_TICKERS, failed_loads(master.rows, prices, statements))
+        change.report(stocks=master.count, **price_counts, **income_counts, failures=failed.count)
 
-        write_purged_tables(change, master.rows, prices.rows, income_rows(statements), settings)
+        write_purged_tables(change, master.rows, prices, income_rows(statements), settings)
         require_valid_keys(market.master(), STOCKS_MASTER)
         require_valid_keys(market.prices(), STOCK_DATA, market.master())
         require_valid_keys(market.stored_income(), STOCK_INCOME_DATA, market.master())
@@ -50,4 +57,6 @@ def daily_refresh(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
         passed = change.replace(SCREEN, screen(market.master(), market.prices(), market.stored_income(), settings))
         change.report(stocks_passed=passed.count)
         change.replace(LOAD_COUNTS, literal_row(spark, **change.manifest.counts))
+    if not passed.count:
+        log.warning("No stock passed: is there data for %s and %s?", settings.price_date, settings.period_end)
     return passed.rows.orderBy("screen_rank")

@@ -21,14 +21,7 @@ from lowtide.operators.prices import (
 from lowtide.settings import DEFAULTS, Settings
 from lowtide.sinks.store import Change, Store
 from lowtide.sources.landing import read_landed
-from lowtide.tables import (
-    PRICE_BARS,
-    STATEMENT_PAYLOADS,
-    STOCK_DATA,
-    STOCK_INCOME_DATA,
-    STOCKS_MASTER,
-    Table,
-)
+from lowtide.tables import PRICE_BARS, STATEMENT_PAYLOADS, STOCK_DATA, STOCK_INCOME_DATA, STOCKS_MASTER, Table
 from lowtide.workspace import scratch_folder
 
 

@@ -25,17 +25,18 @@ def correlated_pairs(
     """
     market = Market(spark, data_dir, settings)
     landed = market.landed(PRICE_BARS)
-    days, tickers = landed.agg(F.size(F.collect_set("price_date")), F.approx_count_distinct("ticker")).first()
+    calendar = trading_calendar(landed)
+    (tickers,) = landed.agg(F.approx_count_distinct("ticker")).first()
     daily_return = F.col("price_close") / F.lag("price_close").over(TICKER_DAYS.forward) - 1
     series = (
         market.bars()
         .where(F.col("price_close") > 0)
         .withColumn("value", daily_return)
         .dropna(subset="value")
-        .join(trading_calendar(landed), "price_date")
+        .join(calendar, "price_date")
         .groupBy(F.col("ticker").alias("name"))
         .agg(F.collect_list(F.struct((F.col("day_no") - 1).alias("place"), "value")).alias("returns"))
         .where(F.size("returns") >= min_returns)
         .select("name", F.col("returns.place").alias("places"), F.col("returns.value").alias("values"))
     )
-    return similar_pairs(series, days, tickers, min_correlation).toDF("ticker_a", "ticker_b", "correlation")
+    return similar_pairs(series, calendar.count(), tickers, min_correlation).toDF("ticker_a", "ticker_b", "correlation")

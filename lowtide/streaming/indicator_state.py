@@ -35,7 +35,8 @@ class IndicatorState:
     """Two tables of one stream: every unrounded bar, and each stock's *head*, its newest indicators.
 
     A stock whose new bars all follow its head carries on from that one row. Only a stock that gets
-    a late or corrected bar has its history worked through again.
+    a late or corrected bar has its history worked through again. Bars are matched with the master as
+    it stood when the stream started, and those of other tickers are not kept.
     """
 
     def __init__(self, market: Market, stream: str):

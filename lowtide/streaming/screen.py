@@ -12,17 +12,7 @@ from lowtide.settings import DEFAULTS, Settings
 from lowtide.sinks.store import Change
 from lowtide.streaming.feeds import follow, read_feed
 from lowtide.streaming.indicator_state import IndicatorState
-from lowtide.tables import (
-    AMOUNT,
-    PRICE,
-    PRICE_BARS,
-    RSI,
-    STATEMENT_PAYLOADS,
-    Table,
-    columns,
-    optional,
-    required,
-)
+from lowtide.tables import AMOUNT, PRICE, PRICE_BARS, RSI, STATEMENT_PAYLOADS, Table, columns, optional, required
 
 LIVE_SCREEN = Table(
     "live_screen",

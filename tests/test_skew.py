@@ -14,6 +14,7 @@ ROWS = 200_000
 # With these, the rows below behave as a large table would: nothing is broadcast or fits one partition.
 AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.files.minPartitionNum": "8",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "50k",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",

@@ -7,13 +7,7 @@ from itertools import groupby, pairwise
 import pytest
 from pyspark.sql import functions as F
 
-from lowtide.operators.timelines import (
-    covered_days,
-    join_as_of,
-    merge_touching_spans,
-    until_next_fetch,
-    with_previous,
-)
+from lowtide.operators.timelines import covered_days, join_as_of, merge_touching_spans, until_next_fetch, with_previous
 
 _DRAW = random.Random(7)
 HISTORIES = {
