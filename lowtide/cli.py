@@ -9,6 +9,7 @@ from dataclasses import fields
 from datetime import date
 from decimal import Decimal, InvalidOperation
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from lowtide.catalog import jobs
@@ -41,7 +42,7 @@ _SETTING_OPTIONS = {
 
 
 def build_parser() -> argparse.ArgumentParser:
-    """A parser with one command per job, and two for looking into a store."""
+    """A parser with one command per job, and three for looking into a store."""
     result = argparse.ArgumentParser(add_help=False)
     result.add_argument("--where", metavar="CONDITION", help="keep only result rows that meet this SQL condition")
     result.add_argument("--output", metavar="FOLDER", help="write the whole result to this new folder")
@@ -68,6 +69,9 @@ def build_parser() -> argparse.ArgumentParser:
     read = commands.add_parser("read", parents=[look, result], help="Show or export one published table.")
     read.add_argument("table")
     read.set_defaults(action=_read_table)
+    sql = commands.add_parser("sql", parents=[look, result], help="Run a Spark SQL query on the published tables.")
+    sql.add_argument("query")
+    sql.set_defaults(action=_run_sql)
     status = commands.add_parser("status", parents=[look], help="List a store's tables, counts and unused folders.")
     status.set_defaults(action=_print_status)
     return parser
@@ -81,7 +85,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     spark = SparkSession.builder.appName(f"lowtide {options.command}").getOrCreate()
     try:
         options.action(spark, options)
-    except ConstraintError as error:
+    except (AnalysisException, ConstraintError) as error:
         raise SystemExit(f"{options.command} failed: {error}") from error
 
 
@@ -99,6 +103,11 @@ def _read_table(spark: SparkSession, options: argparse.Namespace) -> None:
     _deliver(published.read(published.table(options.table)), options)
 
 
+def _run_sql(spark: SparkSession, options: argparse.Namespace) -> None:
+    Store(spark, options.store).snapshot().create_views()
+    _deliver(spark.sql(options.query), options)
+
+
 def _print_status(spark: SparkSession, options: argparse.Namespace) -> None:
     store = Store(spark, options.store)
     published = store.snapshot()

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from lowtide.functions.columns import holds
 from lowtide.functions.numbers import finite, percent
 from lowtide.operators.completeness import failed_loads
+from lowtide.operators.joins import join_back
 from lowtide.operators.master import download_order
 from lowtide.operators.ranking import with_running_totals
 from lowtide.plans.market import Market
@@ -98,8 +99,8 @@ def panel_losses(spark: SparkSession, data_dir: str, settings: Settings = DEFAUL
         .groupBy("ticker")
         .agg(F.max("fetched_at").alias("last_delivered_at"))
     )
-    recovered = holds(F.col("last_delivered_at") > F.col("fetched_at"))
-    return lost.join(deliveries, "ticker", "left").select("panel_id", "ticker", "reason", recovered.alias("recovered"))
+    recovered = holds(F.col("last_delivered_at") > F.col("fetched_at")).alias("recovered")
+    return join_back(lost, deliveries, ["ticker"], "left").select("panel_id", "ticker", "reason", recovered)
 
 
 def approx_feed_coverage(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

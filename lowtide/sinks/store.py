@@ -100,6 +100,11 @@ class Snapshot:
         """The table's rows and any that upserts have superseded, for readers that filter before merging."""
         return self._scan(table, self._parts(table))
 
+    def create_views(self) -> None:
+        """Make every table available to ``spark.sql`` under its name."""
+        for name in self.manifest.tables:
+            self.read(self.table(name)).createOrReplaceTempView(name)
+
     def _merge(self, table: Table, parts: list[Part]) -> DataFrame:
         base, later = parts[:1], parts[1:]
         stacked = self._scan(table, parts)

@@ -14,8 +14,9 @@ def test_help_names_every_job(capsys):
     assert set(jobs()) <= set(capsys.readouterr().out.split())
 
 
-def test_a_published_table_can_be_listed_filtered_and_exported(spark, tmp_path, store, capsys):
+def test_a_published_table_can_be_listed_exported_and_queried(spark, tmp_path, store, capsys):
     data = land(tmp_path / "data", stocks_master=[stock(1, "AAA")], price_bars=daily_bars("AAA", WAVE))
+    main(["default_sector", "--data", data, "--store", store.root])
     main(["price_load", "--data", data, "--store", store.root, "--start-date", "2026-04-16"])
     main(["status", "--store", store.root])
     assert "count rows_loaded 5" in capsys.readouterr().out
@@ -24,6 +25,10 @@ def test_a_published_table_can_be_listed_filtered_and_exported(spark, tmp_path,
     main(["read", "stock_data", "--store", store.root, "--where", "price_close < 42", "--output", export])
     assert sorted(row.price_close for row in spark.read.parquet(export).collect()) == [40, 41]
 
+    highest = "SELECT ticker, max(price_close) FROM stock_data JOIN stocks_master USING (stock_id) GROUP BY ticker"
+    main(["sql", highest, "--store", store.root])
+    assert "AAA|46.0000" in capsys.readouterr().out.replace(" ", "")
+
 
 @pytest.mark.usefixtures("spark")
 def test_a_refused_load_ends_with_its_reason(tmp_path):

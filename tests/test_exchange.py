@@ -11,7 +11,8 @@ from lowtide.plans.loads.exports import database_publish
 from lowtide.sinks.database import Database
 from lowtide.sources.landing import landed_path, read_landed
 from lowtide.sources.price_files import FILE_FORMATS, read_bar_files, write_bar_files
-from lowtide.tables import PRICE_BARS, STOCK_DATA, STOCK_INCOME_DATA, SYMBOL_LINES
+from lowtide.tables import PRICE_BARS, STOCK_DATA, STOCK_INCOME_DATA, STOCKS_MASTER, SYMBOL_LINES
+from lowtide.workspace import literal_row
 from tests.awkward import WAVE, price_bars
 from tests.builders import daily_bars, download, entry, land, stock
 from tests.comparison import assert_matches_definition, assert_same_rows
@@ -90,6 +91,14 @@ def test_a_table_without_its_key_stops_the_job_before_anything_is_truncated(spar
     assert database.read(STOCK_DATA).collect() == [(99, None)]
 
 
+def test_appends_go_by_column_name_and_an_empty_one_adds_nothing(spark):
+    database = database_with(spark, "CREATE TABLE stocks_master (ticker VARCHAR(16), stock_id INT)")
+    row = literal_row(spark, stock_id=1, unknown="x", ticker="NA")
+    for rows in (row, row.limit(0), row):
+        database.append(STOCKS_MASTER, rows)
+    assert database.read(STOCKS_MASTER).collect() == [("NA", 1)] * 2
+
+
 def test_a_trial_run_needs_no_database(spark, data):
     assert database_publish(spark, data).select("table_name", "rows_stored").collect() == [
         ("stock_data", 21),

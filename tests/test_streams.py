@@ -1,6 +1,9 @@
 """Streams that are fed, stopped and started again end where the batch jobs do."""
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 from datetime import timedelta
 
 import pytest
@@ -10,6 +13,7 @@ from lowtide.files import Files
 from lowtide.streaming.income import LIVE_INCOME_REJECTS, stream_income_upsert
 from lowtide.streaming.monitor import stream_feed_monitor
 from lowtide.streaming.prices import (
+    LATEST_QUOTES,
     OVERSOLD_ALERTS,
     stream_latest_quotes,
     stream_oversold_alerts,
@@ -82,6 +86,29 @@ def test_neither_a_blank_nor_an_older_bar_replaces_a_quote(spark, tmp_path, stor
     assert board.select("price_date", "price_close").collect() == [(DAY, 7.0)]
 
 
+def test_a_stream_with_an_interval_picks_up_files_as_they_land(spark, tmp_path, store, stored):
+    data = land(tmp_path / "data", price_bars=daily_bars("AAA", [7.0]))
+    land(tmp_path / "later", price_bars=daily_bars("AAA", [8.0], hours=23))
+
+    def close_at_version(version: int) -> float:
+        deadline = time.monotonic() + 120
+        while store.snapshot().manifest.version < version and time.monotonic() < deadline:
+            time.sleep(0.2)
+        return store.read(LATEST_QUOTES).first().price_close
+
+    with ThreadPoolExecutor() as pool:
+        running = pool.submit(stream_latest_quotes, spark, data, replace(stored, stream_interval="1 second"))
+        try:
+            assert close_at_version(1) == 7
+            (new_file,) = (tmp_path / "later" / "price_bars.parquet").iterdir()
+            (tmp_path / "data" / "price_bars.parquet" / "new.parquet").hardlink_to(new_file)
+            assert close_at_version(2) == 8
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert running.result().count() == 1
+
+
 def test_a_table_landed_as_one_file_is_read_in_several_batches_and_only_once(spark, samples, store, stored):
     for _ in range(2):
         stream_latest_quotes(spark, str(samples / "sf0.001"), stored)
