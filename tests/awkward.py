@@ -2,7 +2,7 @@
 
 import json
 from datetime import date, timedelta
-from math import inf, nan
+from math import inf, nan, sin
 
 from tests.builders import DAY, at, daily_bars, download, entry, member_page, stock, stored_periods
 
@@ -32,6 +32,7 @@ CASES = {
     "ZEROHIGH": ([6.0], [0.0], 100, 10),
     "NEGHIGH": ([-3.0, 6.0], [-4.0, -4.0], 100, 10),
     "DELISTED": ([*WAVE, *[None] * 600], None, 100, 10),
+    "RESTLESS": ([None if n % 53 == 0 else 9 + 4 * sin(n / 7) + sin(n * n) for n in range(500)], None, 100, 10),
     "STALE": ([3, 3, nan, 3, 3, 3, 4, 4, 4, 4, 5, 5, 5, 5, 5], None, 100, 10),
 }
 FIRST_ID = 900_000

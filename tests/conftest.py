@@ -8,6 +8,8 @@ from pyspark.sql import SparkSession
 
 from lowtide import Settings
 from lowtide.sinks.store import Store
+from tests.awkward import awkward_tables
+from tests.builders import land
 
 
 @pytest.fixture(scope="session")
@@ -38,6 +40,18 @@ def samples() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def awkward(tmp_path_factory) -> str:
+    """A data folder with nothing but the hand-built edge cases."""
+    return land(tmp_path_factory.mktemp("awkward"), **awkward_tables())
+
+
+@pytest.fixture
+def data_named(samples, awkward):
+    """Gives the data folder called ``awkward``, or that of a sample scale."""
+    return lambda name: awkward if name == "awkward" else str(samples / name)
+
+
 @pytest.fixture
 def store(spark, tmp_path) -> Store:
     """An empty store."""

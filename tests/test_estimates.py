@@ -19,8 +19,9 @@ def assert_near_quantiles(estimates, fractions, values):
         assert sum(value <= estimate for value in values) >= fraction * len(values) - slack
 
 
-def test_rsi_quantiles(spark, samples):
-    data = str(samples / "sf0.01")
+@pytest.mark.parametrize("source", ["awkward", "sf0.01"])
+def test_rsi_quantiles(spark, data_named, source):
+    data = data_named(source)
     groups = defaultdict(list)
     for row in defined_rows("price_load", data):
         if row["rsi"] is not None:
@@ -31,8 +32,9 @@ def test_rsi_quantiles(spark, samples):
         assert_near_quantiles(row[2:], (0.1, 0.5, 0.9), groups[row.price_date])
 
 
-def test_margin_quantiles(spark, samples):
-    data = str(samples / "sf0.1")
+@pytest.mark.parametrize("source", ["awkward", "sf0.1"])
+def test_margin_quantiles(spark, data_named, source):
+    data = data_named(source)
     groups = defaultdict(list)
     for row in defined_rows("stored_margins", data):
         if row["margin"] is not None and row["revenue"] > 0:
@@ -43,8 +45,9 @@ def test_margin_quantiles(spark, samples):
         assert_near_quantiles([round(value, 9) for value in row[4:]], (0.25, 0.5, 0.75), groups[row[:3]])
 
 
-def test_feed_coverage(spark, samples):
-    data = str(samples / "sf0.1")
+@pytest.mark.parametrize("source", ["awkward", "sf0.1"])
+def test_feed_coverage(spark, data_named, source):
+    data = data_named(source)
     exact = run_sql(
         """SELECT span, count(*) AS rows_landed, count(DISTINCT ticker) AS tickers,
                   count(DISTINCT (ticker, price_date)) AS bars

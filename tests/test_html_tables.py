@@ -4,7 +4,7 @@ import pytest
 
 from lowtide.plans.universe.index import index_constituents, index_page_rejects, index_tables_any_layout
 from lowtide.sources.html_tables import read_member_table
-from tests.builders import member_page
+from tests.builders import at, land, member_page
 from tests.comparison import assert_same_rows
 
 HEADER = "<tr><th>Sector</th><th>Symbol</th></tr>"
@@ -37,6 +37,13 @@ def test_a_cut_off_page_gives_only_its_whole_symbols():
     assert read_member_table(None) == read_member_table("<p>Service unavailable") == ([], False)
 
 
+def test_the_job_counts_listings_and_passes_over_empty_pages(spark, tmp_path):
+    htmls = [member_page("a.b", "A-B", "&nbsp;"), None, "", member_page("C").removesuffix("</table>")]
+    data = land(tmp_path, index_pages=[(n, "list", at(0), html) for n, html in enumerate(htmls)])
+    found = index_tables_any_layout(spark, data).drop("url", "fetched_at")
+    assert sorted(found.collect()) == [(0, "A-B", 2, True), (3, "C", 1, False)]
+
+
 def test_plain_pages_agree_with_the_strict_reader_and_rejected_ones_are_recovered(spark, samples):
     data = str(samples / "sf0.1")
     lenient, rejects = index_tables_any_layout(spark, data), index_page_rejects(spark, data)

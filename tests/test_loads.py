@@ -21,7 +21,7 @@ JOBS = jobs()
 
 @pytest.fixture
 def data(tmp_path) -> str:
-    """Two sound stocks, one new listing, and three that lack prices, revenue or a readable statement."""
+    """Made up: two sound stocks, one new listing, and three that lack prices, revenue or a readable statement."""
     tickers = ("AAA", "BBB", "BLANK", "ZERO", "BROKEN")
     year = [entry("2025-12-31", 100, 10), entry("2024-12-31", 90, 9)]
     return land(

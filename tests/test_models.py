@@ -33,8 +33,9 @@ def clipped_by_hand(values: dict) -> dict:
     return removed
 
 
-def test_margin_outliers_agree_with_brute_force(spark, samples):
-    data = str(samples / "sf0.1")
+@pytest.mark.parametrize("source", ["awkward", "sf0.1"])
+def test_margin_outliers_agree_with_brute_force(spark, data_named, source):
+    data = data_named(source)
     years = [row for row in defined_rows("stored_margins", data) if row["period_type"] == "annual"]
     usable = [row for row in years if row["margin"] is not None and row["revenue"] > 0]
     expected = {}
@@ -114,8 +115,9 @@ def test_a_stocks_own_sector_does_not_sway_its_prediction(spark, tmp_path):
         assert guesses[20] is not None and 21 not in guesses
 
 
-def test_segments_are_a_settled_clustering(spark, samples):
-    rows = stock_segments(spark, str(samples / "sf0.01")).toPandas()
+@pytest.mark.parametrize("source", ["awkward", "sf0.01"])
+def test_segments_are_a_settled_clustering(spark, data_named, source):
+    rows = stock_segments(spark, data_named(source)).toPandas()
     points = rows[["strength", "high_ratio"]].to_numpy()
     own = rows[["centre_strength", "centre_high_ratio"]].to_numpy()
     means = np.array([points[rows.segment == segment].mean(axis=0) for segment in range(5)])
@@ -134,8 +136,9 @@ def test_crowded_points_fill_every_cluster_however_they_are_partitioned(spark, d
     assert {row.cluster for row in found} == set(range(min(distinct, 5)))
 
 
-def test_rebound_probabilities_are_the_maximum_likelihood_ones(spark, samples):
-    data, holdout = str(samples / "sf0.01"), date(2025, 7, 1)
+@pytest.mark.parametrize("source", ["awkward", "sf0.01"])
+def test_rebound_probabilities_are_the_maximum_likelihood_ones(spark, data_named, source):
+    data, holdout = data_named(source), date(2025, 7, 1)
     prices = pd.DataFrame(defined_rows("price_load", data)).sort_values(["stock_id", "price_date"])
     prices = prices.astype(dict.fromkeys(["price_close", "rsi", "week_52_high"], float))
     later = prices.groupby("stock_id")[["price_close", "price_date"]].shift(-20)

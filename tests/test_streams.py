@@ -118,6 +118,7 @@ def test_a_table_landed_as_one_file_is_read_in_several_batches_and_only_once(spa
 def test_older_and_unreadable_downloads_change_no_figure(spark, tmp_path, store, stored):
     newest = download("AAA", [entry("2025-12-31", None, 2)], hours=5)
     stream_income_upsert(spark, land(tmp_path, stocks_master=MASTER, statement_payloads=[newest]), stored)
+    # The cut-off payload is made up for the test.
     later = [download("AAA", [entry("2025-12-31", 9, 9), entry("2024-12-31", 8, 8)]), ("AAA", at(9), "{")]
     income = stream_income_upsert(spark, land(tmp_path, statement_payloads=later), stored)
     assert income.orderBy("period_end").select("revenue", "net_income").collect() == [(8, 8), (None, 2)]
