@@ -94,10 +94,20 @@ class Hashes:
         values = self.values.copy()
         for start, end in pairwise(self.bounds.tolist()):
             values[start:end].sort()
-        is_new = np.ones(len(values) + 1, bool)
-        is_new[1:-1] = values[1:] != values[:-1]
-        is_new[self.bounds] = True
-        return Hashes(values, self.bounds).where(is_new[:-1])
+        ordered = Hashes(values, self.bounds)
+        return ordered.where(ordered.differs_from_previous())
+
+    def differs_from_previous(self) -> np.ndarray:
+        """Whether each hash is the first of its text or unlike the one before it."""
+        differs = np.ones(len(self.values) + 1, bool)
+        differs[1:-1] = self.values[1:] != self.values[:-1]
+        differs[self.bounds] = True
+        return differs[:-1]
+
+    def digests(self, seed: int = 1) -> np.ndarray:
+        """One signed hash per text of all its hashes, whatever their order."""
+        totals = np.append(np.uint64(0), np.cumsum(mix(self.values + np.uint64(seed))))
+        return np.diff(totals[self.bounds]).view(np.int64)
 
     def where(self, is_kept: np.ndarray) -> "Hashes":
         """Only the marked hashes."""
@@ -114,6 +124,7 @@ class Words:
     """Words as byte ranges of ``data``: those of text ``i`` are the numbers ``bounds[i]`` up to ``bounds[i + 1]``."""
 
     data: bytes
+    separators: np.ndarray
     starts: np.ndarray
     ends: np.ndarray
     bounds: np.ndarray
@@ -135,7 +146,18 @@ class Words:
         in_word = np.frombuffer(data.translate(is_word_byte), bool)
         edges = np.flatnonzero(in_word[1:] != in_word[:-1]) + 1
         starts, ends = edges[::2].copy(), edges[1::2].copy()
-        return cls(data, starts, ends, np.searchsorted(starts, bounds_of([len(part) + 1 for part in parts])))
+        separators = bounds_of([len(part) + 1 for part in parts])
+        return cls(data, separators, starts, ends, np.searchsorted(starts, separators))
+
+    def __getitem__(self, row: int) -> list[bytes]:
+        own = slice(self.bounds[row], self.bounds[row + 1])
+        return [self.data[start:end] for start, end in zip(self.starts[own].tolist(), self.ends[own].tolist())]
+
+    def text_without(self, row: int, spans: list[tuple[int, int]]) -> bytes:
+        """A text less these rising spans of word numbers, each with the white space that follows it."""
+        starts = np.append(self.starts[self.bounds[row] : self.bounds[row + 1]], self.separators[row + 1])
+        cuts = [self.separators[row] + 1, *starts[np.ravel(spans)], self.separators[row + 1]]
+        return b"".join(self.data[start:end] for start, end in zip(cuts[::2], cuts[1::2]))
 
     def hashes(self, max_bytes: int | None = None) -> Hashes:
         """The hash of each word, or of its first ``max_bytes`` bytes. Words are read eight bytes at a time."""
