@@ -40,12 +40,17 @@ class LanguageProfile:
 
 @dataclass(frozen=True)
 class QualityRules:
-    """What a kept document must meet. A distance counts only once the text has its minimum length."""
+    """What a kept document must meet.
+
+    A distance counts only once the text has its minimum length, and its limit is wider for short texts:
+    by the chance variation of few words, and by ``stray_chars``, as of a phone number or an address.
+    """
 
     min_words: int = 50
     max_repeat_percent: int = 50
     max_character_distance: float = 0.2
     min_chars_for_distance: int = 200
+    stray_chars: int = 60
     max_word_distance: float = 0.25
     min_words_for_distance: int = 50
 
@@ -118,15 +123,15 @@ def judge_quality(
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     measured = with_fields(docs, bind(words_of(text), lambda words: _measure(text, words, candidates, vocabulary)))
 
-    n_words = F.col("n_words")
-    # A histogram of few words strays by chance: its divergence is bins / (8 n ln 2) on average.
+    n_words, n_chars = F.col("n_words"), F.col("word_chars")
+    # A squared distance rises by half the share of stray characters, and by chance by bins / (8 n ln 2).
     bins = max((len(profile.words) for profile in profiles), default=0)
+    character_limit = F.sqrt(rules.max_character_distance**2 + F.try_divide(F.lit(rules.stray_chars / 2), n_chars))
     word_limit = F.sqrt(rules.max_word_distance**2 + F.try_divide(F.lit(bins / (8 * math.log(2))), n_words))
     failures = {
         "too_short": n_words < rules.min_words,
         "repetitive": 100 * F.col("n_repeat_words") > rules.max_repeat_percent * n_words,
-        "odd_characters": (F.col("word_chars") >= rules.min_chars_for_distance)
-        & (F.col("character_distance") > rules.max_character_distance),
+        "odd_characters": (n_chars >= rules.min_chars_for_distance) & (F.col("character_distance") > character_limit),
         "odd_words": (n_words >= rules.min_words_for_distance) & (F.col("word_distance") > word_limit),
     }
     reason = F.coalesce(*(F.when(fails, name) for name, fails in failures.items()))
