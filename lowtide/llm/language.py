@@ -6,6 +6,7 @@ with every dictionary, and belongs to the language whose dictionary makes it sma
 
 from collections.abc import Callable, Mapping
 
+import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark.sql import Column, DataFrame
@@ -74,7 +75,14 @@ def _excerpts(length: int, per_text: int = 4) -> Column:
 
 
 def _normalized(text: str) -> bytes:
-    return b" ".join([b"", *text.lower().encode().translate(_ASCII_NON_LETTERS_AS_SPACES).split(), b""])
+    """The words in lower case, with each byte blended with the one before it.
+
+    Blending keeps equal passages equal but evens out byte frequencies. Otherwise spelling out a word of
+    few different letters can be cheaper than finding it in the right dictionary.
+    """
+    words = b" ".join([b"", *text.lower().encode().translate(_ASCII_NON_LETTERS_AS_SPACES).split(), b""])
+    codes = np.frombuffer(words, np.uint8)
+    return (codes[1:] + codes[:-1] * np.uint8(37)).tobytes()
 
 
 def _compressor(content: bytes) -> zstandard.ZstdCompressor:
