@@ -22,15 +22,14 @@ _HASH_BITS = 22
 _STEM_BYTES = (4, 6, 8)
 # In texts longer than this, single uses of a term count for less, as they arise by chance.
 _USUAL_WORDS = 300
-_USUAL_IDF = 3.0
 
 
 @dataclass(frozen=True)
 class TermFeatures:
-    """The hashed ``terms`` that a model looks at, and their inverse document frequencies."""
+    """The hashed ``terms`` that a model looks at, and the ``scales`` of their features."""
 
     terms: np.ndarray
-    idf: np.ndarray
+    scales: np.ndarray
 
     def extractor(self) -> Callable[[pa.Array], np.ndarray]:
         """A function from texts to their features, a row for each text and a column for each term."""
@@ -41,7 +40,7 @@ class TermFeatures:
             rows, terms, lengths = _terms(texts)
             cells = (rows * len(self.terms) + columns[terms])[columns[terms] >= 0]
             counts = np.bincount(cells, minlength=len(texts) * len(self.terms)).reshape(len(texts), len(self.terms))
-            return _strength(counts, lengths[:, None]) * self.idf / _USUAL_IDF
+            return _strength(counts, lengths[:, None]) * self.scales
 
         return extract
 
@@ -142,15 +141,16 @@ def _choose_terms(rows: DataFrame, totals: np.ndarray, telling: int, common: int
     texts, strength, square, toxic_strength = (F.sum(name) / 1000 for name in names)
     # The 2 under the root keeps a term that was seen once from looking well correlated.
     correlation = (toxic_strength - int(totals[1]) / count * strength) / F.sqrt(F.abs(square - strength**2 / count) + 2)
-    terms = materialize(
-        partial_sums.groupBy("term").agg(texts.alias("texts"), F.abs(correlation).alias("tells")), "terms"
-    )
+    # Inverse document frequency damps function words. A term that many texts use, but only once, is spared.
+    scale = F.greatest(F.log((count + 1) / texts) / 3, 0.4 / F.greatest(square / texts, F.lit(0.5)))
+    measures = texts.alias("texts"), F.abs(correlation).alias("tells"), scale.alias("scale")
+    terms = materialize(partial_sums.groupBy("term").agg(*measures), "terms")
     chosen = {
-        row.term: row.texts
+        row.term: row.scale
         for measure, limit in (("tells", telling), ("texts", common))
         for row in terms.orderBy(F.desc(measure), "term").limit(limit).collect()
     }
-    return TermFeatures(np.fromiter(chosen, np.int64), np.log((count + 1) / np.fromiter(chosen.values(), float)))
+    return TermFeatures(np.fromiter(chosen, np.int64), np.fromiter(chosen.values(), float))
 
 
 def _sample(rows: DataFrame, features: TermFeatures, limit: int, total: int) -> np.ndarray:
