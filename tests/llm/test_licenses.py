@@ -17,8 +17,8 @@ GPL = "Licensed under the GNU General Public License, version 3."
 
 def as_comment(notice: str) -> str:
     pieces = notice.split()
-    lines = [" ".join(pieces[at : at + 11]) for at in range(0, len(pieces), 11)]
-    return "\n".join(["/*", f" * {OWNER} All rights reserved.", " *", *(f" * {line}" for line in lines), " */", "int x;"])
+    lines = [" ".join([" *", *pieces[at : at + 11]]) for at in range(0, len(pieces), 11)]
+    return "\n".join(["/*", f" * {OWNER} All rights reserved.", " *", *lines, " */", "int x;"])
 
 
 def scan(spark, files: list[tuple], **options) -> list:
@@ -54,7 +54,8 @@ def test_the_similarity_is_the_cosine_of_tf_idf_vectors(spark):
         return {term: (1 + math.log(count)) * idf.get(term, 1 + math.log(1.5)) for term, count in uses.items()}
 
     one, other = vector(text), vector(templates["A"][0])
-    cosine = sum(one[term] * other.get(term, 0) for term in one) / math.hypot(*one.values()) / math.hypot(*other.values())
+    product = sum(one[term] * other.get(term, 0) for term in one)
+    cosine = product / math.hypot(*one.values()) / math.hypot(*other.values())
     (row,) = scan(spark, [("a.txt", text)], templates=templates)
     assert (row.license, row.similarity) == ("A", pytest.approx(cosine, abs=1e-6))
 
