@@ -112,8 +112,8 @@ def with_decayed_ratios(rows: DataFrame, ratios: Mapping[str, DecayedRatio], ser
 
     A factor common to all weights cancels, so each row can be given a fixed weight by its position
     and two running sums do the rest. To keep those weights representable the sums restart in blocks,
-    each taking over the block before it; anything older weighs less than e**-200. A row that adds
-    nothing to the denominator repeats the last ratio, however long ago that was.
+    each taking over the totals of all blocks before it. A row that adds nothing to the denominator
+    repeats the last ratio, however long ago that was.
     """
     lengths = sorted({ratio.block_length for ratio in ratios.values()}, reverse=True)
     sort_order = [series.key, *(f"_block_{length}" for length in lengths), series.order]
@@ -125,10 +125,10 @@ def with_decayed_ratios(rows: DataFrame, ratios: Mapping[str, DecayedRatio], ser
 
 
 def _ratio_steps(name: str, ratio: DecayedRatio, series: Series, sort_order: list[str]) -> Iterator[dict[str, Column]]:
-    """The columns that lead to one ratio, in four steps that each build on the one before."""
+    """The columns that lead to one ratio, in steps that each build on the one before."""
     length, rate = ratio.block_length, decay_rate(ratio.period)
     block, rows_left = f"_block_{length}", f"_rows_left_{length}"
-    top, bottom, counts, seen = (f"_{role}_{name}" for role in ("top", "bottom", "counts", "seen"))
+    top, bottom, counts, seen, earlier = (f"_{role}_{name}" for role in ("top", "bottom", "counts", "seen", "earlier"))
     depth = sort_order.index(block) + 1
     in_block = Window.partitionBy(*sort_order[:depth]).orderBy(*sort_order[depth:])
     in_series = Window.partitionBy(series.key).orderBy(*sort_order[1:])
@@ -147,9 +147,13 @@ def _ratio_steps(name: str, ratio: DecayedRatio, series: Series, sort_order: lis
 
     yield {top: block_sum(top), bottom: block_sum(bottom), counts: F.col(bottom) > 0}
 
+    closing_sums = F.collect_list(F.when(F.col(rows_left) == 0, F.struct(top, bottom))).over(before(in_series))
+    yield {earlier: closing_sums}
+
     def total(own: str) -> Column:
-        inherited = F.last(F.when(F.col(rows_left) == 0, F.col(own)), ignorenulls=True).over(before(in_series))
-        return F.col(own) + F.coalesce(inherited, F.lit(0.0)) * math.exp(length * rate)
+        decay = math.exp(length * rate)
+        inherited = F.aggregate(earlier, F.lit(0.0), lambda carried, closed: (carried + closed[own]) * decay)
+        return F.col(own) + F.when(F.col(block) > 0, inherited).otherwise(0.0)
 
     yield {name: F.when(F.col(counts), F.try_divide(total(top), total(bottom)))}
 

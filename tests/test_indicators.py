@@ -120,3 +120,9 @@ def test_windows_agree_with_brute_force(spark, all_closes, length):
     assert [row.high for row in rows] == [high for closes in all_closes for high in sliding_max(closes, length)]
     expected = [value for closes in all_closes for value in recurrent_rsi(closes, length)]
     assert [row.rsi for row in rows] == pytest.approx(expected, abs=1e-9)
+
+
+def test_a_huge_move_still_counts_many_blocks_later(spark):
+    closes = [*random_walk(508, 1), 100, 1e300, 1e300, *random_walk(1200, 2)]
+    found = in_order(with_rsi(series_frame(spark, [closes]), {"fast": 2}), "fast")
+    assert found == pytest.approx(recurrent_rsi(closes, 2))
