@@ -54,7 +54,7 @@ def statement_entries(payload: str = "payload") -> Column:
 
     def all_entries(parsed: Column) -> Column:
         statement = parsed["statement"]
-        is_readable = parsed["complete"] & parsed["corrupt"].isNull() & statement.isNotNull()
+        is_readable = _is_one_value(payload, parsed) & parsed["corrupt"].isNull() & statement.isNotNull()
         return F.when(
             is_readable & ~_has_mistyped_text(payload),
             F.concat(*(entries_of(statement, period_type) for period_type in PERIOD_TYPES)),
@@ -95,12 +95,20 @@ def income_periods(payload: str = "payload") -> Column:
     )
 
 
+def _wrapped(payload: str) -> Column:
+    """The parser stops after one value, so a payload is followed by a field that it cannot forge: its own hash."""
+    return F.concat(F.lit('{"statement":'), payload, F.lit(',"seal":'), F.xxhash64(payload).cast("string"), F.lit("}"))
+
+
+def _is_one_value(payload: str, parsed: Column) -> Column:
+    """Whether nothing came between the payload's first value and the seal."""
+    return (parsed["seal"] == F.xxhash64(payload)) & (F.size(F.json_object_keys(_wrapped(payload))) == 2)
+
+
 def _parse(payload: str, text_type: str) -> Column:
-    # The parser stops after one value. A field placed behind the payload proves that nothing else followed.
-    wrapped = F.concat(F.lit('{"statement":'), payload, F.lit(',"complete":true}'))
     entry = f"struct<period_end: {text_type}, items: array<struct<name: {text_type}, value: double>>>"
     arrays = ", ".join(f"{period_type}: array<{entry}>" for period_type in PERIOD_TYPES)
-    return F.from_json(wrapped, f"statement struct<{arrays}>, complete boolean, corrupt string", _STRICT_JSON)
+    return F.from_json(_wrapped(payload), f"statement struct<{arrays}>, seal bigint, corrupt string", _STRICT_JSON)
 
 
 def _has_mistyped_text(payload: str) -> Column:
