@@ -1,6 +1,7 @@
 """Members from pages of any layout: nested tables, spanning cells, entities and broken markup.
 
-Regular expressions cannot follow nesting, so each page goes through Python's HTML tokenizer.
+Most pages are plain and are read by the built-in functions of ``index_pages``. Regular expressions cannot
+follow nesting, so only the other pages go through Python's HTML tokenizer.
 """
 
 from collections.abc import Iterator
@@ -8,10 +9,12 @@ from dataclasses import dataclass, field
 from html.parser import HTMLParser
 
 import pandas as pd
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lowtide.functions.columns import ColumnOrName
+from lowtide.functions.columns import ColumnOrName, holds
+from lowtide.sources.index_pages import read_pages
+from lowtide.workspace import materialize
 
 SYMBOL_HEADINGS = frozenset({"symbol", "ticker", "ticker symbol"})
 
@@ -19,6 +22,19 @@ _NOT_CONTENT = frozenset({"script", "style", "sup"})
 _MAX_COLSPAN = 1000
 _MAX_ROWSPAN = 65534
 
+# Signs, up to the end of a page's first table, that the plain reader may have been misled.
+_PLAIN_TICKER = r"\A(?!(?:SYMBOL|TICKER)\z)[A-Z0-9-]+\z"
+_UP_TO_TABLE_END = r"(?is)\A.*?</table"
+_TRICKY_MARKUP = "(?is)" + "|".join(
+    [
+        r"<!--(?![^<>]*-->)|<[^a-z/!]|<!\[",  # a comment with tags in it, or a bracket that opens no tag
+        r"<(script|style|title|textarea|xmp|iframe|noembed|noframes|plaintext)\b(?![^<]*</\1)",  # tags as raw text
+        r"<sup\b|\A(?>.*?<table).*<(?:script|style)\b",  # text that is not content
+        r"""=\s*(?:"[^"<>]*[<>]|'[^'<>]*[<>])""",  # a bracket in an attribute
+        r">\s*(?:ticker|(?!(?-i:Symbol)\s*<)symbol)",  # another heading that could be the one
+    ]
+)
+
 
 @dataclass
 class _Cell:
@@ -125,6 +141,17 @@ def read_member_table(html: str | None) -> tuple[list[str], bool]:
     return [], False
 
 
+def with_member_table(pages: DataFrame) -> DataFrame:
+    """Each page with its ``table`` as ``member_table`` gives it, though the symbols may be spelt as tickers already."""
+    is_tricky = F.regexp_extract("html", _UP_TO_TABLE_END, 0).rlike(_TRICKY_MARKUP)
+    is_plain = holds(F.forall("tickers", lambda ticker: ticker.rlike(_PLAIN_TICKER))) & ~is_tricky
+    sorted_pages = materialize(read_pages(pages, "html").withColumn("html", F.when(~is_plain, F.col("html"))), "pages")
+    as_read = F.struct(F.coalesce("tickers", F.array()).alias("symbols"), F.isnull("reason").alias("complete"))
+    plain = sorted_pages.where(F.isnull("html")).withColumn("table", as_read)
+    others = sorted_pages.where(F.isnotnull("html")).withColumn("table", member_table("html"))
+    return plain.union(others).drop("html", "tickers", "reason")
+
+
 def member_table(html: ColumnOrName) -> Column:
     """``read_member_table`` as a struct of ``symbols`` and ``complete``."""
 

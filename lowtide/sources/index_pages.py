@@ -21,8 +21,8 @@ _SPAN_ATTRIBUTE = r"(?i)<[a-z][^<>]*[\s/](?:col|row)span[\s=/>]"
 _OUTER_SPACE = r"(?U)\A\s+|(?<!\s)\s+\z"
 
 
-def read_pages(pages: DataFrame) -> DataFrame:
-    """Each page with either its ``tickers``, in table order, or the ``reason`` why it has none."""
+def read_pages(pages: DataFrame, *kept: str) -> DataFrame:
+    """Each page with its ``tickers`` in table order, or the ``reason`` why it has none, and the ``kept`` columns."""
     table, rows, place = F.col("halves")[0], F.col("rows"), F.col("place")
     cells = F.transform(F.slice(rows, 2, F.size(rows)), lambda row: _text(F.get(_cells(row), place)))
     reason = (
@@ -44,7 +44,7 @@ def read_pages(pages: DataFrame) -> DataFrame:
         .withColumn("symbols", F.filter(cells, lambda text: text != ""))
         .withColumn("fault", reason)
         # Behind a generator, a later filter on the outcome cannot be pushed down to repeat the parsing.
-        .select("page_id", "url", "fetched_at", F.inline(F.array(outcome)))
+        .select("page_id", "url", "fetched_at", *kept, F.inline(F.array(outcome)))
     )
 
 

@@ -1,9 +1,15 @@
 """Reading members from pages of any layout. The pages, broken ones included, are made up for the tests."""
 
 import pytest
+from pyspark.sql import functions as F
 
+from lowtide.functions.text import index_ticker
 from lowtide.plans.universe.index import index_constituents, index_page_rejects, index_tables_any_layout
-from lowtide.sources.html_tables import read_member_table
+from lowtide.sources import html_tables
+from lowtide.sources.html_tables import member_table, read_member_table, with_member_table
+from lowtide.sources.landing import read_landed
+from lowtide.tables import INDEX_PAGES
+from tests.awkward import index_pages
 from tests.builders import at, land, member_page
 from tests.comparison import assert_same_rows
 
@@ -44,6 +50,25 @@ def test_the_job_counts_listings_and_passes_over_empty_pages(spark, tmp_path):
     assert sorted(found.collect()) == [(0, "A-B", 2, True), (3, "C", 1, False)]
 
 
+def test_only_pages_that_need_it_reach_python_and_the_symbols_are_the_same(spark, samples, tmp_path, monkeypatch):
+    misleading = [
+        member_page("A<!-- <b>B -->", "C<script>D</script>"),
+        member_page("A", "Symbol", "B  C"),
+        member_page("A<sup>1</sup>"),
+        member_page('<a title="x>B">A</a>'),
+        "<table><tr><th>Ticker</th><th>Symbol</th></tr><tr><td>A</td><td>B</td></tr></table>",
+        *(html for html, _ in COMPLETE_PAGES.values()),
+    ]
+    odd = land(tmp_path, index_pages=index_pages() + [(-n, "a", at(0), html) for n, html in enumerate(misleading, 1)])
+    pages = read_landed(spark, str(samples / "sf0.1"), INDEX_PAGES).union(read_landed(spark, odd, INDEX_PAGES))
+    found = "page_id", F.transform("table.symbols", lambda symbol: index_ticker(symbol)), "table.complete"
+    expected = pages.withColumn("table", member_table("html")).select(*found).collect()
+    assert sorted(with_member_table(pages).select(*found).collect()) == sorted(expected)
+
+    monkeypatch.setattr(html_tables, "member_table", lambda html: F.lit(None))
+    assert with_member_table(pages).where(F.isnull("table")).count() < len(expected) / 4
+
+
 def test_plain_pages_agree_with_the_strict_reader_and_rejected_ones_are_recovered(spark, samples):
     data = str(samples / "sf0.1")
     lenient, rejects = index_tables_any_layout(spark, data), index_page_rejects(spark, data)
