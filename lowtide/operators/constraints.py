@@ -49,17 +49,38 @@ def orphans(rows: DataFrame, parents: DataFrame, column: str) -> DataFrame:
 
 def require_valid_keys(rows: DataFrame, table: Table, master: DataFrame | None = None) -> None:
     """Raise if a key of the table repeats or, given the ``master``, if a row belongs to no stock."""
-    keys = [table.key, *((name,) for name in table.also_unique)]
-    offenders = {f"repeated {', '.join(key)}": _places_with_repeats(rows, key) for key in keys}
+    if problems := _describe(_key_offenders(rows, table, master)):
+        raise ConstraintError(f"{table.name}: {'; '.join(problems)}")
+
+
+def broken_rules(added: DataFrame, stored: DataFrame, table: Table, master: DataFrame | None = None) -> list[str]:
+    """One line for each rule that the ``added`` rows break, among themselves or against the ``stored`` ones."""
+    offenders = _key_offenders(added, table, master)
+    for key in _unique_keys(table):
+        offenders[f"already stored {', '.join(key)}"] = stored.join(added, list(key), "left_semi").select(*key)
+    for name, limit in table.max_lengths.items():
+        offenders[f"{name} longer than {limit}"] = added.where(F.length(name) > limit).select(*table.key)
+    return _describe(offenders)
+
+
+def _unique_keys(table: Table) -> list[tuple[str, ...]]:
+    return [key for key in (table.key, *((name,) for name in table.also_unique)) if key]
+
+
+def _key_offenders(rows: DataFrame, table: Table, master: DataFrame | None) -> dict[str, DataFrame]:
+    offenders = {f"repeated {', '.join(key)}": _places_with_repeats(rows, key) for key in _unique_keys(table)}
     if master is not None:
         offenders["stock_id not in the master"] = orphans(rows, master, "stock_id")
+    return offenders
+
 
+def _describe(offenders: dict[str, DataFrame]) -> list[str]:
+    if not offenders:
+        return []
     as_text = F.to_json(F.struct("*")).alias("case")
     findings = (found.select(F.lit(rule).alias("rule"), as_text) for rule, found in offenders.items())
-    broken_rules = reduce(DataFrame.union, findings).groupBy("rule").agg(F.count("*"), F.min("case"))
-    problems = [f"{rule} in {count} case(s), such as {case}" for rule, count, case in broken_rules.collect()]
-    if problems:
-        raise ConstraintError(f"{table.name}: {'; '.join(sorted(problems))}")
+    per_rule = reduce(DataFrame.union, findings).groupBy("rule").agg(F.count("*"), F.min("case"))
+    return sorted(f"{rule} in {count} case(s), such as {case}" for rule, count, case in per_rule.collect())
 
 
 def _places_with_repeats(rows: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -12,15 +12,15 @@ from bisect import bisect_left
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
-from functools import reduce
+from functools import partial, reduce
 from typing import TypedDict
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lowtide.files import Files
-from lowtide.operators.constraints import conform
+from lowtide.operators.constraints import ConstraintError, broken_rules, conform
 from lowtide.operators.latest import latest_per_key
 from lowtide.tables import Table
 from lowtide.workspace import no_rows
@@ -30,6 +30,9 @@ log = logging.getLogger(__name__)
 # When a table has more parts than this, the newest ones are rewritten as one.
 MAX_PARTS = 12
 
+# The name under which a table's ``partitioned_by`` value appears in its folder names and in ``partitions`` filters.
+PARTITION = "segment"
+
 
 class Part(TypedDict):
     """One write to a table. An upsert overrides the rows of earlier parts by key."""
@@ -37,6 +40,7 @@ class Part(TypedDict):
     folder: str
     rows: int
     is_upsert: bool
+    is_partitioned: bool
 
 
 @dataclass
@@ -47,6 +51,9 @@ class Manifest:
         tables: Each table's schema and key.
         parts: Each table's parts, oldest first.
         batches: The last micro-batch that each stream has applied.
+        stream_tables: The tables that each stream has written.
+        generation: Goes up when the streams must start over, under new checkpoints.
+        origins: For saved state, a note of what it was derived from, which tells when it is stale.
         counts: What the job that published this state reported.
     """
 
@@ -54,6 +61,9 @@ class Manifest:
     tables: dict[str, dict] = field(default_factory=dict)
     parts: dict[str, list[Part]] = field(default_factory=dict)
     batches: dict[str, int] = field(default_factory=dict)
+    stream_tables: dict[str, list[str]] = field(default_factory=dict)
+    generation: int = 0
+    origins: dict[str, str] = field(default_factory=dict)
     counts: dict[str, int] = field(default_factory=dict)
 
 
@@ -92,40 +102,48 @@ class Snapshot:
         """The Parquet folders of the table, oldest first. A table that was last replaced has just one."""
         return [self._path(part) for part in self._parts(table)]
 
-    def read(self, table: Table) -> DataFrame:
-        """The table's rows. A table with a declared schema is empty until it is first written."""
-        return self._merge(table, self._parts(table))
+    def read(self, table: Table, partitions: Column | None = None) -> DataFrame:
+        """The table's rows. A table with a declared schema is empty until it is first written.
+
+        ``partitions`` is a condition on the column ``PARTITION``; folders that fail it need not be read.
+        """
+        return self._merge(table, self._parts(table), partitions)
 
-    def read_unmerged(self, table: Table) -> DataFrame:
+    def read_unmerged(self, table: Table, partitions: Column | None = None) -> DataFrame:
         """The table's rows and any that upserts have superseded, for readers that filter before merging."""
-        return self._scan(table, self._parts(table))
+        return self._scan(table, self._parts(table), partitions)
 
     def create_views(self) -> None:
         """Make every table available to ``spark.sql`` under its name."""
         for name in self.manifest.tables:
             self.read(self.table(name)).createOrReplaceTempView(name)
 
-    def _merge(self, table: Table, parts: list[Part]) -> DataFrame:
+    def _merge(self, table: Table, parts: list[Part], partitions: Column | None = None) -> DataFrame:
         base, later = parts[:1], parts[1:]
-        stacked = self._scan(table, parts)
+        scan = partial(self._scan, table, partitions=partitions)
+        stacked = scan(parts)
         if not any(part["is_upsert"] for part in later):
             return stacked
         if table.newest_by:
             merged = latest_per_key(stacked, table.key, by=[table.newest_by])
         elif _rows(later) < _rows(base):
             # While the upserts are small, Spark broadcasts their keys and the base is not shuffled.
-            untouched = self._scan(table, base).join(self._scan(table, later), list(table.key), "left_anti")
-            merged = untouched.unionByName(self._merge(table, later))
+            untouched = scan(base).join(scan(later), list(table.key), "left_anti")
+            merged = untouched.unionByName(self._merge(table, later, partitions))
         else:
-            numbered = (self._scan(table, [part]).withColumn("_part", F.lit(n)) for n, part in enumerate(parts))
+            numbered = (scan([part]).withColumn("_part", F.lit(n)) for n, part in enumerate(parts))
             merged = latest_per_key(reduce(DataFrame.union, numbered), table.key, by=["_part"])
         return merged.select(*stacked.columns)
 
-    def _scan(self, table: Table, parts: list[Part]) -> DataFrame:
+    def _scan(self, table: Table, parts: list[Part], partitions: Column | None = None) -> DataFrame:
         schema = table.schema or self.table(table.name).schema
-        if not parts:
-            return no_rows(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(*map(self._path, parts))
+        flat = [self._path(part) for part in parts if not part.get("is_partitioned")]
+        scans = [self.spark.read.schema(schema).parquet(*flat)] if flat else []
+        for part in parts:
+            if part.get("is_partitioned") and part["rows"]:
+                rows = self.spark.read.schema(schema).parquet(self._path(part))
+                scans.append((rows if partitions is None else rows.where(partitions)).drop(PARTITION))
+        return reduce(DataFrame.union, scans) if scans else no_rows(self.spark, schema)
 
     def _parts(self, table: Table) -> list[Part]:
         return self.manifest.parts.get(table.name, [])
@@ -142,15 +160,31 @@ class Change(Snapshot):
         self._declare(table, table.schema)
         self.manifest.parts[table.name] = []
 
+    def drop(self, table: Table) -> None:
+        """Forget the table, if it exists. Its files stay for the retention job."""
+        self.manifest.tables.pop(table.name, None)
+        self.manifest.parts.pop(table.name, None)
+
     def replace(self, table: Table, rows: DataFrame) -> Written:
         """Make ``rows`` the whole table."""
         part = self._write(table, rows, is_upsert=False)
         self.manifest.parts[table.name] = [part]
         return Written(self._scan(table, [part]), part["rows"])
 
-    def append(self, table: Table, rows: DataFrame) -> Written:
-        """Add ``rows``, whose keys must be new to the table."""
-        return self._add(table, self._write(table, rows, is_upsert=False))
+    def append(self, table: Table, rows: DataFrame, master: DataFrame | None = None, strict: bool = True) -> Written:
+        """Add ``rows``, checking the table's keys and text lengths and, given the ``master``, its stock ids.
+
+        A broken rule raises, which abandons the change. If not ``strict``, it is logged and counted instead.
+        """
+        part = self._write(table, rows, is_upsert=False)
+        has_rules = table.key or table.also_unique or table.max_lengths or master is not None
+        if has_rules and (problems := broken_rules(self._scan(table, [part]), self.read(table), table, master)):
+            complaint = f"{table.name}: {'; '.join(problems)}"
+            if strict:
+                raise ConstraintError(complaint)
+            log.warning(complaint)
+            self.report(**{f"{table.name}_rules_broken": len(problems)})
+        return self._add(table, part)
 
     def upsert(self, table: Table, rows: DataFrame) -> Written:
         """Add ``rows``, at most one per key, in place of the stored rows with their keys."""
@@ -167,11 +201,15 @@ class Change(Snapshot):
     def _write(self, table: Table, rows: DataFrame, is_upsert: bool) -> Part:
         if table.schema is not None:
             rows = conform(rows, table)
+        arranged, folders = rows, [PARTITION] if table.partitioned_by else []
+        if folders:
+            # Rebalancing gives each folder a few large files, not a small one from every task, and splits a hot one.
+            arranged = rows.withColumn(PARTITION, F.expr(table.partitioned_by)).hint("rebalance", PARTITION)
         if table.sorted_by:
-            rows = rows.sortWithinPartitions(*table.sorted_by)
-        part = Part(folder=f"{table.name}-{uuid.uuid4().hex}", rows=0, is_upsert=is_upsert)
+            arranged = arranged.sortWithinPartitions(*folders, *table.sorted_by)
+        part = Part(folder=f"{table.name}-{uuid.uuid4().hex}", rows=0, is_upsert=is_upsert, is_partitioned=any(folders))
         observation = Observation()
-        rows.observe(observation, F.count("*").alias("rows")).write.parquet(self._path(part))
+        arranged.observe(observation, F.count("*").alias("rows")).write.parquet(self._path(part), partitionBy=folders)
         part["rows"] = observation.get["rows"]
         self._declare(table, table.schema or rows.schema)
         return part

@@ -49,6 +49,8 @@ class Table:
         defaults: Values for columns that a write does not supply.
         newest_by: A column whose greatest value wins an upsert. Without one, the later write wins.
         sorted_by: The order inside each file, which lets filters on these columns skip most of it.
+        partitioned_by: A SQL expression of the key, each value of which gets a folder that readers can skip.
+        max_lengths: The widths of text columns, in code points.
     """
 
     name: str
@@ -58,6 +60,8 @@ class Table:
     defaults: Mapping[str, object] = field(default_factory=dict)
     newest_by: str | None = None
     sorted_by: tuple[str, ...] = ()
+    partitioned_by: str | None = None
+    max_lengths: Mapping[str, int] = field(default_factory=dict)
 
 
 def required(name: str, data_type: DataType) -> StructField:
@@ -88,8 +92,12 @@ STOCKS_MASTER = Table(
     key=("stock_id",),
     also_unique=("ticker",),
     defaults={"sp500_flag": False},
+    max_lengths={"ticker": MAX_TICKER_LENGTH, "ticker_name": MAX_NAME_LENGTH, "ticker_sector": MAX_SECTOR_LENGTH},
 )
 
+# The master rows that purges have deleted. Their ids are spent and never go to another stock.
+RETIRED_STOCKS = Table("retired_stocks", STOCKS_MASTER.schema, key=STOCKS_MASTER.key)
+
 STOCK_DATA = Table(
     "stock_data",
     columns(
@@ -103,6 +111,7 @@ STOCK_DATA = Table(
     ),
     key=("stock_id", "price_date"),
     sorted_by=("price_date",),
+    partitioned_by="trunc(price_date, 'month')",
 )
 
 STOCK_INCOME_DATA = Table(
@@ -117,6 +126,7 @@ STOCK_INCOME_DATA = Table(
     ),
     key=("stock_id", "period_type", "period_end"),
     also_unique=("id",),
+    max_lengths={"period_type": 32},
 )
 
 PRICE_BARS = Table(
@@ -179,6 +189,16 @@ COMPANY_PROFILES = Table(
     ),
 )
 
+STOCK_SPLITS = Table(
+    "stock_splits",
+    columns(
+        required("ticker", StringType()),
+        required("effective_date", DateType()),
+        optional("ratio", DoubleType()),
+        required("fetched_at", TimestampType()),
+    ),
+)
+
 TICKER_LOOKUPS = Table(
     "ticker_lookups",
     columns(

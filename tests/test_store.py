@@ -45,6 +45,17 @@ def test_appends_add_up_and_an_empty_one_changes_nothing(spark, store):
     assert sorted(store.read(NOTES).collect()) == [(1,), (2,)]
 
 
+@pytest.mark.parametrize(
+    ("stock_id", "ticker", "complaint"),
+    [(1, "BBB", "already stored stock_id"), (2, "AAA", "already stored ticker"), (2, "é" * 17, "longer than 16")],
+)
+def test_an_append_that_breaks_a_rule_publishes_nothing(spark, store, stock_id, ticker, complaint):
+    with pytest.raises(ConstraintError, match=complaint), store.change() as change:
+        change.append(STOCKS_MASTER, literal_row(spark, stock_id=1, ticker="AAA", ticker_name="é" * 255))
+        change.append(STOCKS_MASTER, literal_row(spark, stock_id=stock_id, ticker=ticker))
+    assert store.snapshot().manifest.version == 0
+
+
 def test_a_change_that_fails_publishes_none_of_its_tables(spark, store):
     with store.change() as change:
         change.replace(NOTES, literal_row(spark, id=1))
