@@ -28,6 +28,14 @@ def number(text: str) -> Decimal:
         raise ValueError(text) from error
 
 
+def edges(text: str) -> tuple[Decimal, ...]:
+    """As many rising numbers, separated by commas, as there are pullback edges."""
+    values = tuple(map(number, text.split(",")))
+    if len(values) != len(DEFAULTS.pullback_edges) or list(values) != sorted(set(values)):
+        raise ValueError(text)
+    return values
+
+
 _SETTING_OPTIONS = {
     "start_date": (date.fromisoformat, "first day of price history"),
     "price_date": (date.fromisoformat, "trading day to screen"),
@@ -35,8 +43,13 @@ _SETTING_OPTIONS = {
     "min_price": (number, "a close at or below this marks a penny stock"),
     "max_rsi": (number, "highest RSI of a candidate"),
     "min_pullback_pct": (number, "least fall of a candidate from its 52-week high"),
+    "pullback_edges": (edges, "four percentages, separated by commas, at which the pullback categories change"),
+    "banned_characters": (str, "symbols with one of these are kept out of the master"),
     "holdout_date": (date.fromisoformat, "first day that models score rather than learn from"),
     "jdbc_url": (str, "database that database_publish reloads"),
+    "jdbc_chunk_size": (int, "rows per round trip to that database"),
+    "jdbc_connections": (int, "tasks that may write to that database at once"),
+    "target_store_dir": (str, "second store that rekeyed_publish fills"),
     "stream_interval": (str, "keep a stream running and poll this often, such as '1 minute'"),
 }
 

@@ -22,9 +22,9 @@ RSI_LEVELS = (
     (100, "Extremely Overbrought"),
 )
 
-# Pullback sizes by exclusive upper bound, in percent below the 52-week high.
-PULLBACK_CATEGORIES = ((5, "Near High"), (10, "Mild"), (20, "Moderate"), (40, "Deep"))
-DEEPEST_PULLBACK = "Severe"
+# Pullback sizes, and the percentages below the 52-week high at which one turns into the next.
+PULLBACK_CATEGORIES = ("Near High", "Mild", "Moderate", "Deep", "Severe")
+PULLBACK_EDGES = (5, 10, 20, 40)
 
 
 def is_oversold(rsi: ColumnOrName = "rsi") -> Column:
@@ -64,14 +64,13 @@ def high_ratio() -> Column:
     return F.when(ratio > 1, 1.0).otherwise(ratio)
 
 
-def pullback_category(
-    categories: Sequence[tuple[int, str]] = PULLBACK_CATEGORIES, deepest: str = DEEPEST_PULLBACK
-) -> Column:
+def pullback_category(edges: Sequence[Decimal | int] = PULLBACK_EDGES) -> Column:
     """The name of the pullback's size. Decimals are compared, so a close right on an edge goes deeper."""
+    *labels, deepest = PULLBACK_CATEGORIES
     close, high = F.col("price_close"), F.col("week_52_high")
     signed_close = F.when(high < 0, -close).otherwise(close)
     category = F.when(close.isNull() | high.isNull() | (high == 0), UNKNOWN)
-    for edge, label in categories:
+    for edge, label in zip(edges, labels, strict=True):
         category = category.when(signed_close > F.abs(high) * share_left_after(edge), label)
     return category.otherwise(deepest)
 

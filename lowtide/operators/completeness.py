@@ -2,17 +2,32 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lowtide.functions.columns import any_of
+from lowtide.operators.indicators import YEAR_OF_BARS
 from lowtide.settings import Settings
 from lowtide.tables import AMOUNT_COLUMNS, PERIOD_TYPES
 
 
-def incomplete_prices(prices: DataFrame, day: date) -> DataFrame:
-    """The price rows of ``day`` that have no 52-week high."""
-    return prices.where((F.col("price_date") == day) & F.isnull("week_52_high"))
+def price_coverage(prices: DataFrame, day: date) -> DataFrame:
+    """Each stock's ``price_rows`` and ``closes``, and ``bad_prices``: a row on ``day`` without a 52-week high."""
+    return _coverage(prices, F.bool_or((F.col("price_date") == day) & F.isnull("week_52_high")))
+
+
+def bar_coverage(bars: DataFrame, day: date) -> DataFrame:
+    """The ``price_coverage`` of the table that these bars would make, without computing its indicators."""
+    by_then = F.when(F.col("price_date") <= day, F.col("price_date"))
+    last_high = F.max(F.when(F.isnotnull("price_high"), by_then))
+    blank_since = F.filter(F.collect_list(F.when(F.isnull("price_high"), by_then)), lambda blank: blank > last_high)
+    has_no_high = last_high.isNull() | (F.size(blank_since) >= YEAR_OF_BARS)
+    return _coverage(bars, F.bool_or(F.col("price_date") == day) & has_no_high)
+
+
+def _coverage(rows: DataFrame, is_bad: Column) -> DataFrame:
+    counts = F.count("*").alias("price_rows"), F.count("price_close").alias("closes")
+    return rows.groupBy("stock_id").agg(*counts, is_bad.alias("bad_prices"))
 
 
 def incomplete_financials(income: DataFrame, period_end: date) -> DataFrame:
@@ -22,9 +37,9 @@ def incomplete_financials(income: DataFrame, period_end: date) -> DataFrame:
     return income.where(is_due & lacks_amount)
 
 
-def incomplete_stocks(prices: DataFrame, income: DataFrame, settings: Settings) -> DataFrame:
+def incomplete_stocks(coverage: DataFrame, income: DataFrame, settings: Settings) -> DataFrame:
     """The stocks with ``bad_prices``, ``bad_income`` or both. Having no row on those dates is neither."""
-    by_prices = incomplete_prices(prices, settings.price_date).select("stock_id", F.lit(True).alias("priced"))
+    by_prices = coverage.where("bad_prices").select("stock_id", F.lit(True).alias("priced"))
     by_income = incomplete_financials(income, settings.period_end).select("stock_id", F.lit(False))
     return (
         by_prices.union(by_income)
@@ -33,9 +48,8 @@ def incomplete_stocks(prices: DataFrame, income: DataFrame, settings: Settings)
     )
 
 
-def failed_loads(master: DataFrame, prices: DataFrame, statements: DataFrame) -> DataFrame:
+def failed_loads(master: DataFrame, coverage: DataFrame, statements: DataFrame) -> DataFrame:
     """The master tickers for which the ``prices`` or the ``income`` job brought nothing usable, and why."""
-    closes = prices.groupBy("stock_id").agg(F.count("price_close").alias("closes"))
     downloads = statements.select("stock_id", "fetched_at", F.array_size("periods").alias("periods"))
     reasons = {
         "prices": F.when(F.isnull("closes"), "not_fetched").when(F.col("closes") == 0, "no_prices"),
@@ -45,7 +59,7 @@ def failed_loads(master: DataFrame, prices: DataFrame, statements: DataFrame) ->
     }
     outcomes = (F.struct(F.lit(job).alias("job"), reason.alias("reason")) for job, reason in reasons.items())
     return (
-        master.join(closes, "stock_id", "left")
+        master.join(coverage, "stock_id", "left")
         .join(downloads, "stock_id", "left")
         .select("ticker", F.inline(F.array(*outcomes)))
         .dropna(subset="reason")

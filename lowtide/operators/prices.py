@@ -87,17 +87,11 @@ def last_priced_rows(bars: DataFrame, day: date) -> DataFrame:
     return round_for_storage(newest_indicators(marked.where(F.col("closes_ahead") > 0)))
 
 
-def topped_up_prices(landed: DataFrame, top_ups: DataFrame, master: DataFrame, start_date: date) -> DataFrame:
-    """The price rows that ``top_ups``, one bar per ticker and day, can affect: a stock's from its first on.
-
-    A top-up replaces the landed bar of its day, whichever of the two was fetched later.
-    """
+def amended_bars(landed: DataFrame, top_ups: DataFrame) -> DataFrame:
+    """One bar per ticker and day. A top-up replaces the landed bar of its day, whichever was fetched later."""
     by_fetch = landed.withColumn("precedence", F.unix_micros("fetched_at"))
     above_all = top_ups.select(*landed.columns, F.lit(_TOP_PRECEDENCE).alias("precedence"))
-    amended = latest_per_key(by_fetch.union(above_all), BAR_KEY, by=["precedence"])
-    prices = price_table(stock_bars(amended, master.join(top_ups, "ticker", "left_semi"), start_date))
-    reach = attach_stock_ids(top_ups, master).groupBy("stock_id").agg(F.min("price_date").alias("first_day"))
-    return prices.join(reach, "stock_id").where(F.col("price_date") >= F.col("first_day")).drop("first_day")
+    return latest_per_key(by_fetch.union(above_all), BAR_KEY, by=["precedence"])
 
 
 def changed_prices(fresh: DataFrame, stored: DataFrame) -> DataFrame:

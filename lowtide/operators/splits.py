@@ -1,55 +1,88 @@
-"""Finding stock splits and undoing them.
+"""Undoing announced stock splits, and judging the steps in a price series against them.
 
-The feed has no corporate actions, so splits are inferred from the closes: a step between two
-nearby days by close to a customary ratio, which neither neighbouring step undoes. A true one-day
-fall of almost exactly a half cannot be told from a split, so each inferred ratio is shown.
+Only announced splits change prices: from the closes alone, a true fall of a half cannot be told from a
+split. Steps that look like splits are flagged instead, by these statuses:
+
+- ``confirmed`` or ``not_shown``: a split is announced, and the step has about its ratio, or has not.
+- ``suspected``: no split is announced, but the price jumps and the bars on either side keep their levels.
+- ``transient``: the price jumps, but the levels do not hold, as after a bad tick.
+- ``undecided``: the price jumps too near either end of the series to tell.
 """
 
-import math
-from collections.abc import Sequence
+from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lowtide.functions.columns import any_of, holds
-from lowtide.operators.series import STOCK_DAYS, before
-from lowtide.tables import PRICE_COLUMNS
+from lowtide.functions.columns import holds
+from lowtide.functions.numbers import finite
+from lowtide.operators.latest import latest_per_key
+from lowtide.operators.prices import attach_stock_ids
+from lowtide.operators.series import before, so_far
+from lowtide.tables import PRICE_COLUMNS, PRICE_LIMIT
+
+JUMP_RATIO = Decimal("1.3")
+TOLERANCE = Decimal("0.15")
+
+_BARS_BEFORE, _BARS_AFTER = 3, 2
 
-# New shares per old share, or the reverse. Three-for-two is left out: ordinary bad days look the same.
-SPLIT_RATIOS = (2, 3, 4, 5, 6, 7, 8, 10, 12, 15, 20, 25, 30, 40, 50)
 
+def announced_splits(notices: DataFrame, master: DataFrame) -> DataFrame:
+    """Each stock's ``ratio`` per ``effective_date``, by the last notice. One without a usable ratio withdraws it."""
+    standing = latest_per_key(notices, ["ticker", "effective_date"]).where(finite("ratio") > 0)
+    return attach_stock_ids(standing, master).select("stock_id", "effective_date", "ratio")
 
-def with_split_ratio(
-    bars: DataFrame, ratios: Sequence[float] = SPLIT_RATIOS, tolerance: float = 0.08, max_gap_days: int = 10
-) -> DataFrame:
-    """Add ``split_ratio``: the new shares per old share on the first bar after a split, else null.
 
-    ``tolerance`` is the market move allowed on top of the split, as a difference of logarithms.
+def with_splits(bars: DataFrame, splits: DataFrame) -> DataFrame:
+    """Add two products of ratios to one bar per stock and day.
+
+    ``split_factor`` is that of all splits after the bar, up to the stock's last bar. ``split_ratio``, on bars
+    with a positive close, is that of the splits since the last such bar, and null if there is none.
     """
-    sound = F.when(F.col("price_close") > 0, F.struct("price_date", "price_close"))
-    previous = F.last(sound, ignorenulls=True).over(before(STOCK_DAYS.forward))
-    is_nearby = F.datediff("price_date", previous["price_date"]) <= max_gap_days
-    stepped = bars.withColumns(
-        {"_step": F.log(previous["price_close"] / sound["price_close"]), "_is_nearby": is_nearby}
+    events = bars.unionByName(splits.withColumnRenamed("effective_date", "price_date"), allowMissingColumns=True)
+    is_bar, is_priced = F.isnull("ratio"), F.col("price_close") > 0
+    newest_first = Window.partitionBy("stock_id").orderBy(F.desc("price_date"), F.asc_nulls_first("ratio"))
+    placed = events.withColumns(
+        {
+            "_has_taken_effect": F.bool_or(is_bar).over(so_far(newest_first)),
+            "_shown_on": F.min(F.when(is_priced, F.col("price_date"))).over(so_far(newest_first)),
+        }
     )
+    products = {
+        "split_factor": F.coalesce(F.product("ratio").over(before(newest_first)), F.lit(1.0)),
+        "split_ratio": F.when(is_priced, F.product("ratio").over(Window.partitionBy("stock_id", "_shown_on"))),
+    }
+    return placed.where("_has_taken_effect").withColumns(products).where(is_bar).select(*bars.columns, *products)
 
-    step = F.col("_step")
-    is_spike = any_of(
-        holds(F.abs(step + F.last(step, ignorenulls=True).over(before(window))) < F.abs(step) / 2)
-        for window in (STOCK_DAYS.forward, STOCK_DAYS.backward)
-    )
-    misses = (
-        F.struct(F.abs(F.abs(step) - math.log(ratio)).alias("miss"), F.lit(float(ratio)).alias("ratio"))
-        for ratio in ratios
+
+def with_step_status(bars: DataFrame, jump_ratio: Decimal = JUMP_RATIO, tolerance: Decimal = TOLERANCE) -> DataFrame:
+    """Add to the rows of ``with_splits`` the ``step``, the last positive close over this one, and its ``step_status``.
+
+    The status is null for an ordinary step. Bars without a positive close are passed over.
+    """
+    close = F.col("price_close")
+    is_priced = holds(close > 0)
+    in_order = Window.partitionBy("stock_id", is_priced).orderBy("price_date")
+    earlier = [F.lag(close, back).over(in_order) for back in range(1, _BARS_BEFORE + 1)]
+    later = [close, *(F.lead(close, ahead).over(in_order) for ahead in range(1, _BARS_AFTER + 1))]
+
+    def lie_apart(one: list[Column], other: list[Column]) -> Column:
+        lows, highs = ([pick(F.array(*side)) for side in (one, other)] for pick in (F.array_min, F.array_max))
+        return (lows[0] >= highs[1] * jump_ratio) | (lows[1] >= highs[0] * jump_ratio)
+
+    step = F.when(is_priced, F.try_divide(earlier[0].cast("double"), close.cast("double")))
+    fits = F.try_divide(step, "split_ratio").between(float(1 - tolerance), float(1 + tolerance))
+    status = (
+        F.when(step.isNull(), None)
+        .when(F.isnotnull("split_ratio"), F.when(fits, "confirmed").otherwise("not_shown"))
+        .when(~lie_apart(earlier[:1], later[:1]), None)
+        .when(earlier[-1].isNull() | later[-1].isNull(), "undecided")
+        .when(lie_apart(earlier, later), "suspected")
+        .otherwise("transient")
     )
-    is_large = F.abs(step) >= math.log(min(ratios)) - tolerance
-    nearest = F.when(is_large & F.col("_is_nearby") & ~is_spike, F.array_min(F.array(*misses)))
-    ratio = F.when(F.col("_nearest.miss") <= tolerance, F.pow("_nearest.ratio", F.signum(step)))
-    return stepped.withColumn("_nearest", nearest).select(*bars.columns, ratio.alias("split_ratio"))
+    return bars.withColumns({"step": step, "step_status": status})
 
 
 def adjust_for_splits(bars: DataFrame) -> DataFrame:
-    """Restate prices in the latest shares, dividing by ``split_factor``, the product of all later ratios."""
-    factor = F.coalesce(F.product("split_ratio").over(before(STOCK_DAYS.backward)), F.lit(1.0))
-    adjusted = {name: F.try_divide(name, "split_factor") for name in PRICE_COLUMNS}
-    return bars.withColumn("split_factor", factor).withColumns(adjusted)
+    """Restate the prices of ``with_splits`` in the shares of each stock's last bar."""
+    return bars.withColumns({name: finite(F.try_divide(name, "split_factor"), PRICE_LIMIT) for name in PRICE_COLUMNS})

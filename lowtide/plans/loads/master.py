@@ -17,14 +17,13 @@ from lowtide.operators.master import (
 from lowtide.plans.market import Market
 from lowtide.settings import DEFAULTS, Settings
 from lowtide.sources.index_pages import current_members
-from lowtide.sources.symbols import listings
 from lowtide.tables import (
     COMPANY_PROFILES,
     INDEX_PAGES,
+    RETIRED_STOCKS,
     STOCK_DATA,
     STOCK_INCOME_DATA,
     STOCKS_MASTER,
-    SYMBOL_LINES,
     Table,
 )
 
@@ -33,7 +32,7 @@ SYMBOL_REJECTS = Table("symbol_rejects")
 
 def landed_stocks(market: Market) -> DataFrame:
     """The stocks in the landed symbol files, with their profiles."""
-    return listed_stocks(listings(market.landed(SYMBOL_LINES)), market.landed(COMPANY_PROFILES))
+    return listed_stocks(market.listings(), market.landed(COMPANY_PROFILES))
 
 
 def master_build(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -46,8 +45,9 @@ def master_build(spark: SparkSession, data_dir: str, settings: Settings = DEFAUL
     with market.change() as change:
         if change.has_rows(STOCK_DATA) or change.has_rows(STOCK_INCOME_DATA):
             raise ConstraintError("New ids would attach the stored prices and income to the wrong stocks")
+        change.drop(RETIRED_STOCKS)
         master = change.replace(STOCKS_MASTER, with_stock_ids(landed_stocks(market)))
-        rejects = change.replace(SYMBOL_REJECTS, rejected_listings(listings(market.landed(SYMBOL_LINES))))
+        rejects = change.replace(SYMBOL_REJECTS, rejected_listings(market.listings()))
         require_valid_keys(master.rows, STOCKS_MASTER)
         change.report(stocks=master.count, rejected_lines=rejects.count)
     return master.rows
@@ -57,12 +57,12 @@ def master_merge(spark: SparkSession, data_dir: str, settings: Settings = DEFAUL
     """Add new listings to the master and refresh names, never changing an existing id.
 
     Returns every stock with its ``action``: inserted, renamed, unchanged, or unlisted if the symbol
-    files no longer have it.
+    files no longer have it. The id of a purged stock is not handed out again.
     """
     market = Market(spark, data_dir, settings)
     with market.change() as change:
         earlier, listed = market.master(), landed_stocks(market)
-        master = change.replace(STOCKS_MASTER, merge_master(earlier, listed))
+        master = change.replace(STOCKS_MASTER, merge_master(earlier, listed, change.read(RETIRED_STOCKS)))
         require_valid_keys(master.rows, STOCKS_MASTER)
         change.report(stocks=master.count)
     return with_merge_action(master.rows, earlier, listed)

@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lowtide.operators.completeness import incomplete_stocks
+from lowtide.operators.completeness import bar_coverage, incomplete_stocks, price_coverage
 from lowtide.operators.income import with_income_ids
 from lowtide.plans.market import Market
 from lowtide.settings import DEFAULTS, Settings
 from lowtide.sinks.store import Change
-from lowtide.tables import STOCK_DATA, STOCK_INCOME_DATA, STOCKS_MASTER, Table
+from lowtide.tables import RETIRED_STOCKS, STOCK_DATA, STOCK_INCOME_DATA, STOCKS_MASTER, Table
 from lowtide.workspace import materialize
 
 PURGED_STOCKS = Table("purged_stocks")
@@ -17,70 +17,65 @@ PURGED_STOCKS = Table("purged_stocks")
 def bad_stocks(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Preview the purge: list the stocks that it would delete, and why, without changing anything."""
     market = Market(spark, data_dir, settings)
-    incomplete = incomplete_stocks(market.day_prices(), market.fresh_income(), settings)
+    coverage = price_coverage(market.day_prices(), settings.price_date)
+    incomplete = incomplete_stocks(coverage, market.fresh_income(), settings)
     return incomplete.join(market.master(), "stock_id").select("stock_id", "ticker", "bad_prices", "bad_income")
 
 
-def write_purged_tables(
-    change: Change, master: DataFrame, prices: DataFrame, income: DataFrame, settings: Settings
-) -> None:
-    """Replace the three tables with these rows, less the whole history of each incomplete stock.
+def purge_master_and_income(
+    change: Change, master: DataFrame, coverage: DataFrame, income: DataFrame, settings: Settings
+) -> DataFrame:
+    """Replace the master and the income table with these rows, less the incomplete stocks. Returns the master.
 
-    Those stocks are written down first, as ``purged_stocks``, so all three tables lose the same ones.
-    Income rows that have no ids yet are numbered afterwards.
+    Those stocks are written down first, as ``purged_stocks``, so that all tables lose the same ones, and their
+    master rows move to ``retired_stocks``. Income rows that have no ids yet are numbered afterwards.
     """
-    purged = change.replace(PURGED_STOCKS, incomplete_stocks(prices, income, settings))
+    purged = change.replace(PURGED_STOCKS, incomplete_stocks(coverage, income, settings))
+    still_retired = change.read(RETIRED_STOCKS).join(master, "stock_id", "left_anti")
+    change.replace(RETIRED_STOCKS, still_retired.unionByName(master.join(purged.rows, "stock_id", "left_semi")))
     kept = change.replace(STOCKS_MASTER, master.join(purged.rows, "stock_id", "left_anti"))
     kept_income = income.join(kept.rows, "stock_id", "left_semi")
     if "id" not in income.columns:
         kept_income = with_income_ids(kept_income)
-    change.report(
-        stocks_purged=purged.count,
-        stocks_kept=kept.count,
-        income_rows_kept=change.replace(STOCK_INCOME_DATA, kept_income).count,
-        price_rows_kept=change.replace(STOCK_DATA, prices.join(kept.rows, "stock_id", "left_semi")).count,
-    )
+    income_rows = change.replace(STOCK_INCOME_DATA, kept_income).count
+    change.report(stocks_purged=purged.count, stocks_kept=kept.count, income_rows_kept=income_rows)
+    return kept.rows
 
 
 def purge_incomplete_stocks(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Delete stocks with incomplete prices or financials from all three tables.
 
     A stock goes if it has no 52-week high on the price date, or a null or zero amount in a period
-    that ends on the period end. Tables that the store lacks are loaded first. Returns every stock
-    of the old master with the verdict and the rows it lost and kept.
+    that ends on the period end. Tables that the store lacks are loaded without those stocks, and a stored
+    price table that loses nothing is not rewritten. Returns every stock of the old master with the
+    verdict and the rows it lost and kept.
     """
     market = Market(spark, data_dir, settings)
     with market.change() as change:
         master, prices, income = market.master(), market.prices(), market.fresh_income()
-        if not change.has(STOCK_DATA):
-            prices = materialize(prices, "prices")
         if not change.has(STOCK_INCOME_DATA):
             income = materialize(income, "income")
-        write_purged_tables(change, master, prices, income, settings)
+        if change.has(STOCK_DATA):
+            coverage = materialize(price_coverage(prices, settings.price_date), "coverage")
+        else:
+            coverage = materialize(bar_coverage(market.stock_bars(), settings.price_date), "coverage")
+        kept = purge_master_and_income(change, master, coverage, income, settings)
+        if change.has(STOCK_DATA) and coverage.join(kept, "stock_id", "left_anti").isEmpty():
+            change.report(price_rows_kept=coverage.agg(F.zeroifnull(F.sum("price_rows"))).first()[0])
+        else:
+            change.report(price_rows_kept=change.replace(STOCK_DATA, prices.join(kept, "stock_id", "left_semi")).count)
 
+    purged = F.col("bad_prices") | F.col("bad_income")
+    counts = (
+        F.when(applies, F.col(f"{kind}_rows")).otherwise(0).alias(f"{kind}_rows_{fate}")
+        for fate, applies in (("deleted", purged), ("kept", ~purged))
+        for kind in ("price", "income")
+    )
     return (
         master.join(change.read(PURGED_STOCKS), "stock_id", "left")
-        .join(_rows_deleted_and_kept("price", prices, market.prices()), "stock_id", "left")
-        .join(_rows_deleted_and_kept("income", income, market.stored_income()), "stock_id", "left")
-        .select(
-            "stock_id",
-            "ticker",
-            "bad_prices",
-            "bad_income",
-            (F.col("bad_prices") | F.col("bad_income")).alias("purged"),
-            "price_rows_deleted",
-            "income_rows_deleted",
-            "price_rows_kept",
-            "income_rows_kept",
-        )
+        .join(coverage.select("stock_id", "price_rows"), "stock_id", "left")
+        .join(income.groupBy("stock_id").agg(F.count("*").alias("income_rows")), "stock_id", "left")
         .fillna(False)
         .fillna(0)
-    )
-
-
-def _rows_deleted_and_kept(kind: str, before: DataFrame, after: DataFrame) -> DataFrame:
-    both = before.select("stock_id", F.lit(False).alias("is_after")).union(after.select("stock_id", F.lit(True)))
-    rows_before, rows_after = F.count_if(~F.col("is_after")), F.count_if("is_after")
-    return both.groupBy("stock_id").agg(
-        (rows_before - rows_after).alias(f"{kind}_rows_deleted"), rows_after.alias(f"{kind}_rows_kept")
+        .select("stock_id", "ticker", "bad_prices", "bad_income", purged.alias("purged"), *counts)
     )

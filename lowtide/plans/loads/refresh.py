@@ -5,19 +5,19 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lowtide.operators.completeness import failed_loads
+from lowtide.operators.completeness import bar_coverage, failed_loads
 from lowtide.operators.constraints import require_valid_keys
 from lowtide.operators.income import income_rows
-from lowtide.operators.master import merge_master, with_default_sector, with_index_flags
+from lowtide.operators.master import merge_master, unpurged_master, with_default_sector, with_index_flags
 from lowtide.operators.prices import price_table
 from lowtide.operators.screen import screen
 from lowtide.plans.loads.master import landed_stocks
-from lowtide.plans.loads.purge import write_purged_tables
+from lowtide.plans.loads.purge import purge_master_and_income
 from lowtide.plans.market import Market
 from lowtide.plans.quality.audits import FAILED_TICKERS
 from lowtide.settings import DEFAULTS, Settings
 from lowtide.sources.index_pages import current_members
-from lowtide.tables import INDEX_PAGES, STOCK_DATA, STOCK_INCOME_DATA, STOCKS_MASTER, Table
+from lowtide.tables import INDEX_PAGES, RETIRED_STOCKS, STOCK_DATA, STOCK_INCOME_DATA, STOCKS_MASTER, Table
 from lowtide.workspace import literal_row, materialize_and_measure
 
 log = logging.getLogger(__name__)
@@ -29,32 +29,40 @@ LOAD_COUNTS = Table("load_counts")
 def daily_refresh(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Update the master, reload prices and income, purge incomplete stocks and run the screen.
 
-    It starts from the published master or, on the first day, from the one in the data folder. The
-    three tables, the ``screen``, ``failed_tickers``, ``purged_stocks`` and ``load_counts`` are
-    published in one step at the very end. A run that fails or is stopped leaves yesterday's tables
-    as they were and can simply be started again. Returns the screen, with each stock's index flag.
+    It starts from the published master or, on the first day, from the one in the data folder. Stocks that
+    were purged before take part again under their old ids, so a rerun gives the same tables and a stock
+    whose data has been mended returns as it was. The three tables, the ``screen``, ``failed_tickers``,
+    ``purged_stocks``, ``retired_stocks`` and ``load_counts`` are published in one step at the very end.
+    A run that fails or is stopped leaves yesterday's tables as they were and can simply be started
+    again. Returns the screen, with each stock's index flag.
     """
     market = Market(spark, data_dir, settings)
     with market.change() as change:
-        merged = with_default_sector(merge_master(market.master(), landed_stocks(market)))
+        retired = change.read(RETIRED_STOCKS)
+        known = unpurged_master(market.master(), retired)
+        merged = with_default_sector(merge_master(known, landed_stocks(market), retired))
         members = current_members(market.landed(INDEX_PAGES))
         master = change.replace(STOCKS_MASTER, with_index_flags(merged, members))
 
-        prices, price_counts = materialize_and_measure(
-            price_table(market.stock_bars()), "prices", price_rows_loaded=F.count("*")
+        coverage, price_counts = materialize_and_measure(
+            bar_coverage(market.stock_bars(), settings.price_date),
+            "coverage",
+            price_rows_loaded=F.zeroifnull(F.sum("price_rows")),
         )
         statements, income_counts = materialize_and_measure(
             market.statements(), "statements", income_rows_loaded=F.zeroifnull(F.sum(F.array_size("periods")))
         )
-        failed = change.replace(FAILED_TICKERS, failed_loads(master.rows, prices, statements))
+        failed = change.replace(FAILED_TICKERS, failed_loads(master.rows, coverage, statements))
         change.report(stocks=master.count, **price_counts, **income_counts, failures=failed.count)
 
-        write_purged_tables(change, master.rows, prices, income_rows(statements), settings)
+        # The master is purged first, so the largest table is computed and written once, for the kept stocks only.
+        purge_master_and_income(change, master.rows, coverage, income_rows(statements), settings)
+        change.report(price_rows_kept=change.replace(STOCK_DATA, price_table(market.stock_bars())).count)
         require_valid_keys(market.master(), STOCKS_MASTER)
         require_valid_keys(market.prices(), STOCK_DATA, market.master())
         require_valid_keys(market.stored_income(), STOCK_INCOME_DATA, market.master())
 
-        passed = change.replace(SCREEN, screen(market.master(), market.prices(), market.stored_income(), settings))
+        passed = change.replace(SCREEN, screen(market.master(), market.day_prices(), market.stored_income(), settings))
         change.report(stocks_passed=passed.count)
         change.replace(LOAD_COUNTS, literal_row(spark, **change.manifest.counts))
     if not passed.count:

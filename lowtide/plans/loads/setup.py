@@ -8,18 +8,29 @@ from pyspark.sql import functions as F
 from lowtide.plans.market import Market
 from lowtide.settings import DEFAULTS, Settings
 from lowtide.sinks.store import Change, Snapshot
-from lowtide.tables import STOCK_DATA, STOCK_INCOME_DATA, STOCKS_MASTER, Table
+from lowtide.streaming.feeds import restart_streams
+from lowtide.tables import RETIRED_STOCKS, STOCK_DATA, STOCK_INCOME_DATA, STOCKS_MASTER, Table
 
 # Tables come before the table that they refer to.
 STORED_TABLES = (STOCK_INCOME_DATA, STOCK_DATA, STOCKS_MASTER)
 
 
 def reset_tables(change: Change) -> None:
-    """Start all three tables afresh, with their declared schemas and no rows."""
+    """Start all three tables afresh, with their declared schemas and no rows, and the streams and ids with them."""
+    restart_streams(change)
+    change.drop(RETIRED_STOCKS)
     for table in STORED_TABLES:
         change.create(table)
 
 
+def copy_given_tables(market: Market, change: Change) -> None:
+    """Fill the master and the income table from the data folder's copies, where they have no rows."""
+    if not change.has_rows(STOCKS_MASTER):
+        change.report(stocks=change.append(STOCKS_MASTER, market.landed(STOCKS_MASTER), strict=False).count)
+    if not change.has_rows(STOCK_INCOME_DATA):
+        change.report(income_rows=change.append(STOCK_INCOME_DATA, market.given_income(), strict=False).count)
+
+
 def describe_table(tables: Snapshot, table: Table) -> DataFrame:
     """One row per column of a stored table, with its declaration and how many rows fill it."""
     descriptions = [
@@ -41,13 +52,12 @@ def create_tables(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
     """Recreate the three tables and fill the master and the income table from the data folder's copies.
 
     Income rows without a stock are left out, and the price table stays empty until ``price_load``.
+    Copied rows that repeat a key or are too long are kept, and the broken rules are logged and counted.
     Returns a description of every stored column.
     """
     market = Market(spark, data_dir, settings)
     with market.change() as change:
         reset_tables(change)
-        master = change.append(STOCKS_MASTER, market.landed(STOCKS_MASTER))
-        with_stock = market.landed(STOCK_INCOME_DATA).join(master.rows, "stock_id", "left_semi")
-        change.report(stocks=master.count, income_rows=change.append(STOCK_INCOME_DATA, with_stock).count)
+        copy_given_tables(market, change)
     published = market.store.snapshot()
     return reduce(DataFrame.union, (describe_table(published, table) for table in reversed(STORED_TABLES)))

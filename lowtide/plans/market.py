@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lowtide.functions.text import sector_or_default
-from lowtide.operators.income import current_statements, income_rows, merge_income
+from lowtide.operators.income import PERIOD_KEY, current_statements, income_rows, merge_income
 from lowtide.operators.latest import latest_per_key
 from lowtide.operators.prices import (
     last_priced_rows,
@@ -18,11 +18,22 @@ from lowtide.operators.prices import (
     stock_bars,
     with_finite_prices,
 )
+from lowtide.operators.splits import announced_splits
 from lowtide.settings import DEFAULTS, Settings
-from lowtide.sinks.store import Change, Store
-from lowtide.sources.landing import read_landed
-from lowtide.tables import PRICE_BARS, STATEMENT_PAYLOADS, STOCK_DATA, STOCK_INCOME_DATA, STOCKS_MASTER, Table
-from lowtide.workspace import scratch_folder
+from lowtide.sinks.store import PARTITION, Change, Store
+from lowtide.sources.landing import is_landed, read_landed
+from lowtide.sources.symbols import listings
+from lowtide.tables import (
+    PRICE_BARS,
+    STATEMENT_PAYLOADS,
+    STOCK_DATA,
+    STOCK_INCOME_DATA,
+    STOCK_SPLITS,
+    STOCKS_MASTER,
+    SYMBOL_LINES,
+    Table,
+)
+from lowtide.workspace import no_rows, scratch_folder
 
 
 class Market:
@@ -54,6 +65,20 @@ class Market:
         """A table as it lies in the data folder."""
         return read_landed(self.spark, self.data_dir, table)
 
+    def landed_or_empty(self, table: Table) -> DataFrame:
+        """A table that the data folder need not have."""
+        if is_landed(self.spark, self.data_dir, table):
+            return self.landed(table)
+        return no_rows(self.spark, table.schema)
+
+    def listings(self) -> DataFrame:
+        """The data lines of the symbol files, each with its ``fault`` if it has one."""
+        return listings(self.landed(SYMBOL_LINES), self.settings.banned_characters)
+
+    def splits(self) -> DataFrame:
+        """The master's announced splits, if any notices have been landed."""
+        return announced_splits(self.landed_or_empty(STOCK_SPLITS), self.master())
+
     def master(self) -> DataFrame:
         """The list of stocks."""
         return self._published_or_landed(STOCKS_MASTER)
@@ -82,9 +107,11 @@ class Market:
 
     def day_prices(self) -> DataFrame:
         """The price table's rows on the price date."""
+        day = self.settings.price_date
         if self._is_published(STOCK_DATA):
-            return self.prices().where(F.col("price_date") == self.settings.price_date)
-        return price_rows_on(self.stock_bars(), self.settings.price_date)
+            month = self._published.read(STOCK_DATA, F.col(PARTITION) == day.replace(day=1))
+            return month.where(F.col("price_date") == day)
+        return price_rows_on(self.stock_bars(), day)
 
     def last_prices(self) -> DataFrame:
         """Each stock's latest price row with a close, up to the price date."""
@@ -105,6 +132,11 @@ class Market:
         """The income table; until one is published, the copy in the data folder."""
         return self._published_or_landed(STOCK_INCOME_DATA)
 
+    def given_income(self) -> DataFrame:
+        """The data folder's copy of the income table, for the stocks that the master has under the same id."""
+        same_stocks = self.landed(STOCKS_MASTER).join(self.master(), ["stock_id", "ticker"], "left_semi")
+        return self.landed(STOCK_INCOME_DATA).join(same_stocks, "stock_id", "left_semi")
+
     def fresh_income(self) -> DataFrame:
         """The income table; until one is published, the periods of the last downloads."""
         if self._is_published(STOCK_INCOME_DATA):
@@ -112,10 +144,17 @@ class Market:
         return income_rows(self.statements())
 
     def income_history(self) -> DataFrame:
-        """The income table; until one is published, the last downloads merged into the older periods."""
-        if self._is_published(STOCK_INCOME_DATA):
-            return self.stored_income()
-        return merge_income(self.stored_income(), self.fresh_income())
+        """Every known period: the last downloads over the income table over the copy in the data folder.
+
+        A reload leaves only the downloads' few years in the table, so the copy still supplies the older ones.
+        """
+        if not self._is_published(STOCK_INCOME_DATA):
+            return merge_income(self.stored_income(), self.fresh_income())
+        stored = self.stored_income()
+        if is_landed(self.spark, self.data_dir, STOCK_INCOME_DATA):
+            stored = self.given_income().join(stored, PERIOD_KEY, "left_anti").unionByName(stored)
+        downloads = current_statements(self.landed_or_empty(STATEMENT_PAYLOADS), self.master())
+        return merge_income(stored, income_rows(downloads))
 
     def _is_published(self, table: Table) -> bool:
         return self._published is not None and self._published.has(table)

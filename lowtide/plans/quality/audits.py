@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from lowtide.functions.columns import holds
 from lowtide.functions.numbers import finite, percent
-from lowtide.operators.completeness import failed_loads
+from lowtide.operators.completeness import bar_coverage, failed_loads
 from lowtide.operators.joins import join_back
 from lowtide.operators.master import download_order
 from lowtide.operators.ranking import with_running_totals
@@ -23,8 +23,9 @@ _SKETCH_BITS = 15
 def failed_tickers(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Publish ``failed_tickers``: the stocks for which a load brought nothing usable, to fetch again."""
     market = Market(spark, data_dir, settings)
+    coverage = bar_coverage(market.stock_bars(), settings.price_date)
     with market.change() as change:
-        failed = change.replace(FAILED_TICKERS, failed_loads(market.master(), market.stock_bars(), market.statements()))
+        failed = change.replace(FAILED_TICKERS, failed_loads(market.master(), coverage, market.statements()))
         change.report(failures=failed.count)
     return failed.rows
 

@@ -7,6 +7,7 @@ from lowtide.functions.columns import any_of, differs
 from lowtide.functions.numbers import finite
 from lowtide.operators.prices import BAR_KEY, latest_bars, trading_calendar, with_finite_prices
 from lowtide.operators.series import TICKER_DAYS, before, is_last, with_run
+from lowtide.operators.splits import with_splits, with_step_status
 from lowtide.operators.timelines import with_previous
 from lowtide.plans.market import Market
 from lowtide.settings import DEFAULTS, Settings
@@ -68,6 +69,19 @@ def bar_anomalies(
     )
 
 
+def split_audit(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Reconcile announced splits with the stored closes, and flag jumps that may be splits the feed missed.
+
+    A bar with a split is ``confirmed`` or ``not_shown``; a jump without one is ``suspected``, ``transient``
+    or, at either end of a series, ``undecided``.
+    """
+    market = Market(spark, data_dir, settings)
+    closes = market.prices().select("stock_id", "price_date", "price_close")
+    steps = with_step_status(with_splits(closes, market.splits())).dropna(subset="step_status")
+    renamed = F.col("split_ratio").alias("announced_ratio"), F.col("step_status").alias("status")
+    return steps.select("stock_id", "price_date", "step", *renamed)
+
+
 def bar_revisions(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Show, for each bar that was fetched more than once, how often and how far it changed."""
     landed = with_finite_prices(Market(spark, data_dir, settings).landed(PRICE_BARS))

@@ -13,7 +13,6 @@ from lowtide.operators.master import rejected_listings
 from lowtide.plans.market import Market
 from lowtide.settings import DEFAULTS, Settings
 from lowtide.sources.statements import LINE_ITEMS, statement_entries
-from lowtide.sources.symbols import listings
 from lowtide.tables import (
     AMOUNT_COLUMNS,
     AMOUNT_LIMIT,
@@ -28,14 +27,13 @@ from lowtide.tables import (
     STOCK_DATA,
     STOCK_INCOME_DATA,
     STOCKS_MASTER,
-    SYMBOL_LINES,
     Table,
 )
 
 
 def symbol_rejects(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """List the lines of the symbol files that are kept out of the master, and why."""
-    return rejected_listings(listings(Market(spark, data_dir, settings).landed(SYMBOL_LINES)))
+    return rejected_listings(Market(spark, data_dir, settings).listings())
 
 
 def check_unique_keys(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -55,7 +53,7 @@ def check_unique_keys(spark: SparkSession, data_dir: str, settings: Settings = D
     return (
         repeats(STOCK_DATA, market.landed(PRICE_BARS), "price_date")
         .union(repeats(STOCK_INCOME_DATA, entries, "period_type", "period_end"))
-        .union(repeats(STOCKS_MASTER, listings(market.landed(SYMBOL_LINES)).where(F.isnull("fault"))))
+        .union(repeats(STOCKS_MASTER, market.listings().where(F.isnull("fault"))))
     )
 
 
@@ -86,7 +84,7 @@ def check_column_rules(spark: SparkSession, data_dir: str, settings: Settings =
     too_large = F.filter(amounts, lambda amount: F.abs(amount) >= AMOUNT_LIMIT)
     tallies = (
         _tally(
-            listings(market.landed(SYMBOL_LINES)),
+            market.listings(),
             ticker_required=_each_row(F.col("ticker") == ""),
             ticker_length=_each_row(F.length("ticker") > MAX_TICKER_LENGTH),
             name_length=_each_row(F.length("ticker_name") > MAX_NAME_LENGTH),

@@ -29,7 +29,7 @@ def ticker_detail(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
         *_QUOTE,
         rsi_level().alias("rsi_level"),
         dip_pct().alias("dip_pct"),
-        pullback_category().alias("pullback_category"),
+        pullback_category(settings.pullback_edges).alias("pullback_category"),
         *_FISCAL_YEAR,
         net_margin_pct().alias("net_margin_pct"),
         profitability().alias("profitability"),
@@ -60,7 +60,7 @@ def pullback_categories(spark: SparkSession, data_dir: str, settings: Settings =
         "price_date",
         dip().alias("dip"),
         dip_pct().alias("dip_pct"),
-        pullback_category().alias("pullback_category"),
+        pullback_category(settings.pullback_edges).alias("pullback_category"),
     )
 
 

@@ -11,7 +11,7 @@ from lowtide.functions.signals import dip_pct, pullback_category
 from lowtide.operators.indicators import RSI_PERIOD, YEAR_OF_BARS, gain, price_change, with_indicators, with_rsi
 from lowtide.operators.prices import BAR_KEY, round_for_storage
 from lowtide.operators.series import TICKER_DAYS, Series, with_trailing_max, with_weighted_means
-from lowtide.operators.splits import adjust_for_splits, with_split_ratio
+from lowtide.operators.splits import adjust_for_splits, with_splits, with_step_status
 from lowtide.plans.market import Market
 from lowtide.settings import DEFAULTS, Settings
 
@@ -83,8 +83,12 @@ def monthly_bars(spark: SparkSession, data_dir: str, settings: Settings = DEFAUL
 def split_adjusted_indicators(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Recompute the price table on split-adjusted prices, so that a split does not look like a pullback.
 
-    Splits are inferred from the closes; ``split_ratio`` marks the days on which one was found.
+    The splits in ``stock_splits``, if it is landed, are applied exactly and no others. ``split_ratio`` marks their
+    days, and ``step_status`` says where the prices do not show one or jump without one, as in ``split_audit``.
+    ``adjusted_close`` is the close before rounding.
     """
-    bars = adjust_for_splits(with_split_ratio(Market(spark, data_dir, settings).stock_bars()))
-    prices = round_for_storage(with_indicators(bars), "split_ratio", "split_factor")
-    return prices.withColumns({"dip_pct": dip_pct(), "pullback_category": pullback_category()})
+    market = Market(spark, data_dir, settings)
+    bars = adjust_for_splits(with_step_status(with_splits(market.stock_bars(), market.splits())))
+    indicators = with_indicators(bars).withColumn("adjusted_close", F.col("price_close"))
+    prices = round_for_storage(indicators, "adjusted_close", "split_ratio", "split_factor", "step_status")
+    return prices.withColumns({"dip_pct": dip_pct(), "pullback_category": pullback_category(settings.pullback_edges)})

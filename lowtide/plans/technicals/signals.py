@@ -38,7 +38,7 @@ def signal_forward_returns(
     cases = (
         prices.withColumns(later_closes)
         .where(F.col("price_close") > settings.min_price)
-        .withColumns({"rsi_level": rsi_level(), "pullback_category": pullback_category()})
+        .withColumns({"rsi_level": rsi_level(), "pullback_category": pullback_category(settings.pullback_edges)})
         .select("rsi_level", "pullback_category", "price_close", F.inline(F.array(*outcomes)))
         .where(F.col("later_close") > 0)
         .withColumn("return_pct", percent_change("later_close", "price_close"))

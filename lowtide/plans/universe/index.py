@@ -14,7 +14,7 @@ from lowtide.operators.prices import attach_stock_ids
 from lowtide.operators.timelines import covered_days, join_spans, merge_touching_spans, until_next_fetch
 from lowtide.plans.market import Market
 from lowtide.settings import DEFAULTS, Settings
-from lowtide.sources.html_tables import member_table
+from lowtide.sources.html_tables import with_member_table
 from lowtide.sources.index_pages import current_members, member_lists, read_pages
 from lowtide.sources.symbols import has_banned_character
 from lowtide.tables import INDEX_PAGES
@@ -38,9 +38,9 @@ def index_tables_any_layout(spark: SparkSession, data_dir: str, settings: Settin
     """Like ``index_constituents``, but also for nested tables, spanning cells, entities and broken markup.
 
     The first table with a symbol heading counts, wherever it stands. ``complete`` is false if the
-    page ends inside that table, in which case members may be missing.
+    page ends inside that table, in which case members may be missing. Plain pages never leave the JVM.
     """
-    pages = Market(spark, data_dir, settings).landed(INDEX_PAGES).withColumn("table", member_table("html"))
+    pages = with_member_table(Market(spark, data_dir, settings).landed(INDEX_PAGES))
     listed = pages.withColumn("symbol", F.explode_outer("table.symbols")).dropna(subset="symbol")
     members = listed.groupBy("page_id", index_ticker("symbol").alias("ticker"), "url", "fetched_at")
     return members.agg(F.count("*").alias("listings"), F.bool_and("table.complete").alias("complete"))
@@ -58,7 +58,8 @@ def unmatched_index_members(spark: SparkSession, data_dir: str, settings: Settin
     """List the current index members that cannot be flagged because the master lacks them."""
     market = Market(spark, data_dir, settings)
     known = market.master().select(member_spelling().alias("ticker"))
-    reason = F.when(has_banned_character("ticker"), "banned_character").otherwise("not_in_master")
+    is_banned = has_banned_character("ticker", settings.banned_characters)
+    reason = F.when(is_banned, "banned_character").otherwise("not_in_master")
     return current_members(market.landed(INDEX_PAGES)).join(known, "ticker", "left_anti").withColumn("reason", reason)
 
 

@@ -4,6 +4,9 @@ from dataclasses import dataclass, field
 from datetime import date
 from decimal import Decimal
 
+from lowtide.functions.signals import PULLBACK_EDGES
+from lowtide.sources.symbols import BANNED_CHARACTERS
+
 
 @dataclass(frozen=True)
 class Settings:
@@ -18,8 +21,13 @@ class Settings:
         min_price: A stock closing at or below this is a penny stock.
         max_rsi: The highest RSI that a candidate may have.
         min_pullback_pct: How far below its 52-week high a candidate must close.
+        pullback_edges: The percentages below the high from which a pullback is mild, moderate, deep and severe.
+        banned_characters: Symbols with one of these are kept out of the master.
         holdout_date: Models learn from what was known before this day and score the days from it on.
         jdbc_url: The SQL database that ``database_publish`` reloads.
+        jdbc_chunk_size: Rows per round trip to that database.
+        jdbc_connections: How many tasks may write to it at once.
+        target_store_dir: The second store that ``rekeyed_publish`` fills. Without it, a new folder is used.
         stream_interval: How often a stream looks for new files, such as ``"1 minute"``. Without
             it, a stream works through the files that are there and stops.
     """
@@ -31,8 +39,13 @@ class Settings:
     min_price: Decimal = Decimal(5)
     max_rsi: Decimal = Decimal(35)
     min_pullback_pct: Decimal = Decimal(20)
+    pullback_edges: tuple[Decimal | int, ...] = PULLBACK_EDGES
+    banned_characters: str = BANNED_CHARACTERS
     holdout_date: date = date(2025, 7, 1)
     jdbc_url: str | None = field(default=None, repr=False)
+    jdbc_chunk_size: int = 50_000
+    jdbc_connections: int = 8
+    target_store_dir: str | None = None
     stream_interval: str | None = None
 
 

@@ -21,6 +21,12 @@ def landed_path(data_dir: str, table: Table, ending: str = "parquet") -> str:
     return f"{str(data_dir).rstrip('/')}/{table.name}.{ending}"
 
 
+def is_landed(spark: SparkSession, data_dir: str, table: Table) -> bool:
+    """Whether ``data_dir`` has the table as Parquet."""
+    path = landed_path(data_dir, table)
+    return Files(spark, path).exists(path)
+
+
 def read_landed(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     """The table's rows, read with its declared schema."""
     parquet = landed_path(data_dir, table)

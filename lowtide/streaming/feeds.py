@@ -7,6 +7,7 @@ of the store instead, where it can grow, be inspected, and change together with
 import math
 import uuid
 from collections.abc import Callable
+from copy import deepcopy
 
 from pyspark.sql import DataFrame
 
@@ -23,6 +24,9 @@ _ARCHIVE_PARTS = 18
 # A stream that keeps running may start on a nearly empty feed, and must still keep up later.
 _LIVE_BATCH_BYTES = 2**33
 
+# By default Spark ignores files dated a week before the newest it has seen, as a moved-in backfill may be.
+_ANY_FILE_AGE = "365000d"
+
 
 def read_feed(market: Market, table: Table) -> DataFrame:
     """The landed table as a stream: the files it has now, and those added to its folder later."""
@@ -33,7 +37,7 @@ def read_feed(market: Market, table: Table) -> DataFrame:
     batch_bytes = int(Files(spark, folder).size(folder) * MAX_BATCH_SHARE) + 1
     if market.settings.stream_interval:
         batch_bytes = max(batch_bytes, _LIVE_BATCH_BYTES)
-    return reader.option("maxBytesPerTrigger", batch_bytes).parquet(folder)
+    return reader.options(maxBytesPerTrigger=batch_bytes, maxFileAge=_ANY_FILE_AGE).parquet(folder)
 
 
 def _split_archive(market: Market, table: Table) -> str:
@@ -63,12 +67,26 @@ def follow(market: Market, name: str, feed: DataFrame, apply: Callable[[Change,
         store = Store(batch.sparkSession, root)
         if batch_id > store.snapshot().manifest.batches.get(name, -1):
             with store.change() as change:
+                manifest, before = change.manifest, deepcopy(change.manifest.parts)
                 apply(change, batch)
-                change.manifest.batches[name] = batch_id
+                written = {table for table, parts in manifest.parts.items() if parts != before.get(table)}
+                manifest.stream_tables[name] = sorted(written.union(manifest.stream_tables.get(name, ())))
+                manifest.batches[name] = batch_id
 
-    writer = feed.writeStream.foreachBatch(apply_once).option("checkpointLocation", f"{root}/streams/{name}")
+    generation = market.store.snapshot().manifest.generation
+    checkpoint = f"{root}/streams/{name}-{generation}" if generation else f"{root}/streams/{name}"
+    writer = feed.writeStream.foreachBatch(apply_once).option("checkpointLocation", checkpoint)
     query = (writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)).start()
     try:
         query.awaitTermination()
     finally:
         query.stop()
+
+
+def restart_streams(change: Change) -> None:
+    """Drop what the streams have written, so that each reads its whole feed again when it is next run."""
+    manifest = change.manifest
+    for names in manifest.stream_tables.values():
+        for name in names:
+            change.drop(Table(name))
+    manifest.stream_tables, manifest.batches, manifest.generation = {}, {}, manifest.generation + 1

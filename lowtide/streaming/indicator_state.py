@@ -1,71 +1,78 @@
 """Keeping indicators current at a cost that follows the new bars rather than the history."""
 
+from copy import deepcopy
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DateType, DoubleType, LongType, TimestampType
+from pyspark.sql.types import DateType, DoubleType, LongType, TimestampType
 
 from lowtide.functions.columns import differs, holds
+from lowtide.operators.heads import HEAD, lead_in
 from lowtide.operators.indicators import newest_indicators, with_indicators
-from lowtide.operators.prices import STORED_VALUES, latest_bars, round_for_storage, stock_bars
+from lowtide.operators.prices import latest_bars, round_for_storage, stock_bars
 from lowtide.operators.series import STOCK_DAYS, whole
 from lowtide.plans.market import Market
-from lowtide.sinks.store import Change, Snapshot
+from lowtide.sinks.store import PARTITION, Change, Snapshot
 from lowtide.tables import PRICE_COLUMNS, STOCK_DATA, Table, columns, optional, required
-from lowtide.workspace import materialize_and_measure
+from lowtide.workspace import materialize, materialize_and_measure
 
-_STOCK_DAY = (required("stock_id", LongType()), required("price_date", DateType()))
 _BARS = columns(
-    *_STOCK_DAY,
+    required("stock_id", LongType()),
+    required("price_date", DateType()),
     *(optional(name, DoubleType()) for name in PRICE_COLUMNS),
     required("fetched_at", TimestampType()),
 )
-_MOMENTUM = columns(
-    optional("rises", DoubleType()), optional("movement", DoubleType()), optional("changes", LongType())
-)
-_DATED_HIGH = columns(optional("price_date", DateType()), optional("price_high", DoubleType()))
-_HEADS = columns(
-    *_STOCK_DAY,
-    *(optional(name, DoubleType()) for name in STORED_VALUES),
-    optional("momentum", _MOMENTUM),
-    optional("recent_highs", ArrayType(_DATED_HIGH)),
-)
+_BUCKET = "pmod(hash(stock_id), 32)"
 
 
 class IndicatorState:
     """Two tables of one stream: every unrounded bar, and each stock's *head*, its newest indicators.
 
     A stock whose new bars all follow its head carries on from that one row. Only a stock that gets
-    a late or corrected bar has its history worked through again. Bars are matched with the master as
-    it stood when the stream started, and those of other tickers are not kept.
+    a late or corrected bar has its history worked through again. The bars lie in buckets of stocks,
+    sorted by stock, so only that stock's bucket is opened and most of it is skipped. Bars are matched
+    with the master as it stood when the stream started, and those of other tickers are not kept.
     """
 
     def __init__(self, market: Market, stream: str):
         self._market = market
-        self._bars = Table(f"{stream}_bars", _BARS, key=STOCK_DATA.key, newest_by="fetched_at")
-        self._heads = Table(f"{stream}_heads", _HEADS, key=("stock_id",))
+        self._bars = Table(
+            f"{stream}_bars",
+            _BARS,
+            key=STOCK_DATA.key,
+            newest_by="fetched_at",
+            sorted_by=STOCK_DATA.key,
+            partitioned_by=_BUCKET,
+        )
+        self._heads = Table(f"{stream}_heads", HEAD, key=("stock_id",))
 
     def advance(self, change: Change, landed: DataFrame) -> DataFrame:
-        """Take in landed bars, and return their stocks' series for ``affected_prices``."""
+        """Take in landed bars, and return their stocks' series, computed once, for ``affected_prices``."""
         new_bars = stock_bars(latest_bars(landed), self._market.master(), self._market.settings.start_date)
-        old_bars, old_heads = change.read_unmerged(self._bars), change.read(self._heads)
-        new_bars = change.upsert(self._bars, new_bars).rows
+        earlier = Snapshot(change.spark, change.root, deepcopy(change.manifest))
+        new_bars, old_heads = change.upsert(self._bars, new_bars).rows, earlier.read(self._heads)
 
         series = new_bars.withColumn("is_new", F.lit(True))
         earliest = new_bars.groupBy("stock_id").agg(F.min("price_date").alias("earliest_new"))
         is_rewound = holds(F.col("earliest_new") <= F.col("price_date"))
-        touched, counts = materialize_and_measure(
+        rewound_id = F.when(F.col("is_rewound"), F.col("stock_id"))
+        touched, rewound = materialize_and_measure(
             earliest.join(old_heads, "stock_id", "left").select("stock_id", is_rewound.alias("is_rewound")),
             "touched-stocks",
-            rewound=F.count_if("is_rewound"),
+            buckets=F.collect_set(F.when(F.col("is_rewound"), F.expr(_BUCKET))),
+            least_id=F.min(rewound_id),
+            greatest_id=F.max(rewound_id),
         )
-        if counts["rewound"]:
-            history = old_bars.join(touched.where("is_rewound"), "stock_id", "left_semi")
+        if rewound["buckets"]:
+            history = (
+                earlier.read_unmerged(self._bars, F.col(PARTITION).isin(rewound["buckets"]))
+                .where(F.col("stock_id").between(rewound["least_id"], rewound["greatest_id"]))
+                .join(touched.where("is_rewound"), "stock_id", "left_semi")
+            )
             series = series.unionByName(history, allowMissingColumns=True)
-        lead_in = _lead_in(old_heads.join(touched.where("NOT is_rewound"), "stock_id", "left_semi"))
-        series = _one_bar_per_day(series.unionByName(lead_in, allowMissingColumns=True))
-
-        untouched = old_heads.join(touched, "stock_id", "left_anti")
-        change.replace(self._heads, untouched.unionByName(newest_indicators(series, F.col("momentum"))))
+        resumed = lead_in(old_heads.join(touched.where("NOT is_rewound"), "stock_id", "left_semi"))
+        series = materialize(_one_bar_per_day(series.unionByName(resumed, allowMissingColumns=True)), "series")
+        change.upsert(self._heads, newest_indicators(series, F.col("momentum")))
         return series
 
     def newest_prices(self, tables: Snapshot) -> DataFrame:
@@ -84,17 +91,6 @@ def affected_prices(series: DataFrame) -> DataFrame:
     return round_for_storage(with_indicators(marked, F.col("momentum")), "is_affected")
 
 
-def _lead_in(heads: DataFrame) -> DataFrame:
-    """Bars that stand in for a stock's history: its recent highs, and on the last its close and momentum."""
-    is_head = F.col("recent.price_date") == F.col("price_date")
-    return heads.withColumn("recent", F.explode("recent_highs")).select(
-        "stock_id",
-        "recent.price_date",
-        "recent.price_high",
-        *(F.when(is_head, F.col(name)).alias(name) for name in ("price_close", "momentum")),
-    )
-
-
 def _one_bar_per_day(bars: DataFrame) -> DataFrame:
     """Keep the last fetch of each day, and of two copies the old one, so that a repeat affects nothing.
 

@@ -8,7 +8,7 @@ from lowtide.functions.dates import utc_date, utc_hour
 from lowtide.functions.numbers import finite
 from lowtide.plans.market import Market
 from lowtide.settings import DEFAULTS, Settings
-from lowtide.sinks.store import Change
+from lowtide.sinks.store import PARTITION, Change
 from lowtide.streaming.feeds import follow, read_feed
 from lowtide.tables import PRICE_BARS, Table, columns, required
 
@@ -24,7 +24,10 @@ FEED_HOURS = Table(
     key=("hour_start",),
 )
 
-# The time is kept as a number, whose Parquet statistics let a batch skip the files of other hours.
+# The log has a folder per thirty days of fetching. Inside, it is sorted by the time, which is kept as
+# a number, so that Parquet statistics let a batch skip the other hours.
+_MICROS_PER_DAY = 86_400 * 10**6
+_DAYS_PER_FOLDER = 30
 _DELIVERIES = Table(
     "feed_monitor_deliveries",
     columns(
@@ -35,6 +38,8 @@ _DELIVERIES = Table(
         required("is_blank", BooleanType()),
         required("is_first", BooleanType()),
     ),
+    sorted_by=("fetched_micros",),
+    partitioned_by=f"floor(fetched_micros div {_MICROS_PER_DAY} / {_DAYS_PER_FOLDER})",
 )
 _FETCH = ["ticker", "price_date", "fetched_micros"]
 
@@ -71,9 +76,11 @@ def _update_hours(change: Change, bars: DataFrame) -> None:
 def _record_deliveries(change: Change, bars: DataFrame) -> DataFrame:
     """Log the batch's distinct rows, each marked by whether this is its first delivery."""
     timed = bars.withColumn("fetched_micros", F.unix_micros("fetched_at"))
-    earliest, latest = timed.agg(F.min("fetched_micros"), F.max("fetched_micros")).first()
-    could_repeat = F.col("is_first") & F.col("fetched_micros").between(earliest, latest)
-    seen = change.read(_DELIVERIES).where(could_repeat).select(*_FETCH, F.lit(True).alias("seen"))
+    time, day = F.col("fetched_micros"), F.expr(f"fetched_micros div {_MICROS_PER_DAY}")
+    earliest, latest, days = timed.agg(F.min(time), F.max(time), F.collect_set(day)).first()
+    logged = change.read(_DELIVERIES, F.col(PARTITION).isin({number // _DAYS_PER_FOLDER for number in days}))
+    could_repeat = F.col("is_first") & time.between(earliest, latest) & day.isin(days)
+    seen = logged.where(could_repeat).select(*_FETCH, F.lit(True).alias("seen"))
     deliveries = (
         timed.groupBy(*_FETCH)
         .agg(F.count("*").alias("copies"), F.bool_and(finite("price_close").isNull()).alias("is_blank"))
