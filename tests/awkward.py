@@ -4,7 +4,7 @@ import json
 from datetime import date, timedelta
 from math import inf, nan, sin
 
-from tests.builders import DAY, at, daily_bars, download, entry, member_page, stock, stored_periods
+from tests.builders import DAY, at, daily_bars, download, entry, member_page, split, stock, stored_periods
 
 WAVE = [50, 52, 51, 54, 53, 49, 50, 47, 48, 45, 46, 44, 47, 43, 42, 45, 41, 40, 44, 46]
 SWINGS = [*WAVE, *range(45, 20, -3), None, 20, 20, *range(22, 90, 6), *range(88, 10, -7), 0, 11]
@@ -47,6 +47,9 @@ UNREADABLE = (
     '"text"',
     "{} trailing",
     "{}}",
+    '{"annual": []},"error":"rate limit"',
+    '{},"statement":{}',
+    '{},"seal":1} trailing',
     '{"annual": [',
     "{'annual': []}",
     '{"annual": {}}',
@@ -212,6 +215,12 @@ def ticker_lookups() -> list[tuple]:
     return [(FIRST_ID + n, *question) for n, question in enumerate(questions)]
 
 
+def stock_splits() -> list[tuple]:
+    ratios = (2, 1.05, 0.5, 1, None, nan, 0, -2, inf)
+    notices = [split(ticker, back, ratio) for ticker in CASES for back, ratio in enumerate(ratios, start=-1)]
+    return [*notices, *notices[:3], split("BASE", 0, None, hours=1), split("BASE", 4, 3, hours=1), split("base", 9, 2)]
+
+
 def awkward_tables() -> dict[str, list[tuple]]:
     """The rows of every landed table."""
     builders = (
@@ -224,5 +233,6 @@ def awkward_tables() -> dict[str, list[tuple]]:
         symbol_lines,
         company_profiles,
         ticker_lookups,
+        stock_splits,
     )
     return {build.__name__: build() for build in builders}

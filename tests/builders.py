@@ -1,7 +1,8 @@
 """Small landed tables, built row by row. Every ticker, name, page and figure is made up for the tests."""
 
 import json
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import UTC, date, datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
@@ -24,6 +25,7 @@ LANDED_TABLES = (
     tables.SYMBOL_LINES,
     tables.COMPANY_PROFILES,
     tables.TICKER_LOOKUPS,
+    tables.STOCK_SPLITS,
 )
 
 
@@ -44,6 +46,11 @@ def at(hours: float) -> datetime:
     return datetime(2026, 4, 20, tzinfo=UTC) + timedelta(hours=hours)
 
 
+def day(back: int) -> date:
+    """A date so many days before the screen's day."""
+    return DAY - timedelta(days=back)
+
+
 def stock(stock_id: int, ticker: str, name=None, description=None, sector=None, flagged=False) -> tuple:
     """A row of the master."""
     return stock_id, ticker, name, description, sector, flagged
@@ -75,6 +82,23 @@ def stored_periods(rows: Iterable[tuple], first_id: int = 1) -> list[tuple]:
     ]
 
 
+def split(ticker: str, days_back: int, ratio: float | None, hours: float = 0) -> tuple:
+    """A notice of a split that takes effect so many days before the screen's day."""
+    return ticker, day(days_back), ratio, at(hours)
+
+
+@contextmanager
+def unreadable(files: Iterable[Path]) -> Iterator[None]:
+    """Fill the files with zeros for a while, on purpose, so that a job fails if it opens one."""
+    contents = {path: path.read_bytes() for path in files}
+    assert contents
+    for path, content in contents.items():
+        path.write_bytes(bytes(len(content)))
+    yield
+    for path, content in contents.items():
+        path.write_bytes(content)
+
+
 def member_page(*symbols: str) -> str:
     """A plain page that lists these symbols."""
     return "<table><tr><th>Symbol</th></tr>" + "".join(f"<tr><td>{s}</td></tr>" for s in symbols) + "</table>"

@@ -1,5 +1,8 @@
 """Comparing Spark results with their SQL definitions, run in DuckDB."""
 
+from collections import Counter
+from collections.abc import Iterable
+from decimal import Decimal
 from pathlib import Path
 
 import duckdb
@@ -30,6 +33,15 @@ def assert_matches_definition(result: DataFrame, name: str, data_dir: str) -> No
     assert_same_table(result.toArrow(), run_sql(definition_sql(name), data_dir))
 
 
+def assert_rows(result: DataFrame, *expected: tuple) -> None:
+    """The result has these rows, in any order. Fractions must agree to six decimals."""
+
+    def plain(row: Iterable) -> tuple:
+        return tuple(round(float(value), 6) if isinstance(value, float | Decimal) else value for value in row)
+
+    assert Counter(plain(row.values()) for row in result.toArrow().to_pylist()) == Counter(map(plain, expected))
+
+
 def assert_same_rows(actual: DataFrame, expected: DataFrame) -> None:
     """Both have the same columns, types and rows, in any order."""
     assert_same_table(actual.toArrow(), expected.toArrow())

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from lowtide import Settings
+from lowtide.catalog import jobs
 from lowtide.sinks.store import Store
 from tests.awkward import awkward_tables
 from tests.builders import land
@@ -52,6 +53,12 @@ def data_named(samples, awkward):
     return lambda name: awkward if name == "awkward" else str(samples / name)
 
 
+@pytest.fixture
+def run(spark, tmp_path):
+    """Runs the job of that name on all the rows that the test has landed so far."""
+    return lambda name, **rows_by_table: jobs()[name](spark, land(tmp_path / "data", **rows_by_table))
+
+
 @pytest.fixture
 def store(spark, tmp_path) -> Store:
     """An empty store."""

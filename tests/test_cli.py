@@ -36,7 +36,8 @@ def test_a_refused_load_ends_with_its_reason(tmp_path):
         main(["index_flag_refresh", "--data", land(tmp_path)])
 
 
-def test_a_malformed_setting_is_reported_by_name(capsys):
+@pytest.mark.parametrize(("option", "value"), [("--min-price", "five"), ("--pullback-edges", "5,10,40,20")])
+def test_a_malformed_setting_is_reported_by_name(capsys, option, value):
     with pytest.raises(SystemExit):
-        main(["stock_screen", "--data", "anywhere", "--min-price", "five"])
-    assert "--min-price" in capsys.readouterr().err.splitlines()[-1]
+        main(["stock_screen", "--data", "anywhere", option, value])
+    assert option in capsys.readouterr().err.splitlines()[-1]

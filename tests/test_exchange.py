@@ -4,6 +4,7 @@ from datetime import date
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from lowtide import Settings
 from lowtide.operators.constraints import ConstraintError
@@ -99,6 +100,32 @@ def test_appends_go_by_column_name_and_an_empty_one_adds_nothing(spark):
     assert database.read(STOCKS_MASTER).collect() == [("NA", 1)] * 2
 
 
+def test_rows_go_under_the_databases_own_ids_and_an_unknown_stock_truncates_nothing(spark, data, tmp_path):
+    database = database_with(
+        spark,
+        "CREATE TABLE stocks_master (stock_id INT PRIMARY KEY, ticker VARCHAR(16))",
+        "INSERT INTO stocks_master VALUES (3, 'OTHER'), (8, 'AAA')",
+        "CREATE TABLE stock_data (stock_id INT REFERENCES stocks_master, price_date DATE)",
+    )
+    database_publish(spark, data, Settings(jdbc_url=database.url))
+    land(tmp_path, stocks_master=[stock(8, "NEW")], statement_payloads=[download("NEW", [entry("2025-12-31")])])
+    with pytest.raises(ConstraintError, match="lacks stocks such as .'NEW'"):
+        database_publish(spark, data, Settings(jdbc_url=database.url))
+    assert database.read(STOCK_DATA).groupBy("stock_id").count().collect() == [(8, 21)]
+
+
+def test_the_chunk_size_and_the_connections_are_settings(spark, data, monkeypatch):
+    used, options = [], DataFrameWriter.options
+
+    def noting_options(writer, **values):
+        used.append(values)
+        return options(writer, **values)
+
+    monkeypatch.setattr(DataFrameWriter, "options", noting_options)
+    database_publish(spark, data, Settings(jdbc_chunk_size=7, jdbc_connections=1))
+    assert used == [{"batchsize": 7, "numPartitions": 1}] * 2
+
+
 def test_a_trial_run_needs_no_database(spark, data):
     assert database_publish(spark, data).select("table_name", "rows_stored").collect() == [
         ("stock_data", 21),

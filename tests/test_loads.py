@@ -3,6 +3,7 @@
 from dataclasses import replace
 from datetime import date, timedelta
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 
@@ -13,8 +14,8 @@ from lowtide.plans.loads import refresh
 from lowtide.sinks.store import Store
 from lowtide.tables import STOCK_DATA, STOCK_INCOME_DATA, STOCKS_MASTER, Table
 from tests.awkward import WAVE
-from tests.builders import DAY, at, daily_bars, download, entry, land, member_page, stock, stored_periods
-from tests.comparison import assert_matches_definition
+from tests.builders import DAY, at, daily_bars, download, entry, land, member_page, stock, stored_periods, unreadable
+from tests.comparison import assert_matches_definition, defined_rows
 
 JOBS = jobs()
 
@@ -155,3 +156,164 @@ def test_reports_give_the_same_rows_from_published_tables(spark, data, stored, t
         JOBS[name](spark, data, stored)
     for name in ("ticker_detail", "screen_funnel", "dashboard_export"):
         assert_matches_definition(JOBS[name](spark, str(tmp_path / "nothing"), stored), name, data)
+
+
+def test_a_reload_of_income_hides_no_older_fiscal_year(spark, samples, stored):
+    data = str(samples / "sf0.001")
+    JOBS["income_load"](spark, data, stored)
+    for name in ("screen_history", "candidate_changes", "dashboard_export"):
+        assert_matches_definition(JOBS[name](spark, data, stored), name, data)
+
+
+def test_a_refresh_is_repeatable_and_a_purged_stock_keeps_its_id(spark, data, store, stored):
+    refresh.daily_refresh(spark, data, stored)
+    first = contents(store)
+    assert [row.ticker for row in first["retired_stocks"]] == ["BLANK", "ZERO"]
+    refresh.daily_refresh(spark, data, stored)
+    assert contents(store) == first
+
+    def ids_after(**landings) -> dict[str, int]:
+        refresh.daily_refresh(spark, land(Path(data), **landings), stored)
+        return {row.ticker: row.stock_id for row in store.read(STOCKS_MASTER).collect()}
+
+    sound, empty = [entry("2025-12-31", 100, 10)], [entry("2025-12-31")]
+    swapped = [download("ZERO", sound, hours=1), download("NEW", empty, hours=1)]
+    assert ids_after(statement_payloads=swapped) == {"AAA": 10, "BBB": 20, "ZERO": 40, "BROKEN": 50}
+    assert ids_after(symbol_lines=[("listed_2.txt", 2, "LATER|Later")])["LATER"] == 52
+
+
+def test_a_purge_that_deletes_nothing_leaves_the_price_files_alone(spark, data, store, stored):
+    JOBS["purge_incomplete_stocks"](spark, data, stored)
+    folders = store.snapshot().folders(STOCK_DATA)
+    assert not any(row.purged for row in JOBS["purge_incomplete_stocks"](spark, data, stored).collect())
+    assert store.snapshot().folders(STOCK_DATA) == folders
+    assert store.snapshot().manifest.counts["price_rows_kept"] == 60
+
+
+def test_a_high_counts_for_the_purge_for_252_bars(spark, tmp_path):
+    bars = daily_bars("RECENT", [9.0, *[None] * 251]) + daily_bars("STALE", [None, 9.0, *[None] * 252])
+    later = daily_bars("STALE", [9.0], end=DAY + timedelta(days=1))
+    data = land(tmp_path, stocks_master=[stock(1, "RECENT"), stock(2, "STALE")], price_bars=bars + later)
+    report = JOBS["purge_incomplete_stocks"](spark, data).select("ticker", "price_rows_deleted", "price_rows_kept")
+    assert sorted(report.collect()) == [("RECENT", 0, 252), ("STALE", 255, 0)]
+
+
+def test_a_merge_reads_only_what_its_new_panels_reach(spark, tmp_path, store, stored):
+    closes = [None if n % 37 == 0 else 90 - n / 10 + n % 7 for n in range(400)]
+    bars = daily_bars("AAA", closes) + daily_bars("LATE", WAVE)
+    recent = DAY - timedelta(days=30)
+
+    def panel(number: int, days_on: int, close: float) -> tuple:
+        body = f"Date,AAA__Close,AAA__High,LATE__Close\n{DAY + timedelta(days=days_on)},{close},{close},{close}"
+        return number, at(number), ["AAA"], body
+
+    def assert_is_merged() -> None:
+        expected = [tuple(row.values())[:-1] for row in defined_rows("price_merge", data)]
+        assert sorted(store.read(STOCK_DATA).collect()) == sorted(expected)
+
+    data = land(tmp_path / "all", stocks_master=[stock(1, "AAA")], price_bars=bars, price_panels=[panel(1, 1, 50)])
+    JOBS["price_merge"](spark, data, stored)
+
+    # Without the old bars, the old panel or the old months, the next merge must still come out right.
+    land(Path(data), price_panels=[panel(2, -1, 70)])
+    without_history = land(
+        tmp_path / "recent",
+        stocks_master=[stock(1, "AAA")],
+        price_bars=[bar for bar in bars if bar[1] >= recent],
+        price_panels=[panel(1, 1, 999), panel(2, -1, 70)],
+    )
+    with unreadable(Path(store.root).glob("data/stock_data-*/segment=2025-*/*.parquet")):
+        JOBS["price_merge"](spark, without_history, stored)
+    assert store.snapshot().manifest.counts == {"rows_upserted": 3}
+    assert_is_merged()
+
+    land(Path(data), stocks_master=[stock(2, "LATE")], price_panels=[(0, at(0), [], "Date,AAA__High\n2025-06-01,500")])
+    JOBS["price_merge"](spark, data, stored)
+    assert_is_merged()
+    JOBS["price_load"](spark, data, stored)
+    JOBS["price_merge"](spark, data, stored)
+    assert_is_merged()
+
+
+def test_copied_rows_that_break_rules_are_kept_and_reported(spark, tmp_path, store, stored, caplog):
+    data = land(tmp_path, stocks_master=[stock(1, "AAA"), stock(2, "AAA"), stock(3, "A" * 17)])
+    JOBS["create_tables"](spark, data, stored)
+    assert store.snapshot().manifest.counts == {"stocks": 3, "income_rows": 0, "stocks_master_rules_broken": 2}
+    assert "repeated ticker" in caplog.text and "ticker longer than 16" in caplog.text
+
+
+def test_the_ledger_never_hands_out_a_deleted_id(spark, tmp_path, store, stored):
+    data = land(
+        tmp_path / "data",
+        stocks_master=[stock(2, "AAA"), stock(5, "GONE"), stock(7, "ZERO"), stock(9, "ZERO")],
+        statement_payloads=[download(ticker, [entry("2025-12-31", 0, 1)]) for ticker in ("GONE", "ZERO")],
+        symbol_lines=[("listed_1.txt", n, text) for n, text in enumerate(["Symbol", "ZERO", "NEW", "AAA"], 1)],
+    )
+    for _ in range(2):
+        assert sorted(JOBS["stock_id_ledger"](spark, data, stored).collect()) == [
+            (2, "AAA", "kept", None),
+            (5, "GONE", "retired", None),
+            (7, "ZERO", "retired", None),
+            (9, "ZERO", "retired", None),
+            (10, "NEW", "new", None),
+            (11, "ZERO", "relisted", 9),
+        ]
+        assert sorted(row.stock_id for row in store.read(STOCKS_MASTER).collect()) == [2, 10, 11]
+
+
+def test_rows_are_published_under_the_targets_ids(spark, data, tmp_path):
+    settings = Settings(target_store_dir=str(tmp_path / "target"))
+    land(Path(data), stocks_master=[stock(2, "OTHER"), stock(60, "ZERO")])
+    for _ in range(2):
+        assert sorted(JOBS["rekeyed_publish"](spark, data, settings).collect()) == [
+            (2, "OTHER", None, 0, 0, None, None, 0),
+            (10, "AAA", None, 0, 0, None, None, 22),
+            (20, "BBB", None, 0, 0, None, None, 22),
+            (30, "BLANK", None, 0, 0, None, None, 5),
+            (40, "ZERO", 2, 20, 1, WAVE[-1], 0, 0),
+            (50, "BROKEN", None, 0, 0, None, None, 20),
+            (60, "ZERO", None, 0, 0, None, None, 21),
+        ]
+        land(Path(data), symbol_lines=[("listed_2.txt", 2, "AAA")])
+    assert Store(spark, settings.target_store_dir).read(STOCK_DATA).groupBy("stock_id").count().collect() == [(2, 20)]
+
+
+def test_appends_set_each_refused_row_aside_for_its_first_reason(spark, tmp_path, store, stored):
+    lines = ["Symbol", "AAA", "new|New", "NEW|Again", "|Nameless", "A.B" * 9, "X" * 17, "WIDE"]
+    years = [entry("2025-12-31", 5, 1), entry("2024-12-31", 5, 1), entry("2023-12-31", 5, -1e18)]
+    data = land(
+        tmp_path / "data",
+        stocks_master=[stock(4, "AAA")],
+        stock_income_data=stored_periods([(4, "annual", "2024-12-31", 9, 9)], 7),
+        company_profiles=[("WIDE", at(0), None, "s" * 129)],
+        symbol_lines=[("listed_1.txt", n, text) for n, text in enumerate(lines, 1)],
+        statement_payloads=[download("AAA", years), download("NEW", years[:1]), download("WIDE", years[1:])],
+    )
+    assert sorted(JOBS["checked_append"](spark, data, stored).collect()) == [
+        ("stock_income_data", "AAA", "appended", 1, 2),
+        ("stock_income_data", "AAA", "duplicate_key", 1, 2),
+        ("stock_income_data", "AAA", "too_large", 1, 2),
+        ("stock_income_data", "NEW", "appended", 1, 1),
+        ("stock_income_data", "WIDE", "no_master", 1, 0),
+        ("stock_income_data", "WIDE", "too_large", 1, 0),
+        ("stocks_master", "", "bad_symbol", 1, 0),
+        ("stocks_master", "A.B" * 9, "bad_symbol", 1, 0),
+        ("stocks_master", "AAA", "duplicate_key", 1, 1),
+        ("stocks_master", "NEW", "appended", 1, 1),
+        ("stocks_master", "NEW", "duplicate_key", 1, 1),
+        ("stocks_master", "WIDE", "too_large", 1, 0),
+        ("stocks_master", "X" * 17, "too_large", 1, 0),
+    ]
+    first = contents(store)
+    assert [row[:3] for row in first["stocks_master"]] == [(4, "AAA", None), (5, "NEW", "New")]
+    assert [(*row[:2], row.revenue) for row in first["stock_income_data"]] == [(7, 4, 9), (8, 4, 5), (9, 5, 5)]
+    assert len(first.pop("append_rejects")) == 10
+    assert JOBS["checked_append"](spark, data, stored).where("outcome = 'appended'").isEmpty()
+    assert contents(store, first) == first
+
+
+def test_banned_characters_and_pullback_edges_are_settings(spark, data):
+    built = JOBS["master_build"](spark, data, Settings(banned_characters="Z"))
+    assert sorted(row.ticker for row in built.collect()) == ["A.B", "NEW"]
+    detail = JOBS["ticker_detail"](spark, data, Settings(pullback_edges=(-3, -2, -1, 99))).where("ticker = 'AAA'")
+    assert detail.first().pullback_category == "Deep"

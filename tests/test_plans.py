@@ -6,6 +6,7 @@ import pytest
 
 from lowtide.catalog import jobs
 from lowtide.plans.market import Market
+from tests.comparison import defined_rows
 
 JOBS = jobs()
 
@@ -51,6 +52,14 @@ def test_the_screens_day_reaches_the_scan_of_a_published_table(spark, data, stor
     assert "EqualTo(price_date,2026-04-20)" in plan and "Window" not in plan
 
 
+def test_the_screens_day_opens_only_its_month_also_after_an_upsert(spark, data, stored, plan_of):
+    JOBS["create_tables"](spark, data, stored)
+    assert JOBS["price_merge"](spark, data, stored).count() == len(defined_rows("price_merge", data))
+    plan = plan_of(Market(spark, data, stored).day_prices())
+    pruned = re.findall(r"PartitionFilters: \[[^\]]*segment#\d+ = 2026-04-01", plan)
+    assert len(pruned) == plan.count("FileScan") > 1
+
+
 def test_the_top_of_each_sector_is_cut_before_the_shuffle(spark, data, plan_of):
     assert re.search("WindowGroupLimit.*Partial", plan_of(JOBS["top_oversold_by_sector"](spark, data)))
 

@@ -1,40 +1,83 @@
 """Adjusting a split series gives back the series as it would have been without the splits."""
 
 import math
+from datetime import date
+
+import pytest
 
 from lowtide.plans.market import Market
+from lowtide.plans.quality.bars import split_audit
+from lowtide.plans.screens.backtest import candidate_backtest
 from lowtide.plans.technicals.indicators import split_adjusted_indicators
-from tests.builders import daily_bars, land, stock
+from tests.builders import DAY, at, daily_bars, land, split, stock, stored_periods
 from tests.comparison import assert_same_rows
 
 TRUE_CLOSES = [round(40 + 3 * math.sin(n / 3), 2) for n in range(90)]
 
 
-def landed(folder, closes_by_ticker) -> str:
+def landed(folder, closes_by_ticker, splits=()) -> str:
     master = [stock(n, ticker) for n, ticker in enumerate(closes_by_ticker)]
     bars = [bar for ticker, closes in closes_by_ticker.items() for bar in daily_bars(ticker, closes)]
-    return land(folder, stocks_master=master, price_bars=bars)
+    return land(folder, stocks_master=master, price_bars=bars, stock_splits=splits)
 
 
 def test_forward_and_reverse_splits_are_undone(spark, tmp_path):
     closes = [*TRUE_CLOSES[:30], None, *TRUE_CLOSES[31:]]
-    shares_then = [0.4] * 31 + [0.1] * 29 + [1] * 30
+    shares_then = [0.6] * 30 + [0.15] * 30 + [1.5] * 10 + [1] * 20
     quoted = [close and close * factor for close, factor in zip(closes, shares_then)]
-    adjusted = split_adjusted_indicators(spark, landed(tmp_path / "quoted", {"AAA": quoted}))
+    standing = [split("AAA", 59, 4), split("AAA", 59, 4), split("AAA", 29, 0.1, hours=1), split("AAA", 19, 1.5)]
+    corrected = [split("AAA", 29, 10), split("AAA", 9, 2), split("AAA", 9, None, hours=1)]
+    void = [split("AAA", -1, 2), split("aaa", 5, 2), split("AAA", 4, math.nan), split("AAA", 3, 0)]
+    data = landed(tmp_path / "quoted", {"AAA": quoted}, standing + corrected + void)
+    adjusted = split_adjusted_indicators(spark, data)
     unsplit = Market(spark, landed(tmp_path / "true", {"AAA": closes})).prices()
     assert_same_rows(adjusted.select(*unsplit.columns), unsplit)
-    ratios = adjusted.dropna(subset="split_ratio").orderBy("price_date")
-    assert [row.split_ratio for row in ratios.collect()] == [4, 0.1]
+    steps = adjusted.dropna(subset="step_status").orderBy("price_date").select("split_ratio", "step_status")
+    assert steps.collect() == [(4, "confirmed"), (0.1, "confirmed"), (1.5, "confirmed")]
 
 
-def test_spikes_crashes_and_long_silences_are_not_splits(spark, tmp_path):
+def test_unannounced_steps_are_flagged_and_rescale_nothing(spark, tmp_path):
     before, after = TRUE_CLOSES[:40], TRUE_CLOSES[41:]
     series = {
         "SPIKE": [*before, before[-1] * 10, *after],
         "ZERO": [*before, 0, -40, *after],
-        "CRASH": [*before, *(close * 0.6 for close in after)],
+        "CRASH": [*before, *(close * 0.53 for close in after)],
         "SILENT": [*before, *[None] * 30, *(close / 2 for close in after)],
+        "LAST": [*before, before[-1] * 10],
     }
     data = landed(tmp_path, series)
-    plain = Market(spark, data).prices()
-    assert_same_rows(split_adjusted_indicators(spark, data).select(*plain.columns), plain)
+    plain, adjusted = Market(spark, data).prices(), split_adjusted_indicators(spark, data)
+    assert_same_rows(adjusted.select(*plain.columns), plain)
+    flags = adjusted.select("stock_id", "step_status").dropna().collect()
+    assert sorted(flags) == [(0, "transient"), (0, "transient"), (2, "suspected"), (3, "suspected"), (4, "undecided")]
+
+
+def test_the_audit_at_its_edges(spark, tmp_path):
+    series = {"BOTH": [60, None, 0, 10, 10], "FLAT": [10, 10], "EDGE": [10, 10, 10, 13, 13, 13], "NEAR": [10, 12.9999]}
+    splits = [split("BOTH", 3, 2), split("BOTH", 1, 3), split("BOTH", 4, 5), split("FLAT", 0, 2)]
+    found = split_audit(spark, landed(tmp_path, series, splits)).collect()
+    assert sorted((row.stock_id, (DAY - row.price_date).days, *row[2:]) for row in found) == [
+        (0, 1, 6.0, 6.0, "confirmed"),
+        (1, 0, 1.0, 2.0, "not_shown"),
+        (2, 2, 10 / 13, None, "suspected"),
+    ]
+
+
+def test_the_backtest_sees_through_a_split_and_sells_a_delisted_stock(spark, tmp_path):
+    january, february, march = date(2026, 1, 31), date(2026, 2, 27), date(2026, 3, 10)
+    closes = [("DIP", february, 30), ("DIP", march, 15), ("GONE", january, 10), ("GONE", date(2026, 2, 5), 7)]
+    bars = daily_bars("DIP", list(range(70, 49, -1)), end=january) + daily_bars("PENNY", [5], end=january)
+    data = land(
+        tmp_path,
+        stocks_master=[stock(1, "DIP"), stock(2, "GONE"), stock(3, "PENNY")],
+        stock_income_data=stored_periods([(1, "annual", "2025-02-01", 9, 1), (1, "annual", "2026-02-01", 9, -1)]),
+        price_bars=bars + [bar for ticker, day, close in closes for bar in daily_bars(ticker, [close], end=day)],
+        stock_splits=[("DIP", date(2026, 2, 14), 2.0, at(0))],
+    )
+    found = sorted(candidate_backtest(spark, data).collect())
+    assert [(*row[:5], list(row[5:])) for row in found] == [
+        ("candidates", january, february, 1, 1, pytest.approx([1.2, 1.2, 1.2])),
+        ("candidates", february, march, 0, 0, pytest.approx([1, 1.2, 1.2])),
+        ("market", january, february, 2, 2, pytest.approx([0.95, 0.95, 1])),
+        ("market", february, march, 1, 0, pytest.approx([0.5, 0.475, 1])),
+    ]

@@ -1,15 +1,18 @@
 """Streams that are fed, stopped and started again end where the batch jobs do."""
 
+import os
 import random
 import time
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 from datetime import timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from lowtide.files import Files
+from lowtide.plans.loads.setup import create_tables
 from lowtide.streaming.income import LIVE_INCOME_REJECTS, stream_income_upsert
 from lowtide.streaming.monitor import stream_feed_monitor
 from lowtide.streaming.prices import (
@@ -21,7 +24,7 @@ from lowtide.streaming.prices import (
 )
 from lowtide.streaming.screen import stream_live_screen
 from tests.awkward import WAVE
-from tests.builders import DAY, at, daily_bars, download, entry, land, stock
+from tests.builders import DAY, at, daily_bars, download, entry, land, stock, unreadable
 from tests.comparison import assert_matches_definition
 
 MASTER = [stock(1, "AAA"), stock(2, "BBB"), stock(3, "CCC")]
@@ -47,6 +50,41 @@ def test_new_days_touch_only_their_own_rows_and_a_correction_those_after_it(spar
     assert feed(daily_bars("AAA", [999.0], end=DAY - timedelta(days=6), hours=50)) == 7
 
 
+def test_a_file_dated_a_year_back_is_still_read(spark, tmp_path, stored):
+    stream_latest_quotes(spark, land(tmp_path, price_bars=daily_bars("AAA", [7.0])), stored)
+    data = land(tmp_path, price_bars=daily_bars("BBB", [8.0]))
+    a_year_ago = time.time() - timedelta(days=365).total_seconds()
+    os.utime(max(Path(data, "price_bars.parquet").iterdir()), (a_year_ago, a_year_ago))
+    assert sorted(row.ticker for row in stream_latest_quotes(spark, data, stored).collect()) == ["AAA", "BBB"]
+
+
+def test_a_stream_refills_tables_that_were_reset(spark, tmp_path, stored):
+    data = land(tmp_path, stocks_master=MASTER, price_bars=daily_bars("AAA", WAVE))
+    for _ in range(2):
+        assert stream_price_indicators(spark, data, stored).count() == len(WAVE)
+        assert stream_feed_monitor(spark, data, stored).first().delivered == len(WAVE)
+        create_tables(spark, data, stored)
+
+
+def test_a_late_bar_opens_no_other_stocks_history(spark, tmp_path, store, stored):
+    stream_price_indicators(spark, land(tmp_path, stocks_master=MASTER, price_bars=daily_bars("AAA", WAVE)), stored)
+    of_other_stock = list(Path(store.root).glob("data/price_indicators_bars-*/*/*.parquet"))
+    stream_price_indicators(spark, land(tmp_path, price_bars=daily_bars("BBB", WAVE)), stored)
+    data = land(tmp_path, price_bars=daily_bars("BBB", [9.0], end=DAY - timedelta(days=3), hours=50))
+    with unreadable(of_other_stock):
+        assert_matches_definition(stream_price_indicators(spark, data, stored), "price_load", data)
+
+
+def test_an_old_repeat_opens_only_its_own_part_of_the_log(spark, tmp_path, store, stored):
+    old, middle, new = (daily_bars("AAA", [7.0], hours=24 * days) for days in (-400, -200, 0))
+    stream_feed_monitor(spark, land(tmp_path, price_bars=middle), stored)
+    in_between = list(Path(store.root).glob("data/feed_monitor_deliveries-*/*/*.parquet"))
+    stream_feed_monitor(spark, land(tmp_path, price_bars=old), stored)
+    with unreadable(in_between):
+        hours = stream_feed_monitor(spark, land(tmp_path, price_bars=old + new), stored)
+    assert hours.orderBy("hour_start").select("delivered", "distinct_rows").collect() == [(2, 1), (1, 1), (1, 1)]
+
+
 def test_a_correction_withdraws_an_alert_and_another_raises_it_again(spark, tmp_path, store, stored):
     def feed(bars) -> list:
         alerts = stream_oversold_alerts(spark, land(tmp_path, price_bars=bars), stored)
