@@ -1,6 +1,6 @@
 """Finding identifiers in one text: those of a known format, and candidates that merely look like one."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import regex
 import xxhash
@@ -66,7 +66,7 @@ def mentions(text: str | None) -> list[Mention]:
     return [(kind, start, end, _hash(text[start:end]), [*_patterns(rest, start, end)]) for kind, start, end in spans]
 
 
-def replace_spans(text: str, spans: list[tuple[str, int, int]], replacement) -> str:
+def replace_spans(text: str, spans: list[tuple[str, int, int]], replacement: Callable[[str, int], str]) -> str:
     """Put ``replacement(kind, length)`` in place of whatever each span covers beyond the spans before it."""
     pieces, done = [], 0
     for kind, start, end in sorted(spans, key=lambda span: (span[1], -span[2])):
@@ -81,7 +81,8 @@ def _is_candidate(found: str) -> bool:
 
 
 def _hash(found: str) -> int:
-    return xxhash.xxh3_64_intdigest(found.lower().encode()) >> 1
+    """The same number as Spark's ``xxhash64(lower(found))``."""
+    return int.from_bytes(xxhash.xxh64_digest(found.lower().encode(), seed=42), signed=True)
 
 
 def _patterns(text: str, start: int, end: int) -> Iterator[str]:

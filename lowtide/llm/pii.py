@@ -22,23 +22,26 @@ _INHERITED = 0.9
 _DOUBT = 1
 
 
-def find_personal_data(docs: DataFrame, min_confidence: float = 0.7, iterations: int = 3) -> DataFrame:
+def find_personal_data(
+    docs: DataFrame, min_confidence: float = 0.7, iterations: int = 3, known: DataFrame | None = None
+) -> DataFrame:
     """Add ``pii_spans``: (``kind``, ``start``, ``end``) in code points, in the order of ``KINDS``, then of starts.
 
     Seeds are always reported. A string that fills a pattern of ``min_confidence`` within ``iterations``
     steps is reported wherever it occurs, with the kind ``identifier``. Copies of a text add no evidence.
+    ``known`` may list further seeds, such as customer numbers, in a column ``identifier``; case is ignored.
     A null or empty text has no spans. All rows and other columns stay, repeated rows and null ids too.
     """
     extract = text_function(
         lambda: lambda texts: [[mentions(text) for text in texts.to_pylist()]],
         "mentions array<struct<kind: string, start: int, end: int, instance: bigint, patterns: array<string>>>",
     )
-    found = materialize(docs.select(row_key().alias("row_key"), F.inline(extract("text")["mentions"])), "mentions")
-    is_seed = F.col("kind") != DISCOVERED
-    edges = found.select(F.explode("patterns").alias("pattern"), "instance", is_seed.alias("is_seed")).distinct()
+    found = docs.select(row_key().alias("row_key"), F.inline(extract("text")["mentions"]))
+    found = materialize(_with_seed_marks(found, known), "mentions")
+    edges = found.select(F.explode("patterns").alias("pattern"), "instance", "is_seed").distinct()
     trusted = score_instances(materialize(edges, "pattern-graph"), min_confidence, iterations)
 
-    accepted = found.where(is_seed).unionByName(found.where(~is_seed).join(trusted, "instance", "left_semi"))
+    accepted = found.where("is_seed").unionByName(found.where("NOT is_seed").join(trusted, "instance", "left_semi"))
     ranked = F.struct(F.array_position(F.lit(list(KINDS)), F.col("kind")).alias("rank"), "kind", "start", "end")
     in_order = F.transform(F.sort_array(F.collect_set(ranked)), lambda span: span.dropFields("rank"))
     spans = accepted.groupBy("row_key").agg(in_order.alias("pii_spans"))
@@ -46,6 +49,14 @@ def find_personal_data(docs: DataFrame, min_confidence: float = 0.7, iterations:
     return marked.withColumn("pii_spans", F.coalesce("pii_spans", F.array()))
 
 
+def _with_seed_marks(found: DataFrame, known: DataFrame | None) -> DataFrame:
+    has_format = F.col("kind") != DISCOVERED
+    if known is None:
+        return found.withColumn("is_seed", has_format)
+    listed = known.select(F.xxhash64(F.lower("identifier")).alias("instance"), F.lit(True).alias("is_seed")).distinct()
+    return join_back(found, listed, ["instance"], "left").withColumn("is_seed", F.coalesce("is_seed", has_format))
+
+
 def score_instances(edges: DataFrame, min_confidence: float, iterations: int) -> DataFrame:
     """The (``instance``, ``confidence``) of each string that the graph vouches for, seeds aside.
 
@@ -70,12 +81,12 @@ def score_instances(edges: DataFrame, min_confidence: float, iterations: int) ->
     return trusted
 
 
-def redact_personal_data(docs: DataFrame, min_confidence: float = 0.7, iterations: int = 3) -> DataFrame:
-    """Replace each span of ``find_personal_data`` in the ``text`` by its kind, as in ``[EMAIL]``.
+def redact_personal_data(docs: DataFrame, **options) -> DataFrame:
+    """Replace each span that ``find_personal_data`` finds with these ``options`` by its kind, as in ``[EMAIL]``.
 
     Of spans that overlap, nothing is left. All rows and columns stay, and a null text stays null.
     """
-    marked = find_personal_data(docs.select("doc_id", "text", F.struct("*").alias("row")), min_confidence, iterations)
+    marked = find_personal_data(docs.select("doc_id", "text", F.struct("*").alias("row")), **options)
     redacted = with_fields(marked, text_function(lambda: _redact, "text string")("text", "pii_spans"))
     return redacted.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
 
