@@ -90,7 +90,7 @@ def mixed_texts(docs: DataFrame, mix: Mix) -> DataFrame:
     """The schedule with each piece's ``text``, white space kept. Sort by ``slot`` and ``position`` to read the mix."""
     columns = [name for name in mix.schedule.columns if name != "row_key"]
     pieces = mix.schedule.groupBy("row_key", "epoch").agg(F.collect_list(F.struct(*columns)).alias("pieces"))
-    texts = docs.select(row_key().alias("row_key"), F.col("text").cast("string")).distinct()
+    texts = docs.select(row_key().alias("row_key"), F.col("text").cast("string")).dropDuplicates(["row_key"])
 
     def cut(words: Column) -> Column:
         def with_text(piece: Column) -> Column:
