@@ -36,11 +36,23 @@ def broadcast_if_small(rows: DataFrame, purpose: str, bytes_per_row: Column | in
     return F.broadcast(table) if (measured["size"] or 0) <= MAX_BROADCAST_BYTES else table
 
 
-def attach(docs: DataFrame, found: DataFrame) -> DataFrame:
-    """Add the columns of ``found``, which has one row per ``row_key`` at most; null for the other documents."""
-    name = _unused_name(docs)
-    joined = docs.join(found.select(F.struct("*").alias(name)), row_key() == F.col(name)["row_key"], "left")
-    return _unpack(joined, name, [column for column in found.columns if column != "row_key"])
+def attach(rows: DataFrame, *lookups: tuple[Column, DataFrame]) -> DataFrame:
+    """Add columns from the first lookup that has a match, in place of any columns of the same names.
+
+    A lookup is a key of ``rows`` and a table whose first column holds that key, each value once at most.
+    The tables' other columns are the ones added, and are null where no table matches. Keys are computed
+    before any join, so a text that only serves a key is never shuffled.
+    """
+    keys = _unused_name(rows)
+    joined, matches = rows.withColumn(keys, F.struct(*(key.alias(str(n)) for n, (key, _) in enumerate(lookups)))), []
+    for number, (_, table) in enumerate(lookups):
+        key, *added = table.columns
+        match = _unused_name(joined)
+        packed = table.select(F.struct(F.col(key).alias("key"), F.struct(*added).alias("values")).alias(match))
+        joined = joined.join(packed, F.col(keys)[str(number)] == F.col(match)["key"], "left")
+        matches.append(match)
+    first = F.coalesce(*(F.col(match)["values"] for match in matches))
+    return _unpack(joined.withColumn(keys, first).drop(*matches), keys)
 
 
 def with_fields(rows: DataFrame, record: Column) -> DataFrame:
@@ -49,15 +61,14 @@ def with_fields(rows: DataFrame, record: Column) -> DataFrame:
     The struct passes through a generator, so that Spark cannot copy its computation into later filters.
     """
     name = _unused_name(rows)
-    held = rows.withColumn(name, F.explode(F.array(record)))
-    return _unpack(held, name, held.schema[name].dataType.names)
+    return _unpack(rows.withColumn(name, F.explode(F.array(record))), name)
 
 
 def text_function(prepare: Callable[[], Callable[..., list]], fields: str) -> Callable[..., Column]:
     """An Arrow function from a text, and any further columns, to a struct of ``fields``.
 
     ``prepare`` runs once per task. What it returns is called with slices of the columns and gives
-    one sequence of values per field.
+    one sequence of values per field. Bytes that are not valid UTF-8 arrive as replacement characters.
     """
     result = StructType.fromDDL(fields)
     arrow_fields = list(to_arrow_type(result))
@@ -69,7 +80,10 @@ def text_function(prepare: Callable[[], Callable[..., list]], fields: str) -> Ca
             columns = [pa.array(values, field.type) for values, field in zip(compute(*batch.columns), arrow_fields)]
             yield pa.StructArray.from_arrays(columns, fields=arrow_fields)
 
-    return lambda text, *others: apply(F.struct(as_column(text).cast("string").alias("text"), *others))
+    def call(text: ColumnOrName, *others: ColumnOrName) -> Column:
+        return apply(F.struct(F.make_valid_utf8(as_column(text).cast("string")).alias("text"), *others))
+
+    return call
 
 
 def _unused_name(rows: DataFrame) -> str:
@@ -79,5 +93,5 @@ def _unused_name(rows: DataFrame) -> str:
     return name
 
 
-def _unpack(rows: DataFrame, name: str, fields: list[str]) -> DataFrame:
-    return rows.withColumns({field: F.col(name)[field] for field in fields}).drop(name)
+def _unpack(rows: DataFrame, name: str) -> DataFrame:
+    return rows.withColumns({field: F.col(name)[field] for field in rows.schema[name].dataType.names}).drop(name)

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lowtide.functions.columns import bind
-from lowtide.llm.frames import broadcast_if_small
+from lowtide.llm.frames import attach, broadcast_if_small
 from lowtide.llm.license_templates import TEMPLATES
 from lowtide.operators.joins import join_back
 from lowtide.workspace import literal_row, materialize
@@ -50,23 +50,17 @@ def scan_licenses(
 
     vectors = _template_vectors(files.sparkSession, templates)
     matches = _best_matches(_passages(legal), vectors, len(templates)).where(F.col("similarity") >= min_similarity)
-    declared = broadcast_if_small(_declarations(legal, matches), "declared", 160 + 2 * F.octet_length("file.path"))
+    declared = materialize(_declarations(legal, matches), "declared")
+    directory = _directory(path).alias("directory")
+    inherited = _inherited(files.select(directory).distinct(), declared)
+    scanned = attach(files, (file_key, _findings(declared, "file")), (directory, _findings(inherited, "directory")))
+    return scanned.withColumn("license_origin", F.coalesce("license_origin", F.lit("none")))
 
-    placed = files.select(F.struct("*").alias("row"), file_key, _directory(path).alias("directory"))
-    inherited = broadcast_if_small(
-        _inherited(placed.select("directory").distinct(), declared), "inherited", 160 + 2 * F.octet_length("directory")
-    )
-    found = F.coalesce("declared", "inherited")
-    origin = F.coalesce("origin", F.when(F.col("inherited").isNotNull(), "inherited"), F.lit("none"))
-    row = (
-        F.col("row")
-        .withField("license", found["license"])
-        .withField("similarity", found["similarity"])
-        .withField("license_origin", origin)
-        .withField("license_path", found["path"])
-    )
-    joined = placed.join(declared, "file", "left").join(inherited, "directory", "left")
-    return joined.select(row.alias("row")).select("row.*")
+
+def _findings(declared: DataFrame, key: str) -> DataFrame:
+    said_where = F.col("origin").alias("license_origin"), F.col("declared.path").alias("license_path")
+    findings = declared.select(key, "declared.license", "declared.similarity", *said_where)
+    return broadcast_if_small(findings, "licenses", 64 + F.octet_length(F.to_json(F.struct(*findings.columns))))
 
 
 def _passages(legal: DataFrame) -> DataFrame:
@@ -163,4 +157,5 @@ def _inherited(directories: DataFrame, declared: DataFrame) -> DataFrame:
         ),
     )
     lineage = join_back(directories.withColumn("ancestor", F.explode(ancestors)), licensed, ["ancestor"])
-    return lineage.groupBy("directory").agg(F.max_by("declared", F.length("ancestor")).alias("inherited"))
+    nearest = F.max_by("declared", F.length("ancestor")).alias("declared")
+    return lineage.groupBy("directory").agg(nearest, F.lit("inherited").alias("origin"))

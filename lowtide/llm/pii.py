@@ -45,7 +45,7 @@ def find_personal_data(
     ranked = F.struct(F.array_position(F.lit(list(KINDS)), F.col("kind")).alias("rank"), "kind", "start", "end")
     in_order = F.transform(F.sort_array(F.collect_set(ranked)), lambda span: span.dropFields("rank"))
     spans = accepted.groupBy("row_key").agg(in_order.alias("pii_spans"))
-    marked = attach(docs, broadcast_if_small(spans, "personal-data", 64 + 64 * F.size("pii_spans")))
+    marked = attach(docs, (row_key(), broadcast_if_small(spans, "personal-data", 64 + 64 * F.size("pii_spans"))))
     return marked.withColumn("pii_spans", F.coalesce("pii_spans", F.array()))
 
 
