@@ -3,8 +3,12 @@
 Each stage takes the session, what the stage before it kept, and the corpus folder. All but the last
 return the columns that they were given. A stage's result is written to the shared checkpoint folder
 before the next one reads it, so a lost executor costs a part of one stage at most.
+
+As a command: ``spark-submit corpus_pipeline.py CORPUS_FOLDER OUTPUT_FOLDER``.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -63,3 +67,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    """Write the mix of a corpus folder as Parquet files whose order is the order of training."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("corpus", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the mix")
+    options = parser.parse_args()
+    spark = SparkSession.builder.appName("corpus pipeline").getOrCreate()
+    run(spark, options.corpus).orderBy("slot", "position").write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
