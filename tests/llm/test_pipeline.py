@@ -21,7 +21,7 @@ def folder_of(tmp_path, texts: list, languages: list) -> str:
     return corpus_folder(tmp_path, documents=docs, benchmark=table(item_id=[0], text=[ITEM]))
 
 
-def test_each_stage_acts_on_its_own_cases_and_keeps_the_rest(spark, tmp_path):
+def test_each_stage_acts_on_its_own_cases_and_keeps_the_rest(spark, tmp_path, monkeypatch):
     planted = {
         30: None,
         31: "",
@@ -47,7 +47,9 @@ def test_each_stage_acts_on_its_own_cases_and_keeps_the_rest(spark, tmp_path):
 
     pieces = sorted(mix(spark, docs, folder).collect(), key=lambda piece: piece[:2])
     assert abs(sum(len(words(piece.text)) for piece in pieces) - 1.5 * (30 * 150 + 81)) <= 1.5
-    assert sorted(corpus_pipeline.run(spark, folder).collect(), key=lambda piece: piece[:2]) == pieces
+    monkeypatch.setattr("sys.argv", ["corpus_pipeline.py", folder, str(tmp_path / "mix")])
+    corpus_pipeline.main()
+    assert sorted(spark.read.parquet(str(tmp_path / "mix")).collect(), key=lambda piece: piece[:2]) == pieces
 
 
 def test_an_empty_corpus(spark, tmp_path):
