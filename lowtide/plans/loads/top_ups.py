@@ -1,9 +1,10 @@
 """Merging top-up panels into the price table, at a cost that follows the new panels.
 
-Between merges the store remembers which panels it has parsed, their bars, and for every topped-up stock
-its head as of a *settled* day shortly before its last top-up. The next merge goes on from there, and
-reads only the bars and stored months since. A stock is worked through from its first day only if it has
-no head yet or a new panel reaches back before its settled day. Reloading the table discards all this.
+Between merges the store remembers which panels it has parsed, their bars, the last fetch that it has seen
+among the landed bars, and every stock's head as of a *settled* day shortly before its last bar. The next
+merge goes on from there, and reads only the bars and stored months since. A stock is worked through from
+its first day only if it has no head yet, or a new panel or fetch reaches back before its settled day.
+Reloading the table discards all this.
 """
 
 from datetime import date
@@ -27,16 +28,19 @@ from lowtide.operators.prices import (
 from lowtide.plans.market import Market
 from lowtide.sinks.store import PARTITION, Change
 from lowtide.sources.panels import panel_bars
-from lowtide.tables import PRICE_BARS, PRICE_PANELS, STOCK_DATA, Table, columns, required
+from lowtide.tables import PRICE_BARS, PRICE_PANELS, STOCK_DATA, Table, columns, optional, required
 from lowtide.workspace import materialize, materialize_and_measure, no_rows
 
-# Panels overlap and correct each other by a few days, so the last fortnight is not settled.
+# Panels overlap and correct each other by a few days, so a stock's last fortnight is not settled.
 _UNSETTLED_DAYS = 14
 
 _PANEL_ID = required("panel_id", LongType())
 _PANELS = Table("top_up_panels", columns(_PANEL_ID))
 _BARS = Table("top_up_bars", columns(*PRICE_BARS.schema, _PANEL_ID), partitioned_by=STOCK_DATA.partitioned_by)
-_TICKERS = Table("top_up_tickers", columns(required("ticker", StringType()), required("last_day", DateType())))
+_TICKERS = Table(
+    "top_up_tickers",
+    columns(required("ticker", StringType()), required("last_day", DateType()), optional("fetch_micros", LongType())),
+)
 _HEADS = Table("top_up_heads", columns(*HEAD, required("settled_before", DateType())), key=("stock_id",))
 
 
@@ -70,18 +74,32 @@ def _parse_new_panels(market: Market, change: Change) -> DataFrame:
     return change.append(_BARS, panel_bars(recent.join(unseen, "panel_id", "left_semi"))).rows
 
 
-def _stocks_to_update(market: Market, change: Change, new_bars: DataFrame) -> DataFrame:
-    """The stocks with new top-ups, or with old ones from before they were in the master, and their days."""
-    start = F.lit(market.settings.start_date)
-    new_days = new_bars.where(F.col("price_date") >= start).select(
-        "ticker", F.col("price_date").alias("last_day"), F.col("price_date").alias("first_new_day")
-    )
+def _note_arrivals(market: Market, change: Change, new_bars: DataFrame) -> DataFrame:
+    """Every ticker seen so far with its ``last_day``, and its ``first_new_day`` if anything has arrived for it."""
+    known, landed = change.read(_TICKERS), market.landed(PRICE_BARS)
+    if (last_fetch := known.agg(F.max("fetch_micros")).first()[0]) is not None:
+        landed = landed.where(F.col("fetched_at") > F.timestamp_micros(F.lit(last_fetch)))
     tickers = (
-        new_days.unionByName(change.read(_TICKERS), allowMissingColumns=True)
+        landed.withColumn("fetch_micros", F.unix_micros("fetched_at"))
+        .unionByName(new_bars, allowMissingColumns=True)
+        .where(F.col("price_date") >= market.settings.start_date)
+        .unionByName(known, allowMissingColumns=True)
         .groupBy("ticker")
-        .agg(F.max("last_day").alias("last_day"), F.min("first_new_day").alias("first_new_day"))
+        .agg(
+            F.max(F.coalesce("price_date", "last_day")).alias("last_day"),
+            F.min("price_date").alias("first_new_day"),
+            F.max("fetch_micros").alias("fetch_micros"),
+        )
     )
+    tickers = materialize(tickers, "arrivals")
     change.replace(_TICKERS, tickers)
+    return tickers
+
+
+def _stocks_to_update(market: Market, change: Change, new_bars: DataFrame) -> DataFrame:
+    """The stocks with new bars, or with old ones from before they were in the master, and the days to work on."""
+    start = F.lit(market.settings.start_date)
+    tickers = _note_arrivals(market, change, new_bars)
     has_usable_head = holds(F.col("settled_before") <= F.col("first_new_day"))
     resume_from = F.when(has_usable_head, F.col("settled_before")).otherwise(start)
     return (

@@ -134,7 +134,7 @@ class Market:
 
     def given_income(self) -> DataFrame:
         """The data folder's copy of the income table, for the stocks that the master has under the same id."""
-        same_stocks = self.landed(STOCKS_MASTER).join(self.master(), ["stock_id", "ticker"], "left_semi")
+        same_stocks = self.landed_or_empty(STOCKS_MASTER).join(self.master(), ["stock_id", "ticker"], "left_semi")
         return self.landed(STOCK_INCOME_DATA).join(same_stocks, "stock_id", "left_semi")
 
     def fresh_income(self) -> DataFrame:

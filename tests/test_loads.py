@@ -230,6 +230,8 @@ def test_a_merge_reads_only_what_its_new_panels_reach(spark, tmp_path, store, st
     land(Path(data), stocks_master=[stock(2, "LATE")], price_panels=[(0, at(0), [], "Date,AAA__High\n2025-06-01,500")])
     JOBS["price_merge"](spark, data, stored)
     assert_is_merged()
+    JOBS["price_merge"](spark, land(Path(data), price_bars=daily_bars("AAA", [400], end=recent, hours=99)), stored)
+    assert_is_merged()
     JOBS["price_load"](spark, data, stored)
     JOBS["price_merge"](spark, data, stored)
     assert_is_merged()
