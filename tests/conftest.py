@@ -1,6 +1,8 @@
 """Shared fixtures."""
 
 import os
+from collections.abc import Callable
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -53,6 +55,22 @@ def data_named(samples, awkward):
     return lambda name: awkward if name == "awkward" else str(samples / name)
 
 
+@pytest.fixture(scope="module")
+def side_by_side(request):
+    """Starts ``task(name)`` for every selected case of a test, a few at a time, and gives the futures by name.
+
+    Small jobs spend their time planning on one core, so this shortens the suite several times over.
+    """
+
+    def start(test: Callable, task: Callable[[str], object]) -> dict[str, Future]:
+        names = [item.callspec.params["name"] for item in request.session.items if item.function is test]
+        return {name: pool.submit(task, name) for name in names}
+
+    pool = ThreadPoolExecutor(4)
+    yield start
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.fixture
 def run(spark, tmp_path):
     """Runs the job of that name on all the rows that the test has landed so far."""

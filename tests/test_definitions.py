@@ -5,10 +5,10 @@ import shutil
 import pytest
 
 from lowtide.catalog import jobs
-from lowtide.definitions import has_definition
+from lowtide.definitions import definition_sql, has_definition
 from tests.awkward import awkward_tables
 from tests.builders import LANDED_TABLES, land
-from tests.comparison import assert_matches_definition
+from tests.comparison import assert_same_table, run_sql
 
 DEFINED_JOBS = {name: job for name, job in jobs().items() if has_definition(name)}
 
@@ -23,6 +23,11 @@ def market(samples, tmp_path_factory) -> str:
     return str(folder)
 
 
+@pytest.fixture(scope="module")
+def results(spark, market, side_by_side):
+    return side_by_side(test_job_matches_its_definition, lambda name: DEFINED_JOBS[name](spark, market).toArrow())
+
+
 @pytest.mark.parametrize("name", DEFINED_JOBS)
-def test_job_matches_its_definition(spark, market, name):
-    assert_matches_definition(DEFINED_JOBS[name](spark, market), name, market)
+def test_job_matches_its_definition(results, market, name):
+    assert_same_table(results[name].result(), run_sql(definition_sql(name), market))

@@ -16,9 +16,14 @@ def nothing(tmp_path_factory) -> str:
     return land(tmp_path_factory.mktemp("nothing"))
 
 
+@pytest.fixture(scope="module")
+def results(spark, nothing, side_by_side):
+    return side_by_side(test_no_rows_in_gives_no_rows_out, lambda name: JOBS[name](spark, nothing).collect())
+
+
 @pytest.mark.parametrize("name", sorted(JOBS.keys() - NEED_INDEX_MEMBERS))
-def test_no_rows_in_gives_no_rows_out(spark, nothing, name):
-    assert len(JOBS[name](spark, nothing).collect()) == FIXED_ROWS.get(name, 0)
+def test_no_rows_in_gives_no_rows_out(results, name):
+    assert len(results[name].result()) == FIXED_ROWS.get(name, 0)
 
 
 @pytest.mark.parametrize("name", sorted(NEED_INDEX_MEMBERS))
