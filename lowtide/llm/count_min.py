@@ -26,10 +26,12 @@ def estimated_repeats(rows: DataFrame, key: str, row_count: int, depth: int, cou
         raise ValueError("A sketch needs a depth of at least 1 and up to 1024 counters per key")
     width = max(ceil(counters_per_key * row_count), 1)
     counters = [level * width + F.pmod(F.xxhash64(F.lit(level), key), F.lit(width)) for level in range(depth)]
+    tiles = tile_count(rows.sparkSession, depth * row_count)
     full = merge_cells(
         rows.select(F.array(*counters).alias("counters")),
         _increments,
-        tile_size=ceil(depth * width / tile_count(rows.sparkSession, depth * row_count)),
+        tiles=tiles,
+        tile_size=ceil(depth * width / tiles),
         value_type="tinyint",
         merge=_saturating_sums,
         report=lambda cells, counts: {"full_counter": cells[counts == _REPEATED]},

@@ -103,7 +103,8 @@ def _own_shingle_counts(texts: DataFrame, shingle_words: int, threshold: Fractio
     """
     share = min(2 * (1 - threshold) + Fraction(1, 100), 1)
     greatest_hash = np.uint64(int(share * (2**64 - 1)))
-    cell_count = np.uint64(_TILE_SIZE * tile_count(texts.sparkSession, int(share * shingles)))
+    tiles = tile_count(texts.sparkSession, int(share * shingles))
+    cell_count = np.uint64(tiles * _TILE_SIZE)
 
     def claims(batches: Iterator[pa.RecordBatch]) -> Iterator[Cells]:
         for batch in text_slices(batches):
@@ -121,6 +122,7 @@ def _own_shingle_counts(texts: DataFrame, shingle_words: int, threshold: Fractio
     per_tile = merge_cells(
         texts.select("text"),
         claims,
+        tiles=tiles,
         tile_size=_TILE_SIZE,
         value_type="bigint",
         merge=sole_owners,

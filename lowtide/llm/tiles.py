@@ -26,6 +26,7 @@ def merge_cells(
     rows: DataFrame,
     cells_of: Callable[[Iterator[pa.RecordBatch]], Iterable[Cells]],
     *,
+    tiles: int,
     tile_size: int,
     value_type: str,
     merge: Merge,
@@ -34,6 +35,7 @@ def merge_cells(
 ) -> DataFrame:
     """Merge the (cell numbers, values) of ``cells_of`` within each partition, then across them tile by tile.
 
+    The array has ``tiles * tile_size`` cells, and each tile gets a task of its own.
     ``merge(values, starts)`` reduces each stretch of values to one and must not depend on their order.
     ``report(cells, values)`` turns a finished tile into columns of ``schema``. As partitions merge
     first, a hot cell sends one value per ``KEYS_PER_TILE`` keys, not one per row.
@@ -49,11 +51,11 @@ def merge_cells(
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for parts in _bundles(cells_of(batches)):
             cells, values = merged(parts)
-            tiles, places = np.divmod(cells, tile_size)
-            starts = _changes(tiles)
+            numbers, places = np.divmod(cells, tile_size)
+            starts = _changes(numbers)
             offsets = np.append(starts, len(cells)).astype(np.int32)
             packed = [pa.ListArray.from_arrays(offsets, column) for column in (places.astype(np.int32), values)]
-            yield pa.record_batch([tiles[starts], *packed], names=["tile", "places", "values"])
+            yield pa.record_batch([numbers[starts].astype(np.int32), *packed], names=["tile", "places", "values"])
 
     def unpacked(batch: pa.RecordBatch) -> Cells:
         places, values = (batch[name].flatten().to_numpy() for name in ("places", "values"))
@@ -65,8 +67,8 @@ def merge_cells(
             tile = [merged(tile + parts)]
         yield pa.record_batch(report(*tile[0]))
 
-    sent = rows.mapInArrow(send, f"tile bigint, places array<int>, values array<{value_type}>")
-    return sent.groupBy("tile").applyInArrow(receive, schema)
+    sent = rows.mapInArrow(send, f"tile int, places array<int>, values array<{value_type}>")
+    return sent.repartitionById(tiles, "tile").groupBy("tile").applyInArrow(receive, schema)
 
 
 def _changes(ordered: np.ndarray) -> np.ndarray:
