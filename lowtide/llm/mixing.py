@@ -32,12 +32,16 @@ class Mix:
     ``documents`` has, per input row: ``doc_id``, ``source``, its ``size`` in words, the ``source_size``, the
     source's ``target``, and the words ``taken`` from it, repeats counted.
 
-    ``schedule`` has one row per piece of a document in a block: the ``slot``, the piece's ``position`` in
-    it, ``source``, ``doc_id``, ``row_key``, ``epoch``, and its words from ``start`` up to ``end``.
+    ``pieces`` is the ``schedule`` with the key and the number of each piece's input row.
     """
 
     documents: DataFrame
-    schedule: DataFrame
+    pieces: DataFrame
+
+    @property
+    def schedule(self) -> DataFrame:
+        """One row per piece of a document in a block: its place in the mix, and its words from ``start`` to ``end``."""
+        return self.pieces.select("slot", "position", "source", "doc_id", "epoch", "start", "end")
 
 
 def plan_mix(
@@ -75,21 +79,20 @@ def plan_mix(
     )
     sized = sized.join(sources.withColumnRenamed("source", "name"), F.col("source").eqNullSafe(F.col("name")))
     pieces = _pieces(sized, corpus["rows"], block_words, seed)
-    schedule = materialize(pieces.join(_slots(sources, mix["slots"]), ["source_number", "block"]), "schedule")
+    pieces = materialize(pieces.join(_slots(sources, mix["slots"]), ["source_number", "block"]), "schedule")
 
-    taken = schedule.groupBy("row").agg(F.sum(F.col("end") - F.col("start")).alias("taken"))
+    taken = pieces.groupBy("row").agg(F.sum(F.col("end") - F.col("start")).alias("taken"))
     return Mix(
         documents=sized.join(taken, "row", "left").select(
             "row_key.doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"), "source"
         ),
-        schedule=schedule.select("slot", "position", "source", "row_key.doc_id", "row_key", "epoch", "start", "end"),
+        pieces=pieces.withColumn("doc_id", F.col("row_key.doc_id")),
     )
 
 
 def mixed_texts(docs: DataFrame, mix: Mix) -> DataFrame:
     """The schedule with each piece's ``text``, white space kept. Sort by ``slot`` and ``position`` to read the mix."""
-    columns = [name for name in mix.schedule.columns if name != "row_key"]
-    pieces = mix.schedule.groupBy("row_key", "epoch").agg(F.collect_list(F.struct(*columns)).alias("pieces"))
+    pieces = mix.pieces.groupBy("row_key", "row").agg(F.collect_list(F.struct(*mix.schedule.columns)).alias("pieces"))
     texts = docs.select(row_key().alias("row_key"), F.col("text").cast("string")).dropDuplicates(["row_key"])
 
     def cut(words: Column) -> Column:
