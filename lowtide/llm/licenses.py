@@ -11,7 +11,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lowtide.functions.columns import bind
+from lowtide.functions.columns import bind, differs
 from lowtide.llm.frames import attach, broadcast_if_small
 from lowtide.llm.license_templates import TEMPLATES
 from lowtide.operators.joins import join_back
@@ -46,11 +46,12 @@ def scan_licenses(
     is_license_file = F.coalesce(path.rlike(_LICENSE_FILE), F.lit(False))
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     legal = files.where(is_license_file | text.rlike(_LEGAL_WORD))
-    legal = materialize(legal.select(file_key, is_license_file.alias("is_license_file"), text.alias("text")), "legal")
+    passages = legal.select(file_key, F.explode(_passages(text, is_license_file)).alias("text"))
+    passages = materialize(passages.withColumn("passage", F.monotonically_increasing_id()), "passages")
 
     vectors = _template_vectors(files.sparkSession, templates)
-    matches = _best_matches(_passages(legal), vectors, len(templates)).where(F.col("similarity") >= min_similarity)
-    declared = materialize(_declarations(legal, matches), "declared")
+    matches = _best_matches(passages, vectors, len(templates), min_similarity)
+    declared = materialize(_declarations(passages, matches), "declared")
     directory = _directory(path).alias("directory")
     inherited = _inherited(files.select(directory).distinct(), declared)
     scanned = attach(files, (file_key, _findings(declared, "file")), (directory, _findings(inherited, "directory")))
@@ -63,25 +64,34 @@ def _findings(declared: DataFrame, key: str) -> DataFrame:
     return broadcast_if_small(findings, "licenses", 64 + F.octet_length(F.to_json(F.struct(*findings.columns))))
 
 
-def _passages(legal: DataFrame) -> DataFrame:
-    parts = F.concat(F.split("text", _SENTENCE_BREAK), F.split("text", _PARAGRAPH_BREAK))
-    whole = F.array_compact(F.array(F.when(F.col("is_license_file"), F.col("text"))))
-    # A notice may run over several paragraphs: take all from the first legal one to the last as well.
-    span = F.regexp_extract("text", rf"(?sm)^[^\n]*?(?:{_LEGAL_WORD})(?:.*(?:{_LEGAL_WORD}))?[^\n]*", 0)
-    passages = F.array_union(F.filter(F.array_append(parts, span), lambda part: part.rlike(_LEGAL_WORD)), whole)
-    return legal.distinct().select("file", F.posexplode(passages).alias("passage", "text"))
+def _passages(text: Column, is_license_file: Column) -> Column:
+    parts = F.concat(F.split(text, _SENTENCE_BREAK), F.split(text, _PARAGRAPH_BREAK))
+    whole = F.array_compact(F.array(F.when(is_license_file, text)))
+    # A notice may run over several paragraphs: take all from the first legal line to the last as well.
+    span = F.regexp_extract(text, rf"(?sm)^[^\n]*?(?:{_LEGAL_WORD})(?:.*(?:{_LEGAL_WORD}))?[^\n]*", 0)
+    return F.array_union(F.filter(F.array_append(parts, span), lambda part: part.rlike(_LEGAL_WORD)), whole)
 
 
 def _term_frequencies(texts: DataFrame, key: list[str]) -> DataFrame:
-    """A row for each word and each pair of neighbouring words of a text, with its damped frequency ``tf``."""
+    """A row for each word and each pair of neighbouring words of a text, with its damped frequency ``tf``.
 
-    def with_pairs(words: Column) -> Column:
+    The terms are counted inside their row, by sorting them, so this shuffles nothing.
+    """
+
+    def sorted_terms(words: Column) -> Column:
         pairs = F.transform(words, lambda word, at: F.concat(word, F.lit(" "), F.get(words, at + 1)))
-        return F.concat(words, F.array_compact(pairs))
+        return F.sort_array(F.concat(words, F.array_compact(pairs)))
+
+    def counted(terms: Column) -> Column:
+        def frequencies(ends: Column) -> Column:
+            uses = F.transform(ends, lambda end, n: end - F.coalesce(F.get(ends, n - 1), F.lit(-1)))
+            return F.zip_with(ends, uses, lambda end, count: F.struct(terms[end], 1 + F.log(count)))
+
+        last_places = F.transform(terms, lambda term, at: F.when(differs(term, F.get(terms, at + 1)), at))
+        return bind(F.array_compact(last_places), frequencies)
 
-    terms = bind(F.regexp_extract_all(F.lower("text"), F.lit(_TERM), 0), with_pairs)
-    uses = texts.select(*key, F.explode(terms).alias("term"))
-    return uses.groupBy(*key, "term").agg((1 + F.log(F.count("*"))).alias("tf"))
+    words = F.regexp_extract_all(F.lower("text"), F.lit(_TERM), 0)
+    return texts.select(*key, F.inline(bind(bind(words, sorted_terms), counted)).alias("term", "tf"))
 
 
 def _idf(licenses_with_term: Column, licenses: int) -> Column:
@@ -108,33 +118,46 @@ def _template_vectors(spark: SparkSession, templates: Mapping[str, Sequence[str]
     return broadcast_if_small(vectors, "templates", 64 + 64 * F.size("postings"))
 
 
-def _best_matches(passages: DataFrame, vectors: DataFrame, licenses: int) -> DataFrame:
-    """Each passage's closest ``license``, with the cosine ``similarity`` and the dot product as ``evidence``."""
-    key = ["file", "passage"]
+def _best_matches(passages: DataFrame, vectors: DataFrame, licenses: int, min_similarity: float) -> DataFrame:
+    """The closest ``license`` of each passage that has one, with the ``similarity`` and dot product as ``evidence``."""
     # Terms that no template has, such as the names and years in a notice, weigh like fairly common ones.
     weight = F.col("tf") * F.coalesce("idf", _idf(F.lit(licenses / 4), licenses))
-    terms = (
-        _term_frequencies(passages.repartition(*key), key)
-        .join(vectors, "term", "left")
-        .withColumns({"weight": weight, "norm": F.sqrt(F.sum(weight * weight).over(Window.partitionBy(*key)))})
+
+    def weighted_terms(texts: DataFrame, *key: str) -> DataFrame:
+        return _term_frequencies(texts, list(key)).join(vectors, "term", "left").withColumn("weight", weight)
+
+    # A cosine is at most the share of the norm that lies in the templates' terms. That rules out ordinary prose.
+    square = F.col("weight") ** 2
+    promising = (
+        weighted_terms(passages, "passage")
+        .groupBy("passage")
+        .agg(F.sqrt(F.sum(square)).alias("norm"), F.sqrt(F.sum(F.when(F.isnotnull("idf"), square))).alias("known"))
+        .where(F.round(F.col("known") / F.col("norm"), 6) >= min_similarity)
     )
     evidence = F.sum(F.col("weight") * F.col("unit"))
     cosines = (
-        terms.select(*key, "weight", "norm", F.inline("postings"))
-        .groupBy(*key, "license", "template")
+        weighted_terms(passages.join(promising, "passage"), "passage", "norm")
+        .select("passage", "weight", "norm", F.inline("postings"))
+        .groupBy("passage", "license", "template")
         .agg(F.round(evidence / F.max("norm"), 6).alias("similarity"), F.round(evidence, 6).alias("evidence"))
+        .where(F.col("similarity") >= min_similarity)
     )
     closest = F.min(F.struct(-F.col("similarity"), "license", "similarity", "evidence")).alias("closest")
-    best = cosines.groupBy(*key).agg(closest)
-    return best.select("file", "closest.license", "closest.similarity", "closest.evidence")
+    best = cosines.groupBy("passage").agg(closest)
+    return best.select("passage", "closest.license", "closest.similarity", "closest.evidence")
 
 
-def _declarations(legal: DataFrame, matches: DataFrame) -> DataFrame:
+def _declarations(passages: DataFrame, matches: DataFrame) -> DataFrame:
     """Per ``file``, what it has ``declared`` itself. The least of several declarations is the best supported."""
-    unmatched = legal.where("is_license_file").select("file", F.lit(UNRECOGNIZED), F.lit(0.0), F.lit(0.0))
-    declared = F.struct((-F.col("evidence")).alias("rank"), "license", "similarity", "file.path")
-    origin = F.when(F.col("file.path").rlike(_LICENSE_FILE), "license_file").otherwise("header")
-    return matches.union(unmatched).groupBy("file").agg(F.min(declared).alias("declared")).withColumn("origin", origin)
+    is_license_file = F.col("file.path").rlike(_LICENSE_FILE)
+    return (
+        passages.join(matches, "passage", "left")
+        .where(F.isnotnull("license") | is_license_file)
+        .fillna({"license": UNRECOGNIZED, "similarity": 0.0, "evidence": 0.0})
+        .groupBy("file")
+        .agg(F.min(F.struct(-F.col("evidence"), "license", "similarity", "file.path")).alias("declared"))
+        .withColumn("origin", F.when(is_license_file, "license_file").otherwise("header"))
+    )
 
 
 def _directory(path: Column) -> Column:
