@@ -24,9 +24,12 @@ from lowtide.operators.components import connected_components
 from lowtide.operators.joins import join_back
 from lowtide.workspace import materialize, materialize_and_measure
 
+LEADERS_PER_WAVE = (1, 8, 64, 512)
 POSTINGS_PER_SALT = 1000
 LINKS_PER_TASK = 1_000_000
 
+_GROUP = ("size", "prefix", "component")
+
 
 def near_duplicate_classes(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
     """Link documents whose Jaccard similarity reaches ``threshold``, and name the connected classes.
@@ -67,8 +70,7 @@ def similar_pairs(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.
     """
     exact = _exact(shingle_words, threshold)
     sets = shingle_sets(docs, shingle_words, exact)
-    members = _group_members(sets.ordered, exact).withColumn("component", F.lit(None).cast("bigint"))
-    links = _verified(_candidates(members, exact), sets.ordered, exact)
+    links = _verified(_candidates(_group_members(sets.ordered, exact), exact), sets.ordered, exact)
     return links, sets.documents.select("doc_id", "first_id")
 
 
@@ -79,18 +81,22 @@ def _exact(shingle_words: int, threshold: float) -> Fraction:
 
 
 def _classes(docs: DataFrame, shingle_words: int, threshold: float) -> DataFrame:
-    """Join in two waves, so that a huge class of near copies costs a linear number of comparisons.
+    """Join in waves, so that a huge class of near copies costs a linear number of comparisons.
 
-    The first compares each set with a few leaders only. The second is the complete join, less the
-    pairs that the first has already connected.
+    The early waves compare each set with a few leaders only, and with more where a crowd is still in
+    pieces. The last is the complete join, less the pairs that are already connected.
     """
     exact = _exact(shingle_words, threshold)
     sets = shingle_sets(docs, shingle_words, exact)
     members = materialize(_group_members(sets.ordered, exact), "groups")
-    stars = _stars(_verified(_leader_candidates(members, exact), sets.ordered, exact))
-    remaining = _candidates(materialize(_with_component(members, stars), "groups"), exact)
-    known = stars.select(F.col("parent").alias("left_id"), F.col("node").alias("right_id"))
-    stars = _stars(_verified(remaining, sets.ordered, exact).drop("jaccard").union(known))
+    stars = members.select(F.col("first_id").alias("node"), F.col("first_id").alias("parent")).limit(0)
+    for leaders in LEADERS_PER_WAVE:
+        pairs, found = materialize_and_measure(_leader_candidates(members, exact, leaders), "pairs", count=F.count("*"))
+        if not found["count"]:
+            break
+        stars = _stars(_verified(pairs, sets.ordered, exact), stars)
+        members = materialize(_with_group(_with_component(members, stars)), "groups")
+    stars = _stars(_verified(_candidates(members, exact), sets.ordered, exact), stars)
     return _with_component(sets.documents, stars).select(
         "doc_id", F.col("size").alias("n_shingles"), F.coalesce("component", "doc_id").alias("component_id"), "row_key"
     )
@@ -102,10 +108,15 @@ def _with_component(rows: DataFrame, stars: DataFrame) -> DataFrame:
 
 
 def _group_members(ordered: DataFrame, threshold: Fraction) -> DataFrame:
-    """Each set with the shared part of its ``prefix``, and the ``group`` of all with that size and prefix."""
+    """Each set with the shared part of its ``prefix``, its ``group``, and a ``component`` that is not known yet."""
     length = F.size("shared") - least_overlap(F.col("size"), threshold) + 1
     members = ordered.select("set_id", "first_id", "size", F.slice("shared", 1, length.cast("int")).alias("prefix"))
-    return members.withColumn("group", F.xxhash64("size", "prefix"))
+    return _with_group(members.withColumn("component", F.lit(None).cast("bigint")))
+
+
+def _with_group(members: DataFrame) -> DataFrame:
+    """A group's sets have the same size, prefix and component. Two groups with one hash only add candidates."""
+    return members.withColumn("group", F.xxhash64(*_GROUP))
 
 
 def _postings(groups: DataFrame, threshold: Fraction) -> DataFrame:
@@ -121,30 +132,40 @@ def _postings(groups: DataFrame, threshold: Fraction) -> DataFrame:
     return postings.withColumn("reach", reach).drop("prefix", "later_in_prefix")
 
 
-def _within_reach(other: str) -> Column:
-    return (F.col("size") <= F.col(f"{other}.reach")) & (F.col(f"{other}.size") <= F.col("reach"))
-
-
-def _leader_candidates(members: DataFrame, threshold: Fraction) -> DataFrame:
-    """Pair each set with the first of its group, and of the most promising group at each prefix shingle."""
-    groups = members.groupBy("group", "size", "prefix").agg(F.min("set_id").alias("head"))
-    postings = _postings(groups, threshold)
-    slack = (F.col("size") - F.col("reach")).alias("slack")
-    leaders = postings.groupBy("shingle").agg(F.min(F.struct(slack, "size", "reach", "head")).alias("leader"))
-    led = join_back(postings, leaders, ["shingle"]).where(_within_reach("leader")).select("group", "leader.head")
-    heads = led.union(groups.select("group", "head")).distinct()
-    return _distinct_pairs(join_back(members, heads, ["group"]), "set_id", "head")
+def _may_link(other: Column) -> Column:
+    """Whether a posting and another are within each other's reach and not known to be connected."""
+    within_reach = (F.col("size") <= other["reach"]) & (other["size"] <= F.col("reach"))
+    return within_reach & _may_differ(F.col("component"), other["component"])
+
+
+def _leader_candidates(members: DataFrame, threshold: Fraction, leaders: int) -> DataFrame:
+    """Pair the sets of each prefix shingle with that many of its most promising ones, if it has many more sets."""
+    seat = F.pmod(F.xxhash64("set_id"), F.lit(leaders)).alias("seat")
+    seated = members.groupBy("group", *_GROUP, seat).agg(F.min("set_id").alias("head"), F.count("*").alias("sets"))
+    postings = _postings(seated, threshold)
+    leader = F.struct((F.col("size") - F.col("reach")).alias("slack"), "head", "size", "reach", "component")
+    crowded = (
+        postings.groupBy("shingle", "seat")
+        .agg(F.min(leader).alias("leader"), F.sum("sets").alias("sets"))
+        .groupBy("shingle")
+        .agg(F.collect_list("leader").alias("leaders"), F.sum("sets").alias("crowd"))
+        .where(F.col("crowd") > max(4 * (leaders - 1), 1))
+    )
+    heads = F.explode(F.filter("leaders", _may_link)["head"]).alias("right_set")
+    led = join_back(postings, crowded, ["shingle"]).select("group", heads).distinct()
+    pairs = join_back(members, led, ["group"]).select(F.col("set_id").alias("left_set"), "right_set")
+    return pairs.where("left_set <> right_set")
 
 
 def _candidates(members: DataFrame, threshold: Fraction) -> DataFrame:
     """All pairs of sets that pass the filters, except those known to be in the same ``component``."""
-    members = members.withColumn("group", F.xxhash64("group", "component"))
-    groups = members.select("group", "component", "size", "prefix").distinct()
+    groups = members.select("group", *_GROUP).distinct()
     pairs = _group_pairs(materialize(_postings(groups, threshold), "postings"))
     for side in ("left", "right"):
-        expansion = members.select(F.col("group").alias(f"{side}_group"), F.col("set_id").alias(f"{side}_member"))
+        expansion = members.select(F.col("group").alias(f"{side}_group"), F.col("set_id").alias(side))
         pairs = pairs.join(expansion, f"{side}_group")
-    return _distinct_pairs(pairs, "left_member", "right_member")
+    ends = F.least("left", "right").alias("left_set"), F.greatest("left", "right").alias("right_set")
+    return materialize(pairs.select(*ends).where("left_set <> right_set").distinct(), "pairs")
 
 
 def _group_pairs(postings: DataFrame) -> DataFrame:
@@ -172,8 +193,7 @@ def _group_pairs(postings: DataFrame) -> DataFrame:
         .join(contested, "shingle")
         .select("shingle", "cell", F.explode(F.sequence(F.lit(0), F.col("salts") - 1)).alias("salt"))
     )
-    is_open = _within_reach("cell") & _may_differ(F.col("component"), F.col("cell.component"))
-    hits = probes.join(cells, ["shingle", "salt"]).where(is_open & (F.col("cell.size") <= F.col("size")))
+    hits = probes.join(cells, ["shingle", "salt"]).where(_may_link(F.col("cell"))).where("cell.size <= size")
     return hits.select("cell", F.col("group").alias("left_group")).join(index, "cell").drop("cell").distinct()
 
 
@@ -181,15 +201,13 @@ def _may_differ(left: Column, right: Column) -> Column:
     return F.coalesce(left != right, F.lit(True))
 
 
-def _distinct_pairs(rows: DataFrame, one: str, other: str) -> DataFrame:
-    ends = F.least(one, other).alias("left_set"), F.greatest(one, other).alias("right_set")
-    return rows.where(F.col(one) != F.col(other)).select(*ends).distinct()
-
-
 def _verified(pairs: DataFrame, ordered: DataFrame, threshold: Fraction) -> DataFrame:
-    for side in ("left", "right"):
-        content = F.struct("first_id", "size", "shared").alias(side)
-        pairs = pairs.join(ordered.select(F.col("set_id").alias(f"{side}_set"), content), f"{side}_set")
+    """The pairs that reach the threshold. A few leaders' sets are broadcast, so that no set moves once per pair."""
+    content = F.struct("first_id", "size", "shared")
+    lefts = ordered.select(F.col("set_id").alias("left_set"), content.alias("left"))
+    rights = lefts.toDF("right_set", "right").join(pairs.select("right_set").distinct(), "right_set")
+    rights = broadcast_if_small(rights, "partners", 96 + 8 * F.size("right.shared"))
+    pairs = pairs.join(lefts, "left_set").join(rights, "right_set")
     # Behind a generator the intersection is taken once, and not again inside the join's condition.
     compared = pairs.select(
         F.least("left.first_id", "right.first_id").alias("left_id"),
@@ -202,12 +220,12 @@ def _verified(pairs: DataFrame, ordered: DataFrame, threshold: Fraction) -> Data
     return linked.select("left_id", "right_id", (F.col("common") / union).alias("jaccard"))
 
 
-def _stars(links: DataFrame) -> DataFrame:
-    """(node, parent) for each linked id that is not its component's smallest, which is the parent.
+def _stars(links: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Each ``node`` that the links or ``earlier`` stars join to a smaller id, with the least as its ``parent``.
 
     Tasks first contract their own ``LINKS_PER_TASK`` links, which leaves few steps for the global search.
     """
-    links, measured = materialize_and_measure(links.select("left_id", "right_id"), "links", count=F.count("*"))
+    links, measured = materialize_and_measure(earlier.union(links.drop("jaccard")), "links", count=F.count("*"))
     tasks = max(ceil(measured["count"] / LINKS_PER_TASK), 1)
     contracted = links.repartition(tasks).mapInArrow(_contract, "node bigint, parent bigint")
     return materialize(contracted, "stars") if tasks == 1 else connected_components(contracted)

@@ -1,7 +1,7 @@
 """The grouped prefix join finds exactly what comparing all pairs finds."""
 
 import random
-from fractions import Fraction
+import sys
 from itertools import combinations
 
 import pytest
@@ -15,20 +15,27 @@ from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose, with_clashing_
 
 def shingles(text: str | None, width: int) -> frozenset:
     own = words((text or "").encode().lower().decode())
-    return frozenset(tuple(own[at : at + width]) for at in range(max(len(own) - width + 1, bool(own))))
+    starts = range(max(len(own) - width + 1, bool(own)))
+    return frozenset(sys.intern(" ".join(own[at : at + width])) for at in starts)
 
 
-def all_links(texts: list, width: int, threshold: float) -> dict[tuple[int, int], Fraction]:
+def all_links(texts: list, width: int, threshold: float) -> dict[tuple[int, int], float]:
     sets = [(number, own) for number, text in enumerate(texts) if (own := shingles(text, width))]
-    similarities = {(i, j): Fraction(len(a & b), len(a | b)) for (i, a), (j, b) in combinations(sets, 2)}
-    return {pair: value for pair, value in similarities.items() if value >= Fraction(str(threshold))}
+    links = {}
+    for (one, left), (other, right) in combinations(sets, 2):
+        union = len(left - right) + len(right)
+        common = len(left) + len(right) - union
+        if 100 * common >= round(100 * threshold) * union:
+            links[one, other] = common / union
+    return links
 
 
 def brute_force(texts: list, width: int, threshold: float) -> list[tuple]:
     labels = list(range(len(texts)))
     for one, other in all_links(texts, width, threshold):
         kept, replaced = sorted((labels[one], labels[other]))
-        labels = [kept if label == replaced else label for label in labels]
+        if kept != replaced:
+            labels = [kept if label == replaced else label for label in labels]
     return [(number, len(shingles(text, width)), labels[number]) for number, text in enumerate(texts)]
 
 
@@ -66,7 +73,7 @@ def test_pairs_hold_every_link_between_different_sets(spark):
     links, membership = similar_pairs(documents(spark, texts), 3, 0.7)
     sets = [shingles(text, 3) for text in texts]
     firsts = [sets.index(own) if own else None for own in sets]
-    expected = {pair: float(value) for pair, value in all_links(texts, 3, 0.7).items() if set(pair) <= set(firsts)}
+    expected = {pair: value for pair, value in all_links(texts, 3, 0.7).items() if set(pair) <= set(firsts)}
     assert sorted(links.collect()) == sorted((*pair, value) for pair, value in expected.items())
     assert by_id(membership) == list(enumerate(firsts))
 
@@ -79,21 +86,38 @@ def test_the_threshold_itself_links_and_long_texts_count_whole(spark):
     assert [row.component_id for row in found] == [0, 0, 2, 3, 3, 5]
 
 
-def test_a_large_class_of_near_copies_needs_few_comparisons(spark, monkeypatch):
-    compared, verified = [], jaccard_join._verified
+@pytest.fixture
+def compared(monkeypatch) -> list[int]:
+    """Fills with the number of pairs that each wave verifies."""
+    counts, verified = [], jaccard_join._verified
 
     def counting(pairs, *others):
-        compared.append(pairs.count())
+        counts.append(pairs.count())
         return verified(pairs, *others)
 
     monkeypatch.setattr(jaccard_join, "_verified", counting)
-    base = words(prose(1, 150))
-    texts = [" ".join([*base[: n % 150], f"edit{n}", *base[n % 150 + 1 :]]) for n in range(1500)]
+    return counts
+
+
+def edited(text: str, seed: int, edits: int) -> str:
+    places = random.Random(seed).sample(range(len(words(text))), edits)
+    return " ".join(f"edit{seed}" if at in places else word for at, word in enumerate(words(text)))
+
+
+def test_a_large_class_of_near_copies_needs_few_comparisons(spark, compared):
+    texts = [edited(prose(1, 150), seed, 1) for seed in range(1500)]
     found = near_duplicate_classes(documents(spark, texts + texts[:1] * 1500))
     assert found.groupBy("component_id").count().collect() == [(0, 3000)]
     assert sum(compared) < 20 * len(texts)
 
 
+def test_so_does_a_crowd_in_which_few_pairs_link(spark, compared):
+    start, middle, end = prose(1, 5), prose(2, 140), prose(3, 5)
+    texts = [f"{start} {edited(middle, seed, 1 + seed % 2)} {end}" for seed in range(1200)]
+    assert by_id(near_duplicate_classes(documents(spark, texts), 4, 0.85)) == brute_force(texts, 4, 0.85)
+    assert sum(compared) < 50 * len(texts)
+
+
 def test_one_row_of_each_class_stays_with_its_columns(spark):
     text, other = prose(1, 200), prose(2, 200)
     rows = [(3, text), (3, text), (4, f"{text} more"), (None, text), (5, other), (None, "alone"), (6, None), (7, None)]
