@@ -14,17 +14,19 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lowtide.functions.columns import bind
-from lowtide.llm.frames import SPACE, with_fields, words_of
+from lowtide.llm.frames import with_fields, words_of
 from lowtide.llm.text_statistics import (
-    RARER_CLASSES,
+    CHARACTER_CLASSES,
     character_counts,
     duplicate_line_count,
     jensen_shannon_distance,
+    rarer_characters,
     repeated_word_count,
     symbol_count,
 )
 
 _LEAST_SHARE = 1e-4
+_DISTANCES = ("character_distance", "word_distance")
 _PROFILES = "array<struct<lang: string, characters: array<double>, words: array<string>, shares: array<double>>>"
 
 
@@ -64,12 +66,11 @@ def learn_profiles(
     The ``max_languages`` largest languages that have ``min_chars`` characters get a profile, which bounds
     what is collected. Equally common words are taken by code point.
     """
-    length = F.length("text")
-    texts = docs.select(F.col("lang").cast("string"), F.col("text").cast("string")).where(length > 0)
-    word_chars = length - F.regexp_count("text", F.lit(SPACE))
-    counted = texts.withColumn("counts", bind(word_chars, lambda chars: character_counts(F.col("text"), chars)))
+    text, length = F.col("text"), F.length("text")
+    texts = docs.select(F.col("lang").cast("string"), text.cast("string")).where(length > 0)
+    counted = texts.withColumn("counts", bind(rarer_characters(text), lambda rarer: character_counts(text, rarer)))
     # In thousandths a share has few values, so the exact median needs little memory however large the language.
-    medians = [F.median(F.round(F.col("counts")[place] / length, 3)) for place in range(len(RARER_CLASSES) + 3)]
+    medians = [F.median(F.round(F.col("counts")[place] / length, 3)) for place in range(CHARACTER_CLASSES)]
     characters = counted.groupBy("lang").agg(F.array(*medians).alias("medians"), F.sum(length).alias("n_chars"))
     largest = characters.where(F.col("n_chars") >= min_chars).orderBy(F.desc("n_chars"), "lang")
     languages = largest.limit(max_languages).collect()
@@ -121,7 +122,8 @@ def judge_quality(
     candidates = bind(own, lambda found: F.when(F.size(found) > 0, found).otherwise(known))
     vocabulary = sorted({word for profile in profiles for word in profile.words})
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    measured = with_fields(docs, bind(words_of(text), lambda words: _measure(text, words, candidates, vocabulary)))
+    parts = F.struct(text.alias("text"), words_of(text).alias("words"), rarer_characters(text).alias("rarer"))
+    measured = with_fields(docs, bind(parts, lambda found: _measure(found, candidates, vocabulary)))
 
     n_words, n_chars = F.col("n_words"), F.col("word_chars")
     # A squared distance rises by half the share of stray characters, and by chance by bins / (8 n ln 2).
@@ -139,33 +141,24 @@ def judge_quality(
     return measured.withColumns({"base_failed": base_failed, "reason": reason, "kept": reason.isNull()})
 
 
-def _measure(text: Column, words: Column, profiles: Column, vocabulary: list[str]) -> Column:
-    def record(word_chars: Column, nearest: Column) -> Column:
-        counts = {
-            "n_words": F.size(words),
-            "word_chars": word_chars,
-            "n_symbols": symbol_count(text),
-            "n_dup_lines": duplicate_line_count(text),
-            "n_repeat_words": repeated_word_count(words),
-        }
-        distances = (nearest[name].alias(name) for name in ("character_distance", "word_distance"))
-        return F.struct(*(count.cast("bigint").alias(name) for name, count in counts.items()), *distances)
-
-    def nearest(seen: Column) -> Column:
-        return F.array_min(F.transform(profiles, lambda profile: _distances(seen, profile)))
-
-    def observed(word_chars: Column) -> Column:
-        return F.struct(
-            character_counts(text, word_chars).alias("characters"),
-            F.when(word_chars > 0, F.length(text)).alias("n_chars"),
-            F.filter(words, lambda word: word.isin(vocabulary)).alias("common"),
-            F.size(words).alias("n_words"),
-        )
-
-    return bind(
-        F.length(F.concat_ws("", words)),
-        lambda word_chars: bind(bind(observed(word_chars), nearest), lambda found: record(word_chars, found)),
+def _measure(parts: Column, profiles: Column, vocabulary: list[str]) -> Column:
+    text, words, rarer = parts["text"], parts["words"], parts["rarer"]
+    counts = {
+        "n_words": F.size(words),
+        "word_chars": F.length(F.concat_ws("", words)),
+        "n_symbols": symbol_count(rarer),
+        "n_dup_lines": duplicate_line_count(text),
+        "n_repeat_words": repeated_word_count(words),
+    }
+    histograms = F.struct(
+        character_counts(text, rarer).alias("characters"),
+        F.when(F.size(words) > 0, F.length(text)).alias("n_chars"),
+        F.filter(words, lambda word: word.isin(vocabulary)).alias("common"),
+        F.size(words).alias("n_words"),
     )
+    nearest = bind(histograms, lambda seen: F.array_min(F.transform(profiles, lambda own: _distances(seen, own))))
+    named = [count.cast("bigint").alias(name) for name, count in counts.items()]
+    return bind(nearest, lambda found: F.struct(*named, *(found[name].alias(name) for name in _DISTANCES)))
 
 
 def _distances(seen: Column, profile: Column) -> Column:

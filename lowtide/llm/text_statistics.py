@@ -9,9 +9,21 @@ from lowtide.functions.columns import bind
 from lowtide.llm.frames import WORD
 
 SYMBOL = r"[#*$%&|<>]"
-# The classes of a character histogram, after the letters a to z and white space. Each takes its
-# characters from what the classes before it leave; the last class is whatever remains.
-RARER_CLASSES = {"upper case": r"\p{Lu}", "other letters": r"[\p{L}\p{M}]", "punctuation": "[.,]", "digits": r"\p{N}"}
+# The classes of a character histogram are the letters a to z, spaces, these, and whatever remains.
+# Each takes its characters from what the classes before it leave.
+RARER_CLASSES = {
+    "line ends and tabs": r"[\x09-\x0D]",
+    "upper case": r"\p{Lu}",
+    "other letters": r"[\p{L}\p{M}]",
+    "punctuation": "[.,]",
+    "digits": r"\p{N}",
+}
+CHARACTER_CLASSES = len(RARER_CLASSES) + 3
+
+
+def rarer_characters(text: Column) -> Column:
+    """The text without spaces and the letters a to z. It is short, so further patterns cost little."""
+    return F.regexp_replace(text, "[a-z ]+", "")
 
 
 def symbol_count(text: Column) -> Column:
@@ -51,8 +63,8 @@ def repeated_word_count(words: Column, width: int = 3) -> Column:
     return F.when(F.size(words) > width, covered(repeats["start"])).otherwise(0)
 
 
-def character_counts(text: Column, word_chars: Column) -> Column:
-    """How many characters are a to z, white space, in each of ``RARER_CLASSES``, and anything else."""
+def character_counts(text: Column, rarer: Column) -> Column:
+    """How many characters of a text are in each class, given its ``rarer_characters``."""
 
     def peeled(rest: Column, patterns: list[str]) -> Column:
         if not patterns:
@@ -62,11 +74,11 @@ def character_counts(text: Column, word_chars: Column) -> Column:
             lambda left: F.array_prepend(peeled(left, patterns[1:]), F.length(rest) - F.length(left)),
         )
 
-    def all_classes(rare: Column) -> Column:
-        usual = F.array(word_chars - F.length(rare), F.length(text) - word_chars)
-        return F.concat(usual, peeled(rare, list(RARER_CLASSES.values())))
+    def all_classes(not_spaces: Column) -> Column:
+        usual = F.array(not_spaces - F.length(rarer), F.length(text) - not_spaces)
+        return F.concat(usual, peeled(rarer, list(RARER_CLASSES.values())))
 
-    return bind(F.regexp_replace(text, r"[a-z\x20\x09-\x0D]+", ""), all_classes)
+    return bind(F.length(F.replace(text, F.lit(" "))), all_classes)
 
 
 def jensen_shannon_distance(counts: Column, total: Column, shares: Column) -> Column:

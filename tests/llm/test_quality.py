@@ -33,7 +33,8 @@ def plain_counts(text: str | None) -> tuple:
 
 
 def character_shares(text: str) -> list[float]:
-    tests = [lambda c: "a" <= c <= "z", str.isspace, str.isupper, str.isalpha, ".,".__contains__, str.isdigit, bool]
+    usual = [lambda character: "a" <= character <= "z", " ".__eq__]
+    tests = [*usual, str.isspace, str.isupper, str.isalpha, ".,".__contains__, str.isdigit, bool]
     classes = Counter(next(n for n, test in enumerate(tests) if test(character)) for character in text)
     return [classes[n] / len(text) for n in range(len(tests))]
 
