@@ -52,13 +52,16 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: flo
     )
     affected = broadcast_if_small(fates.where("count > 1 OR NOT stays").drop("count"), "duplicates")
     is_affected = row_key() == affected["row_key"]
+    unaffected = docs.join(affected, is_affected, "left_anti")
+    if affected.where("stays").isEmpty():
+        return unaffected
     # Of a kept row that is repeated, the copy with the least content stays, so that reruns agree.
     repeated = (
         docs.join(affected.where("stays"), is_affected, "left_semi")
         .groupBy(row_key())
         .agg(F.min_by(F.struct("*"), F.to_json(F.struct("*"))).alias("row"))
     )
-    return docs.join(affected, is_affected, "left_anti").union(repeated.select("row.*"))
+    return unaffected.union(repeated.select("row.*"))
 
 
 def similar_pairs(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> tuple[DataFrame, DataFrame]:
@@ -94,7 +97,7 @@ def _classes(docs: DataFrame, shingle_words: int, threshold: float) -> DataFrame
         pairs, found = materialize_and_measure(_leader_candidates(members, exact, leaders), "pairs", count=F.count("*"))
         if not found["count"]:
             break
-        stars = _stars(_verified(pairs, sets.ordered, exact), stars)
+        stars = _stars(_verified(pairs, sets.ordered, exact, few_on_the_right=leaders > 1), stars)
         members = materialize(_with_group(_with_component(members, stars)), "groups")
     stars = _stars(_verified(_candidates(members, exact), sets.ordered, exact), stars)
     return _with_component(sets.documents, stars).select(
@@ -201,12 +204,14 @@ def _may_differ(left: Column, right: Column) -> Column:
     return F.coalesce(left != right, F.lit(True))
 
 
-def _verified(pairs: DataFrame, ordered: DataFrame, threshold: Fraction) -> DataFrame:
-    """The pairs that reach the threshold. A few leaders' sets are broadcast, so that no set moves once per pair."""
+def _verified(pairs: DataFrame, ordered: DataFrame, threshold: Fraction, few_on_the_right: bool = False) -> DataFrame:
+    """The pairs that reach the threshold. The leaders of crowds are broadcast, so that no set moves once per pair."""
     content = F.struct("first_id", "size", "shared")
     lefts = ordered.select(F.col("set_id").alias("left_set"), content.alias("left"))
-    rights = lefts.toDF("right_set", "right").join(pairs.select("right_set").distinct(), "right_set")
-    rights = broadcast_if_small(rights, "partners", 96 + 8 * F.size("right.shared"))
+    rights = lefts.toDF("right_set", "right")
+    if few_on_the_right:
+        wanted = rights.join(pairs.select("right_set").distinct(), "right_set")
+        rights = broadcast_if_small(wanted, "leaders", 96 + 8 * F.size("right.shared"))
     pairs = pairs.join(lefts, "left_set").join(rights, "right_set")
     # Behind a generator the intersection is taken once, and not again inside the join's condition.
     compared = pairs.select(

@@ -91,9 +91,9 @@ def compared(monkeypatch) -> list[int]:
     """Fills with the number of pairs that each wave verifies."""
     counts, verified = [], jaccard_join._verified
 
-    def counting(pairs, *others):
+    def counting(pairs, *others, **options):
         counts.append(pairs.count())
-        return verified(pairs, *others)
+        return verified(pairs, *others, **options)
 
     monkeypatch.setattr(jaccard_join, "_verified", counting)
     return counts
