@@ -15,6 +15,8 @@ from lowtide.workspace import materialize_and_measure
 SPACE = r"[\x20\x09-\x0D]"
 WORD = r"[^\x20\x09-\x0D]+"
 MAX_BROADCAST_BYTES = 32 << 20
+# Fresh keys get the very type that stored ones have, as a cast in a join would cost a further shuffle.
+ROW_KEY_TYPE = "struct<doc_id: bigint, text_hash: bigint>"
 
 
 def words_of(text: ColumnOrName) -> Column:
@@ -24,7 +26,7 @@ def words_of(text: ColumnOrName) -> Column:
 
 def row_key() -> Column:
     """Identifies a document even if its ``doc_id`` is null or used twice. Only repeated rows share a key."""
-    return F.struct(F.col("doc_id").cast("bigint").alias("doc_id"), F.xxhash64("text").alias("text_hash"))
+    return F.struct("doc_id", F.xxhash64("text")).cast(ROW_KEY_TYPE)
 
 
 def broadcast_if_small(rows: DataFrame, purpose: str, bytes_per_row: Column | int = 48) -> DataFrame:

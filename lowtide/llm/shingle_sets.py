@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lowtide.llm.frames import broadcast_if_small, row_key
+from lowtide.llm.frames import ROW_KEY_TYPE, broadcast_if_small, row_key
 from lowtide.llm.tiles import Cells, merge_cells, tile_count
 from lowtide.llm.words import Hashes, Words, mix, text_slices
 from lowtide.operators.joins import join_back
@@ -48,7 +48,7 @@ def shingle_sets(docs: DataFrame, shingle_words: int, threshold: Fraction) -> Sh
     profiles, measured = materialize_and_measure(
         texts.mapInArrow(
             partial(_profiles, shingle_words),
-            "row_key struct<doc_id: bigint, text_hash: bigint>, size bigint, digest bigint, check bigint",
+            f"row_key {ROW_KEY_TYPE}, size bigint, digest bigint, check bigint",
         ),
         "profiles",
         shingles=F.coalesce(F.sum("size"), F.lit(0)),

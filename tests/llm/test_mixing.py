@@ -80,6 +80,10 @@ def test_the_pieces_of_an_epoch_rebuild_their_document(docs, mix):
     assert taken == Counter({row.doc_id: row.taken for row in mix.documents.collect()})
 
 
+def test_no_cast_of_the_key_makes_the_texts_move_twice(docs, mix):
+    assert "cast(row_key" not in mixed_texts(docs, mix)._jdf.queryExecution().executedPlan().toString()
+
+
 def test_the_seed_alone_decides_the_shuffle(docs, mix, many_partitions):
     def schedule(planned):
         return sorted(planned.schedule.collect(), key=lambda piece: piece[:2])
