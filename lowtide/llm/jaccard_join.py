@@ -29,6 +29,7 @@ POSTINGS_PER_SALT = 1000
 LINKS_PER_TASK = 1_000_000
 
 _GROUP = ("size", "prefix", "component")
+_BYTES_PER_PAIR = 64
 
 
 def near_duplicate_classes(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
@@ -94,8 +95,8 @@ def _classes(docs: DataFrame, shingle_words: int, threshold: float) -> DataFrame
     members = materialize(_group_members(sets.ordered, exact), "groups")
     stars = members.select(F.col("first_id").alias("node"), F.col("first_id").alias("parent")).limit(0)
     for leaders in LEADERS_PER_WAVE:
-        pairs, found = materialize_and_measure(_leader_candidates(members, exact, leaders), "pairs", count=F.count("*"))
-        if not found["count"]:
+        pairs = broadcast_if_small(_leader_candidates(members, exact, leaders), "pairs", _BYTES_PER_PAIR)
+        if pairs.isEmpty():
             break
         stars = _stars(_verified(pairs, sets.ordered, exact, few_on_the_right=leaders > 1), stars)
         members = materialize(_with_group(_with_component(members, stars)), "groups")
@@ -168,7 +169,7 @@ def _candidates(members: DataFrame, threshold: Fraction) -> DataFrame:
         expansion = members.select(F.col("group").alias(f"{side}_group"), F.col("set_id").alias(side))
         pairs = pairs.join(expansion, f"{side}_group")
     ends = F.least("left", "right").alias("left_set"), F.greatest("left", "right").alias("right_set")
-    return materialize(pairs.select(*ends).where("left_set <> right_set").distinct(), "pairs")
+    return broadcast_if_small(pairs.select(*ends).where("left_set <> right_set").distinct(), "pairs", _BYTES_PER_PAIR)
 
 
 def _group_pairs(postings: DataFrame) -> DataFrame:
@@ -208,10 +209,9 @@ def _verified(pairs: DataFrame, ordered: DataFrame, threshold: Fraction, few_on_
     """The pairs that reach the threshold. The leaders of crowds are broadcast, so that no set moves once per pair."""
     content = F.struct("first_id", "size", "shared")
     lefts = ordered.select(F.col("set_id").alias("left_set"), content.alias("left"))
-    rights = lefts.toDF("right_set", "right")
+    rights = lefts.toDF("right_set", "right").join(pairs.select("right_set").distinct(), "right_set")
     if few_on_the_right:
-        wanted = rights.join(pairs.select("right_set").distinct(), "right_set")
-        rights = broadcast_if_small(wanted, "leaders", 96 + 8 * F.size("right.shared"))
+        rights = broadcast_if_small(rights, "leaders", 96 + 8 * F.size("right.shared"))
     pairs = pairs.join(lefts, "left_set").join(rights, "right_set")
     # Behind a generator the intersection is taken once, and not again inside the join's condition.
     compared = pairs.select(
