@@ -143,20 +143,23 @@ def _may_link(other: Column) -> Column:
 
 
 def _leader_candidates(members: DataFrame, threshold: Fraction, leaders: int) -> DataFrame:
-    """Pair the sets of each prefix shingle with that many of its most promising ones, if it has many more sets."""
+    """Pair the sets of each prefix shingle with that many of its most promising ones. Only crowds get several."""
     seat = F.pmod(F.xxhash64("set_id"), F.lit(leaders)).alias("seat")
     seated = members.groupBy("group", *_GROUP, seat).agg(F.min("set_id").alias("head"), F.count("*").alias("sets"))
     postings = _postings(seated, threshold)
+    if leaders > 1:
+        sizes = postings.groupBy("shingle").agg(F.sum("sets").alias("sets"), _is_contested().alias("is_contested"))
+        crowded = sizes.where(F.col("is_contested") & (F.col("sets") > 4 * leaders)).select("shingle")
+        postings = postings.join(broadcast_if_small(crowded, "crowds"), "shingle")
     leader = F.struct((F.col("size") - F.col("reach")).alias("slack"), "head", "size", "reach", "component")
-    crowded = (
+    chosen = (
         postings.groupBy("shingle", "seat")
-        .agg(F.min(leader).alias("leader"), F.sum("sets").alias("sets"))
+        .agg(F.min(leader).alias("leader"))
         .groupBy("shingle")
-        .agg(F.collect_list("leader").alias("leaders"), F.sum("sets").alias("crowd"))
-        .where(F.col("crowd") > max(4 * (leaders - 1), 1))
+        .agg(F.collect_list("leader").alias("leaders"))
     )
     heads = F.explode(F.filter("leaders", _may_link)["head"]).alias("right_set")
-    led = join_back(postings, crowded, ["shingle"]).select("group", heads).distinct()
+    led = join_back(postings, chosen, ["shingle"]).select("group", heads).distinct()
     pairs = join_back(members, led, ["group"]).select(F.col("set_id").alias("left_set"), "right_set")
     return pairs.where("left_set <> right_set")
 
@@ -183,10 +186,7 @@ def _group_pairs(postings: DataFrame) -> DataFrame:
     index = postings.where(F.col("size") <= F.col("reach")).select(cell, F.col("group").alias("right_group"))
     contested = (
         postings.groupBy("shingle")
-        .agg(
-            F.ceil(F.count("*") / POSTINGS_PER_SALT).alias("salts"),
-            _may_differ(F.min("component"), F.max("component")).alias("is_contested"),
-        )
+        .agg(F.ceil(F.count("*") / POSTINGS_PER_SALT).alias("salts"), _is_contested().alias("is_contested"))
         .where("is_contested")
     )
     contested = materialize(contested.drop("is_contested"), "contested")
@@ -201,6 +201,11 @@ def _group_pairs(postings: DataFrame) -> DataFrame:
     return hits.select("cell", F.col("group").alias("left_group")).join(index, "cell").drop("cell").distinct()
 
 
+def _is_contested() -> Column:
+    """An aggregate: whether the postings may belong to more than one component."""
+    return _may_differ(F.min("component"), F.max("component"))
+
+
 def _may_differ(left: Column, right: Column) -> Column:
     return F.coalesce(left != right, F.lit(True))
 
