@@ -25,9 +25,12 @@ class FactorizationMachine:
 
     @classmethod
     def fit(
-        cls, features: np.ndarray, labels: np.ndarray, row_weights: np.ndarray, rank: int, seed: int = 0
+        cls, features: np.ndarray, labels: np.ndarray, row_weights: np.ndarray, rank: int, dropout: float, seed: int = 0
     ) -> "FactorizationMachine":
-        """Minimize the weighted, penalized log loss with Adam. Rank 0 is logistic regression; no rows, always no."""
+        """Minimize the weighted, penalized log loss with Adam. Rank 0 is logistic regression; no rows, always no.
+
+        In each step every feature of every row is hidden with the chance ``dropout``.
+        """
         random = np.random.default_rng(seed)
         rows, columns = features.shape
         model = cls(np.full(1, 0.0 if rows else -np.inf), np.zeros(columns), random.normal(0, 0.05, (columns, rank)))
@@ -36,7 +39,8 @@ class FactorizationMachine:
         steps = max(600, rows // 10) if rows else 0
         for step in range(1, steps + 1):
             batch = random.choice(rows, min(rows, _BATCH_ROWS), replace=False)
-            gradients = model._gradients(features[batch].astype(np.float64), labels[batch], row_weights[batch], rows)
+            shown = features[batch].astype(np.float64) * (random.random((len(batch), columns)) >= dropout)
+            gradients = model._gradients(shown, labels[batch], row_weights[batch], rows)
             for parameter, gradient, mean, scale in zip(parameters, gradients, means, scales):
                 mean += (1 - _MOMENTUM) * (gradient - mean)
                 scale += (1 - _SCALE_MEMORY) * (np.square(gradient) - scale)

@@ -19,7 +19,7 @@ from lowtide.llm.words import Words, mix, text_slices
 from lowtide.workspace import materialize, materialize_and_measure
 
 _HASH_BITS = 22
-_STEM_BYTES = (4, 6, 8)
+_STEM_BYTES = range(3, 9)
 # In texts longer than this, single uses of a term count for less, as they arise by chance.
 _USUAL_WORDS = 300
 
@@ -60,14 +60,16 @@ def train_toxicity_model(
     common_terms: int = 256,
     max_rows_per_label: int = 10_000,
     toxic_weight: float = 7 / 3,
+    dropout: float = 0.25,
 ) -> ToxicityModel:
     """Learn from rows of ``text`` and ``toxic``, 0 or 1. Rows with any other label, or none, are passed over.
 
     Spark measures every term over all rows. The model takes the ``telling_terms`` that correlate most with
     the label and the ``common_terms``, which may tell only in pairs. It is fitted on a repeatable sample
     of at most ``max_rows_per_label`` different texts per label, weighted to stand for all. Toxic rows weigh
-    ``toxic_weight`` times more; the default makes a score of 0.7 mean even odds. With no rows at all,
-    the model scores everything 0.
+    ``toxic_weight`` times more; the default makes a score of 0.7 mean even odds. Each step hides a
+    ``dropout`` share of the terms, so that an insult is learned even if it was only seen beside others.
+    With no rows at all, the model scores everything 0.
     """
     toxic = F.col("toxic").cast("int")
     rows, counts = materialize_and_measure(
@@ -84,7 +86,8 @@ def train_toxicity_model(
     sizes = np.array([len(sample) for sample in samples])
     label_weights = totals / np.maximum(sizes, 1) * sizes.sum() / max(totals.sum(), 1) * (1, toxic_weight)
     labels = np.repeat((0, 1), sizes)
-    return ToxicityModel(features, FactorizationMachine.fit(np.vstack(samples), labels, label_weights[labels], rank))
+    machine = FactorizationMachine.fit(np.vstack(samples), labels, label_weights[labels], rank, dropout)
+    return ToxicityModel(features, machine)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7) -> DataFrame:

@@ -81,8 +81,9 @@ def test_held_out_labels_change_no_score(spark, tmp_path):
     assert true == misled and [row.held_out for row in true] == [a != b for a, b in zip(labels, flipped)]
 
 
-def test_held_out_accuracy_on_the_sample_corpus(spark, samples):
-    data = str(samples / "sf0.1")
+@pytest.mark.parametrize(("scale", "recall"), [("sf0.01", 0.75), ("sf0.1", 0.9)])
+def test_held_out_accuracy_on_the_sample_corpus(spark, samples, scale, recall):
+    data = str(samples / scale)
     rows = toxicity_scores(spark, data).where("held_out").join(read_labels(spark, data), "doc_id").collect()
     hits = sum(row.predicted * row.toxic for row in rows)
-    assert hits / sum(row.toxic for row in rows) > 0.85 and hits / sum(row.predicted for row in rows) > 0.95
+    assert hits / sum(row.toxic for row in rows) > recall and hits / sum(row.predicted for row in rows) > 0.95
