@@ -10,7 +10,6 @@ _OPTIONS = {
         "header": True,
         "enforceSchema": False,
         "escape": '"',
-        "multiLine": True,
         "lineSep": "\n",
         "ignoreLeadingWhiteSpace": False,
         "ignoreTrailingWhiteSpace": False,
@@ -19,7 +18,7 @@ _OPTIONS = {
 }
 FILE_FORMATS = tuple(_OPTIONS)
 
-# A CSV file whose cells may span lines is read by one task, so files are kept to a task's worth.
+# A CSV file whose cells span lines is read by one task, so files are kept to a task's worth.
 _BARS_PER_FILE = 1_000_000
 _WITH_MICROSECONDS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXXXX"
 
@@ -31,8 +30,19 @@ def write_bar_files(bars: DataFrame, folder: str, file_format: str) -> None:
 
 
 def read_bar_files(spark: SparkSession, folder: str, file_format: str) -> DataFrame:
-    """The bars in a folder, which may be empty. A malformed line fails the read instead of turning null."""
+    """The bars in a folder, which may be empty. A malformed line fails the read instead of turning null.
+
+    Large files are split over tasks. Only if a CSV cell in the folder spans lines is each file read by one.
+    """
     reader = spark.read.schema(PRICE_BARS.schema).options(**_OPTIONS[file_format])
+    if file_format == "csv":
+        reader = reader.option("multiLine", _has_cell_spanning_lines(spark, folder))
     bars = reader.load(folder, format=file_format, mode="FAILFAST")
     # CSV reads an empty cell as null, and a bar always has a ticker.
     return bars.withColumn("ticker", F.coalesce("ticker", F.lit("")))
+
+
+def _has_cell_spanning_lines(spark: SparkSession, folder: str) -> bool:
+    """Whether any line ends inside quotes."""
+    quotes = F.regexp_count("value", F.lit('"'))
+    return not spark.read.text(folder, lineSep="\n").where(quotes % 2 == 1).isEmpty()

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lowtide.functions.columns import ColumnOrName, as_column
 from lowtide.functions.text import is_blank, normal_ticker
+from lowtide.operators.ranking import with_position
 from lowtide.tables import MAX_NAME_LENGTH, MAX_TICKER_LENGTH
 
 # These mark share classes, warrants, units and preferred shares, which are kept out of the master.
@@ -22,10 +23,16 @@ def has_banned_character(ticker: ColumnOrName, banned: str = BANNED_CHARACTERS)
 
 
 def read_symbol_files(spark: SparkSession, path: str) -> DataFrame:
-    """The numbered lines of the text files at ``path``. Each file is read whole, which keeps their order."""
-    files = spark.read.text(path, wholetext=True)
-    lines = files.select("_metadata.file_name", F.posexplode(F.split("value", r"\r?\n")).alias("place", "line_text"))
-    return lines.select("file_name", (F.col("place") + 1).cast("bigint").alias("line_no"), "line_text")
+    """The numbered lines of the text files at ``path``. A large file is split over tasks."""
+    lines = spark.read.text(path, lineSep="\n").select(
+        "_metadata.file_path",
+        "_metadata.file_name",
+        "_metadata.file_block_start",
+        F.monotonically_increasing_id().alias("place_in_block"),
+        F.regexp_replace("value", r"\r\z", "").alias("line_text"),
+    )
+    numbered = with_position(lines, ["file_block_start", "place_in_block"], within=["file_path"])
+    return numbered.select("file_name", F.col("position").alias("line_no"), "line_text")
 
 
 def listings(lines: DataFrame, banned: str = BANNED_CHARACTERS) -> DataFrame:

@@ -12,6 +12,7 @@ from lowtide.plans.loads.exports import database_publish
 from lowtide.sinks.database import Database
 from lowtide.sources.landing import landed_path, read_landed
 from lowtide.sources.price_files import FILE_FORMATS, read_bar_files, write_bar_files
+from lowtide.sources.symbols import read_symbol_files
 from lowtide.tables import PRICE_BARS, STOCK_DATA, STOCK_INCOME_DATA, STOCKS_MASTER, SYMBOL_LINES
 from lowtide.workspace import literal_row
 from tests.awkward import WAVE, price_bars
@@ -46,6 +47,33 @@ def test_symbol_files_are_read_as_the_exchanges_publish_them(spark, tmp_path):
     ]
 
 
+@pytest.fixture
+def small_splits(spark):
+    """Makes files of a few kilobytes behave as large ones do."""
+    setting = "spark.sql.files.maxPartitionBytes"
+    spark.conf.set(setting, "1000")
+    yield
+    spark.conf.unset(setting)
+
+
+@pytest.mark.parametrize(("ticker", "is_split"), [('A,"B\r', True), ("A\nB", False)])
+def test_a_large_csv_file_is_split_unless_a_cell_spans_lines(spark, tmp_path, small_splits, ticker, is_split):
+    rows = [bar for name in (ticker, "", " NA ", "#") for bar in daily_bars(name, [1.5, None] * 10)]
+    bars = read_landed(spark, land(tmp_path / "data", price_bars=rows), PRICE_BARS)
+    write_bar_files(bars.coalesce(1), str(tmp_path / "bars"), "csv")
+    returned = read_bar_files(spark, str(tmp_path / "bars"), "csv")
+    assert_same_rows(returned, bars)
+    assert (returned.selectExpr("spark_partition_id()").distinct().count() > 1) == is_split
+
+
+def test_lines_keep_their_numbers_when_a_symbol_file_is_split(spark, tmp_path, small_splits, many_partitions):
+    lines = [f"S{number}|Name" if number % 7 else "" for number in range(1, 501)]
+    for name in ("listed.txt", "other.txt"):
+        (tmp_path / name).write_bytes("\r\n".join(lines).encode())
+    expected = [(name, *line) for name in ("listed.txt", "other.txt") for line in enumerate(lines, 1)]
+    assert sorted(read_symbol_files(spark, str(tmp_path)).collect()) == expected
+
+
 @pytest.fixture
 def data(tmp_path) -> str:
     return land(
