@@ -26,10 +26,11 @@ _BUCKET = "pmod(hash(stock_id), 32)"
 
 
 class IndicatorState:
-    """Two tables of one stream: every unrounded bar, and each stock's *head*, its newest indicators.
+    """Three tables of one stream: every unrounded bar, and each stock's *open bar* and *head*.
 
-    A stock whose new bars all follow its head carries on from that one row. Only a stock that gets
-    a late or corrected bar has its history worked through again. The bars lie in buckets of stocks,
+    The open bar is the newest, which further polls may replace, and the head holds the indicators up to the
+    bar before it. A stock whose new bars all follow its head carries on from these two rows. Only one that
+    gets a bar for an earlier day has its history worked through again. The bars lie in buckets of stocks,
     sorted by stock, so only that stock's bucket is opened and most of it is skipped. Bars are matched
     with the master as it stood when the stream started, and those of other tickers are not kept.
     """
@@ -45,9 +46,10 @@ class IndicatorState:
             partitioned_by=_BUCKET,
         )
         self._heads = Table(f"{stream}_heads", HEAD, key=("stock_id",))
+        self._open_bars = Table(f"{stream}_open_bars", _BARS, key=("stock_id",))
 
     def advance(self, change: Change, landed: DataFrame) -> DataFrame:
-        """Take in landed bars, and return their stocks' series, computed once, for ``affected_prices``."""
+        """Take in landed bars, and return their stocks' series for ``affected_prices`` or ``newest_prices``."""
         new_bars = stock_bars(latest_bars(landed), self._market.master(), self._market.settings.start_date)
         earlier = Snapshot(change.spark, change.root, deepcopy(change.manifest))
         new_bars, old_heads = change.upsert(self._bars, new_bars).rows, earlier.read(self._heads)
@@ -70,14 +72,19 @@ class IndicatorState:
                 .join(touched.where("is_rewound"), "stock_id", "left_semi")
             )
             series = series.unionByName(history, allowMissingColumns=True)
-        resumed = lead_in(old_heads.join(touched.where("NOT is_rewound"), "stock_id", "left_semi"))
-        series = materialize(_one_bar_per_day(series.unionByName(resumed, allowMissingColumns=True)), "series")
-        change.upsert(self._heads, newest_indicators(series, F.col("momentum")))
+        resumed = touched.where("NOT is_rewound")
+        open_bars = earlier.read(self._open_bars).join(resumed, "stock_id", "left_semi")
+        for known in (lead_in(old_heads.join(resumed, "stock_id", "left_semi")), open_bars):
+            series = series.unionByName(known, allowMissingColumns=True)
+        series = materialize(_one_bar_per_day(series), "series")
+        change.upsert(self._heads, newest_indicators(series.where("NOT is_open"), F.col("momentum")))
+        change.upsert(self._open_bars, series.where("is_open"))
         return series
 
-    def newest_prices(self, tables: Snapshot) -> DataFrame:
-        """Each stock's newest price row."""
-        return round_for_storage(tables.read(self._heads))
+
+def newest_prices(series: DataFrame) -> DataFrame:
+    """The newest price row of each series that ``advance`` returned."""
+    return round_for_storage(newest_indicators(series, F.col("momentum")))
 
 
 def affected_prices(series: DataFrame) -> DataFrame:
@@ -94,8 +101,10 @@ def affected_prices(series: DataFrame) -> DataFrame:
 def _one_bar_per_day(bars: DataFrame) -> DataFrame:
     """Keep the last fetch of each day, and of two copies the old one, so that a repeat affects nothing.
 
-    A day has at most one bar per part of the table, and this sort is the one the indicators need next.
+    ``is_open`` marks each stock's newest bar. A day has at most one bar per part of the table, and this
+    sort is the one the indicators need next.
     """
     best_first = Window.partitionBy("stock_id").orderBy(F.desc("price_date"), F.desc("fetched_at"), "is_new")
-    is_best = differs("price_date", F.lag("price_date").over(best_first))
-    return bars.withColumn("is_best", is_best).where("is_best").drop("is_best")
+    day_above = F.lag("price_date").over(best_first)
+    marked = bars.withColumns({"is_best": differs("price_date", day_above), "is_open": day_above.isNull()})
+    return marked.where("is_best").drop("is_best")

@@ -11,8 +11,19 @@ from lowtide.plans.market import Market
 from lowtide.settings import DEFAULTS, Settings
 from lowtide.sinks.store import Change
 from lowtide.streaming.feeds import follow, read_feed
-from lowtide.streaming.indicator_state import IndicatorState
-from lowtide.tables import AMOUNT, PRICE, PRICE_BARS, RSI, STATEMENT_PAYLOADS, Table, columns, optional, required
+from lowtide.streaming.indicator_state import IndicatorState, newest_prices
+from lowtide.tables import (
+    AMOUNT,
+    PRICE,
+    PRICE_BARS,
+    RSI,
+    STATEMENT_PAYLOADS,
+    STOCK_DATA,
+    Table,
+    columns,
+    optional,
+    required,
+)
 
 LIVE_SCREEN = Table(
     "live_screen",
@@ -45,6 +56,7 @@ _STATEMENTS = Table(
     key=("stock_id",),
     newest_by="fetched_at",
 )
+_NEWEST_PRICES = Table("live_screen_prices", STOCK_DATA.schema, key=("stock_id",))
 
 
 def stream_live_screen(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -57,10 +69,10 @@ def stream_live_screen(spark: SparkSession, data_dir: str, settings: Settings =
     is_bar = F.isnotnull("price_date")
 
     def update_screen(change: Change, batch: DataFrame) -> None:
-        state.advance(change, batch.where(is_bar))
+        change.upsert(_NEWEST_PRICES, newest_prices(state.advance(change, batch.where(is_bar))))
         change.upsert(_STATEMENTS, current_statements(batch.where(~is_bar), market.master()))
 
-        newest = state.newest_prices(change)
+        newest = change.read(_NEWEST_PRICES)
         today = newest.where(F.col("price_date") == newest.agg(F.max("price_date")).scalar())
         judged = with_fiscal_year(today, income_rows(change.read(_STATEMENTS)), "inner")
         passing = judged.where(passes_screen(settings)).withColumn("net_margin_pct", net_margin_pct())

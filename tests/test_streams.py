@@ -75,6 +75,18 @@ def test_a_late_bar_opens_no_other_stocks_history(spark, tmp_path, store, stored
         assert_matches_definition(stream_price_indicators(spark, data, stored), "price_load", data)
 
 
+def test_further_polls_of_the_newest_day_open_no_history(spark, tmp_path, store, stored):
+    yesterday = DAY - timedelta(days=1)
+    first = daily_bars("AAA", WAVE * 15, end=yesterday) + daily_bars("BBB", [7.0]) + daily_bars("CCC", WAVE)
+    stream_price_indicators(spark, land(tmp_path, stocks_master=MASTER, price_bars=first), stored)
+    spike, stale_poll = daily_bars("AAA", [999.0], end=yesterday, hours=50), daily_bars("CCC", [1.0], hours=1)
+    spike_withdrawn, before_the_only_bar = daily_bars("AAA", [44.0, 43.0], hours=60), daily_bars("BBB", [6.0, 7.0])
+    for polls in (spike + stale_poll, spike_withdrawn + before_the_only_bar):
+        data = land(tmp_path, price_bars=polls)
+        with unreadable(list(Path(store.root).glob("data/price_indicators_bars-*/*/*.parquet"))):
+            assert_matches_definition(stream_price_indicators(spark, data, stored), "price_load", data)
+
+
 def test_an_old_repeat_opens_only_its_own_part_of_the_log(spark, tmp_path, store, stored):
     old, middle, new = (daily_bars("AAA", [7.0], hours=24 * days) for days in (-400, -200, 0))
     stream_feed_monitor(spark, land(tmp_path, price_bars=middle), stored)
