@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lowtide.llm.frames import broadcast_if_small, row_key, text_function
+from lowtide.llm.frames import join_to_documents, row_key, text_function
 from lowtide.llm.words import Hashes, Words, bounds_of, mix, ranges
 from lowtide.workspace import materialize_and_measure, scratch_folder
 
@@ -70,7 +70,10 @@ def drop_contaminated(
 ) -> DataFrame:
     """The rows, with all their columns, in which ``find_benchmark_items`` finds nothing."""
     found = find_benchmark_items(docs, benchmark, shingle_words, threshold).select("row_key")
-    keys = broadcast_if_small(found.distinct(), "contaminated")
+    return join_to_documents(docs, found.distinct(), _without_keys, "contaminated")
+
+
+def _without_keys(docs: DataFrame, keys: DataFrame) -> DataFrame:
     return docs.join(keys, row_key() == keys["row_key"], "left_anti")
 
 

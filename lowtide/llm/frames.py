@@ -10,11 +10,14 @@ from pyspark.sql.types import StructType
 
 from lowtide.functions.columns import ColumnOrName, as_column
 from lowtide.llm.words import text_slices
-from lowtide.workspace import materialize_and_measure
+from lowtide.workspace import materialize, materialize_and_measure
 
 SPACE = r"[\x20\x09-\x0D]"
 WORD = r"[^\x20\x09-\x0D]+"
 MAX_BROADCAST_BYTES = 32 << 20
+# A Bloom filter of this many 64-bit words fits in a broadcast. When full, it passes about a sixth of the other keys.
+FILTER_WORDS = 1 << 19
+MAX_FILTER_KEYS = 16 * FILTER_WORDS
 # Fresh keys get the very type that stored ones have, as a cast in a join would cost a further shuffle.
 ROW_KEY_TYPE = "struct<doc_id: bigint, text_hash: bigint>"
 
@@ -38,6 +41,33 @@ def broadcast_if_small(rows: DataFrame, purpose: str, bytes_per_row: Column | in
     return F.broadcast(table) if (measured["size"] or 0) <= MAX_BROADCAST_BYTES else table
 
 
+def join_to_documents(
+    docs: DataFrame,
+    results: DataFrame,
+    join: Callable[[DataFrame, DataFrame], DataFrame],
+    purpose: str,
+    bytes_per_row: Column | int = 48,
+) -> DataFrame:
+    """``join(docs, results)``, which must match them by ``row_key``, with as few texts shuffled as can be.
+
+    Results that measure ``MAX_BROADCAST_BYTES`` at most are broadcast. Of larger ones a Bloom filter of
+    fixed size is broadcast, and only the documents that pass it are shuffled. With more than
+    ``MAX_FILTER_KEYS`` results, all documents are. The rows returned are the same in each case.
+    """
+    table, measured = materialize_and_measure(results, purpose, size=F.sum(F.lit(bytes_per_row)), keys=F.count("*"))
+    if (measured["size"] or 0) <= MAX_BROADCAST_BYTES:
+        return join(docs, F.broadcast(table))
+    if measured["keys"] > MAX_FILTER_KEYS:
+        return join(docs, table)
+    word, bits = _filter_place(F.col("row_key"))
+    bloom = F.broadcast(materialize(table.groupBy(word.alias("word")).agg(F.bit_or(bits).alias("bits")), "key-filter"))
+    word, bits = _filter_place(row_key())
+    passes = (word == bloom["word"]) & (bits.bitwiseAND(F.bitwise_not(bloom["bits"])) == 0)
+    # Spark plans no join, and so no shuffle, against a table that it knows to be empty.
+    unmatched = join(docs.join(bloom, passes, "left_anti"), table.limit(0))
+    return join(docs.join(bloom, passes, "left_semi"), table).union(unmatched)
+
+
 def attach(rows: DataFrame, *lookups: tuple[Column, DataFrame]) -> DataFrame:
     """Add columns from the first lookup that has a match, in place of any columns of the same names.
 
@@ -88,6 +118,13 @@ def text_function(prepare: Callable[[], Callable[..., list]], fields: str) -> Ca
     return call
 
 
+def _filter_place(key: Column) -> tuple[Column, Column]:
+    """A key's word of the Bloom filter, and its three bits in that word."""
+    one = F.lit(1).cast("bigint")
+    first, second, third = (F.call_function("shiftleft", one, F.hash(F.lit(seed), key)) for seed in range(3))
+    return F.pmod(F.xxhash64(key), F.lit(FILTER_WORDS)), first.bitwiseOR(second).bitwiseOR(third)
+
+
 def _unused_name(rows: DataFrame) -> str:
     name, taken = "_record", {column.lower() for column in rows.columns}
     while name in taken:

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lowtide.llm.frames import broadcast_if_small, row_key
+from lowtide.llm.frames import broadcast_if_small, join_to_documents, row_key
 from lowtide.llm.shingle_sets import least_overlap, shingle_sets
 from lowtide.operators.components import connected_components
 from lowtide.operators.joins import join_back
@@ -51,18 +51,7 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: flo
         .groupBy("row_key", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("stays"))
         .count()
     )
-    affected = broadcast_if_small(fates.where("count > 1 OR NOT stays").drop("count"), "duplicates")
-    is_affected = row_key() == affected["row_key"]
-    unaffected = docs.join(affected, is_affected, "left_anti")
-    if affected.where("stays").isEmpty():
-        return unaffected
-    # Of a kept row that is repeated, the copy with the least content stays, so that reruns agree.
-    repeated = (
-        docs.join(affected.where("stays"), is_affected, "left_semi")
-        .groupBy(row_key())
-        .agg(F.min_by(F.struct("*"), F.to_json(F.struct("*"))).alias("row"))
-    )
-    return unaffected.union(repeated.select("row.*"))
+    return join_to_documents(docs, fates.where("count > 1 OR NOT stays").drop("count"), _survivors, "duplicates")
 
 
 def similar_pairs(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> tuple[DataFrame, DataFrame]:
@@ -78,6 +67,21 @@ def similar_pairs(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.
     return links, sets.documents.select("doc_id", "first_id")
 
 
+def _survivors(docs: DataFrame, affected: DataFrame) -> DataFrame:
+    """The rows whose key is not ``affected``, and one row for each affected key that ``stays``."""
+    is_affected = row_key() == affected["row_key"]
+    unaffected = docs.join(affected, is_affected, "left_anti")
+    if affected.where("stays").isEmpty():
+        return unaffected
+    # Of a kept row that is repeated, the copy with the least content stays, so that reruns agree.
+    repeated = (
+        docs.join(affected.where("stays"), is_affected, "left_semi")
+        .groupBy(row_key())
+        .agg(F.min_by(F.struct("*"), F.to_json(F.struct("*"))).alias("row"))
+    )
+    return unaffected.union(repeated.select("row.*"))
+
+
 def _exact(shingle_words: int, threshold: float) -> Fraction:
     if shingle_words < 1 or not 0 < threshold <= 1:
         raise ValueError("A shingle needs at least one word, and the threshold must be above 0 and at most 1")

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lowtide.llm.frames import attach, broadcast_if_small, row_key, text_function, with_fields
+from lowtide.llm.frames import attach, join_to_documents, row_key, text_function, with_fields
 from lowtide.llm.identifiers import DISCOVERED, KINDS, mentions, replace_spans
 from lowtide.operators.joins import join_back
 from lowtide.workspace import materialize
@@ -45,8 +45,11 @@ def find_personal_data(
     ranked = F.struct(F.array_position(F.lit(list(KINDS)), F.col("kind")).alias("rank"), "kind", "start", "end")
     in_order = F.transform(F.sort_array(F.collect_set(ranked)), lambda span: span.dropFields("rank"))
     spans = accepted.groupBy("row_key").agg(in_order.alias("pii_spans"))
-    marked = attach(docs, (row_key(), broadcast_if_small(spans, "personal-data", 64 + 64 * F.size("pii_spans"))))
-    return marked.withColumn("pii_spans", F.coalesce("pii_spans", F.array()))
+    return join_to_documents(docs, spans, _with_spans, "personal-data", 64 + 64 * F.size("pii_spans"))
+
+
+def _with_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
+    return attach(docs, (row_key(), spans)).withColumn("pii_spans", F.coalesce("pii_spans", F.array()))
 
 
 def _with_seed_marks(found: DataFrame, known: DataFrame | None) -> DataFrame:

@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lowtide.llm.frames import ROW_KEY_TYPE, broadcast_if_small, row_key
+from lowtide.llm.frames import ROW_KEY_TYPE, join_to_documents, row_key
 from lowtide.llm.tiles import Cells, merge_cells, tile_count
 from lowtide.llm.words import Hashes, Words, mix, text_slices
 from lowtide.operators.joins import join_back
@@ -44,7 +44,7 @@ def least_overlap(size: Column, threshold: Fraction) -> Column:
 
 def shingle_sets(docs: DataFrame, shingle_words: int, threshold: Fraction) -> ShingleSets:
     """Collapse documents with equal sets, and order the sets that may have a partner at ``threshold``."""
-    texts = docs.select(row_key().alias("row_key"), F.col("text").cast("string"))
+    texts = _keyed_texts(docs)
     profiles, measured = materialize_and_measure(
         texts.mapInArrow(
             partial(_profiles, shingle_words),
@@ -65,8 +65,8 @@ def shingle_sets(docs: DataFrame, shingle_words: int, threshold: Fraction) -> Sh
     own = _own_shingle_counts(texts, shingle_words, threshold, measured["shingles"])
     may_share = F.col("size") - F.coalesce("n_own", F.lit(0))
     open_sets = sets.join(own, "digest", "left").where(may_share >= least_overlap(F.col("size"), threshold))
-    wanted = broadcast_if_small(open_sets.select("row_key", "set_id", "first_id"), "open-sets", 64)
-    contents = texts.join(wanted, "row_key").drop("row_key").mapInArrow(
+    wanted = open_sets.select("row_key", "set_id", "first_id")
+    contents = join_to_documents(docs, wanted, _texts_of_sets, "open-sets", 64).mapInArrow(
         partial(_contents, shingle_words), "set_id bigint, first_id bigint, size bigint, shingles array<bigint>"
     )
     return ShingleSets(
@@ -75,6 +75,14 @@ def shingle_sets(docs: DataFrame, shingle_words: int, threshold: Fraction) -> Sh
     )
 
 
+def _keyed_texts(docs: DataFrame) -> DataFrame:
+    return docs.select(row_key().alias("row_key"), F.col("text").cast("string"))
+
+
+def _texts_of_sets(docs: DataFrame, sets: DataFrame) -> DataFrame:
+    return _keyed_texts(docs).join(sets, "row_key").drop("row_key")
+
+
 def _sets_of(texts: pa.Array, shingle_words: int) -> Hashes:
     return Words.between_spaces(pc.ascii_lower(texts)).hashes().padded(shingle_words).shingles(shingle_words).distinct()
 

@@ -1,9 +1,11 @@
 """The helpers that add results to documents."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from lowtide.llm import frames
-from lowtide.llm.frames import attach, broadcast_if_small, row_key, text_function, with_fields
+from lowtide.llm.frames import attach, broadcast_if_small, join_to_documents, row_key, text_function, with_fields
+from tests.llm.corpora import ODD_TEXTS, by_id, documents, with_clashing_columns
 
 
 def plan_of(rows) -> str:
@@ -32,3 +34,29 @@ def test_the_first_match_is_attached_and_a_text_that_only_serves_the_key_is_not_
     noted = attach(docs, (row_key(), own), (F.col("doc_id"), general)).drop("text")
     assert sorted(noted.collect()) == [(0, "own"), (1, "general"), (2, None)]
     assert "text#" not in plan_of(noted)
+
+
+@pytest.mark.parametrize(
+    ("words", "max_keys", "least_shuffled", "most_shuffled"),
+    [(64, 1024, 101, 120), (1, 1024, 900, 1000), (64, 10, 1000, 1000)],
+    ids=["roomy filter", "overfull filter", "no filter"],
+)
+def test_a_filter_spares_unmatched_documents_the_shuffle_and_changes_no_row(
+    spark, monkeypatch, words, max_keys, least_shuffled, most_shuffled
+):
+    for name, value in (("MAX_BROADCAST_BYTES", -1), ("FILTER_WORDS", words), ("MAX_FILTER_KEYS", max_keys)):
+        monkeypatch.setattr(frames, name, value)
+    ids = [None, *range(999)]
+    docs = with_clashing_columns(documents(spark, ODD_TEXTS + ["same"] * 992, doc_id=ids), "word", "bits")
+    notes = docs.where("coalesce(doc_id, 0) % 10 = 0").select(row_key().alias("row_key"), F.lit(True).alias("noted"))
+    shuffled = []
+
+    def join(rows, table):
+        if not table.isEmpty():
+            shuffled.append(rows.count())
+        return attach(rows, (row_key(), table))
+
+    noted = join_to_documents(docs, notes, join, "notes")
+    assert noted.columns == [*docs.columns, "noted"]
+    assert [(row.doc_id, bool(row.noted)) for row in by_id(noted)] == [(at, (at or 0) % 10 == 0) for at in ids]
+    assert least_shuffled <= sum(shuffled) <= most_shuffled

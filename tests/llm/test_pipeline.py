@@ -1,6 +1,9 @@
 """The stages from raw documents to the training mix. The personal data is made up."""
 
+import pytest
+
 import corpus_pipeline
+from lowtide.llm import frames
 from lowtide.llm.corpus import read_documents
 from lowtide.workspace import materialize
 from tests.llm.corpora import by_id, corpus_folder, prose, table, with_clashing_columns, words
@@ -21,7 +24,9 @@ def folder_of(tmp_path, texts: list, languages: list) -> str:
     return corpus_folder(tmp_path, documents=docs, benchmark=table(item_id=[0], text=[ITEM]))
 
 
-def test_each_stage_acts_on_its_own_cases_and_keeps_the_rest(spark, tmp_path, monkeypatch):
+@pytest.mark.parametrize("broadcast_bytes", [frames.MAX_BROADCAST_BYTES, -1], ids=["small plans", "large plans"])
+def test_each_stage_acts_on_its_own_cases_and_keeps_the_rest(spark, tmp_path, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(frames, "MAX_BROADCAST_BYTES", broadcast_bytes)
     planted = {
         30: None,
         31: "",
