@@ -1,13 +1,53 @@
-"""A second-order factorization machine (Rendle, 2010) for yes-or-no labels."""
+"""A second-order factorization machine (Rendle, 2010) for yes-or-no labels, on sparse rows."""
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
 
-_BATCH_ROWS = 256
-_LEARNING_RATE = 0.1
-_MOMENTUM, _SCALE_MEMORY = 0.9, 0.99
-_WEIGHT_PENALTY, _FACTOR_PENALTY = 0.3, 10.0
+from lowtide.llm.words import bounds_of, ranges
+
+_MIN_BATCH_ROWS, _STEPS, _PASSES = 32, 800, 8
+_WEIGHT_RATE, _FACTOR_RATE = 1.0, 0.1
+_WEIGHT_PENALTY, _FACTOR_PENALTY = 0.4, 20.0
+# Short first steps, and penalties that start some passes ahead, keep rare features from learning rows by heart.
+_CAUTION, _HEAD_START = 3.0, 4
+# The factors of a feature that is in fewer rows than this need much more evidence.
+_RARE_ROWS = 20
+# A feature that has earned a weight is the likeliest to tell in pairs: its factors get a push and a lower penalty.
+_FACTOR_SPREAD, _NUDGE, _RELIEF = 0.02, 0.5, 10
+
+
+@dataclass(frozen=True)
+class SparseRows:
+    """Row ``i`` has the ``values`` from ``bounds[i]`` up to ``bounds[i + 1]`` in their ``columns``, and 0 elsewhere."""
+
+    columns: np.ndarray
+    values: np.ndarray
+    bounds: np.ndarray
+
+    def __len__(self) -> int:
+        return len(self.bounds) - 1
+
+    @classmethod
+    def stacked(cls, parts: list["SparseRows"]) -> "SparseRows":
+        """The rows of one part after those of another."""
+        pieces = zip(*((part.columns, part.values, np.diff(part.bounds)) for part in parts))
+        columns, values, counts = map(np.concatenate, pieces)
+        return cls(columns, values, bounds_of(counts))
+
+    def take(self, rows: np.ndarray) -> "SparseRows":
+        """The rows of these numbers."""
+        counts = self.bounds[rows + 1] - self.bounds[rows]
+        cells = ranges(self.bounds[rows], counts)
+        return SparseRows(self.columns[cells], self.values[cells], bounds_of(counts))
+
+    def sums(self, per_cell: np.ndarray) -> np.ndarray:
+        """Each row's sum of a number, or of a vector, that is given for each of its values."""
+        sums = np.zeros((len(self), *per_cell.shape[1:]), per_cell.dtype)
+        filled = np.flatnonzero(np.diff(self.bounds))
+        sums[filled] = np.add.reduceat(per_cell, self.bounds[filled])
+        return sums
 
 
 @dataclass(frozen=True)
@@ -18,43 +58,118 @@ class FactorizationMachine:
     weights: np.ndarray
     factors: np.ndarray
 
-    def probabilities(self, features: np.ndarray) -> np.ndarray:
-        """The chance of a yes for each row. All pairs are summed in time linear in the features."""
-        pairs = np.square(features @ self.factors).sum(1) - np.square(features) @ np.square(self.factors).sum(1)
-        return (1 + np.tanh((self.bias + features @ self.weights + pairs / 2) / 2)) / 2
+    def probabilities(self, features: SparseRows) -> np.ndarray:
+        """The chance of a yes for each row. All pairs are summed in time linear in the row's values."""
+        return self._forward(features)[0]
 
     @classmethod
     def fit(
-        cls, features: np.ndarray, labels: np.ndarray, row_weights: np.ndarray, rank: int, dropout: float, seed: int = 0
+        cls,
+        features: SparseRows,
+        columns: int,
+        labels: np.ndarray,
+        row_weights: np.ndarray,
+        rank: int,
+        dropout: float,
+        seed: int = 0,
     ) -> "FactorizationMachine":
-        """Minimize the weighted, penalized log loss with Adam. Rank 0 is logistic regression; no rows, always no.
+        """Minimize the weighted, penalized log loss. Rank 0 is logistic regression; no rows, always no.
 
+        Each of the ``columns`` has a weight and a row of factors, and a step touches only those of its batch.
         In each step every feature of every row is hidden with the chance ``dropout``.
         """
         random = np.random.default_rng(seed)
-        rows, columns = features.shape
-        model = cls(np.full(1, 0.0 if rows else -np.inf), np.zeros(columns), random.normal(0, 0.05, (columns, rank)))
-        parameters = model.bias, model.weights, model.factors
-        means, scales = ([np.zeros(parameter.shape) for parameter in parameters] for _ in range(2))
-        steps = max(600, rows // 10) if rows else 0
-        for step in range(1, steps + 1):
-            batch = random.choice(rows, min(rows, _BATCH_ROWS), replace=False)
-            shown = features[batch].astype(np.float64) * (random.random((len(batch), columns)) >= dropout)
-            gradients = model._gradients(shown, labels[batch], row_weights[batch], rows)
-            for parameter, gradient, mean, scale in zip(parameters, gradients, means, scales):
-                mean += (1 - _MOMENTUM) * (gradient - mean)
-                scale += (1 - _SCALE_MEMORY) * (np.square(gradient) - scale)
-                direction = mean / (1 - _MOMENTUM**step) / (np.sqrt(scale / (1 - _SCALE_MEMORY**step)) + 1e-6)
-                parameter -= _LEARNING_RATE * (1 - step / steps) * direction
-        return model
-
-    def _gradients(self, features: np.ndarray, labels: np.ndarray, row_weights: np.ndarray, rows: int) -> tuple:
-        """The logarithmic penalty silences weights that have little evidence and barely shrinks the others."""
-        errors = (self.probabilities(features) - labels) * row_weights / len(labels)
-        sums = errors[:, None] * (features @ self.factors)
-        by_factor = features.T @ sums - (np.square(features).T @ errors)[:, None] * self.factors
-        return (
-            errors.sum(keepdims=True),
-            features.T @ errors + _WEIGHT_PENALTY / rows * np.sign(self.weights) / (1 + np.abs(self.weights)),
-            by_factor + _FACTOR_PENALTY / rows * self.factors,
-        )
+        rows = len(features)
+        if not rows:
+            return cls(np.full(1, -np.inf), np.zeros(columns, np.float32), np.zeros((columns, rank), np.float32))
+        bias = _Learner(np.zeros((1, 1), np.float32), _WEIGHT_RATE)
+        weights = _Learner(np.zeros((columns, 1), np.float32), _WEIGHT_RATE)
+        factors = _Learner(_FACTOR_SPREAD * random.standard_normal((columns, rank), np.float32), _FACTOR_RATE)
+        batch_rows = min(max(rows * _PASSES // _STEPS, _MIN_BATCH_ROWS), rows)
+        uses = np.zeros(columns, np.float32)
+        np.add.at(uses, features.columns, np.float32(1))
+        rarity = np.square(_RARE_ROWS / np.maximum(uses, 1))
+
+        def model_of(used: np.ndarray, step: int) -> "FactorizationMachine":
+            passes = _HEAD_START + step * batch_rows / rows
+            # Factors that are all 0 have no gradient, so their penalty sets in slowly and pairs can grow first.
+            alone = weights.values(used, _WEIGHT_PENALTY * math.log1p(rows / _RARE_ROWS) * passes)[:, 0]
+            doubt = (step / _STEPS + rarity[used]) / (1 + _RELIEF * np.abs(alone))
+            return cls(bias.values([0], 0)[:, 0], alone, factors.values(used, _FACTOR_PENALTY * passes * doubt))
+
+        order = np.concatenate([random.permutation(rows) for _ in range(-(-_STEPS * batch_rows // rows))])
+        places = np.zeros(columns, np.intp)
+        for step, batch in enumerate(order[: _STEPS * batch_rows].reshape(_STEPS, batch_rows)):
+            if step == _STEPS // 4:
+                telling = np.tanh(model_of(np.arange(columns), step).weights)
+                factors.shift(_NUDGE * telling[:, None] * random.standard_normal((columns, rank), np.float32))
+            used, shown = _renumbered(_thinned(features.take(batch), dropout, random), places)
+            model = model_of(used, step)
+            by_bias, by_weight, by_factor = model._gradients(shown, labels[batch], row_weights[batch])
+            bias.update([0], model.bias[:, None], by_bias[:, None])
+            weights.update(used, model.weights[:, None], by_weight[:, None])
+            factors.update(used, model.factors, by_factor)
+        return model_of(np.arange(columns), _STEPS)
+
+    def _forward(self, features: SparseRows) -> tuple[np.ndarray, np.ndarray]:
+        """Each row's chance of a yes, and the sum of its factors."""
+        scaled = self.factors.take(features.columns, 0) * features.values[:, None]
+        sums = features.sums(scaled)
+        alone = features.sums(self.weights[features.columns] * features.values - _squares(scaled) / 2)
+        return (1 + np.tanh((self.bias.astype(float) + alone + _squares(sums) / 2) / 2)) / 2, sums
+
+    def _gradients(self, features: SparseRows, labels: np.ndarray, row_weights: np.ndarray) -> tuple:
+        def by_column(per_cell: np.ndarray) -> np.ndarray:
+            return np.bincount(features.columns, per_cell, len(self.weights)).astype(np.float32)
+
+        probabilities, sums = self._forward(features)
+        errors, counts = (probabilities - labels) * row_weights, np.diff(features.bounds)
+        shares = np.repeat(errors, counts) * features.values
+        by_factor = -by_column(shares * features.values)[:, None] * self.factors
+        for number, of_rows in enumerate(sums.T):
+            by_factor[:, number] += by_column(shares * np.repeat(of_rows, counts))
+        return errors.sum(keepdims=True), by_column(shares), by_factor
+
+
+class _Learner:
+    """A row of parameters per feature, learned by following the regularized leader (McMahan et al., 2013).
+
+    A row is exactly 0 unless the gradients so far outweigh the penalty, which silences features without evidence.
+    """
+
+    def __init__(self, start: np.ndarray, rate: float):
+        self._rate = rate
+        self._pulls = start * (_CAUTION / rate)
+        self._squares = np.zeros(len(start), np.float32)
+
+    def values(self, rows: np.ndarray, penalty: float | np.ndarray) -> np.ndarray:
+        pulls = self._pulls.take(rows, 0)
+        kept = np.maximum(1 - penalty / np.sqrt(_squares(pulls) + 1e-12), 0)
+        return pulls * (kept * self._rate / (_CAUTION + np.sqrt(self._squares[rows])))[:, None]
+
+    def shift(self, amounts: np.ndarray) -> None:
+        self._pulls += amounts * ((_CAUTION + np.sqrt(self._squares)) / self._rate)[:, None]
+
+    def update(self, rows: np.ndarray, values: np.ndarray, gradients: np.ndarray) -> None:
+        before = self._squares[rows]
+        self._squares[rows] = after = before + _squares(gradients)
+        anchor = ((np.sqrt(after) - np.sqrt(before)) / self._rate)[:, None] * values
+        self._pulls[rows] = self._pulls.take(rows, 0) + anchor - gradients
+
+
+def _squares(vectors: np.ndarray) -> np.ndarray:
+    return np.einsum("ij,ij->i", vectors, vectors)
+
+
+def _thinned(features: SparseRows, dropout: float, random: np.random.Generator) -> SparseRows:
+    kept = np.flatnonzero(random.random(len(features.values), np.float32) >= dropout)
+    values = features.values[kept].astype(np.float32)
+    return SparseRows(features.columns[kept], values, np.searchsorted(kept, features.bounds))
+
+
+def _renumbered(features: SparseRows, places: np.ndarray) -> tuple[np.ndarray, SparseRows]:
+    """The columns in use, and the rows with those numbered from 0. ``places`` is working space, one per column."""
+    ordered = np.sort(features.columns)
+    used = ordered[np.diff(ordered, prepend=-1) > 0].astype(np.intp)
+    places[used] = np.arange(len(used))
+    return used, SparseRows(places[features.columns], features.values, features.bounds)

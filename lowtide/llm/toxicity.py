@@ -13,59 +13,36 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lowtide.llm.factorization import FactorizationMachine
+from lowtide.llm.factorization import FactorizationMachine, SparseRows
 from lowtide.llm.frames import text_function, with_fields
 from lowtide.llm.words import Words, mix, text_slices
-from lowtide.workspace import materialize, materialize_and_measure
+from lowtide.workspace import materialize_and_measure
 
-_HASH_BITS = 22
+_HASH_BITS = 20
+_BUCKETS = 1 << _HASH_BITS
 _STEM_BYTES = range(3, 9)
 # In texts longer than this, single uses of a term count for less, as they arise by chance.
 _USUAL_WORDS = 300
 
 
-@dataclass(frozen=True)
-class TermFeatures:
-    """The hashed ``terms`` that a model looks at, and the ``scales`` of their features."""
-
-    terms: np.ndarray
-    scales: np.ndarray
-
-    def extractor(self) -> Callable[[pa.Array], np.ndarray]:
-        """A function from texts to their features, a row for each text and a column for each term."""
-        columns = np.full(1 << _HASH_BITS, -1, np.int32)
-        columns[self.terms] = np.arange(len(self.terms))
-
-        def extract(texts: pa.Array) -> np.ndarray:
-            rows, terms, lengths = _terms(texts)
-            cells = (rows * len(self.terms) + columns[terms])[columns[terms] >= 0]
-            counts = np.bincount(cells, minlength=len(texts) * len(self.terms)).reshape(len(texts), len(self.terms))
-            return _strength(counts, lengths[:, None]) * self.scales
-
-        return extract
-
-
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A trained model. Its size depends on the parameters of the training alone, not on the corpus."""
+    """A trained model, with a scale, a weight and a row of factors for every hash bucket, whatever the corpus."""
 
-    features: TermFeatures
+    scales: np.ndarray
     machine: FactorizationMachine
 
 
 def train_toxicity_model(
     labelled: DataFrame,
     rank: int = 8,
-    telling_terms: int = 256,
-    common_terms: int = 256,
     max_rows_per_label: int = 10_000,
     toxic_weight: float = 7 / 3,
     dropout: float = 0.25,
 ) -> ToxicityModel:
     """Learn from rows of ``text`` and ``toxic``, 0 or 1. Rows with any other label, or none, are passed over.
 
-    Spark measures every term over all rows. The model takes the ``telling_terms`` that correlate most with
-    the label and the ``common_terms``, which may tell only in pairs. It is fitted on a repeatable sample
+    Spark measures how common each term is over all rows. The model is fitted on every term of a repeatable sample
     of at most ``max_rows_per_label`` different texts per label, weighted to stand for all. Toxic rows weigh
     ``toxic_weight`` times more; the default makes a score of 0.7 mean even odds. Each step hides a
     ``dropout`` share of the terms, so that an insult is learned even if it was only seen beside others.
@@ -79,15 +56,15 @@ def train_toxicity_model(
         toxic=F.count_if(toxic == 1),
     )
     totals = np.array([counts["clean"], counts["toxic"]])
-    features = _choose_terms(rows, totals, telling_terms, common_terms)
-    samples = [
-        _sample(rows.where(toxic == label), features, max_rows_per_label, total) for label, total in enumerate(totals)
-    ]
+    scales = _scales(rows, int(totals.sum()))
+    samples = [_sample(rows.where(toxic == label), max_rows_per_label, total) for label, total in enumerate(totals)]
     sizes = np.array([len(sample) for sample in samples])
     label_weights = totals / np.maximum(sizes, 1) * sizes.sum() / max(totals.sum(), 1) * (1, toxic_weight)
     labels = np.repeat((0, 1), sizes)
-    machine = FactorizationMachine.fit(np.vstack(samples), labels, label_weights[labels], rank, dropout)
-    return ToxicityModel(features, machine)
+    slices = [batch["text"] for batch in text_slices(pa.concat_tables(samples).to_batches())]
+    features = SparseRows.stacked([_features(texts, scales) for texts in slices or [pa.array([], pa.string())]])
+    machine = FactorizationMachine.fit(features, _BUCKETS, labels, label_weights[labels], rank, dropout)
+    return ToxicityModel(scales, machine)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7) -> DataFrame:
@@ -96,10 +73,11 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7
     A null or empty text gets the score of a text without known terms. All rows and other columns
     stay, except columns of these two names.
     """
+    shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def prepare() -> Callable[[pa.Array], list]:
-        extract = model.features.extractor()
-        return lambda texts: [model.machine.probabilities(extract(texts)).round(12)]
+        scales, machine = shared.value.scales, shared.value.machine
+        return lambda texts: [machine.probabilities(_features(texts, scales)).round(12)]
 
     scored = with_fields(docs, text_function(prepare, "score double")("text"))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
@@ -117,56 +95,45 @@ def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.concatenate(rows), (np.concatenate(hashes) >> np.uint64(64 - _HASH_BITS)).view(np.int64), whole.counts()
 
 
-def _strength(uses: np.ndarray, words: np.ndarray) -> np.ndarray:
-    return np.log1p(uses / np.sqrt(np.maximum(words / _USUAL_WORDS, 1)))
+def _strengths(texts: pa.Array) -> SparseRows:
+    """How strongly each text uses each of its terms."""
+    rows, terms, lengths = _terms(texts)
+    pairs, uses = np.unique(rows << _HASH_BITS | terms, return_counts=True)
+    rows, terms = pairs >> _HASH_BITS, (pairs & (_BUCKETS - 1)).astype(np.int32)
+    strengths = np.log1p(uses / np.sqrt(np.maximum(lengths / _USUAL_WORDS, 1))[rows])
+    return SparseRows(terms, strengths, np.searchsorted(rows, np.arange(len(texts) + 1)))
+
+
+def _features(texts: pa.Array, scales: np.ndarray) -> SparseRows:
+    used = _strengths(texts)
+    return SparseRows(used.columns, (used.values * scales[used.columns]).astype(np.float16), used.bounds)
 
 
 def _term_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per term, the partition's sums for its correlation with the label, in thousandths so that they add exactly."""
-    sums = np.zeros((1 << _HASH_BITS, 4), np.int64)
+    """Per term, the partition's texts and its squared strengths, these in thousandths so that they add exactly."""
+    texts, squares = np.zeros((2, _BUCKETS), np.int64)
     for batch in text_slices(batches):
-        rows, terms, lengths = _terms(batch["text"])
-        pairs, uses = np.unique(rows << _HASH_BITS | terms, return_counts=True)
-        rows, terms = np.divmod(pairs, 1 << _HASH_BITS)
-        strength = _strength(uses, lengths[rows])
-        added = np.ones(len(rows)), strength, strength**2, strength * batch["toxic"].to_numpy()[rows]
-        for column, values in enumerate(added):
-            np.add.at(sums[:, column], terms, (1000 * values).astype(np.int64))
-    seen = np.flatnonzero(sums[:, 0])
-    columns = [seen, *np.ascontiguousarray(sums[seen].T)]
-    yield pa.record_batch(columns, names=["term", "texts", "strength", "square", "toxic_strength"])
-
-
-def _choose_terms(rows: DataFrame, totals: np.ndarray, telling: int, common: int) -> TermFeatures:
-    count = max(int(totals.sum()), 1)
-    names = ["texts", "strength", "square", "toxic_strength"]
-    partial_sums = rows.mapInArrow(_term_sums, ", ".join(f"{name} bigint" for name in ["term", *names]))
-    texts, strength, square, toxic_strength = (F.sum(name) / 1000 for name in names)
-    # The 2 under the root keeps a term that was seen once from looking well correlated.
-    correlation = (toxic_strength - int(totals[1]) / count * strength) / F.sqrt(F.abs(square - strength**2 / count) + 2)
-    # Inverse document frequency damps function words. A term that many texts use, but only once, is spared.
-    scale = F.greatest(F.log((count + 1) / texts) / 3, 0.4 / F.greatest(square / texts, F.lit(0.5)))
-    measures = texts.alias("texts"), F.abs(correlation).alias("tells"), scale.alias("scale")
-    terms = materialize(partial_sums.groupBy("term").agg(*measures), "terms")
-    chosen = {
-        row.term: row.scale
-        for measure, limit in (("tells", telling), ("texts", common))
-        for row in terms.orderBy(F.desc(measure), "term").limit(limit).collect()
-    }
-    return TermFeatures(np.fromiter(chosen, np.int64), np.fromiter(chosen.values(), float))
+        used = _strengths(batch["text"])
+        np.add.at(texts, used.columns, 1)
+        np.add.at(squares, used.columns, (1000 * used.values**2).astype(np.int64))
+    seen = np.flatnonzero(texts)
+    yield pa.record_batch([seen, texts[seen], squares[seen]], names=["term", "texts", "square"])
 
 
-def _sample(rows: DataFrame, features: TermFeatures, limit: int, total: int) -> np.ndarray:
-    """The features of at most ``limit`` different texts, drawn by hash."""
+def _scales(rows: DataFrame, count: int) -> np.ndarray:
+    """What the strength of each bucket's terms is multiplied by; 0 if no row has any of them."""
+    partial_sums = rows.mapInArrow(_term_sums, "term bigint, texts bigint, square bigint")
+    texts, square = F.sum("texts"), F.sum("square") / 1000
+    # Inverse document frequency damps function words. A term that many texts use, but only once, is spared.
+    scale = F.greatest(F.log((count + 1) / texts) / 3, 0.4 / F.greatest(square / texts, F.lit(0.5)))
+    measured = partial_sums.groupBy("term").agg(scale.alias("scale")).toArrow()
+    scales = np.zeros(_BUCKETS, np.float32)
+    scales[measured["term"].to_numpy()] = measured["scale"].to_numpy()
+    return scales
 
-    def prepare() -> Callable[[pa.Array], list]:
-        extract = features.extractor()
-        return lambda texts: [[row.tobytes() for row in extract(texts).astype(np.float16)]]
 
+def _sample(rows: DataFrame, limit: int, total: int) -> pa.Table:
+    """At most ``limit`` different texts, drawn by hash."""
     draw = F.xxhash64("text")
-    drawn = rows.where(F.pmod(draw, F.lit(max(int(total), 1))) < limit).select(
-        draw.alias("draw"), text_function(prepare, "values binary")("text")["values"].alias("values")
-    )
-    found = drawn.distinct().orderBy("draw").limit(limit).collect()
-    values = np.frombuffer(b"".join(row["values"] for row in found), np.float16)
-    return values.reshape(len(found), len(features.terms))
+    drawn = rows.where(F.pmod(draw, F.lit(max(int(total), 1))) < limit).select("text").distinct()
+    return drawn.orderBy(draw).limit(limit).select(F.make_valid_utf8("text").alias("text")).toArrow()

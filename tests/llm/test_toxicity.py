@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from lowtide.llm.corpus import read_labels
-from lowtide.llm.factorization import FactorizationMachine
+from lowtide.llm.factorization import FactorizationMachine, SparseRows
 from lowtide.llm.queries import toxicity_scores
 from lowtide.llm.toxicity import score_toxicity, train_toxicity_model
 from tests.llm.corpora import ODD_TEXTS, by_id, corpus_folder, documents, prose, table, with_clashing_columns
@@ -24,6 +24,22 @@ def paired_remarks(seeds: range) -> tuple[list[str], list[int]]:
     return texts, labels
 
 
+def remarks_with_many_insults(seeds: range) -> tuple[list[str], list[int]]:
+    """Every third text has one of 400 unrelated insults."""
+    insults = ["".join(random.Random(number).choices("bcdfghjlpqsvwxyz", k=8)) for number in range(400)]
+    labels = [int(seed % 3 == 0) for seed in seeds]
+    return [f"{prose(seed, 40)} {insults[seed % 400] * label}" for seed, label in zip(seeds, labels)], labels
+
+
+def rarely_paired_remarks(seeds: range) -> tuple[list[str], list[int]]:
+    """Paired remarks come first, among so many harmless ones that each of their words is in 3 percent of the texts."""
+    paired = len(seeds) * 6 // 100
+    texts, labels = paired_remarks(seeds[:paired])
+    texts += [prose(seed, 14) for seed in seeds[paired:]]
+    texts = [f"{text} {prose(seed + 10**6, 40, 'sch')}" for seed, text in zip(seeds, texts)]
+    return texts, labels + [0] * (len(seeds) - paired)
+
+
 @pytest.fixture(scope="module")
 def model(spark):
     texts = [f"{prose(seed, 40)} {'Snarfling' * (seed % 5 == 0)}" for seed in range(300)]
@@ -37,7 +53,8 @@ def test_pairs_are_summed_as_if_one_by_one():
     machine = FactorizationMachine(np.array([0.3]), draw.normal(size=5), draw.normal(size=(5, 2)))
     row = draw.random(5)
     pairs = sum(row[i] * row[j] * machine.factors[i] @ machine.factors[j] for i in range(5) for j in range(i))
-    assert machine.probabilities(row[None]) == pytest.approx(1 / (1 + np.exp(-0.3 - row @ machine.weights - pairs)))
+    sparse = SparseRows(np.arange(5), row, np.array([0, 5]))
+    assert machine.probabilities(sparse) == pytest.approx(1 / (1 + np.exp(-0.3 - row @ machine.weights - pairs)))
 
 
 @pytest.mark.parametrize(("rank", "least", "most"), [(8, 0.97, 1.0), (0, 0.0, 0.75)])
@@ -49,6 +66,24 @@ def test_only_the_factors_learn_an_insult_with_its_group(spark, rank, least, mos
     assert least <= np.mean([row.predicted == row.toxic for row in rows]) <= most
 
 
+def test_hundreds_of_different_insults_are_learned(spark):
+    texts, labels = remarks_with_many_insults(range(9600))
+    learned = train_toxicity_model(documents(spark, texts, toxic=labels))
+    texts, labels = remarks_with_many_insults(range(12_000, 13_200))
+    rows = score_toxicity(documents(spark, texts, toxic=labels), learned).collect()
+    assert np.mean([row.predicted for row in rows if row.toxic]) >= 0.97
+    assert np.mean([row.predicted for row in rows if not row.toxic]) <= 0.01
+
+
+def test_uncommon_words_that_tell_only_in_pairs_are_learned(spark):
+    texts, labels = rarely_paired_remarks(range(6000))
+    learned = train_toxicity_model(documents(spark, texts, toxic=labels))
+    texts, labels = rarely_paired_remarks(range(10_000, 12_000))
+    rows = by_id(score_toxicity(documents(spark, texts, toxic=labels), learned))
+    is_right = [row.predicted == row.toxic for row in rows]
+    assert np.mean(is_right[:120]) >= 0.95 and np.mean(is_right[120:]) >= 0.99
+
+
 def test_other_forms_of_a_word_and_the_end_of_a_long_text_count(spark, model):
     texts = [prose(900, 40), f"{prose(900, 40)} SNARFLINGS!", "qq " * 30_000, "qq " * 30_000 + "snarfling " * 40]
     assert [row.predicted for row in by_id(score_toxicity(documents(spark, texts), model))] == [0, 1, 0, 1]
