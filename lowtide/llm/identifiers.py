@@ -1,9 +1,8 @@
 """Finding identifiers in one text: those of a known format, and candidates that merely look like one."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
 import regex
-import xxhash
 
 DISCOVERED = "identifier"
 
@@ -40,15 +39,11 @@ _CANDIDATE = regex.compile(
     r"(?:[A-Za-z0-9_@]++|[.%+-](?=[A-Za-z0-9])|(?<=[0-9])[ ()-]{1,2}(?=[0-9]))*+"
 )
 _MIN_CANDIDATE_CHARS = 6
-_CONTEXT_CHARS = 40
 _BLANK = "\0"
-_VARIABLE = regex.compile(f"[0-9{_BLANK}]+")
 
-Mention = tuple[str, int, int, int, list[str]]
 
-
-def mentions(text: str | None) -> list[Mention]:
-    """Each identifier and candidate as (kind, start, end, hash of its text, the patterns around it).
+def mentions(text: str | None) -> list[tuple[str, int, int]]:
+    """Each identifier and candidate as (kind, start, end).
 
     Matches of one kind are leftmost and do not overlap; one that fails its test is dropped whole.
     Candidates have the kind ``DISCOVERED`` and never overlap an identifier of a known format.
@@ -62,8 +57,7 @@ def mentions(text: str | None) -> list[Mention]:
         if is_valid(match[0])
     ]
     rest = replace_spans(text, spans, lambda kind, length: _BLANK * length)
-    spans += [(DISCOVERED, *match.span()) for match in _CANDIDATE.finditer(rest) if _is_candidate(match[0])]
-    return [(kind, start, end, _hash(text[start:end]), [*_patterns(rest, start, end)]) for kind, start, end in spans]
+    return spans + [(DISCOVERED, *match.span()) for match in _CANDIDATE.finditer(rest) if _is_candidate(match[0])]
 
 
 def replace_spans(text: str, spans: list[tuple[str, int, int]], replacement: Callable[[str, int], str]) -> str:
@@ -78,17 +72,3 @@ def replace_spans(text: str, spans: list[tuple[str, int, int]], replacement: Cal
 
 def _is_candidate(found: str) -> bool:
     return len(found) >= _MIN_CANDIDATE_CHARS and ("@" in found or sum(map(str.isdigit, found)) >= 2)
-
-
-def _hash(found: str) -> int:
-    """The same number as Spark's ``xxhash64(lower(found))``."""
-    return int.from_bytes(xxhash.xxh64_digest(found.lower().encode(), seed=42), signed=True)
-
-
-def _patterns(text: str, start: int, end: int) -> Iterator[str]:
-    """The one and two words before a span, those after it, and its two neighbours, with ``___`` for the span."""
-    sides = text[max(start - _CONTEXT_CHARS, 0) : start], text[end : end + _CONTEXT_CHARS]
-    left, right = (_VARIABLE.sub("#", side).lower().split() for side in sides)
-    for before, after in ((1, 0), (2, 0), (0, 1), (0, 2), (1, 1)):
-        if before <= len(left) and after <= len(right):
-            yield " ".join([*left[len(left) - before :], "___", *right[:after]])

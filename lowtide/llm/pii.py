@@ -1,25 +1,45 @@
 """Personal data by bootstrapped contextual extraction, after Snowball (Agichtein and Gravano, 2000).
 
 Email addresses, IP addresses, card numbers and international phone numbers are known by their format,
-and are the *seeds*. The words around any identifier-like string are its *patterns*, such as
+and are the *seeds*. The words around any token are its *patterns*, such as
 ``reach me at ___``. Patterns and strings form a graph that Spark scores by turns: a pattern is as
 confident as the distinct strings that fill it, and a confident pattern vouches for its other fillers,
 which are handles, local numbers and codes that no format describes. These then support more patterns.
+
+The graph of all tokens is many times larger than the corpus, so it is never stored. Each step reads the
+texts for the part of it that can matter, which gives the same result.
 """
 
+import math
+from collections import defaultdict
+from collections.abc import Callable, Iterator
+from functools import partial, reduce
+
+import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from lowtide.llm.frames import attach, join_to_documents, row_key, text_function, with_fields
-from lowtide.llm.identifiers import DISCOVERED, KINDS, mentions, replace_spans
+from lowtide.llm.contexts import Tokens
+from lowtide.llm.frames import ROW_KEY_TYPE, attach, join_to_documents, row_key, text_function, with_fields
+from lowtide.llm.identifiers import DISCOVERED, KINDS, replace_spans
+from lowtide.llm.words import text_slices
 from lowtide.operators.joins import join_back
-from lowtide.workspace import materialize
+from lowtide.workspace import materialize, materialize_and_measure, no_rows
 
 # What a string inherits from its best pattern. The loss at each step keeps long chains from drifting.
 _INHERITED = 0.9
 # Every pattern starts with this many fillers against it, so that a few chance seeds prove nothing.
 _DOUBT = 1
+# Hashes to look for are broadcast in blocks of about this many, with one pass over the texts for each.
+_BLOCK_KEYS = 1 << 20
+_PLACES = (
+    f"row_key {ROW_KEY_TYPE}, kind string, start int, end int, instance bigint, is_code boolean, patterns array<bigint>"
+)
+
+_Batches = Iterator[pa.RecordBatch]
 
 
 def find_personal_data(
@@ -27,21 +47,29 @@ def find_personal_data(
 ) -> DataFrame:
     """Add ``pii_spans``: (``kind``, ``start``, ``end``) in code points, in the order of ``KINDS``, then of starts.
 
-    Seeds are always reported. A string that fills a pattern of ``min_confidence`` within ``iterations``
-    steps is reported wherever it occurs, with the kind ``identifier``. Copies of a text add no evidence.
-    ``known`` may list further seeds, such as customer numbers, in a column ``identifier``; case is ignored.
+    Seeds are always reported. A token of any shape that fills a pattern of ``min_confidence`` within
+    ``iterations`` steps is reported wherever it occurs, with the kind ``identifier``. An ordinary word or
+    number that mostly stands in other contexts, like the last of "reach me at home", is reported only where
+    it fills such a pattern. Copies of a text add no evidence. ``known`` may list further seeds of one or more
+    tokens, such as customer numbers or names, in a column ``identifier``; case is ignored.
     A null or empty text has no spans. All rows and other columns stay, repeated rows and null ids too.
     """
-    extract = text_function(
-        lambda: lambda texts: [[mentions(text) for text in texts.to_pylist()]],
-        "mentions array<struct<kind: string, start: int, end: int, instance: bigint, patterns: array<string>>>",
-    )
-    found = docs.select(row_key().alias("row_key"), F.inline(extract("text")["mentions"]))
-    found = materialize(_with_seed_marks(found, known), "mentions")
-    edges = found.select(F.explode("patterns").alias("pattern"), "instance", "is_seed").distinct()
-    trusted = score_instances(materialize(edges, "pattern-graph"), min_confidence, iterations)
+    texts = docs.select(row_key().alias("row_key"), F.make_valid_utf8(F.col("text").cast("string")).alias("text"))
+    found = materialize(texts.mapInArrow(_mention_places, _PLACES), "mentions")
+    found = found.withColumn("confidence", (F.col("kind") != DISCOVERED).cast("double"))
+    if known is not None:
+        found = found.unionByName(_known_places(texts, known).withColumn("confidence", F.lit(1.0)))
+    discovered, state = found.limit(0), {"total": None}
+    for _ in range(iterations):
+        earlier = state
+        discovered, state = materialize_and_measure(
+            _vouched_places(texts, found.unionByName(discovered), min_confidence), "instances", total=_support()
+        )
+        # Confidence only grows, so an equal total means that no further step would find anything.
+        if state == earlier:
+            break
 
-    accepted = found.where("is_seed").unionByName(found.where("NOT is_seed").join(trusted, "instance", "left_semi"))
+    accepted = found.where("confidence = 1").unionByName(discovered)
     ranked = F.struct(F.array_position(F.lit(list(KINDS)), F.col("kind")).alias("rank"), "kind", "start", "end")
     in_order = F.transform(F.sort_array(F.collect_set(ranked)), lambda span: span.dropFields("rank"))
     spans = accepted.groupBy("row_key").agg(in_order.alias("pii_spans"))
@@ -52,36 +80,129 @@ def _with_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
     return attach(docs, (row_key(), spans)).withColumn("pii_spans", F.coalesce("pii_spans", F.array()))
 
 
-def _with_seed_marks(found: DataFrame, known: DataFrame | None) -> DataFrame:
-    has_format = F.col("kind") != DISCOVERED
-    if known is None:
-        return found.withColumn("is_seed", has_format)
-    listed = known.select(F.xxhash64(F.lower("identifier")).alias("instance"), F.lit(True).alias("is_seed")).distinct()
-    return join_back(found, listed, ["instance"], "left").withColumn("is_seed", F.coalesce("is_seed", has_format))
+def _support() -> Column:
+    # Decimals add up to the same in any order, so a pattern at the threshold fares alike in every run.
+    return F.sum(F.col("confidence").cast("decimal(10,9)"))
+
 
+def _known_places(texts: DataFrame, known: DataFrame) -> DataFrame:
+    spelt = known.select(F.make_valid_utf8(F.col("identifier").cast("string")).alias("text"))
+    hashed = spelt.mapInArrow(_whole_texts, "instance bigint, width bigint").distinct()
+    listed, measured = materialize_and_measure(hashed, "known", widths=F.collect_set("width"))
+    search = partial(_instance_places, widths={1, *measured["widths"]})
+    return _search(texts, listed.select("instance").distinct(), search, _PLACES).where(F.col("kind") == DISCOVERED)
 
-def score_instances(edges: DataFrame, min_confidence: float, iterations: int) -> DataFrame:
-    """The (``instance``, ``confidence``) of each string that the graph vouches for, seeds aside.
 
-    ``edges`` has distinct rows of ``pattern``, ``instance`` and ``is_seed``. Seeds never change, so they
-    are summed up per pattern once, and each iteration moves only the other edges.
+def _vouched_places(texts: DataFrame, places: DataFrame, min_confidence: float) -> DataFrame:
+    """One step: the places, seeds aside, that are vouched for by the patterns around the ``places`` known so far.
+
+    These hold all of a pattern's support but only some of its fillers. A pattern that is not confident
+    among them never is, so only the other patterns' fillers are looked for.
     """
-    totals = edges.groupBy("pattern").agg(F.count("*").alias("fillers"), F.count_if("is_seed").alias("seeds"))
-    open_edges = materialize(join_back(edges.where("NOT is_seed"), totals, ["pattern"]), "open-edges")
-    trusted = open_edges.select("instance", F.lit(0.0).alias("confidence")).limit(0)
-    # Decimals add up to the same in any order, so a pattern at the threshold fares alike in every run.
-    support = F.col("seeds") + F.coalesce(F.sum(F.col("confidence").cast("decimal(10,9)")), F.lit(0))
-    for _ in range(iterations):
-        patterns = (
-            open_edges.join(trusted, "instance", "left")
-            .groupBy("pattern", "fillers", "seeds")
-            .agg((support.cast("double") / (F.col("fillers") + _DOUBT)).alias("confidence"))
-            .where(F.col("confidence") >= min_confidence)
-        )
-        vouched = join_back(open_edges, patterns.select("pattern", "confidence"), ["pattern"])
-        best = vouched.groupBy("instance").agg((_INHERITED * F.max("confidence")).alias("confidence"))
-        trusted = materialize(best, "instances")
-    return trusted
+    confidence = F.col("support") / (F.col("fillers") + _DOUBT)
+    hopeful = (
+        places.select(F.explode("patterns").alias("pattern"), "instance", "confidence")
+        .groupBy("pattern", "instance")
+        .agg(F.max("confidence").alias("confidence"))
+        .groupBy("pattern")
+        .agg(_support().cast("double").alias("support"), F.count("*").alias("fillers"))
+        .where(confidence >= min_confidence)
+    )
+    search = partial(_fillers, min_confidence=min_confidence)
+    edges = _search(texts, hopeful.drop("fillers"), search, "pattern bigint, support double, instance bigint")
+    patterns = materialize(
+        edges.groupBy("pattern", "support")
+        .agg(F.count_distinct("instance").alias("fillers"), F.bool_or(F.isnull("instance")).alias("is_refuted"))
+        .where(~F.col("is_refuted") & (confidence >= min_confidence))
+        .select("pattern", confidence.alias("confidence")),
+        "patterns",
+    )
+    seeds = places.where("confidence = 1").select("instance").distinct()
+    vouched = join_back(edges, patterns, ["pattern"]).select("instance").distinct().join(seeds, "instance", "left_anti")
+    return _judged(_search(texts, vouched, partial(_instance_places, widths={1}), _PLACES), patterns)
+
+
+def _judged(places: DataFrame, patterns: DataFrame) -> DataFrame:
+    """The places to report, with their token's ``confidence``: 0 for a word that is mostly used in other contexts."""
+    places = places.withColumn("context", F.xxhash64("patterns"))
+    edges = places.select("instance", "is_code", "context", F.explode_outer("patterns").alias("pattern")).distinct()
+    contexts = (
+        join_back(edges, patterns, ["pattern"], "left")
+        .groupBy("instance", "context")
+        .agg(F.bool_or("is_code").alias("is_code"), F.max("confidence").alias("best"))
+    )
+    is_trusted = F.bool_or("is_code") | (2 * F.count("best") >= F.count("*"))
+    inherited = F.when(is_trusted, _INHERITED * F.max("best")).otherwise(0.0)
+    judged = join_back(places, contexts.groupBy("instance").agg(inherited.alias("confidence")), ["instance"])
+    judged = join_back(judged, contexts.drop("is_code").dropna(subset="best"), ["instance", "context"], "left")
+    return judged.where("confidence > 0 OR best IS NOT NULL").drop("context", "best")
+
+
+def _search(texts: DataFrame, wanted: DataFrame, search: Callable[..., _Batches], schema: str) -> DataFrame:
+    """What ``search(batches, block)`` finds for the blocks of ``wanted``, whose first column has distinct hashes."""
+    spark = texts.sparkSession
+    wanted, measured = materialize_and_measure(wanted, "wanted", keys=F.count("*"))
+    blocks = math.ceil(measured["keys"] / _BLOCK_KEYS)
+    found = [no_rows(spark, StructType.fromDDL(schema))]
+    for number in range(blocks):
+        shared = spark.sparkContext.broadcast(wanted.where(F.pmod(wanted[0], F.lit(blocks)) == number).toArrow())
+        rows = texts.mapInArrow(lambda batches, block=shared: search(batches, block.value), schema)
+        found.append(materialize(rows, "found"))
+        shared.unpersist()
+    return reduce(DataFrame.union, found)
+
+
+def _places(batch: pa.RecordBatch, tokens: Tokens, first: np.ndarray, last: np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch({"row_key": batch["row_key"].take(tokens.rows[first]), **tokens.describe(first, last)})
+
+
+def _mention_places(batches: _Batches) -> _Batches:
+    for batch in text_slices(batches):
+        tokens = Tokens(batch["text"])
+        if len(found := np.flatnonzero(tokens.is_mention)):
+            yield _places(batch, tokens, found, found)
+
+
+def _instance_places(batches: _Batches, block: pa.Table, widths: set[int]) -> _Batches:
+    """Wherever a run of tokens, of one of these ``widths``, is an ``instance`` of the block."""
+    wanted = pd.Index(block["instance"].to_numpy())
+    for batch in text_slices(batches):
+        tokens = Tokens(batch["text"])
+        for width in widths:
+            first = np.flatnonzero(np.arange(len(tokens.rows)) + width <= tokens.bounds[tokens.rows + 1])
+            if len(found := first[wanted.get_indexer(tokens.instances(first, first + width - 1)) >= 0]):
+                yield _places(batch, tokens, found, found + width - 1)
+
+
+def _whole_texts(batches: _Batches) -> _Batches:
+    """Each text that is not blank as an ``instance``, with its ``width`` in tokens."""
+    for batch in text_slices(batches):
+        tokens = Tokens(batch["text"])
+        bounds = np.unique(tokens.bounds)
+        yield pa.record_batch({"instance": tokens.instances(bounds[:-1], bounds[1:] - 1), "width": np.diff(bounds)})
+
+
+def _fillers(batches: _Batches, block: pa.Table, min_confidence: float) -> _Batches:
+    """The partition's distinct fillers of the block's patterns; one null if these alone are too many for confidence."""
+    wanted, supports = pd.Index(block["pattern"].to_numpy()), block["support"].to_numpy()
+    # The last place stands for every pattern that is not in the block.
+    is_open = np.append(np.ones(len(block), bool), False)
+    seen = defaultdict(set)
+    for batch in text_slices(batches):
+        tokens = Tokens(batch["text"])
+        every = np.arange(len(tokens.rows))
+        patterns = tokens.patterns(every, every)
+        numbers = wanted.get_indexer(patterns.values)
+        hits = np.flatnonzero(is_open[numbers])
+        filling = patterns.rows()[hits]
+        for number, instance in zip(numbers[hits].tolist(), tokens.instances(filling, filling).tolist()):
+            if is_open[number]:
+                seen[number].add(instance)
+                if supports[number] / (len(seen[number]) + _DOUBT) < min_confidence:
+                    is_open[number], seen[number] = False, {None}
+    numbers = np.repeat(np.fromiter(seen, np.int64), np.fromiter(map(len, seen.values()), np.int64))
+    instances = pa.array([instance for own in seen.values() for instance in own], pa.int64())
+    yield from block.take(numbers).append_column("instance", instances).to_batches()
 
 
 def redact_personal_data(docs: DataFrame, **options) -> DataFrame:
