@@ -7,15 +7,20 @@ Jaccard similarity of a contained item from below, and the bound says how many h
 partition needs. An item and a passage that agree on any of them are a candidate, which is verified
 on the words of the whole document.
 
-Texts are compared in lower case and without ASCII punctuation.
+An item shorter than a shingle has one shingle, its whole sequence of words, which is looked up directly.
+
+Texts are compared in lower case and without ASCII or full-width punctuation. In scripts that are written
+without spaces, such as Chinese, Japanese and Thai, each character counts as a word.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,6 +31,14 @@ from lowtide.workspace import materialize_and_measure, scratch_folder
 _SMALLEST_PARTITION = 8
 _INDEX_BYTES_PER_ITEM = 256
 _MATCHES = "matches array<struct<item_id: bigint, n_shared: int, n_shingles: int>>"
+_WIDE_PUNCTUATION = (
+    r"[\x{3000}-\x{3004}\x{3008}-\x{3020}\x{FF01}-\x{FF0F}\x{FF1A}-\x{FF20}\x{FF3B}-\x{FF40}\x{FF5B}-\x{FF65}]"
+)
+# Thai, Lao, Tibetan, Myanmar, Khmer, the Tai scripts, Balinese, Javanese, kana, Bopomofo, Han and Yi.
+_UNSPACED = (
+    r"[\x{0E00}-\x{109F}\x{1780}-\x{17FF}\x{1950}-\x{1AAF}\x{1B00}-\x{1B7F}\x{A980}-\x{A9FF}\x{3005}-\x{3007}"
+    r"\x{3021}-\x{312F}\x{31F0}-\x{31FF}\x{3400}-\x{A4CF}\x{F900}-\x{FAFF}\x{FF66}-\x{FF9F}\x{20000}-\x{3FFFF}]"
+)
 
 
 def find_benchmark_items(
@@ -43,8 +56,8 @@ def find_benchmark_items(
     missed with a chance under ``miss_rate``; one scattered over the document may be missed more often.
 
     Items are indexed and broadcast in blocks of about ``block_bytes``, with one pass over the documents
-    for each and no shuffle of texts. Null texts and texts shorter than a shingle match nothing. Null ids
-    are reported as they are. Other columns are ignored.
+    for each and no shuffle of texts. An item shorter than a shingle is found wherever all its words stand
+    in a row. Texts without a word match nothing. Null ids are reported as they are. Other columns are ignored.
     """
     if shingle_words < 1 or not 0 < threshold <= 1 or not 0 < miss_rate < 1:
         raise ValueError("A shingle needs a word, and the threshold and the miss rate must lie between 0 and 1")
@@ -77,6 +90,10 @@ def _without_keys(docs: DataFrame, keys: DataFrame) -> DataFrame:
     return docs.join(keys, row_key() == keys["row_key"], "left_anti")
 
 
+def _words(texts: pa.Array) -> Words:
+    return Words.normalized(pc.replace_substring_regex(texts, f"({_UNSPACED})|{_WIDE_PUNCTUATION}", r" \1 "))
+
+
 def _shingle_set(words: list[bytes], width: int) -> set[tuple[bytes, ...]]:
     return set(zip(*(words[step:] for step in range(width))))
 
@@ -122,42 +139,72 @@ class _Partition:
             yield from zip(np.repeat(rows[hits], last - first).tolist(), items[ranges(first, last - first)].tolist())
 
 
+@dataclass(frozen=True)
+class _ShortPartition:
+    """The items of just ``width`` words: the sorted ``hashes`` of their one shingle, and whose each is."""
+
+    width: int
+    hashes: np.ndarray
+    items: np.ndarray
+
+    @classmethod
+    def of(cls, words: Hashes, width: int) -> "_ShortPartition":
+        whole = words.where((words.counts() == width)[words.rows()]).shingles(width)
+        return cls(width, np.sort(whole.values), whole.rows()[np.argsort(whole.values)])
+
+    def candidates(self, words: Hashes) -> Iterator[tuple[int, int]]:
+        """(text, item) wherever a run of words has the hash of an item."""
+        runs = words.shingles(self.width)
+        hits = runs.where(self.hashes.take(np.searchsorted(self.hashes, runs.values), mode="clip") == runs.values)
+        hits = hits.distinct()
+        first, last = (np.searchsorted(self.hashes, hits.values, side) for side in ("left", "right"))
+        return zip(np.repeat(hits.rows(), last - first).tolist(), self.items[ranges(first, last - first)].tolist())
+
+
 @dataclass(frozen=True)
 class _Index:
-    """A block of benchmark items, partitioned by size in powers of two."""
+    """A block of benchmark items, partitioned by size in powers of two, or by words if shorter than a shingle."""
 
     item_ids: list[int | None]
     item_words: list[bytes]
     partitions: list[_Partition]
+    short_partitions: list[_ShortPartition]
     shingle_words: int
     threshold: float
 
     @classmethod
     def of(cls, items: pa.Table, shingle_words: int, threshold: float, miss_rate: float) -> "_Index":
-        words = Words.normalized(items["text"])
-        sets = words.hashes().shingles(shingle_words).distinct()
+        words = _words(items["text"])
+        hashes = words.hashes()
+        sets = hashes.shingles(shingle_words).distinct()
         rounded_up = 1 << np.ceil(np.log2(np.maximum(sets.counts(), _SMALLEST_PARTITION))).astype(int)
         sizes = np.where(sets.counts() > 0, rounded_up, 0)
         partitions = [
             _Partition.of(sets, np.flatnonzero(sizes == size), size, threshold, miss_rate)
             for size in sorted(set(sizes.tolist()) - {0})
         ]
+        widths = sorted(width for width in set(hashes.counts().tolist()) if 0 < width < shingle_words)
+        short_partitions = [_ShortPartition.of(hashes, width) for width in widths]
         spelt = [b" ".join(words[item]) for item in range(len(items))]
-        return cls(items["item_id"].to_pylist(), spelt, partitions, shingle_words, threshold)
+        return cls(items["item_id"].to_pylist(), spelt, partitions, short_partitions, shingle_words, threshold)
 
     def search(self, texts: pa.Array) -> list:
         """One column, which lists for each text its verified (item id, shared shingles, the item's shingles)."""
-        words = Words.normalized(texts)
-        shingles = words.hashes().shingles(self.shingle_words)
+        words = _words(texts)
+        hashes = words.hashes()
+        shingles = hashes.shingles(self.shingle_words)
         candidates: dict[int, set[int]] = {}
-        for partition in self.partitions:
-            for row, item in partition.candidates(shingles):
-                candidates.setdefault(row, set()).add(item)
+        for partitions, units in ((self.partitions, shingles), (self.short_partitions, hashes)):
+            for partition in partitions:
+                for row, item in partition.candidates(units):
+                    candidates.setdefault(row, set()).add(item)
         matches = [[] for _ in range(len(texts))]
         for row, items in candidates.items():
-            present = _shingle_set(words[row], self.shingle_words)
+            present = cache(partial(_shingle_set, words[row]))
             for item in items:
-                wanted = _shingle_set(self.item_words[item].split(b" "), self.shingle_words)
-                if (shared := len(wanted & present)) / len(wanted) >= self.threshold:
+                own = self.item_words[item].split(b" ")
+                width = min(len(own), self.shingle_words)
+                wanted = _shingle_set(own, width)
+                if (shared := len(wanted & present(width))) / len(wanted) >= self.threshold:
                     matches[row].append((self.item_ids[item], shared, len(wanted)))
         return [matches]

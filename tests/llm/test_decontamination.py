@@ -8,14 +8,14 @@ import pytest
 from lowtide.llm.decontamination import drop_contaminated, find_benchmark_items
 from lowtide.llm.queries import benchmark_contamination
 from tests.comparison import assert_matches_definition
-from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose, table, with_clashing_columns, words
+from tests.llm.corpora import ODD_TEXTS, by_id, corpus_folder, documents, prose, table, with_clashing_columns, words
 
 ITEMS = [prose(9000 + length, length) for length in (4, 5, 6, 9, 13, 14, 21, 22, 37, 60, 70, 140, 600)]
 
 
-def shingles(text: str | None) -> set:
+def shingles(text: str | None, width: int) -> set:
     own = re.findall(r"(?:[a-z0-9]|[^\x00-\x7F])+", (text or "").lower())
-    return set(zip(*(own[step:] for step in range(5))))
+    return set(zip(*(own[step:] for step in range(width))))
 
 
 def benchmark(spark, texts: list, ids: list | None = None):
@@ -38,12 +38,13 @@ def leaky_texts() -> list:
 
 @pytest.mark.parametrize("block_bytes", [16 << 20, 4000])
 def test_matches_equal_brute_force_in_one_block_or_many(spark, block_bytes):
-    texts, wanted = leaky_texts(), [shingles(item) for item in ITEMS]
+    texts, widths = leaky_texts(), [min(len(words(item)), 5) for item in ITEMS]
+    wanted = list(map(shingles, ITEMS, widths))
     expected = [
         (doc_id, item_id, len(item & present), len(item))
-        for doc_id, present in enumerate(map(shingles, texts))
+        for doc_id, present in enumerate(shingles(text, 4) | shingles(text, 5) for text in texts)
         for item_id, item in enumerate(wanted)
-        if item and 5 * len(item & present) >= 4 * len(item)
+        if 5 * len(item & present) >= 4 * len(item)
     ]
     found = find_benchmark_items(documents(spark, texts), benchmark(spark, ITEMS), block_bytes=block_bytes)
     assert sorted(found.select("doc_id", "item_id", "n_shared", "n_shingles").collect()) == expected
@@ -57,10 +58,33 @@ def test_odd_rows_on_both_sides(spark):
     texts = [item, "clean", at_threshold, at_threshold, below, below, None, "too short"]
     docs = with_clashing_columns(documents(spark, texts, doc_id=[None, None, 1, 1, 2, 2, 3, 4]), "item_id")
     found = by_id(find_benchmark_items(docs, items))
-    assert [(row.doc_id, row.item_id, row.containment) for row in found] == [(None, None, 1.0), (1, None, 0.8)]
+    expected = [(None, None, 1.0), (1, None, 0.8), (4, 3, 1.0)]
+    assert [(row.doc_id, row.item_id, row.containment) for row in found] == expected
     kept = drop_contaminated(docs, items)
     assert kept.columns == docs.columns
-    assert [row.text for row in by_id(kept)] == ["clean", below, below, None, "too short"]
+    assert [row.text for row in by_id(kept)] == ["clean", below, below, None]
+
+
+def test_short_items_and_unspaced_scripts_are_found(spark, tmp_path):
+    # The items and the texts are made up for the test.
+    items = ["Zorblat", "who rules Qux?", "小猫每天早上都在花园里，追蝴蝶", "ねこはにわであそぶ", "แมวเล่นในสวน", "月亮", "?!"]
+    cases = {
+        "a ZORBLAT, twice zorblat": 0,
+        f"{prose(1, 500)} Who rules qux": 1,
+        "他说小猫每天早上都在花园里追蝴蝶呢。": 2,
+        "きょうもねこはにわであそぶよ": 3,
+        "วันนี้แมวเล่นในสวนอีก": 4,
+        "今晚的月亮很圆": 5,
+        **dict.fromkeys(["zorblats", "qux rules who", "who rules", "qux", "小猫每天早上睡觉", "亮月", "?!"]),
+    }
+    data = corpus_folder(
+        tmp_path,
+        documents=table(doc_id=list(range(len(cases))), text=list(cases)),
+        benchmark=table(item_id=list(range(len(items))), text=items),
+    )
+    found = benchmark_contamination(spark, data)
+    assert [row.item_id for row in by_id(found)] == list(cases.values())
+    assert_matches_definition(found, "benchmark_contamination", data)
 
 
 def test_empty_tables(spark):
