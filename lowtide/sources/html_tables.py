@@ -1,10 +1,11 @@
 """Members from pages of any layout: nested tables, spanning cells, entities and broken markup.
 
 Most pages are plain and are read by the built-in functions of ``index_pages``. Regular expressions cannot
-follow nesting, so only the other pages go through Python's HTML tokenizer.
+follow nesting, so only the other pages go through Python's HTML tokenizer. That merely lists their cells;
+Spark picks the table, its heading and the symbols.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 
@@ -16,11 +17,15 @@ from lowtide.functions.columns import ColumnOrName, holds
 from lowtide.sources.index_pages import read_pages
 from lowtide.workspace import materialize
 
-SYMBOL_HEADINGS = frozenset({"symbol", "ticker", "ticker symbol"})
+SYMBOL_HEADINGS = ("symbol", "ticker", "ticker symbol")
 
 _NOT_CONTENT = frozenset({"script", "style", "sup"})
 _MAX_COLSPAN = 1000
 _MAX_ROWSPAN = 65534
+_CELLS = """array<struct<
+    table: int, number: int, column: bigint, width: int, own_text: string, nested_text: string,
+    is_open: boolean, is_table_closed: boolean
+>>"""
 
 # Signs, up to the end of a page's first table, that the plain reader may have been misled.
 _PLAIN_TICKER = r"\A(?!(?:SYMBOL|TICKER)\z)[A-Z0-9-]+\z"
@@ -43,12 +48,6 @@ class _Cell:
     own_text: list[str] = field(default_factory=list)
     nested_text: list[str] = field(default_factory=list)
 
-    def text(self) -> str:
-        return " ".join("".join(self.own_text).split() or "".join(self.nested_text).split())
-
-    def is_symbol_heading(self) -> bool:
-        return " ".join("".join(self.own_text).split()).casefold() in SYMBOL_HEADINGS
-
 
 @dataclass
 class _Table:
@@ -118,27 +117,24 @@ def _placed_cells(table: _Table) -> Iterator[tuple[int, _Cell]]:
             column += cell.width
 
 
-def _symbols(table: _Table) -> list[str] | None:
-    """The texts under the table's symbol heading, or None if it has no such heading."""
-    cells = _placed_cells(table)
-    symbol_column, heading = next(((n, cell) for n, cell in cells if cell.is_symbol_heading()), (0, None))
-    if heading is None:
-        return None
-    below = (cell for column, cell in cells if column == symbol_column and not cell.is_symbol_heading())
-    # A cell wider than the heading is a banner, and one still open was cut off in mid-symbol.
-    whole = (cell for cell in below if cell.width <= heading.width and cell is not table.open_cell)
-    return [cell.text() for cell in whole if cell.text()]
-
-
-def read_member_table(html: str | None) -> tuple[list[str], bool]:
-    """The symbols of the first table that has a symbol heading, and whether that table was closed."""
+def _read_cells(html: str | None) -> list[dict]:
     reader = _TableReader()
     # The tokenizer gives up on a malformed marked section; browsers read it as a comment.
     reader.feed((html or "").replace("<![", "<! ["))
-    for table in reader.tables:
-        if (symbols := _symbols(table)) is not None:
-            return symbols, table.closed
-    return [], False
+    return [
+        {
+            "table": table_number,
+            "number": number,
+            "column": column,
+            "width": cell.width,
+            "own_text": " ".join("".join(cell.own_text).split()),
+            "nested_text": " ".join("".join(cell.nested_text).split()),
+            "is_open": cell is table.open_cell,
+            "is_table_closed": table.closed,
+        }
+        for table_number, table in enumerate(reader.tables)
+        for number, (column, cell) in enumerate(_placed_cells(table))
+    ]
 
 
 def with_member_table(pages: DataFrame) -> DataFrame:
@@ -153,10 +149,41 @@ def with_member_table(pages: DataFrame) -> DataFrame:
 
 
 def member_table(html: ColumnOrName) -> Column:
-    """``read_member_table`` as a struct of ``symbols`` and ``complete``."""
+    """The ``symbols`` of the first table that has a symbol heading, and whether it was closed, as ``complete``."""
+    return _bound(table_cells(html), _first_member_table)
 
-    @F.pandas_udf("symbols array<string>, complete boolean")
-    def read_batch(pages: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([read_member_table(page) for page in pages], columns=["symbols", "complete"])
+
+def table_cells(html: ColumnOrName) -> Column:
+    """Every cell of a page with the column it starts in, table by table in the order in which these open."""
+
+    @F.pandas_udf(_CELLS)
+    def read_batch(pages: pd.Series) -> pd.Series:
+        return pd.Series([_read_cells(page) for page in pages])
 
     return read_batch(html)
+
+
+def _first_member_table(cells: Column) -> Column:
+    def under(heading: Column) -> Column:
+        def is_symbol(cell: Column) -> Column:
+            is_below = (cell.table == heading.table) & (cell.column == heading.column) & (cell.number > heading.number)
+            # A cell wider than the heading is a banner, and one still open was cut off in mid-symbol.
+            return is_below & ~_is_symbol_heading(cell) & (cell.width <= heading.width) & ~cell.is_open
+
+        symbols = F.array_remove(F.transform(F.filter(cells, is_symbol), _text), "")
+        return F.struct(symbols.alias("symbols"), holds(heading.is_table_closed).alias("complete"))
+
+    return _bound(F.get(F.filter(cells, _is_symbol_heading), 0), under)
+
+
+def _is_symbol_heading(cell: Column) -> Column:
+    return F.lower(cell.own_text).isin(*SYMBOL_HEADINGS)
+
+
+def _text(cell: Column) -> Column:
+    return F.when(cell.own_text != "", cell.own_text).otherwise(cell.nested_text)
+
+
+def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once and not again for each cell."""
+    return F.transform(F.array(value), use)[0]

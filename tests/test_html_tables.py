@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from lowtide.functions.text import index_ticker
 from lowtide.plans.universe.index import index_constituents, index_page_rejects, index_tables_any_layout
 from lowtide.sources import html_tables
-from lowtide.sources.html_tables import member_table, read_member_table, with_member_table
+from lowtide.sources.html_tables import member_table, table_cells, with_member_table
 from lowtide.sources.landing import read_landed
 from lowtide.tables import INDEX_PAGES
+from lowtide.workspace import literal_row
 from tests.awkward import index_pages
 from tests.builders import at, land, member_page
 from tests.comparison import assert_same_rows
@@ -32,13 +33,26 @@ COMPLETE_PAGES = {
 }
 
 
+@pytest.fixture
+def read_member_table(spark):
+    """Gives a page's symbols and whether their table is complete."""
+    return lambda html: literal_row(spark, html=html).select(member_table("html")).first()[0]
+
+
+def test_python_lists_the_cells_of_every_table_and_chooses_none(spark):
+    html = f"<table><td>Notice</table><table>{HEADER}<tr><td rowspan=2>Fuel<td>A<tr><td>B</table>"
+    page = literal_row(spark, html=html)
+    cells = page.select(F.inline(table_cells("html"))).select("table", "column", "own_text").collect()
+    assert cells == [(0, 0, "Notice"), (1, 0, "Sector"), (1, 1, "Symbol"), (1, 0, "Fuel"), (1, 1, "A"), (1, 1, "B")]
+
+
 @pytest.mark.parametrize("layout", COMPLETE_PAGES)
-def test_members_are_found(layout):
+def test_members_are_found(read_member_table, layout):
     html, symbols = COMPLETE_PAGES[layout]
     assert read_member_table(html) == (symbols, True)
 
 
-def test_a_cut_off_page_gives_only_its_whole_symbols():
+def test_a_cut_off_page_gives_only_its_whole_symbols(read_member_table):
     assert read_member_table(member_page("AAA", "BBB").split("B</td>")[0]) == (["AAA"], False)
     assert read_member_table(None) == read_member_table("<p>Service unavailable") == ([], False)
 
