@@ -11,6 +11,7 @@ from lowtide.functions.numbers import finite, to_decimal
 from lowtide.operators.indicators import newest_indicators, with_indicators
 from lowtide.operators.latest import latest_per_key
 from lowtide.operators.series import STOCK_DAYS, so_far, whole
+from lowtide.operators.spreading import Census
 from lowtide.tables import PRICE_COLUMNS, PRICE_LIMIT, STOCK_DATA
 from lowtide.workspace import materialize
 
@@ -25,6 +26,15 @@ def latest_bars(landed: DataFrame) -> DataFrame:
     return latest_per_key(landed, BAR_KEY)
 
 
+def thinned_bars(landed: DataFrame, census: Census) -> DataFrame:
+    """The landed bars less the superseded fetches of busy tickers, so that any ticker's rows fit one task.
+
+    The other tickers have too few such fetches to repay a shuffle of their own.
+    """
+    quiet, busy = census.split(landed)
+    return quiet.unionByName(latest_bars(busy))
+
+
 def with_finite_prices(bars: DataFrame) -> DataFrame:
     """Replace NaN and infinite prices with null."""
     return bars.withColumns({name: finite(name) for name in PRICE_COLUMNS})
@@ -52,11 +62,17 @@ def attach_stock_ids(rows: DataFrame, master: DataFrame) -> DataFrame:
     return rows.join(master.select("ticker", "stock_id"), "ticker")
 
 
-def stock_bars(bars: DataFrame, master: DataFrame, start_date: date) -> DataFrame:
+def stock_bars(bars: DataFrame, master: DataFrame, start_date: date, *extra: str) -> DataFrame:
     """The master's bars from ``start_date``, keyed by stock, with prices too large to store made null."""
     known = attach_stock_ids(bars.where(F.col("price_date") >= start_date), master)
     storable = (finite(name, PRICE_LIMIT).alias(name) for name in PRICE_COLUMNS)
-    return known.select("stock_id", "price_date", *storable, "fetched_at")
+    return known.select("stock_id", "price_date", *storable, "fetched_at", *extra)
+
+
+def latest_stock_bars(landed: DataFrame, census: Census, master: DataFrame, start_date: date) -> DataFrame:
+    """The ``stock_bars`` of ``latest_bars``, dealt out by stock in the shuffle that their windows need anyway."""
+    fetches = stock_bars(thinned_bars(landed, census), master, start_date, "ticker")
+    return latest_per_key(fetches.repartition(census.tasks, "stock_id"), ("stock_id", *BAR_KEY)).drop("ticker")
 
 
 def round_for_storage(indicators: DataFrame, *extra: str) -> DataFrame:

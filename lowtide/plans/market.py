@@ -13,9 +13,9 @@ from lowtide.operators.latest import latest_per_key
 from lowtide.operators.prices import (
     last_priced_rows,
     latest_bars,
+    latest_stock_bars,
     price_rows_on,
     price_table,
-    stock_bars,
     with_finite_prices,
 )
 from lowtide.operators.splits import announced_splits
@@ -103,7 +103,7 @@ class Market:
 
     def stock_bars(self) -> DataFrame:
         """The unrounded bars that the price table is made from."""
-        return stock_bars(latest_bars(self.landed(PRICE_BARS)), self.master(), self.settings.start_date)
+        return latest_stock_bars(self.landed(PRICE_BARS), self.fetch_census, self.master(), self.settings.start_date)
 
     def prices(self) -> DataFrame:
         """The price table."""

@@ -6,6 +6,9 @@ import pytest
 
 from lowtide.catalog import jobs
 from lowtide.operators import spreading
+from lowtide.operators.prices import thinned_bars
+from lowtide.plans.market import Market
+from lowtide.tables import PRICE_BARS
 from tests.builders import daily_bars, land, stock
 from tests.comparison import assert_matches_definition
 
@@ -31,3 +34,10 @@ def test_scanned_price_files_take_a_fraction_of_their_text_on_disk(spark, data):
     files = [Path(name.removeprefix("file:")) for name in scanned.inputFiles() if "-bars-" in name]
     assert 0 < sum(path.stat().st_size for path in files) < 40 * (STOCKS * DAYS + POLLS)
     assert_matches_definition(scanned, "price_file_scan", data)
+
+
+def test_the_price_load_thins_only_busy_tickers_ahead_and_sizes_its_tasks_by_rows(spark, data):
+    assert Market(spark, data).prices().rdd.getNumPartitions() == TASKS
+    market = Market(spark, land(Path(data), price_bars=daily_bars("T1", [7.0, 8.0], hours=30)))
+    assert thinned_bars(market.landed(PRICE_BARS), market.fetch_census).count() == STOCKS * DAYS + 2
+    assert_matches_definition(JOBS["price_load"](spark, data), "price_load", data)
