@@ -4,7 +4,7 @@ Between merges the store remembers which panels it has parsed, their bars, the l
 among the landed bars, and every stock's head as of a *settled* day shortly before its last bar. The next
 merge goes on from there, and reads only the bars and stored months since. A stock is worked through from
 its first day only if it has no head yet, or a new panel or fetch reaches back before its settled day.
-Reloading the table discards all this.
+Reloading the table discards all this, while a merge that loads the table itself saves the heads as it does so.
 """
 
 from datetime import date
@@ -15,21 +15,23 @@ from pyspark.sql.types import DateType, LongType, StringType
 
 from lowtide.functions.columns import holds
 from lowtide.operators.heads import HEAD, lead_in
-from lowtide.operators.indicators import newest_indicators, with_indicators
+from lowtide.operators.indicators import YEAR_OF_BARS, newest_indicators, with_indicators
 from lowtide.operators.latest import latest_per_key
 from lowtide.operators.prices import (
     BAR_KEY,
     amended_bars,
     attach_stock_ids,
     changed_prices,
+    price_table,
     round_for_storage,
     stock_bars,
 )
+from lowtide.operators.spreading import tasks_for
 from lowtide.plans.market import Market
-from lowtide.sinks.store import PARTITION, Change
+from lowtide.sinks.store import PARTITION, Change, Written
 from lowtide.sources.panels import panel_bars
 from lowtide.tables import PRICE_BARS, PRICE_PANELS, STOCK_DATA, Table, columns, optional, required
-from lowtide.workspace import materialize, materialize_and_measure, no_rows
+from lowtide.workspace import materialize, materialize_and_measure, materialize_by_key, no_rows
 
 # Panels overlap and correct each other by a few days, so a stock's last fortnight is not settled.
 _UNSETTLED_DAYS = 14
@@ -44,27 +46,51 @@ _TICKERS = Table(
 _HEADS = Table("top_up_heads", columns(*HEAD, required("settled_before", DateType())), key=("stock_id",))
 
 
+def load_with_heads(market: Market, change: Change) -> Written:
+    """Load the price table and save every stock's head, so that the first panels need no history either."""
+    _forget_merges(change)
+    stocks = materialize(_stocks_to_update(market, change, no_rows(market.spark, _BARS.schema)), "loaded")
+    bars = market.saved_stock_bars()
+    prices = change.replace(STOCK_DATA, price_table(bars))
+    settled = bars.join(stocks, "stock_id").where(F.col("price_date") < F.col("settled_before"))
+    change.replace(_HEADS, stocks.join(newest_indicators(settled), "stock_id", "left"))
+    change.manifest.origins[_HEADS.name] = _origin(market, change)
+    return prices
+
+
 def take_in_panels(market: Market, change: Change) -> DataFrame:
     """Take in the panels that are new, and return the price rows that they change, with their ``action``."""
-    origin = f"{change.folders(STOCK_DATA)[0].rpartition('/')[2]} from {market.settings.start_date}"
+    origin = _origin(market, change)
     if change.manifest.origins.get(_HEADS.name) != origin:
         change.manifest.origins[_HEADS.name] = origin
-        for table in (_PANELS, _BARS, _TICKERS, _HEADS):
-            change.drop(table)
+        _forget_merges(change)
 
     stocks = _stocks_to_update(market, change, _parse_new_panels(market, change))
-    stocks, reach = materialize_and_measure(stocks, "topped-up", since=F.min("resume_from"))
+    most_bars = YEAR_OF_BARS + F.datediff("settled_before", "resume_from") + _UNSETTLED_DAYS + 1
+    stocks, reach = materialize_and_measure(stocks, "topped-up", since=F.min("resume_from"), bars=F.sum(most_bars))
     if reach["since"] is None:
         return no_rows(market.spark, STOCK_DATA.schema).withColumn("action", F.lit(None).cast("string"))
 
-    series, day, carried = _series(market, change, stocks, reach["since"]), F.col("price_date"), F.col("momentum")
+    tasks, day, carried = tasks_for(market.spark, reach["bars"]), F.col("price_date"), F.col("momentum")
+    series = _series(market, change, stocks, reach["since"]).repartition(tasks, "stock_id")
+    series = materialize_by_key(series, "stock_id", tasks, "series")
     fresh = round_for_storage(with_indicators(series, carried).where(day >= F.col("resume_from")))
-    changed = materialize(changed_prices(fresh, _rows_since(change, STOCK_DATA, reach["since"])), "price-changes")
+    stored = _from_resumed_day(_rows_since(change, STOCK_DATA, reach["since"]), stocks, "stock_id")
+    changed = materialize(changed_prices(fresh, stored), "price-changes")
     heads = newest_indicators(series.where(day < F.col("settled_before")), carried)
     change.upsert(_HEADS, stocks.join(heads, "stock_id", "left"))
     return changed
 
 
+def _origin(market: Market, change: Change) -> str:
+    return f"{change.folders(STOCK_DATA)[0].rpartition('/')[2]} from {market.settings.start_date}"
+
+
+def _forget_merges(change: Change) -> None:
+    for table in (_PANELS, _BARS, _TICKERS, _HEADS):
+        change.drop(table)
+
+
 def _parse_new_panels(market: Market, change: Change) -> DataFrame:
     panels = market.landed(PRICE_PANELS)
     unseen = panels.select("panel_id").distinct().join(change.read(_PANELS), "panel_id", "left_anti")
@@ -108,6 +134,7 @@ def _stocks_to_update(market: Market, change: Change, new_bars: DataFrame) -> Da
         .where(F.isnotnull("first_new_day") | F.isnull("settled_before"))
         .select(
             "stock_id",
+            "ticker",
             has_usable_head.alias("has_usable_head"),
             resume_from.alias("resume_from"),
             F.greatest(resume_from, F.date_sub("last_day", _UNSETTLED_DAYS)).alias("settled_before"),
@@ -119,11 +146,19 @@ def _series(market: Market, change: Change, stocks: DataFrame, since: date) -> D
     """Each stock's amended bars from the day that it resumes from, after the bars that stand in for its head."""
     top_ups = latest_per_key(_rows_since(change, _BARS, since), BAR_KEY, by=("fetched_at", "panel_id"))
     master = market.master().join(stocks, "stock_id", "left_semi")
-    bars = stock_bars(amended_bars(market.landed(PRICE_BARS), top_ups), master, since)
+    landed = _from_resumed_day(market.landed(PRICE_BARS), stocks, "ticker")
+    bars = stock_bars(amended_bars(landed, top_ups), master, since)
     history = lead_in(change.read(_HEADS).join(stocks.where("has_usable_head"), "stock_id", "left_semi"))
-    both = bars.unionByName(history, allowMissingColumns=True).join(stocks, "stock_id")
+    both = bars.unionByName(history, allowMissingColumns=True).join(stocks.drop("ticker"), "stock_id")
     return both.where(F.isnull("fetched_at") | (F.col("price_date") >= F.col("resume_from")))
 
 
+def _from_resumed_day(rows: DataFrame, stocks: DataFrame, key: str) -> DataFrame:
+    """The rows that each stock goes through again, so that one which reaches far back drags no other along."""
+    resumed = stocks.select(F.col(key).alias("_key"), "resume_from")
+    is_due = (F.col(key) == F.col("_key")) & (F.col("price_date") >= F.col("resume_from"))
+    return rows.join(resumed, is_due, "left_semi")
+
+
 def _rows_since(change: Change, table: Table, day: date) -> DataFrame:
     return change.read(table, F.col(PARTITION) >= day.replace(day=1)).where(F.col("price_date") >= day)

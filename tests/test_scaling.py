@@ -1,15 +1,17 @@
 """Tasks stay small as the price feed grows, and its bars are moved and written no more than needed."""
 
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 
 from lowtide.catalog import jobs
 from lowtide.operators import spreading
 from lowtide.operators.prices import thinned_bars
+from lowtide.plans.loads import top_ups
 from lowtide.plans.market import Market
 from lowtide.tables import PRICE_BARS
-from tests.builders import daily_bars, land, stock
+from tests.builders import at, daily_bars, day, land, stock
 from tests.comparison import assert_matches_definition
 
 JOBS = jobs()
@@ -41,3 +43,13 @@ def test_the_price_load_thins_only_busy_tickers_ahead_and_sizes_its_tasks_by_row
     market = Market(spark, land(Path(data), price_bars=daily_bars("T1", [7.0, 8.0], hours=30)))
     assert thinned_bars(market.landed(PRICE_BARS), market.fetch_census).count() == STOCKS * DAYS + 2
     assert_matches_definition(JOBS["price_load"](spark, data), "price_load", data)
+
+
+def test_a_first_merge_compares_the_history_of_only_the_stock_that_a_panel_reaches_back_for(spark, data):
+    body = f"Date,T0__Close,T1__Close\n{day(-1)},50,51"
+    panels = [(1, at(40), ["T0", "T1"], body), (2, at(41), ["T2"], f"Date,T2__Close\n{day(100)},9")]
+    land(Path(data), price_panels=panels)
+    with patch.object(top_ups, "changed_prices", wraps=top_ups.changed_prices) as compare:
+        assert_matches_definition(JOBS["price_merge"](spark, data), "price_merge", data)
+    fresh, stored = compare.call_args.args
+    assert (fresh.count(), stored.count()) == (DAYS + 2 * 16, DAYS + 2 * 15)
