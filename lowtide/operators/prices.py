@@ -35,6 +35,11 @@ def thinned_bars(landed: DataFrame, census: Census) -> DataFrame:
     return quiet.unionByName(latest_bars(busy))
 
 
+def latest_ticker_bars(landed: DataFrame, census: Census) -> DataFrame:
+    """The ``latest_bars``, dealt out by ticker in the shuffle that their windows need anyway."""
+    return latest_bars(thinned_bars(landed, census).repartition(census.tasks, "ticker"))
+
+
 def with_finite_prices(bars: DataFrame) -> DataFrame:
     """Replace NaN and infinite prices with null."""
     return bars.withColumns({name: finite(name) for name in PRICE_COLUMNS})

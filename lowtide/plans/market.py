@@ -12,8 +12,8 @@ from lowtide.operators.income import PERIOD_KEY, current_statements, income_rows
 from lowtide.operators.latest import latest_per_key
 from lowtide.operators.prices import (
     last_priced_rows,
-    latest_bars,
     latest_stock_bars,
+    latest_ticker_bars,
     price_rows_on,
     price_table,
     with_finite_prices,
@@ -95,7 +95,7 @@ class Market:
 
     def bars(self) -> DataFrame:
         """The last-fetched bar of every ticker and day, known to the master or not, without NaN or infinity."""
-        return with_finite_prices(latest_bars(self.landed(PRICE_BARS)))
+        return with_finite_prices(latest_ticker_bars(self.landed(PRICE_BARS), self.fetch_census))
 
     def bars_since_start(self) -> DataFrame:
         """The ``bars`` from the start date on."""

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from lowtide.functions.columns import any_of, differs
 from lowtide.functions.numbers import finite
-from lowtide.operators.prices import BAR_KEY, latest_bars, trading_calendar, with_finite_prices
+from lowtide.operators.prices import BAR_KEY, latest_ticker_bars, trading_calendar, with_finite_prices
 from lowtide.operators.series import TICKER_DAYS, before, is_last, with_run
 from lowtide.operators.splits import with_splits, with_step_status
 from lowtide.operators.timelines import with_previous
@@ -50,7 +50,8 @@ def bar_anomalies(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, jump_ratio: float = 1.5
 ) -> DataFrame:
     """Flag impossible bars, and closes more than ``jump_ratio`` times away from the last sound one."""
-    bars = latest_bars(Market(spark, data_dir, settings).landed(PRICE_BARS))
+    market = Market(spark, data_dir, settings)
+    bars = latest_ticker_bars(market.landed(PRICE_BARS), market.fetch_census)
     numbers = bars.withColumns({name: F.when(~F.isnan(name), F.col(name)) for name in PRICE_COLUMNS})
     close, high, low = (F.col(name) for name in PRICE_COLUMNS)
     sound, earlier = F.when(close > 0, finite(close)), F.col("earlier")

@@ -37,10 +37,8 @@ def rsi_by_period(
 def weekly_rsi(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Compute the RSI on each week's last close, to confirm daily signals on a slower clock."""
     priced = Market(spark, data_dir, settings).bars_since_start().dropna(subset="price_close")
-    weeks = (
-        priced.repartition("ticker")
-        .groupBy("ticker", week_start("price_date").alias("week_start"))
-        .agg(F.max_by("price_close", "price_date").alias("price_close"))
+    weeks = priced.groupBy("ticker", week_start("price_date").alias("week_start")).agg(
+        F.max_by("price_close", "price_date").alias("price_close")
     )
     return with_rsi(weeks, series=Series("ticker", "week_start"))
 
@@ -66,7 +64,7 @@ def week_52_range(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
 
 def monthly_bars(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Roll daily bars up to each month's high, low, last close and return over the month before."""
-    bars = Market(spark, data_dir, settings).bars().repartition("ticker")
+    bars = Market(spark, data_dir, settings).bars()
     months = bars.groupBy("ticker", F.trunc("price_date", "month").alias("month_start")).agg(
         F.count("*").alias("bars"),
         F.max("price_high").alias("price_high"),

@@ -1,5 +1,6 @@
 """Tasks stay small as the price feed grows, and its bars are moved and written no more than needed."""
 
+import re
 from pathlib import Path
 from unittest.mock import patch
 
@@ -17,6 +18,9 @@ from tests.comparison import assert_matches_definition
 JOBS = jobs()
 STOCKS, DAYS, POLLS = 10, 280, 400
 TASKS = 16
+SERIES_REPORTS = [
+    "stale_prices",
+]
 
 
 @pytest.fixture
@@ -31,6 +35,18 @@ def data(tmp_path, monkeypatch) -> str:
     return land(tmp_path / "data", stocks_master=master, price_bars=bars + polls * 2)
 
 
+@pytest.fixture
+def plan_of(capsys):
+    """Gives the physical plan of some rows."""
+
+    def explain(rows) -> str:
+        capsys.readouterr()
+        rows.explain()
+        return capsys.readouterr().out
+
+    return explain
+
+
 def test_scanned_price_files_take_a_fraction_of_their_text_on_disk(spark, data):
     scanned = JOBS["price_file_scan"](spark, data)
     files = [Path(name.removeprefix("file:")) for name in scanned.inputFiles() if "-bars-" in name]
@@ -53,3 +69,11 @@ def test_a_first_merge_compares_the_history_of_only_the_stock_that_a_panel_reach
         assert_matches_definition(JOBS["price_merge"](spark, data), "price_merge", data)
     fresh, stored = compare.call_args.args
     assert (fresh.count(), stored.count()) == (DAYS + 2 * 16, DAYS + 2 * 15)
+
+
+@pytest.mark.parametrize("name", SERIES_REPORTS)
+def test_series_are_dealt_out_once_to_as_many_tasks_as_their_rows_need(spark, data, plan_of, name):
+    report = JOBS[name](spark, data)
+    by_series = re.findall(r"Exchange hashpartitioning\((?:ticker|stock_id)#\w+, (\d+)\), (\w+)", plan_of(report))
+    assert by_series == [(str(TASKS), "REPARTITION_BY_NUM")]
+    assert_matches_definition(report, name, data)
