@@ -8,13 +8,14 @@ from pyspark.sql.types import DateType, DoubleType, LongType, TimestampType
 
 from lowtide.functions.columns import differs, holds
 from lowtide.operators.heads import HEAD, lead_in
-from lowtide.operators.indicators import newest_indicators, with_indicators
+from lowtide.operators.indicators import YEAR_OF_BARS, newest_indicators, with_indicators
 from lowtide.operators.prices import latest_bars, round_for_storage, stock_bars
 from lowtide.operators.series import STOCK_DAYS, whole
+from lowtide.operators.spreading import tasks_for
 from lowtide.plans.market import Market
 from lowtide.sinks.store import PARTITION, Change, Snapshot
 from lowtide.tables import PRICE_COLUMNS, STOCK_DATA, Table, columns, optional, required
-from lowtide.workspace import materialize, materialize_and_measure
+from lowtide.workspace import materialize_and_measure, materialize_by_key
 
 _BARS = columns(
     required("stock_id", LongType()),
@@ -58,9 +59,13 @@ class IndicatorState:
         earliest = new_bars.groupBy("stock_id").agg(F.min("price_date").alias("earliest_new"))
         is_rewound = holds(F.col("earliest_new") <= F.col("price_date"))
         rewound_id = F.when(F.col("is_rewound"), F.col("stock_id"))
+        days_known = F.zeroifnull(F.datediff("price_date", F.lit(self._market.settings.start_date)))
+        old_bars = F.when(is_rewound, days_known).otherwise(F.least(days_known, F.lit(YEAR_OF_BARS)))
+        facts = is_rewound.alias("is_rewound"), old_bars.alias("old_bars")
         touched, rewound = materialize_and_measure(
-            earliest.join(old_heads, "stock_id", "left").select("stock_id", is_rewound.alias("is_rewound")),
+            earliest.join(old_heads, "stock_id", "left").select("stock_id", *facts),
             "touched-stocks",
+            old_bars=F.zeroifnull(F.sum("old_bars")),
             buckets=F.collect_set(F.when(F.col("is_rewound"), F.expr(_BUCKET))),
             least_id=F.min(rewound_id),
             greatest_id=F.max(rewound_id),
@@ -76,7 +81,9 @@ class IndicatorState:
         open_bars = earlier.read(self._open_bars).join(resumed, "stock_id", "left_semi")
         for known in (lead_in(old_heads.join(resumed, "stock_id", "left_semi")), open_bars):
             series = series.unionByName(known, allowMissingColumns=True)
-        series = materialize(_one_bar_per_day(series), "series")
+        tasks = tasks_for(change.spark, new_bars.count() + rewound["old_bars"])
+        series = _one_bar_per_day(series.repartition(tasks, "stock_id"))
+        series = materialize_by_key(series, "stock_id", tasks, "series")
         change.upsert(self._heads, newest_indicators(series.where("NOT is_open"), F.col("momentum")))
         change.upsert(self._open_bars, series.where("is_open"))
         return series

@@ -11,6 +11,7 @@ from lowtide.operators import spreading
 from lowtide.operators.prices import thinned_bars
 from lowtide.plans.loads import top_ups
 from lowtide.plans.market import Market
+from lowtide.streaming.indicator_state import IndicatorState, affected_prices
 from lowtide.tables import PRICE_BARS
 from tests.builders import at, daily_bars, day, land, stock
 from tests.comparison import assert_matches_definition
@@ -77,3 +78,13 @@ def test_series_are_dealt_out_once_to_as_many_tasks_as_their_rows_need(spark, da
     by_series = re.findall(r"Exchange hashpartitioning\((?:ticker|stock_id)#\w+, (\d+)\), (\w+)", plan_of(report))
     assert by_series == [(str(TASKS), "REPARTITION_BY_NUM")]
     assert_matches_definition(report, name, data)
+
+
+def test_a_streams_indicators_are_computed_in_small_tasks_without_another_shuffle(spark, data, stored, plan_of):
+    market = Market(spark, data, stored)
+    with market.change() as change:
+        prices = affected_prices(IndicatorState(market, "alerts").advance(change, market.landed(PRICE_BARS)))
+    assert "Exchange" not in plan_of(prices)
+    assert prices.rdd.getNumPartitions() >= STOCKS * DAYS / spreading.ROWS_PER_TASK
+    assert_matches_definition(prices.drop("is_affected"), "price_load", data)
+    assert not spark.catalog.listTables(pattern="lowtide_*")
