@@ -5,10 +5,15 @@ holds a large share of the table crosses the shuffle as one row per task.
 """
 
 from collections.abc import Callable, Sequence
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lowtide.functions.columns import holds
+from lowtide.operators.series import before
+from lowtide.workspace import materialize
+
 
 def latest_per_key(rows: DataFrame, key: Sequence[str], by: Sequence[str] = ("fetched_at",)) -> DataFrame:
     """The row with the greatest ``by`` for each key. Rows that tie must be copies of each other."""
@@ -20,6 +25,30 @@ def first_per_key(rows: DataFrame, key: Sequence[str], by: Sequence[str]) -> Dat
     return _pick(F.min_by, rows, key, by)
 
 
+def latest_per_day(versions: Sequence[DataFrame], key: str, day: str) -> DataFrame:
+    """Each key's row for each day from the last of the ``versions`` that has one, leaving most rows in place.
+
+    A version has at most one row per key and day. A month's days fit the bits of one number, and only those
+    numbers are shuffled to learn which rows are superseded. A key's months before its first such row are
+    kept and those after its last surviving row dropped; the rows in between are looked up one by one.
+    """
+    numbered = (rows.withColumn("_version", F.lit(n)) for n, rows in enumerate(versions))
+    stacked = reduce(DataFrame.union, numbered).withColumn("_month", F.trunc(day, "month"))
+    month, days, lost = F.col("_month"), F.col("_days"), F.col("_lost")
+    day_bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.dayofmonth(day))
+    newer_days = F.bit_or(days).over(before(Window.partitionBy(key, month).orderBy(F.desc("_version"))))
+    months = stacked.groupBy(key, "_version", month).agg(F.bit_or(day_bit).alias("_days"))
+    months = materialize(months.withColumn("_lost", days.bitwiseAND(F.zeroifnull(newer_days))), "months")
+    reach = months.groupBy(key, "_version").agg(
+        F.min(F.when(lost != 0, month)).alias("_first_lost"), F.max(F.when(lost != days, month)).alias("_last_kept")
+    )
+    marked = stacked.join(materialize(reach.dropna(subset="_first_lost"), "reach"), [key, "_version"], "left")
+    is_reached = holds(month >= F.col("_first_lost"))
+    mixed = marked.where(is_reached & (month <= F.col("_last_kept"))).join(months, [key, "_version", "_month"])
+    kept = marked.where(~is_reached), mixed.where(lost.bitwiseAND(day_bit) == 0)
+    return reduce(DataFrame.union, (rows.select(*versions[0].columns) for rows in kept))
+
+
 def _pick(choose: Callable[[str, Column], Column], rows: DataFrame, key: Sequence[str], by: Sequence[str]) -> DataFrame:
     order = F.col(by[0]) if len(by) == 1 else F.struct(*by)
     # One aggregate per column keeps numeric rows in a hash aggregate and lets unused columns be pruned.

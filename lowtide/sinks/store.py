@@ -17,11 +17,11 @@ from typing import TypedDict
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, StructType
 
 from lowtide.files import Files
 from lowtide.operators.constraints import ConstraintError, broken_rules, conform
-from lowtide.operators.latest import latest_per_key
+from lowtide.operators.latest import latest_per_day, latest_per_key
 from lowtide.tables import Table
 from lowtide.workspace import no_rows
 
@@ -30,6 +30,9 @@ log = logging.getLogger(__name__)
 # When a table has more parts than this, the newest ones are rewritten as one.
 MAX_PARTS = 12
 
+# Beyond this many upserted rows, a daily table is merged month by month rather than by shuffling its rows.
+MANY_UPSERTS = 500_000
+
 # The name under which a table's ``partitioned_by`` value appears in its folder names and in ``partitions`` filters.
 PARTITION = "segment"
 
@@ -126,6 +129,8 @@ class Snapshot:
             return stacked
         if table.newest_by:
             merged = latest_per_key(stacked, table.key, by=[table.newest_by])
+        elif _rows(later) > MANY_UPSERTS and [stacked.schema[name].dataType for name in table.key[1:]] == [DateType()]:
+            merged = latest_per_day([scan([part]) for part in parts], *table.key)
         elif _rows(later) < _rows(base):
             # While the upserts are small, Spark broadcasts their keys and the base is not shuffled.
             untouched = scan(base).join(scan(later), list(table.key), "left_anti")

@@ -12,9 +12,9 @@ from lowtide.operators.prices import thinned_bars
 from lowtide.plans.loads import top_ups
 from lowtide.plans.market import Market
 from lowtide.streaming.indicator_state import IndicatorState, affected_prices
-from lowtide.tables import PRICE_BARS
+from lowtide.tables import PRICE_BARS, STOCK_DATA
 from tests.builders import at, daily_bars, day, land, stock
-from tests.comparison import assert_matches_definition
+from tests.comparison import assert_matches_definition, assert_rows
 
 JOBS = jobs()
 STOCKS, DAYS, POLLS = 10, 280, 400
@@ -88,3 +88,21 @@ def test_a_streams_indicators_are_computed_in_small_tasks_without_another_shuffl
     assert prices.rdd.getNumPartitions() >= STOCKS * DAYS / spreading.ROWS_PER_TASK
     assert_matches_definition(prices.drop("is_affected"), "price_load", data)
     assert not spark.catalog.listTables(pattern="lowtide_*")
+
+
+def test_large_upserts_of_daily_rows_are_read_without_shuffling_the_table(spark, store, monkeypatch, plan_of):
+    monkeypatch.setattr("lowtide.sinks.store.MANY_UPSERTS", 100)
+    days_back_by_write = [
+        {1: range(50, 200), 2: range(200), 3: range(9), 4: range(40)},
+        {1: range(120), 2: [3, *range(40, 130), 170], 4: range(40), 5: range(300)},
+        {1: range(20), 2: range(0, 200, 7)},
+    ]
+    expected = {}
+    with store.change() as change:
+        for close, days_back in enumerate(days_back_by_write):
+            rows = [(stock_id, day(back), close) for stock_id, days in days_back.items() for back in days]
+            change.upsert(STOCK_DATA, spark.createDataFrame(rows, "stock_id long, price_date date, price_close long"))
+            expected |= {row[:2]: row for row in rows}
+    merged = store.read(STOCK_DATA).select(*STOCK_DATA.key, "price_close")
+    assert "Exchange hashpartitioning" not in plan_of(merged)
+    assert_rows(merged, *expected.values())
