@@ -1,6 +1,6 @@
 """Faults in the price feed that distort or freeze the indicators. These cover every landed ticker and day."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lowtide.functions.columns import any_of, differs
@@ -12,7 +12,6 @@ from lowtide.operators.timelines import with_previous
 from lowtide.plans.market import Market
 from lowtide.settings import DEFAULTS, Settings
 from lowtide.tables import PRICE_BARS, PRICE_COLUMNS, PRICE_LIMIT
-from lowtide.workspace import materialize
 
 
 def price_gaps(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -85,13 +84,17 @@ def split_audit(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT
 
 def bar_revisions(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Show, for each bar that was fetched more than once, how often and how far it changed."""
-    landed = with_finite_prices(Market(spark, data_dir, settings).landed(PRICE_BARS))
+    market = Market(spark, data_dir, settings)
+    quiet, busy = market.fetch_census.split(with_finite_prices(market.landed(PRICE_BARS)))
+    same_bar = Window.partitionBy(*BAR_KEY)
+    # Most bars of quiet tickers are fetched once, and drop out after this one shuffle.
     refetched = (
-        landed.groupBy(*BAR_KEY)
-        .agg((F.min("fetched_at") < F.max("fetched_at")).alias("is_refetched"))
+        quiet.repartition(market.fetch_census.tasks, "ticker")
+        .withColumn("is_refetched", F.min("fetched_at").over(same_bar) < F.max("fetched_at").over(same_bar))
         .where("is_refetched")
+        .drop("is_refetched")
     )
-    fetches = landed.distinct().join(materialize(refetched, "refetched-bars"), list(BAR_KEY), "left_semi")
+    fetches = refetched.distinct().unionByName(busy.distinct())
     is_revised = F.isnotnull("previous") & any_of(differs(name, f"previous.{name}") for name in PRICE_COLUMNS)
     return (
         with_previous(fetches, BAR_KEY, PRICE_COLUMNS)
@@ -105,4 +108,5 @@ def bar_revisions(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
             F.max_by("price_close", "fetched_at").alias("last_close"),
             F.max(F.abs(F.col("price_close") - F.col("previous.price_close"))).alias("largest_step"),
         )
+        .where(F.col("first_fetched_at") < F.col("last_fetched_at"))
     )

@@ -106,3 +106,10 @@ def test_large_upserts_of_daily_rows_are_read_without_shuffling_the_table(spark,
     merged = store.read(STOCK_DATA).select(*STOCK_DATA.key, "price_close")
     assert "Exchange hashpartitioning" not in plan_of(merged)
     assert_rows(merged, *expected.values())
+
+
+def test_revisions_are_found_without_joining_the_feed_to_a_list_of_bars(spark, data, plan_of):
+    land(Path(data), price_bars=daily_bars("T1", [7.0, None], hours=30) * 2 + daily_bars("NEW", [7.0]) * 2)
+    revisions = JOBS["bar_revisions"](spark, data)
+    assert not re.search("Join .*price_date", plan_of(revisions))
+    assert_matches_definition(revisions, "bar_revisions", data)
