@@ -21,6 +21,7 @@ STOCKS, DAYS, POLLS = 10, 280, 400
 TASKS = 16
 SERIES_REPORTS = [
     "stale_prices",
+    "rsi_by_period",
 ]
 
 
