@@ -22,6 +22,9 @@ _FINGERPRINT_WORDS = 8
 _WORD_BITS = 62
 _SERIES_PER_TILE = 256
 
+# Series are made dense and projected in slices of about this many numbers, whatever the size of a batch.
+_CELLS_PER_SLICE = 2**19
+
 
 @dataclass(frozen=True)
 class Banding:
@@ -72,7 +75,8 @@ def _hash_series(sparse_series: DataFrame, length: int, banding: Banding) -> Dat
         random = np.random.default_rng(0)
         band_planes = random.standard_normal((length, banding.bands, banding.bits))
         fingerprint_planes = random.standard_normal((length, _FINGERPRINT_WORDS, _WORD_BITS))
-        for batch in batches:
+        step = max(_CELLS_PER_SLICE // (length + banding.bands * banding.bits), 1)
+        for batch in (whole.iloc[start : start + step] for whole in batches for start in range(0, len(whole), step)):
             dense = np.zeros((len(batch), length))
             for row, places, values in zip(dense, batch["places"], batch["values"]):
                 row[places] = values

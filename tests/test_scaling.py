@@ -1,13 +1,15 @@
 """Tasks stay small as the price feed grows, and its bars are moved and written no more than needed."""
 
 import re
+import tracemalloc
 from pathlib import Path
-from unittest.mock import patch
+from unittest.mock import Mock, patch
 
+import pandas as pd
 import pytest
 
 from lowtide.catalog import jobs
-from lowtide.operators import spreading
+from lowtide.operators import similarity, spreading
 from lowtide.operators.prices import thinned_bars
 from lowtide.plans.loads import top_ups
 from lowtide.plans.market import Market
@@ -114,3 +116,16 @@ def test_revisions_are_found_without_joining_the_feed_to_a_list_of_bars(spark, d
     revisions = JOBS["bar_revisions"](spark, data)
     assert not re.search("Join .*price_date", plan_of(revisions))
     assert_matches_definition(revisions, "bar_revisions", data)
+
+
+def test_hashing_a_large_batch_of_series_takes_little_memory():
+    series, length, sparse_series = 4000, 800, Mock()
+    similarity._hash_series(sparse_series, length, similarity.Banding.choose(series, 0.9, 0.001))
+    hash_batches, _ = sparse_series.mapInPandas.call_args.args
+    batch = pd.DataFrame({"name": range(series), "places": [[0, 5]] * series, "values": [[0.1, -0.2]] * series})
+    tracemalloc.start()
+    names = [name for hashed in hash_batches([batch]) for name in hashed["name"]]
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert names == list(range(series))
+    assert peak < 40 * 2**20
