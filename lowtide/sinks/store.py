@@ -191,9 +191,12 @@ class Change(Snapshot):
             self.report(**{f"{table.name}_rules_broken": len(problems)})
         return self._add(table, part)
 
-    def upsert(self, table: Table, rows: DataFrame) -> Written:
-        """Add ``rows``, at most one per key, in place of the stored rows with their keys."""
-        return self._add(table, self._write(table, rows, is_upsert=True))
+    def upsert(self, table: Table, rows: DataFrame, rebalance: bool = True) -> Written:
+        """Add ``rows``, at most one per key, in place of the stored rows with their keys.
+
+        Turn ``rebalance`` off if each task already holds the rows of only a few of the table's partitions.
+        """
+        return self._add(table, self._write(table, rows, is_upsert=True, rebalance=rebalance))
 
     def report(self, **counts: int) -> None:
         """Note counts, to be logged and kept with the change once it is published."""
@@ -203,13 +206,15 @@ class Change(Snapshot):
         declaration = {"schema": schema.jsonValue(), "key": table.key, "newest_by": table.newest_by}
         self.manifest.tables[table.name] = declaration
 
-    def _write(self, table: Table, rows: DataFrame, is_upsert: bool) -> Part:
+    def _write(self, table: Table, rows: DataFrame, is_upsert: bool, rebalance: bool = True) -> Part:
         if table.schema is not None:
             rows = conform(rows, table)
         arranged, folders = rows, [PARTITION] if table.partitioned_by else []
         if folders:
+            arranged = rows.withColumn(PARTITION, F.expr(table.partitioned_by))
+        if folders and rebalance:
             # Rebalancing gives each folder a few large files, not a small one from every task, and splits a hot one.
-            arranged = rows.withColumn(PARTITION, F.expr(table.partitioned_by)).hint("rebalance", PARTITION)
+            arranged = arranged.hint("rebalance", PARTITION)
         if table.sorted_by:
             arranged = arranged.sortWithinPartitions(*folders, *table.sorted_by)
         part = Part(folder=f"{table.name}-{uuid.uuid4().hex}", rows=0, is_upsert=is_upsert, is_partitioned=any(folders))

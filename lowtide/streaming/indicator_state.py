@@ -1,7 +1,5 @@
 """Keeping indicators current at a cost that follows the new bars rather than the history."""
 
-from copy import deepcopy
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DoubleType, LongType, TimestampType
@@ -9,11 +7,12 @@ from pyspark.sql.types import DateType, DoubleType, LongType, TimestampType
 from lowtide.functions.columns import differs, holds
 from lowtide.operators.heads import HEAD, lead_in
 from lowtide.operators.indicators import YEAR_OF_BARS, newest_indicators, with_indicators
-from lowtide.operators.prices import latest_bars, round_for_storage, stock_bars
+from lowtide.operators.latest import latest_per_key
+from lowtide.operators.prices import round_for_storage, stock_bars, thinned_bars
 from lowtide.operators.series import STOCK_DAYS, whole
-from lowtide.operators.spreading import tasks_for
+from lowtide.operators.spreading import Census, tasks_for
 from lowtide.plans.market import Market
-from lowtide.sinks.store import PARTITION, Change, Snapshot
+from lowtide.sinks.store import PARTITION, Change
 from lowtide.tables import PRICE_COLUMNS, STOCK_DATA, Table, columns, optional, required
 from lowtide.workspace import materialize_and_measure, materialize_by_key
 
@@ -51,9 +50,8 @@ class IndicatorState:
 
     def advance(self, change: Change, landed: DataFrame) -> DataFrame:
         """Take in landed bars, and return their stocks' series for ``affected_prices`` or ``newest_prices``."""
-        new_bars = stock_bars(latest_bars(landed), self._market.master(), self._market.settings.start_date)
-        earlier = Snapshot(change.spark, change.root, deepcopy(change.manifest))
-        new_bars, old_heads = change.upsert(self._bars, new_bars).rows, earlier.read(self._heads)
+        census, old_heads = Census.of(landed, "ticker"), change.read(self._heads)
+        new_bars = stock_bars(thinned_bars(landed, census), self._market.master(), self._market.settings.start_date)
 
         series = new_bars.withColumn("is_new", F.lit(True))
         earliest = new_bars.groupBy("stock_id").agg(F.min("price_date").alias("earliest_new"))
@@ -72,18 +70,20 @@ class IndicatorState:
         )
         if rewound["buckets"]:
             history = (
-                earlier.read_unmerged(self._bars, F.col(PARTITION).isin(rewound["buckets"]))
+                change.read_unmerged(self._bars, F.col(PARTITION).isin(rewound["buckets"]))
                 .where(F.col("stock_id").between(rewound["least_id"], rewound["greatest_id"]))
                 .join(touched.where("is_rewound"), "stock_id", "left_semi")
             )
             series = series.unionByName(history, allowMissingColumns=True)
         resumed = touched.where("NOT is_rewound")
-        open_bars = earlier.read(self._open_bars).join(resumed, "stock_id", "left_semi")
+        open_bars = change.read(self._open_bars).join(resumed, "stock_id", "left_semi")
         for known in (lead_in(old_heads.join(resumed, "stock_id", "left_semi")), open_bars):
             series = series.unionByName(known, allowMissingColumns=True)
-        tasks = tasks_for(change.spark, new_bars.count() + rewound["old_bars"])
+        # With a power of two, tasks and buckets nest, so the new bars are filed from where they lie.
+        tasks = 2 ** (tasks_for(change.spark, census.rows + rewound["old_bars"]) - 1).bit_length()
         series = _one_bar_per_day(series.repartition(tasks, "stock_id"))
         series = materialize_by_key(series, "stock_id", tasks, "series")
+        change.upsert(self._bars, latest_per_key(series.where("is_new"), STOCK_DATA.key), rebalance=False)
         change.upsert(self._heads, newest_indicators(series.where("NOT is_open"), F.col("momentum")))
         change.upsert(self._open_bars, series.where("is_open"))
         return series
@@ -108,8 +108,7 @@ def affected_prices(series: DataFrame) -> DataFrame:
 def _one_bar_per_day(bars: DataFrame) -> DataFrame:
     """Keep the last fetch of each day, and of two copies the old one, so that a repeat affects nothing.
 
-    ``is_open`` marks each stock's newest bar. A day has at most one bar per part of the table, and this
-    sort is the one the indicators need next.
+    ``is_open`` marks each stock's newest bar. Busy tickers have been thinned by now, so a stock fits one task.
     """
     best_first = Window.partitionBy("stock_id").orderBy(F.desc("price_date"), F.desc("fetched_at"), "is_new")
     day_above = F.lag("price_date").over(best_first)

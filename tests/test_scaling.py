@@ -7,6 +7,7 @@ from unittest.mock import Mock, patch
 
 import pandas as pd
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from lowtide.catalog import jobs
 from lowtide.operators import similarity, spreading
@@ -51,6 +52,13 @@ def plan_of(capsys):
     return explain
 
 
+@pytest.fixture
+def plans_written_to(plan_of):
+    """Gives the plans of the test's writes so far to folders with that name."""
+    with patch.object(DataFrameWriter, "parquet", autospec=True, side_effect=DataFrameWriter.parquet) as write:
+        yield lambda name: [plan_of(call.args[0]._df) for call in write.call_args_list if f"/{name}-" in call.args[1]]
+
+
 def test_scanned_price_files_take_a_fraction_of_their_text_on_disk(spark, data):
     scanned = JOBS["price_file_scan"](spark, data)
     files = [Path(name.removeprefix("file:")) for name in scanned.inputFiles() if "-bars-" in name]
@@ -129,3 +137,12 @@ def test_hashing_a_large_batch_of_series_takes_little_memory():
     tracemalloc.stop()
     assert names == list(range(series))
     assert peak < 40 * 2**20
+
+
+def test_a_stream_files_its_bars_by_bucket_without_a_shuffle_of_their_own(spark, data, stored, plans_written_to):
+    JOBS["stream_live_screen"](spark, data, stored)
+    (plan,) = plans_written_to("live_screen_bars")
+    assert "Exchange" not in plan
+    files = list(Path(stored.store_dir).glob("data/live_screen_bars-*/*/*.parquet"))
+    assert len(files) == len({path.parent for path in files})
+    assert spark.read.parquet(*map(str, files)).count() == STOCKS * DAYS
