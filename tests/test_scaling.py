@@ -25,6 +25,7 @@ TASKS = 16
 SERIES_REPORTS = [
     "stale_prices",
     "rsi_by_period",
+    "top_oversold_by_sector",
 ]
 
 
