@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from lowtide.operators.completeness import bar_coverage, incomplete_stocks, price_coverage
 from lowtide.operators.income import with_income_ids
+from lowtide.operators.prices import price_table
 from lowtide.plans.market import Market
 from lowtide.settings import DEFAULTS, Settings
 from lowtide.sinks.store import Change
@@ -52,13 +53,16 @@ def purge_incomplete_stocks(spark: SparkSession, data_dir: str, settings: Settin
     """
     market = Market(spark, data_dir, settings)
     with market.change() as change:
-        master, prices, income = market.master(), market.prices(), market.fresh_income()
+        master, income = market.master(), market.fresh_income()
         if not change.has(STOCK_INCOME_DATA):
             income = materialize(income, "income")
         if change.has(STOCK_DATA):
+            prices = market.prices()
             coverage = materialize(price_coverage(prices, settings.price_date), "coverage")
         else:
-            coverage = materialize(bar_coverage(market.stock_bars(), settings.price_date), "coverage")
+            bars = market.saved_stock_bars()
+            prices = price_table(bars)
+            coverage = materialize(bar_coverage(bars, settings.price_date), "coverage")
         kept = purge_master_and_income(change, master, coverage, income, settings)
         if change.has(STOCK_DATA) and coverage.join(kept, "stock_id", "left_anti").isEmpty():
             change.report(price_rows_kept=coverage.agg(F.zeroifnull(F.sum("price_rows"))).first()[0])

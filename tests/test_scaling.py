@@ -147,3 +147,9 @@ def test_a_stream_files_its_bars_by_bucket_without_a_shuffle_of_their_own(spark,
     files = list(Path(stored.store_dir).glob("data/live_screen_bars-*/*/*.parquet"))
     assert len(files) == len({path.parent for path in files})
     assert spark.read.parquet(*map(str, files)).count() == STOCKS * DAYS
+
+
+def test_a_purge_judges_and_loads_prices_from_one_shuffle_of_the_bars(spark, data, plans_written_to):
+    assert_matches_definition(JOBS["purge_incomplete_stocks"](spark, data), "purge_incomplete_stocks", data)
+    (coverage,), (prices,) = plans_written_to("coverage"), plans_written_to("stock_data")
+    assert not re.search(r"Exchange hashpartitioning\((ticker|stock_id)", coverage + prices)
