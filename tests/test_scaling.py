@@ -26,6 +26,7 @@ SERIES_REPORTS = [
     "stale_prices",
     "rsi_by_period",
     "top_oversold_by_sector",
+    "oversold_episodes",
 ]
 
 
