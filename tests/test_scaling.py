@@ -27,6 +27,7 @@ SERIES_REPORTS = [
     "rsi_by_period",
     "top_oversold_by_sector",
     "oversold_episodes",
+    "rsi_round_trips",
 ]
 
 
