@@ -28,6 +28,7 @@ SERIES_REPORTS = [
     "top_oversold_by_sector",
     "oversold_episodes",
     "rsi_round_trips",
+    "rsi_band_transitions",
 ]
 
 
