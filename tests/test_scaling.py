@@ -29,6 +29,7 @@ SERIES_REPORTS = [
     "oversold_episodes",
     "rsi_round_trips",
     "rsi_band_transitions",
+    "rsi_components",
 ]
 
 
