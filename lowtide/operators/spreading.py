@@ -5,15 +5,21 @@ a task would then sort and group many millions of them.
 """
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lowtide.functions.columns import holds
+from lowtide.workspace import no_rows
 
 ROWS_PER_TASK = 400_000
 
+# A task that only reads rows and deals them out holds each just once, so it can take those of several tasks.
+_TASKS_PER_READER = 4
+_READERS_SETTING = "spark.sql.files.minPartitionNum"
+
 # A key is busy if it would fill more than this share of a task.
 BUSY_SHARE = 0.05
 
@@ -26,6 +32,25 @@ def tasks_for(spark: SparkSession, rows: int) -> int:
     return max(spark.sparkContext.defaultParallelism, math.ceil(rows / ROWS_PER_TASK))
 
 
+def read_in_tasks(spark: SparkSession, rows: int, read: Callable[[SparkSession], DataFrame]) -> DataFrame:
+    """The table that ``read`` opens, with its files cut into enough tasks for that many ``rows``.
+
+    Ahead of a wide shuffle a task holds all that it reads, and Spark's usual 128 MB can be 18 million bars.
+    A Parquet row group is never cut.
+    """
+    readers = math.ceil(rows / (_TASKS_PER_READER * ROWS_PER_TASK))
+    if readers <= int(spark.conf.get(_READERS_SETTING, None) or spark.sparkContext.defaultParallelism):
+        return read(spark)
+    # Files are cut by the settings of the session that opened them. A session of its own keeps the change
+    # from the caller's other reads, and the union hands the table back to the caller's.
+    reading = spark.newSession()
+    for name, value in spark.conf.getAll.items() - reading.conf.getAll.items():
+        reading.conf.set(name, value)
+    reading.conf.set(_READERS_SETTING, readers)
+    table = read(reading)
+    return no_rows(spark, table.schema).union(table)
+
+
 @dataclass(frozen=True, eq=False)
 class Census:
     """A table's ``rows``, the ``tasks`` they need and a test for busy keys. It steers layout, never results."""

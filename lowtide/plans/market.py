@@ -2,7 +2,7 @@
 
 from collections.abc import Iterator
 from contextlib import contextmanager
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +19,7 @@ from lowtide.operators.prices import (
     with_finite_prices,
 )
 from lowtide.operators.splits import announced_splits
-from lowtide.operators.spreading import Census
+from lowtide.operators.spreading import Census, read_in_tasks
 from lowtide.settings import DEFAULTS, Settings
 from lowtide.sinks.store import PARTITION, Change, Store
 from lowtide.sources.landing import is_landed, read_landed
@@ -93,9 +93,14 @@ class Market:
         """How many bars have been landed, and which tickers are polled heavily."""
         return Census.of(self.landed(PRICE_BARS), "ticker")
 
+    def fetches(self) -> DataFrame:
+        """Every landed bar, read in tasks small enough to shuffle all their rows."""
+        read = partial(read_landed, data_dir=self.data_dir, table=PRICE_BARS)
+        return read_in_tasks(self.spark, self.fetch_census.rows, read)
+
     def bars(self) -> DataFrame:
         """The last-fetched bar of every ticker and day, known to the master or not, without NaN or infinity."""
-        return with_finite_prices(latest_ticker_bars(self.landed(PRICE_BARS), self.fetch_census))
+        return with_finite_prices(latest_ticker_bars(self.fetches(), self.fetch_census))
 
     def bars_since_start(self) -> DataFrame:
         """The ``bars`` from the start date on."""
@@ -103,7 +108,7 @@ class Market:
 
     def stock_bars(self) -> DataFrame:
         """The unrounded bars that the price table is made from."""
-        return latest_stock_bars(self.landed(PRICE_BARS), self.fetch_census, self.master(), self.settings.start_date)
+        return latest_stock_bars(self.fetches(), self.fetch_census, self.master(), self.settings.start_date)
 
     def saved_stock_bars(self) -> DataFrame:
         """The prices of ``stock_bars``, computed now, for a job that goes through them more than once."""

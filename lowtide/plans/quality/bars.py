@@ -50,7 +50,7 @@ def bar_anomalies(
 ) -> DataFrame:
     """Flag impossible bars, and closes more than ``jump_ratio`` times away from the last sound one."""
     market = Market(spark, data_dir, settings)
-    bars = latest_ticker_bars(market.landed(PRICE_BARS), market.fetch_census)
+    bars = latest_ticker_bars(market.fetches(), market.fetch_census)
     numbers = bars.withColumns({name: F.when(~F.isnan(name), F.col(name)) for name in PRICE_COLUMNS})
     close, high, low = (F.col(name) for name in PRICE_COLUMNS)
     sound, earlier = F.when(close > 0, finite(close)), F.col("earlier")
@@ -85,7 +85,7 @@ def split_audit(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT
 def bar_revisions(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Show, for each bar that was fetched more than once, how often and how far it changed."""
     market = Market(spark, data_dir, settings)
-    quiet, busy = market.fetch_census.split(with_finite_prices(market.landed(PRICE_BARS)))
+    quiet, busy = market.fetch_census.split(with_finite_prices(market.fetches()))
     same_bar = Window.partitionBy(*BAR_KEY)
     # Most bars of quiet tickers are fetched once, and drop out after this one shuffle.
     refetched = (

@@ -8,6 +8,7 @@ from unittest.mock import Mock, patch
 import pandas as pd
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from lowtide.catalog import jobs
 from lowtide.operators import similarity, spreading
@@ -96,6 +97,20 @@ def test_series_are_dealt_out_once_to_as_many_tasks_as_their_rows_need(spark, da
     assert_matches_definition(report, name, data)
 
 
+@pytest.mark.parametrize("name", ["rsi_by_period"])
+def test_bars_are_read_in_as_many_tasks_as_their_rows_need(spark, data, name):
+    for number in range(3 * TASKS):
+        land(Path(data), price_bars=daily_bars(f"NEW{number}", [20 + n % 7 for n in range(spreading.ROWS_PER_TASK)]))
+    settings = spark.conf.getAll
+    with patch("lowtide.operators.prices.thinned_bars", wraps=thinned_bars) as thin:
+        report = JOBS[name](spark, data)
+    landed, _ = thin.call_args.args
+    by_task = landed.where(F.col("ticker").startswith("NEW")).groupBy(F.spark_partition_id()).count().collect()
+    assert max(row["count"] for row in by_task) <= 4 * spreading.ROWS_PER_TASK
+    assert report.sparkSession is spark and spark.conf.getAll == settings
+    assert_matches_definition(report, name, data)
+
+
 def test_a_streams_indicators_are_computed_in_small_tasks_without_another_shuffle(spark, data, stored, plan_of):
     market = Market(spark, data, stored)
     with market.change() as change:
