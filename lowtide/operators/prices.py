@@ -74,9 +74,15 @@ def stock_bars(bars: DataFrame, master: DataFrame, start_date: date, *extra: str
     return known.select("stock_id", "price_date", *storable, "fetched_at", *extra)
 
 
+def thinned_stock_bars(landed: DataFrame, census: Census, master: DataFrame, start: date, *extra: str) -> DataFrame:
+    """The ``stock_bars`` of ``thinned_bars``, joined in small tasks also to a master too large to broadcast."""
+    fetches = census.spread_for_join(thinned_bars(landed, census), master.select("ticker", "stock_id"))
+    return stock_bars(fetches, master, start, *extra)
+
+
 def latest_stock_bars(landed: DataFrame, census: Census, master: DataFrame, start_date: date) -> DataFrame:
     """The ``stock_bars`` of ``latest_bars``, dealt out by stock in the shuffle that their windows need anyway."""
-    fetches = stock_bars(thinned_bars(landed, census), master, start_date, "ticker")
+    fetches = thinned_stock_bars(landed, census, master, start_date, "ticker")
     return latest_per_key(fetches.repartition(census.tasks, "stock_id"), ("stock_id", *BAR_KEY)).drop("ticker")
 
 

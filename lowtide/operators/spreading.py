@@ -73,8 +73,22 @@ class Census:
         """The rows of the quiet keys, and those of the busy ones."""
         return rows.where(~self.is_busy), rows.where(self.is_busy)
 
+    def spread_for_join(self, rows: DataFrame, lookup: DataFrame) -> DataFrame:
+        """The rows, dealt out by key if joining ``lookup`` would otherwise shuffle them into too few tasks.
+
+        No key may be busy any more.
+        """
+        fits_the_cores = self.tasks <= rows.sparkSession.sparkContext.defaultParallelism
+        return rows if fits_the_cores or _is_broadcast(lookup) else rows.repartition(self.tasks, self.key)
+
     def drop_copies(self, rows: DataFrame, within_key: list[str]) -> DataFrame:
         """One row per key and ``within_key``. A quiet key's rows travel together, so that they compress well."""
         salted = rows.withColumn("_salt", F.when(self.is_busy, F.hash(*within_key)))
         spread = salted.repartition(self.tasks, self.key, "_salt")
         return spread.dropDuplicates([self.key, "_salt", *within_key]).drop("_salt")
+
+
+def _is_broadcast(table: DataFrame) -> bool:
+    """Whether Spark, by its own estimate of the size, plans to broadcast the table in a join."""
+    size = int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    return size <= table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

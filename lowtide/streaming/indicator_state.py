@@ -8,7 +8,7 @@ from lowtide.functions.columns import differs, holds
 from lowtide.operators.heads import HEAD, lead_in
 from lowtide.operators.indicators import YEAR_OF_BARS, newest_indicators, with_indicators
 from lowtide.operators.latest import latest_per_key
-from lowtide.operators.prices import round_for_storage, stock_bars, thinned_bars
+from lowtide.operators.prices import round_for_storage, thinned_stock_bars
 from lowtide.operators.series import STOCK_DAYS, whole
 from lowtide.operators.spreading import Census, tasks_for
 from lowtide.plans.market import Market
@@ -51,7 +51,7 @@ class IndicatorState:
     def advance(self, change: Change, landed: DataFrame) -> DataFrame:
         """Take in landed bars, and return their stocks' series for ``affected_prices`` or ``newest_prices``."""
         census, old_heads = Census.of(landed, "ticker"), change.read(self._heads)
-        new_bars = stock_bars(thinned_bars(landed, census), self._market.master(), self._market.settings.start_date)
+        new_bars = thinned_stock_bars(landed, census, self._market.master(), self._market.settings.start_date)
 
         series = new_bars.withColumn("is_new", F.lit(True))
         earliest = new_bars.groupBy("stock_id").agg(F.min("price_date").alias("earliest_new"))

@@ -58,6 +58,15 @@ def plan_of(capsys):
     return explain
 
 
+@pytest.fixture
+def no_broadcasts(spark):
+    """Makes Spark join as if no table were small enough to broadcast."""
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    spark.conf.set(setting, "-1")
+    yield
+    spark.conf.unset(setting)
+
+
 @pytest.fixture
 def plans_written_to(plan_of):
     """Gives the plans of the test's writes so far to folders with that name."""
@@ -111,6 +120,15 @@ def test_bars_are_read_in_as_many_tasks_as_their_rows_need(spark, data, name):
     assert_matches_definition(report, name, data)
 
 
+@pytest.mark.parametrize("name", ["top_oversold_by_sector"])
+def test_bars_meet_a_large_master_in_as_many_tasks_as_their_rows_need(spark, data, plan_of, no_broadcasts, name):
+    report = JOBS[name](spark, data)
+    by_series = re.findall(r"Exchange hashpartitioning\((ticker|stock_id)#\w+, (\d+)\), (\w+)", plan_of(report))
+    assert {int(tasks) for _, tasks, _ in by_series} == {TASKS}
+    assert [key for key, _, origin in by_series if origin == "REPARTITION_BY_NUM"] == ["stock_id", "ticker"]
+    assert_matches_definition(report, name, data)
+
+
 def test_a_streams_indicators_are_computed_in_small_tasks_without_another_shuffle(spark, data, stored, plan_of):
     market = Market(spark, data, stored)
     with market.change() as change:
