@@ -32,6 +32,7 @@ SERIES_REPORTS = [
     "rsi_band_transitions",
     "rsi_components",
 ]
+STOCK_REPORTS = ["top_oversold_by_sector", "oversold_episodes", "rsi_round_trips", "rsi_band_transitions"]
 
 
 @pytest.fixture
@@ -106,7 +107,7 @@ def test_series_are_dealt_out_once_to_as_many_tasks_as_their_rows_need(spark, da
     assert_matches_definition(report, name, data)
 
 
-@pytest.mark.parametrize("name", ["rsi_by_period"])
+@pytest.mark.parametrize("name", SERIES_REPORTS)
 def test_bars_are_read_in_as_many_tasks_as_their_rows_need(spark, data, name):
     for number in range(3 * TASKS):
         land(Path(data), price_bars=daily_bars(f"NEW{number}", [20 + n % 7 for n in range(spreading.ROWS_PER_TASK)]))
@@ -120,7 +121,7 @@ def test_bars_are_read_in_as_many_tasks_as_their_rows_need(spark, data, name):
     assert_matches_definition(report, name, data)
 
 
-@pytest.mark.parametrize("name", ["top_oversold_by_sector"])
+@pytest.mark.parametrize("name", STOCK_REPORTS)
 def test_bars_meet_a_large_master_in_as_many_tasks_as_their_rows_need(spark, data, plan_of, no_broadcasts, name):
     report = JOBS[name](spark, data)
     by_series = re.findall(r"Exchange hashpartitioning\((ticker|stock_id)#\w+, (\d+)\), (\w+)", plan_of(report))
