@@ -121,6 +121,12 @@ class Market:
             return self._published.read(STOCK_DATA)
         return price_table(self.stock_bars())
 
+    def price_series(self) -> DataFrame:
+        """The ``prices``, dealt out by stock to tasks of bounded size, for windows along each stock's days."""
+        if self._is_published(STOCK_DATA):
+            return self._published.read_by_key(STOCK_DATA, "stock_id")
+        return self.prices()
+
     def day_prices(self) -> DataFrame:
         """The price table's rows on the price date."""
         day = self.settings.price_date

@@ -39,7 +39,7 @@ def rebound_model(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
     Only cases whose outcome was known before the holdout date are used for the fit, and only days
     from that date on are scored. ``probability`` is null unless the fit saw both outcomes.
     """
-    prices = Market(spark, data_dir, settings).prices()
+    prices = Market(spark, data_dir, settings).price_series()
     outcomes = {
         "rebounded": F.lead("price_close", horizon).over(STOCK_DAYS.forward) > F.col("price_close"),
         "outcome_date": F.lead("price_date", horizon).over(STOCK_DAYS.forward),

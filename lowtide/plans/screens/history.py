@@ -33,7 +33,7 @@ def candidate_changes(spark: SparkSession, data_dir: str, settings: Settings = D
     """List the days on which a stock entered or left the oversold, profitable, pulled-back candidates."""
     market = Market(spark, data_dir, settings)
     changes = (
-        with_fiscal_year(market.prices(), market.income_history())
+        with_fiscal_year(market.price_series(), market.income_history())
         .withColumn("is_candidate", is_candidate(settings))
         .withColumn("was_candidate", F.lag("is_candidate", default=False).over(STOCK_DAYS.forward))
         .where(F.col("is_candidate") != F.col("was_candidate"))

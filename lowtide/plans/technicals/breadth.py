@@ -12,7 +12,7 @@ from lowtide.settings import DEFAULTS, Settings
 
 def market_breadth(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Count per day the stocks that rose, fell, stood at a 52-week high, or were oversold or overbought."""
-    prices = Market(spark, data_dir, settings).prices()
+    prices = Market(spark, data_dir, settings).price_series()
     close, earlier = F.col("price_close"), F.col("earlier_close")
     is_priced = close.isNotNull()
     days = (

@@ -13,7 +13,7 @@ from lowtide.settings import DEFAULTS, Settings
 
 def oversold_episodes(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Find each unbroken spell that a stock spent oversold, with its length and lowest point."""
-    prices = Market(spark, data_dir, settings).prices().withColumn("is_last", is_last(STOCK_DAYS))
+    prices = Market(spark, data_dir, settings).price_series().withColumn("is_last", is_last(STOCK_DAYS))
     oversold = with_run(prices, ~holds(is_oversold()), STOCK_DAYS.forward).where(is_oversold())
     episodes = oversold.groupBy("stock_id", "run").agg(
         F.min("price_date").alias("start_date"),
@@ -50,7 +50,7 @@ def drawdown_episodes(spark: SparkSession, data_dir: str, settings: Settings = D
 
 def rsi_round_trips(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Pair each fall into oversold with the next rise into overbought, and give the return between them."""
-    prices = Market(spark, data_dir, settings).prices().where(F.col("price_close") > 0)
+    prices = Market(spark, data_dir, settings).price_series().where(F.col("price_close") > 0)
     # A trip is open whenever the last of the two signals was the oversold one, so no loop is needed.
     signal = F.when(is_oversold(), True).when(is_overbought(), False)
     marked = prices.withColumn("was_open", holds(F.last(signal, ignorenulls=True).over(before(STOCK_DAYS.forward))))

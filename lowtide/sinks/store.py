@@ -22,6 +22,7 @@ from pyspark.sql.types import DateType, StructType
 from lowtide.files import Files
 from lowtide.operators.constraints import ConstraintError, broken_rules, conform
 from lowtide.operators.latest import latest_per_day, latest_per_key
+from lowtide.operators.spreading import read_in_tasks, tasks_for
 from lowtide.tables import Table
 from lowtide.workspace import no_rows
 
@@ -112,6 +113,12 @@ class Snapshot:
         """
         return self._merge(table, self._parts(table), partitions)
 
+    def read_by_key(self, table: Table, key: str) -> DataFrame:
+        """The table's rows, dealt out by ``key`` to as many tasks as they need. Any key's rows must fit one task."""
+        rows = _rows(self._parts(table))
+        stored = read_in_tasks(self.spark, rows, lambda spark: Snapshot(spark, self.root, self.manifest).read(table))
+        return stored.repartition(tasks_for(self.spark, rows), key)
+
     def read_unmerged(self, table: Table, partitions: Column | None = None) -> DataFrame:
         """The table's rows and any that upserts have superseded, for readers that filter before merging."""
         return self._scan(table, self._parts(table), partitions)

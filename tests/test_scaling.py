@@ -18,7 +18,7 @@ from lowtide.plans.market import Market
 from lowtide.streaming.indicator_state import IndicatorState, affected_prices
 from lowtide.tables import PRICE_BARS, STOCK_DATA
 from tests.builders import at, daily_bars, day, land, stock
-from tests.comparison import assert_matches_definition, assert_rows
+from tests.comparison import assert_matches_definition, assert_rows, assert_same_rows
 
 JOBS = jobs()
 STOCKS, DAYS, POLLS = 10, 280, 400
@@ -33,6 +33,12 @@ SERIES_REPORTS = [
     "rsi_components",
 ]
 STOCK_REPORTS = ["top_oversold_by_sector", "oversold_episodes", "rsi_round_trips", "rsi_band_transitions"]
+PRICE_SERIES_REPORTS = [
+    "rsi_round_trips",
+    "oversold_episodes",
+    "market_breadth",
+    "candidate_changes",
+]
 
 
 @pytest.fixture
@@ -75,6 +81,12 @@ def plans_written_to(plan_of):
         yield lambda name: [plan_of(call.args[0]._df) for call in write.call_args_list if f"/{name}-" in call.args[1]]
 
 
+def shuffles_of_prices(plan: str) -> list[int]:
+    """The tasks of each shuffle by stock between the plan's first scan and its result."""
+    after_scan, _ = plan.split("FileScan", 1)
+    return [int(tasks) for tasks in re.findall(r"Exchange hashpartitioning\(stock_id#.*?, (\d+)\), [A-Z]", after_scan)]
+
+
 def test_scanned_price_files_take_a_fraction_of_their_text_on_disk(spark, data):
     scanned = JOBS["price_file_scan"](spark, data)
     files = [Path(name.removeprefix("file:")) for name in scanned.inputFiles() if "-bars-" in name]
@@ -136,6 +148,35 @@ def test_bars_meet_a_large_master_in_as_many_tasks_as_their_rows_need(spark, dat
     assert_matches_definition(report, name, data)
 
 
+@pytest.mark.parametrize("name", PRICE_SERIES_REPORTS)
+def test_published_prices_are_dealt_out_to_as_many_tasks_as_their_rows_need(spark, data, stored, plan_of, name):
+    JOBS["price_load"](spark, data, stored)
+    report = JOBS[name](spark, data, stored)
+    assert shuffles_of_prices(plan_of(report)) == [STOCKS * DAYS // spreading.ROWS_PER_TASK]
+    assert_matches_definition(report, name, data)
+
+
+def test_rebounds_are_found_in_published_prices_in_as_many_tasks_as_they_need(spark, data, stored, plans_written_to):
+    JOBS["price_load"](spark, data, stored)
+    JOBS["rebound_model"](spark, data, stored)
+    (plan,) = plans_written_to("cases")
+    assert shuffles_of_prices(plan) == [STOCKS * DAYS // spreading.ROWS_PER_TASK]
+
+
+@pytest.mark.parametrize("many_upserts", [10, 1000])
+def test_published_series_show_upserts_and_keep_each_stock_in_one_task(spark, data, stored, monkeypatch, many_upserts):
+    monkeypatch.setattr("lowtide.sinks.store.MANY_UPSERTS", many_upserts)
+    JOBS["price_load"](spark, data, stored)
+    market, settings = Market(spark, data, stored), spark.conf.getAll
+    with market.change() as change:
+        change.upsert(STOCK_DATA, market.prices().where(F.col("price_date") > day(40)).withColumn("rsi", F.lit(1)))
+    series = market.price_series()
+    assert series.sparkSession is spark and spark.conf.getAll == settings
+    assert series.select("stock_id", F.spark_partition_id()).distinct().count() == STOCKS
+    assert series.where("rsi = 1").count() == STOCKS * 40
+    assert_same_rows(series, market.prices())
+
+
 def test_a_streams_indicators_are_computed_in_small_tasks_without_another_shuffle(spark, data, stored, plan_of):
     market = Market(spark, data, stored)
     with market.change() as change:
