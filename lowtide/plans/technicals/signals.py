@@ -14,7 +14,7 @@ from lowtide.settings import DEFAULTS, Settings
 
 def rsi_band_transitions(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Measure how often stocks move from one RSI band to another, or stay, from one bar to the next."""
-    prices = Market(spark, data_dir, settings).prices().withColumn("to_level", rsi_level())
+    prices = Market(spark, data_dir, settings).price_series().withColumn("to_level", rsi_level())
     moves = prices.withColumn("from_level", F.lag("to_level").over(STOCK_DAYS.forward)).dropna(subset="from_level")
     return (
         moves.groupBy("stock_id", "from_level", "to_level")
@@ -32,7 +32,7 @@ def signal_forward_returns(
 
     ``horizons`` are counted in bars.
     """
-    prices = Market(spark, data_dir, settings).prices()
+    prices = Market(spark, data_dir, settings).price_series()
     later_closes = {f"close_in_{n}": F.lead("price_close", n).over(STOCK_DAYS.forward) for n in horizons}
     outcomes = (F.struct(F.lit(n).alias("horizon"), F.col(f"close_in_{n}").alias("later_close")) for n in horizons)
     cases = (

@@ -38,6 +38,8 @@ PRICE_SERIES_REPORTS = [
     "oversold_episodes",
     "market_breadth",
     "candidate_changes",
+    "rsi_band_transitions",
+    "signal_forward_returns",
 ]
 
 
