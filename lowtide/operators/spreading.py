Summarize each batch in one pass in stream_price_indicators

Symptom: stream_price_indicators scanned every batch of bars six times and joined all its bars to the master twice.
Evidence: On 10.2 million bars it read 159,475,644 rows and shuffled 865 MB in 82 stages. Four of the six scans only counted rows, listed busy tickers and found each stock's earliest new day.
Fix: One pass writes a row per ticker, from which all three facts come. The bars then join only the batch's own stocks, once. stream_oversold_alerts and stream_live_screen share this step.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2225 -> 1980 s, shuffle 4.62 -> 4.62 GB, spill 0.00 -> 0.00 GB, read 13.51 -> 10.22 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 407 -> 407 MB; at 6 GB of input CPU 11718 -> 9030 s, shuffle 44.05 -> 26.73 GB, spill 0.00 -> 0.00 GB, read 86.96 -> 67.01 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 537 -> 654 MB; with hot keys, at 1 GB of input CPU 2248 -> 1958 s, shuffle 5.00 -> 5.00 GB, spill 0.00 -> 0.00 GB, read 14.60 -> 11.14 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 407 -> 407 MB.

@@ -8,6 +8,7 @@ import math
 from collections.abc import Callable
 from contextlib import suppress
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -55,6 +56,13 @@ def read_in_tasks(spark: SparkSession, rows: int, read: Callable[[SparkSession],
     return no_rows(spark, table.schema).union(table)
 
 
+class KeyCounts(NamedTuple):
+    """The ``count`` of a table's rows for each key, and their sum."""
+
+    per_key: DataFrame
+    rows: int
+
+
 @dataclass(frozen=True, eq=False)
 class Census:
     """A table's ``rows``, the ``tasks`` they need and a test for busy keys. It steers layout, never results."""
@@ -65,12 +73,12 @@ class Census:
     is_busy: Column
 
     @classmethod
-    def of(cls, table: DataFrame, key: str) -> "Census":
-        """Count now, reading no column but the key."""
-        rows = table.count()
+    def of(cls, table: DataFrame, key: str, counted: KeyCounts | None = None) -> "Census":
+        """Count now, reading no column but the key. A table that another pass has ``counted`` is not read again."""
+        per_key, rows = counted or KeyCounts(table.groupBy(key).count(), table.count())
         tasks = tasks_for(table.sparkSession, rows)
         most_quiet_rows = rows * max(BUSY_SHARE / tasks, 1 / _MOST_BUSY_KEYS)
-        busy = table.groupBy(key).count().where(F.col("count") > most_quiet_rows).collect()
+        busy = per_key.where(F.col("count") > most_quiet_rows).collect()
         return cls(key, rows, tasks, holds(F.col(key).isin([row[key] for row in busy])))
 
     def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -8,9 +8,9 @@ from lowtide.functions.columns import differs, holds
 from lowtide.operators.heads import HEAD, lead_in
 from lowtide.operators.indicators import YEAR_OF_BARS, newest_indicators, with_indicators
 from lowtide.operators.latest import latest_per_key
-from lowtide.operators.prices import round_for_storage, thinned_stock_bars
+from lowtide.operators.prices import attach_stock_ids, round_for_storage, thinned_stock_bars
 from lowtide.operators.series import STOCK_DAYS, whole
-from lowtide.operators.spreading import Census, tasks_for
+from lowtide.operators.spreading import Census, KeyCounts, tasks_for
 from lowtide.plans.market import Market
 from lowtide.sinks.store import PARTITION, Change
 from lowtide.tables import PRICE_COLUMNS, STOCK_DATA, Table, columns, optional, required
@@ -50,24 +50,24 @@ class IndicatorState:
 
     def advance(self, change: Change, landed: DataFrame) -> DataFrame:
         """Take in landed bars, and return their stocks' series for ``affected_prices`` or ``newest_prices``."""
-        census, old_heads = Census.of(landed, "ticker"), change.read(self._heads)
-        new_bars = thinned_stock_bars(landed, census, self._market.master(), self._market.settings.start_date)
-
-        series = new_bars.withColumn("is_new", F.lit(True))
-        earliest = new_bars.groupBy("stock_id").agg(F.min("price_date").alias("earliest_new"))
+        census, earliest = self._summarize(landed)
+        old_heads = change.read(self._heads)
         is_rewound = holds(F.col("earliest_new") <= F.col("price_date"))
         rewound_id = F.when(F.col("is_rewound"), F.col("stock_id"))
         days_known = F.zeroifnull(F.datediff("price_date", F.lit(self._market.settings.start_date)))
         old_bars = F.when(is_rewound, days_known).otherwise(F.least(days_known, F.lit(YEAR_OF_BARS)))
         facts = is_rewound.alias("is_rewound"), old_bars.alias("old_bars")
         touched, rewound = materialize_and_measure(
-            earliest.join(old_heads, "stock_id", "left").select("stock_id", *facts),
+            earliest.join(old_heads, "stock_id", "left").select("stock_id", "ticker", *facts),
             "touched-stocks",
             old_bars=F.zeroifnull(F.sum("old_bars")),
             buckets=F.collect_set(F.when(F.col("is_rewound"), F.expr(_BUCKET))),
             least_id=F.min(rewound_id),
             greatest_id=F.max(rewound_id),
         )
+
+        new_bars = thinned_stock_bars(landed, census, touched, self._market.settings.start_date)
+        series = new_bars.withColumn("is_new", F.lit(True))
         if rewound["buckets"]:
             history = (
                 change.read_unmerged(self._bars, F.col(PARTITION).isin(rewound["buckets"]))
@@ -88,6 +88,16 @@ class IndicatorState:
         change.upsert(self._open_bars, series.where("is_open"))
         return series
 
+    def _summarize(self, landed: DataFrame) -> tuple[Census, DataFrame]:
+        """The census of a batch, and its stocks with their ``earliest_new`` day, from one pass over it."""
+        kept_day = F.when(F.col("price_date") >= self._market.settings.start_date, F.col("price_date"))
+        tickers = landed.groupBy("ticker").agg(F.count("*").alias("count"), F.min(kept_day).alias("earliest_new"))
+        tickers, total = materialize_and_measure(tickers, "batch-tickers", rows=F.zeroifnull(F.sum("count")))
+        census = Census.of(landed, "ticker", KeyCounts(tickers, total["rows"]))
+        stocks = attach_stock_ids(tickers.dropna(subset="earliest_new"), self._market.master())
+        # Tickers that share an id make up one series.
+        return census, stocks.withColumn("earliest_new", F.min("earliest_new").over(Window.partitionBy("stock_id")))
+
 
 def newest_prices(series: DataFrame) -> DataFrame:
     """The newest price row of each series that ``advance`` returned."""

@@ -6,7 +6,8 @@ from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark import Accumulator
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from lowtide import Settings
 from lowtide.catalog import jobs
@@ -89,6 +90,22 @@ def stored(store) -> Settings:
     return Settings(store_dir=store.root)
 
 
+@pytest.fixture
+def counting_reads(spark):
+    """Gives a copy of some rows, and an accumulator that goes up by one whenever one of them is read."""
+
+    def watch(rows: DataFrame) -> tuple[DataFrame, Accumulator]:
+        reads = spark.sparkContext.accumulator(0)
+
+        def counted(row: Row) -> Row:
+            reads.add(1)
+            return row
+
+        return spark.createDataFrame(rows.rdd.map(counted), rows.schema), reads
+
+    return watch
+
+
 @pytest.fixture
 def many_partitions(spark):
     """Keeps Spark from merging small shuffles into one partition, as it could not with large data."""

@@ -189,6 +189,15 @@ def test_a_streams_indicators_are_computed_in_small_tasks_without_another_shuffl
     assert not spark.catalog.listTables(pattern="lowtide_*")
 
 
+def test_a_batch_is_read_for_a_summary_and_once_each_for_quiet_and_busy_tickers(spark, data, stored, counting_reads):
+    market = Market(spark, data, stored)
+    batch, reads = counting_reads(market.landed(PRICE_BARS))
+    with market.change() as change:
+        prices = affected_prices(IndicatorState(market, "prices").advance(change, batch))
+    assert_matches_definition(prices.drop("is_affected"), "price_load", data)
+    assert reads.value == 3 * (STOCKS * DAYS + POLLS)
+
+
 def test_large_upserts_of_daily_rows_are_read_without_shuffling_the_table(spark, store, monkeypatch, plan_of):
     monkeypatch.setattr("lowtide.sinks.store.MANY_UPSERTS", 100)
     days_back_by_write = [

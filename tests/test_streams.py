@@ -12,8 +12,11 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from lowtide.files import Files
+from lowtide.operators.prices import latest_bars, price_table, stock_bars
 from lowtide.plans.loads.setup import create_tables
+from lowtide.plans.market import Market
 from lowtide.streaming.income import LIVE_INCOME_REJECTS, stream_income_upsert
+from lowtide.streaming.indicator_state import IndicatorState, affected_prices
 from lowtide.streaming.monitor import stream_feed_monitor
 from lowtide.streaming.prices import (
     LATEST_QUOTES,
@@ -23,9 +26,10 @@ from lowtide.streaming.prices import (
     stream_price_indicators,
 )
 from lowtide.streaming.screen import stream_live_screen
+from lowtide.tables import PRICE_BARS, STOCK_DATA
 from tests.awkward import WAVE
-from tests.builders import DAY, at, daily_bars, download, entry, land, stock, unreadable
-from tests.comparison import assert_matches_definition
+from tests.builders import DAY, at, daily_bars, day, download, entry, land, stock, unreadable
+from tests.comparison import assert_matches_definition, assert_same_rows
 
 MASTER = [stock(1, "AAA"), stock(2, "BBB"), stock(3, "CCC")]
 
@@ -50,6 +54,24 @@ def test_new_days_touch_only_their_own_rows_and_a_correction_those_after_it(spar
     assert feed(daily_bars("AAA", [999.0], end=DAY - timedelta(days=6), hours=50)) == 7
 
 
+def test_empty_batches_null_keys_and_repeated_ids_leave_what_a_load_gives(spark, tmp_path, store, stored):
+    master = [stock(1, "AAA"), stock(1, "AAA"), stock(2, "AAA"), stock(3, "OLD"), stock(3, "NEW"), stock(4, "EARLY")]
+    market = Market(spark, land(tmp_path, stocks_master=master), stored)
+    state, schema = IndicatorState(market, "prices"), PRICE_BARS.schema.toNullable()
+    # The bars without a ticker or a day are made up for the test.
+    unusable = [(None, DAY, 1.0, 1.0, 1.0, at(1)), ("AAA", None, 1.0, 1.0, 1.0, at(1))]
+    unusable += daily_bars("EARLY", [1.0], end=day(2000)) + daily_bars("UNKNOWN", [1.0])
+    closes = [float(close) for close in WAVE]
+    first = daily_bars("AAA", closes) * 2 + daily_bars("OLD", closes, end=day(1))
+    second = daily_bars("NEW", [50.0]) + daily_bars("OLD", [9.0], end=day(8), hours=50)
+    for batch in ([], first + unusable, unusable, second):
+        with market.change() as change:
+            series = state.advance(change, spark.createDataFrame(batch, schema))
+            change.upsert(STOCK_DATA, affected_prices(series).where("is_affected"))
+    bars = latest_bars(spark.createDataFrame(first + second, schema))
+    assert_same_rows(store.read(STOCK_DATA), price_table(stock_bars(bars, market.master(), day(100)).distinct()))
+
+
 def test_a_file_dated_a_year_back_is_still_read(spark, tmp_path, stored):
     stream_latest_quotes(spark, land(tmp_path, price_bars=daily_bars("AAA", [7.0])), stored)
     data = land(tmp_path, price_bars=daily_bars("BBB", [8.0]))
