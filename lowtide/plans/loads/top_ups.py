@@ -26,7 +26,7 @@ from lowtide.operators.prices import (
     round_for_storage,
     stock_bars,
 )
-from lowtide.operators.spreading import tasks_for
+from lowtide.operators.spreading import KeyCounts, tasks_for
 from lowtide.plans.market import Market
 from lowtide.sinks.store import PARTITION, Change, Written
 from lowtide.sources.panels import panel_bars
@@ -49,7 +49,10 @@ _HEADS = Table("top_up_heads", columns(*HEAD, required("settled_before", DateTyp
 def load_with_heads(market: Market, change: Change) -> Written:
     """Load the price table and save every stock's head, so that the first panels need no history either."""
     _forget_merges(change)
-    stocks = materialize(_stocks_to_update(market, change, no_rows(market.spark, _BARS.schema)), "loaded")
+    arrivals = _note_arrivals(market, change, no_rows(market.spark, _BARS.schema))
+    # With no merge remembered, every landed bar has just been counted as an arrival.
+    market.reuse_fetch_counts(arrivals)
+    stocks = materialize(_stocks_to_update(market, change, arrivals.per_key), "loaded")
     bars = market.saved_stock_bars()
     prices = change.replace(STOCK_DATA, price_table(bars))
     settled = bars.join(stocks, "stock_id").where(F.col("price_date") < F.col("settled_before"))
@@ -65,7 +68,8 @@ def take_in_panels(market: Market, change: Change) -> DataFrame:
         change.manifest.origins[_HEADS.name] = origin
         _forget_merges(change)
 
-    stocks = _stocks_to_update(market, change, _parse_new_panels(market, change))
+    arrivals = _note_arrivals(market, change, _parse_new_panels(market, change))
+    stocks = _stocks_to_update(market, change, arrivals.per_key)
     most_bars = YEAR_OF_BARS + F.datediff("settled_before", "resume_from") + _UNSETTLED_DAYS + 1
     stocks, reach = materialize_and_measure(stocks, "topped-up", since=F.min("resume_from"), bars=F.sum(most_bars))
     if reach["since"] is None:
@@ -100,36 +104,40 @@ def _parse_new_panels(market: Market, change: Change) -> DataFrame:
     return change.append(_BARS, panel_bars(recent.join(unseen, "panel_id", "left_semi"))).rows
 
 
-def _note_arrivals(market: Market, change: Change, new_bars: DataFrame) -> DataFrame:
-    """Every ticker seen so far with its ``last_day``, and its ``first_new_day`` if anything has arrived for it."""
+def _note_arrivals(market: Market, change: Change, new_bars: DataFrame) -> KeyCounts:
+    """Every ticker seen so far with its ``last_day``, and its ``first_new_day`` if anything has arrived for it.
+
+    Bars before the start date give it neither day, but are part of its ``count`` of newly landed bars.
+    """
     known, landed = change.read(_TICKERS), market.landed(PRICE_BARS)
     if (last_fetch := known.agg(F.max("fetch_micros")).first()[0]) is not None:
         landed = landed.where(F.col("fetched_at") > F.timestamp_micros(F.lit(last_fetch)))
+    is_kept = F.col("price_date") >= market.settings.start_date
+    kept_day = F.when(is_kept, F.col("price_date"))
     tickers = (
-        landed.withColumn("fetch_micros", F.unix_micros("fetched_at"))
+        landed.withColumns({"fetch_micros": F.when(is_kept, F.unix_micros("fetched_at")), "is_landed": F.lit(True)})
         .unionByName(new_bars, allowMissingColumns=True)
-        .where(F.col("price_date") >= market.settings.start_date)
         .unionByName(known, allowMissingColumns=True)
         .groupBy("ticker")
         .agg(
-            F.max(F.coalesce("price_date", "last_day")).alias("last_day"),
-            F.min("price_date").alias("first_new_day"),
+            F.max(F.coalesce(kept_day, "last_day")).alias("last_day"),
+            F.min(kept_day).alias("first_new_day"),
             F.max("fetch_micros").alias("fetch_micros"),
+            F.count("is_landed").alias("count"),
         )
     )
-    tickers = materialize(tickers, "arrivals")
-    change.replace(_TICKERS, tickers)
-    return tickers
+    tickers, total = materialize_and_measure(tickers, "arrivals", rows=F.zeroifnull(F.sum("count")))
+    change.replace(_TICKERS, tickers.dropna(subset="last_day"))
+    return KeyCounts(tickers, total["rows"])
 
 
-def _stocks_to_update(market: Market, change: Change, new_bars: DataFrame) -> DataFrame:
+def _stocks_to_update(market: Market, change: Change, tickers: DataFrame) -> DataFrame:
     """The stocks with new bars, or with old ones from before they were in the master, and the days to work on."""
     start = F.lit(market.settings.start_date)
-    tickers = _note_arrivals(market, change, new_bars)
     has_usable_head = holds(F.col("settled_before") <= F.col("first_new_day"))
     resume_from = F.when(has_usable_head, F.col("settled_before")).otherwise(start)
     return (
-        attach_stock_ids(tickers, market.master())
+        attach_stock_ids(tickers.dropna(subset="last_day"), market.master())
         .join(change.read(_HEADS), "stock_id", "left")
         .where(F.isnotnull("first_new_day") | F.isnull("settled_before"))
         .select(

@@ -19,7 +19,7 @@ from lowtide.operators.prices import (
     with_finite_prices,
 )
 from lowtide.operators.splits import announced_splits
-from lowtide.operators.spreading import Census, read_in_tasks
+from lowtide.operators.spreading import Census, KeyCounts, read_in_tasks
 from lowtide.settings import DEFAULTS, Settings
 from lowtide.sinks.store import PARTITION, Change, Store
 from lowtide.sources.landing import is_landed, read_landed
@@ -93,6 +93,10 @@ class Market:
         """How many bars have been landed, and which tickers are polled heavily."""
         return Census.of(self.landed(PRICE_BARS), "ticker")
 
+    def reuse_fetch_counts(self, counted: KeyCounts) -> None:
+        """Take the ``fetch_census`` from a pass that has already counted all landed bars by ticker."""
+        self.fetch_census = Census.of(self.landed(PRICE_BARS), "ticker", counted)
+
     def fetches(self) -> DataFrame:
         """Every landed bar, read in tasks small enough to shuffle all their rows."""
         read = partial(read_landed, data_dir=self.data_dir, table=PRICE_BARS)

@@ -12,7 +12,7 @@ from lowtide.catalog import jobs
 from lowtide.operators.constraints import ConstraintError
 from lowtide.plans.loads import refresh
 from lowtide.sinks.store import Store
-from lowtide.tables import STOCK_DATA, STOCK_INCOME_DATA, STOCKS_MASTER, Table
+from lowtide.tables import PRICE_BARS, STOCK_DATA, STOCK_INCOME_DATA, STOCKS_MASTER, Table
 from tests.awkward import WAVE
 from tests.builders import DAY, at, daily_bars, download, entry, land, member_page, stock, stored_periods, unreadable
 from tests.comparison import assert_matches_definition, defined_rows
@@ -237,6 +237,17 @@ def test_a_merge_reads_only_what_its_new_panels_reach(spark, tmp_path, store, st
     assert_is_merged()
 
 
+def test_a_merge_remembers_nothing_of_bars_without_a_day_or_before_the_start(spark, tmp_path, store, stored):
+    bars = daily_bars("AAA", WAVE) * 2 + daily_bars("EARLY", [1.0], end=date(2020, 1, 1), hours=99)
+    data = land(tmp_path / "data", stocks_master=[stock(1, "AAA"), stock(2, "EARLY")], price_bars=bars)
+    # The bars without a ticker or a day are made up for the test.
+    odd = [(None, None, 1.0, 1.0, 1.0, at(99)), ("AAA", None, 1.0, 1.0, 1.0, at(99))]
+    spark.createDataFrame(odd, PRICE_BARS.schema.toNullable()).write.parquet(f"{data}/price_bars.parquet", "append")
+    assert_matches_definition(JOBS["price_merge"](spark, data, stored), "price_merge", data)
+    assert store.read(Table("top_up_tickers")).collect() == [("AAA", DAY, at(22).timestamp() * 10**6)]
+    assert [head.stock_id for head in store.read(Table("top_up_heads")).collect()] == [1]
+
+
 def test_copied_rows_that_break_rules_are_kept_and_reported(spark, tmp_path, store, stored, caplog):
     data = land(tmp_path, stocks_master=[stock(1, "AAA"), stock(2, "AAA"), stock(3, "A" * 17)])
     JOBS["create_tables"](spark, data, stored)

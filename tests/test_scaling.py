@@ -16,7 +16,7 @@ from lowtide.operators.prices import thinned_bars
 from lowtide.plans.loads import top_ups
 from lowtide.plans.market import Market
 from lowtide.streaming.indicator_state import IndicatorState, affected_prices
-from lowtide.tables import PRICE_BARS, STOCK_DATA
+from lowtide.tables import PRICE_BARS, STOCK_DATA, STOCKS_MASTER
 from tests.builders import at, daily_bars, day, land, stock
 from tests.comparison import assert_matches_definition, assert_rows, assert_same_rows
 
@@ -113,6 +113,19 @@ def test_a_first_merge_compares_the_history_of_only_the_stock_that_a_panel_reach
     assert (fresh.count(), stored.count()) == (DAYS + 2 * 16, DAYS + 2 * 15)
 
 
+def test_a_first_merge_counts_the_bars_in_the_pass_that_notes_their_arrival(spark, data, stored, counting_reads):
+    land(Path(data), price_bars=daily_bars("EARLY", [7.0] * spreading.ROWS_PER_TASK, end=day(2000)))
+    market = Market(spark, data, stored)
+    bars, reads = counting_reads(market.landed(PRICE_BARS))
+    landed = {PRICE_BARS.name: bars, STOCKS_MASTER.name: market.master()}
+    with patch("lowtide.plans.market.read_landed", lambda spark, data_dir, table: landed[table.name]):
+        with market.change() as change:
+            prices = top_ups.load_with_heads(market, change).rows
+    assert_matches_definition(prices, "price_load", data)
+    assert market.fetch_census.tasks == TASKS + 1
+    assert reads.value == 3 * (STOCKS * DAYS + POLLS + spreading.ROWS_PER_TASK)
+
+
 @pytest.mark.parametrize("name", SERIES_REPORTS)
 def test_series_are_dealt_out_once_to_as_many_tasks_as_their_rows_need(spark, data, plan_of, name):
     report = JOBS[name](spark, data)
