@@ -9,7 +9,7 @@ from lowtide.operators.heads import HEAD, lead_in
 from lowtide.operators.indicators import YEAR_OF_BARS, newest_indicators, with_indicators
 from lowtide.operators.latest import latest_per_key
 from lowtide.operators.prices import attach_stock_ids, round_for_storage, thinned_stock_bars
-from lowtide.operators.series import STOCK_DAYS, whole
+from lowtide.operators.series import STOCK_DAYS, so_far
 from lowtide.operators.spreading import Census, KeyCounts, tasks_for
 from lowtide.plans.market import Market
 from lowtide.sinks.store import PARTITION, Change
@@ -82,7 +82,8 @@ class IndicatorState:
         # With a power of two, tasks and buckets nest, so the new bars are filed from where they lie.
         tasks = 2 ** (tasks_for(change.spark, census.rows + rewound["old_bars"]) - 1).bit_length()
         series = _one_bar_per_day(series.repartition(tasks, "stock_id"))
-        series = materialize_by_key(series, "stock_id", tasks, "series")
+        # With the new and the open bars together at the end of each file, their upserts skip the history.
+        series = materialize_by_key(series, "stock_id", tasks, "series", sort_by=("is_open", "is_new"))
         change.upsert(self._bars, latest_per_key(series.where("is_new"), STOCK_DATA.key), rebalance=False)
         change.upsert(self._heads, newest_indicators(series.where("NOT is_open"), F.col("momentum")))
         change.upsert(self._open_bars, series.where("is_open"))
@@ -110,8 +111,7 @@ def affected_prices(series: DataFrame) -> DataFrame:
     ``is_affected`` is true from each stock's earliest new bar on. The rows before that only lead up
     to it, and just the last of them is sure to have the right indicators.
     """
-    first_new_day = F.min(F.when(F.col("is_new"), F.col("price_date"))).over(whole(STOCK_DAYS.backward))
-    marked = series.withColumn("is_affected", F.col("price_date") >= first_new_day)
+    marked = series.withColumn("is_affected", F.count_if("is_new").over(so_far(STOCK_DAYS.forward)) > 0)
     return round_for_storage(with_indicators(marked, F.col("momentum")), "is_affected")
 
 

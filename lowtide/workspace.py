@@ -2,6 +2,7 @@
 
 import tempfile
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -51,13 +52,17 @@ def materialize_and_measure(rows: DataFrame, purpose: str, /, **aggregates: Colu
     return materialize(observed, purpose), observation.get
 
 
-def materialize_by_key(rows: DataFrame, key: str, buckets: int, purpose: str) -> DataFrame:
+def materialize_by_key(rows: DataFrame, key: str, buckets: int, purpose: str, sort_by: Sequence[str] = ()) -> DataFrame:
     """Like ``materialize`` for rows that lie in ``buckets`` partitions by ``key``, keeping that layout.
 
-    Windows and groups over the key then need no further shuffle.
+    Windows and groups over the key then need no further shuffle. ``sort_by`` is the order inside each
+    file, which lets filters on these columns skip most of it.
     """
     spark, name = rows.sparkSession, f"lowtide_{uuid.uuid4().hex}"
-    rows.write.bucketBy(buckets, key).saveAsTable(name, format="parquet", path=scratch_folder(spark, purpose))
+    writer = rows.write.bucketBy(buckets, key)
+    if sort_by:
+        writer = writer.sortBy(*sort_by)
+    writer.saveAsTable(name, format="parquet", path=scratch_folder(spark, purpose))
     saved = spark.table(name)
     # Only the catalog can declare buckets. The table is external, so its files outlive the entry.
     spark.sql(f"DROP TABLE {name}")

@@ -17,6 +17,7 @@ from lowtide.plans.loads import top_ups
 from lowtide.plans.market import Market
 from lowtide.streaming.indicator_state import IndicatorState, affected_prices
 from lowtide.tables import PRICE_BARS, STOCK_DATA, STOCKS_MASTER
+from tests.awkward import WAVE
 from tests.builders import at, daily_bars, day, land, stock
 from tests.comparison import assert_matches_definition, assert_rows, assert_same_rows
 
@@ -76,6 +77,15 @@ def no_broadcasts(spark):
     spark.conf.unset(setting)
 
 
+@pytest.fixture
+def small_pages(spark):
+    """Makes even small Parquet files consist of many pages, which a filter can skip."""
+    setting = "parquet.page.row.count.limit"
+    spark.conf.set(setting, "100")
+    yield
+    spark.conf.unset(setting)
+
+
 @pytest.fixture
 def plans_written_to(plan_of):
     """Gives the plans of the test's writes so far to folders with that name."""
@@ -89,6 +99,12 @@ def shuffles_of_prices(plan: str) -> list[int]:
     return [int(tasks) for tasks in re.findall(r"Exchange hashpartitioning\(stock_id#.*?, (\d+)\), [A-Z]", after_scan)]
 
 
+def rows_scanned_for(rows) -> int:
+    """How many rows are read from the files of one table to find these among them."""
+    rows.collect()
+    return rows._jdf.queryExecution().executedPlan().collectLeaves().head().metrics().apply("numOutputRows").value()
+
+
 def test_scanned_price_files_take_a_fraction_of_their_text_on_disk(spark, data):
     scanned = JOBS["price_file_scan"](spark, data)
     files = [Path(name.removeprefix("file:")) for name in scanned.inputFiles() if "-bars-" in name]
@@ -211,6 +227,24 @@ def test_a_batch_is_read_for_a_summary_and_once_each_for_quiet_and_busy_tickers(
     assert reads.value == 3 * (STOCKS * DAYS + POLLS)
 
 
+def test_the_new_and_the_open_bars_of_a_series_are_read_without_its_history(spark, tmp_path, stored, small_pages):
+    tickers = [f"T{number}" for number in range(300)]
+    history = [bar for ticker in tickers for bar in daily_bars(ticker, WAVE, end=day(2))]
+    falls = [bar for ticker in tickers[3:] for bar in daily_bars(ticker, [45, 20])]
+    repeats, blank = daily_bars("T0", WAVE, end=day(2)) * 2, daily_bars("T1", [None])
+    correction = daily_bars("T2", [20], end=day(4), hours=50)
+    data = land(tmp_path, stocks_master=[stock(*entry) for entry in enumerate(tickers)], price_bars=history)
+    JOBS["stream_oversold_alerts"](spark, data, stored)
+    land(tmp_path, price_bars=falls + repeats + blank + correction)
+    with patch("lowtide.streaming.prices.affected_prices", wraps=affected_prices) as compute:
+        alerts = JOBS["stream_oversold_alerts"](spark, data, stored)
+    assert_matches_definition(alerts, "stream_oversold_alerts", data)
+    assert alerts.count() == len(tickers) - 2
+    (series,) = compute.call_args.args
+    for flag in ("is_new", "is_open"):
+        assert rows_scanned_for(series.where(flag)) < len(history) / 5
+
+
 def test_large_upserts_of_daily_rows_are_read_without_shuffling_the_table(spark, store, monkeypatch, plan_of):
     monkeypatch.setattr("lowtide.sinks.store.MANY_UPSERTS", 100)
     days_back_by_write = [
